@@ -1,0 +1,56 @@
+"""Comparing a DataFrame with what DuckDB computes from the same snapshot."""
+
+from __future__ import annotations
+
+import math
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+from tierhouse.sources.snapshots import SCHEMAS
+
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
+
+def connect(snapshot: str | Path) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the snapshot's tables as views."""
+    connection = duckdb.connect()
+    for table in SCHEMAS:
+        path = Path(snapshot, f"{table}.parquet")
+        if path.exists():
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    return connection
+
+
+def in_order(rows) -> list[tuple]:
+    """Rows as tuples in an order that depends only on their values."""
+
+    def key(row: tuple) -> list:
+        return [(0, 0) if value is None else (1, round(value, 6) if isinstance(value, float) else value) for value in row]
+
+    return sorted(map(tuple, rows), key=key)
+
+
+def rows_of(frame: DataFrame) -> list[tuple]:
+    """A small DataFrame's rows, sorted with nulls first."""
+    return in_order(frame.collect())
+
+
+def _same(left, right) -> bool:
+    both_floats = isinstance(left, float) and isinstance(right, float)
+    return math.isclose(left, right, rel_tol=1e-9) if both_floats else left == right
+
+
+def assert_matches_sql(frame: DataFrame, sql: str, snapshot: str | Path) -> None:
+    """The same column names, types and rows, repeats included, in any order."""
+    with connect(snapshot) as connection:
+        result = connection.sql(sql)
+        types = [SPARK_TYPES.get(str(name), str(name).lower()) for name in result.types]
+        assert frame.dtypes == list(zip(result.columns, types, strict=True))
+        expected = in_order(result.fetchall())
+    actual = rows_of(frame)
+    for got, wanted in zip(actual, expected, strict=False):
+        assert got == wanted or all(map(_same, got, wanted)), f"{got} instead of {wanted}"
+    assert len(actual) == len(expected)
