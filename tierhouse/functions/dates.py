@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierhouse.functions.literals import constant_array
 from tierhouse.functions.numbers import matches
 from tierhouse.functions.text import ColumnOrName, as_column, folded
 
@@ -29,7 +30,7 @@ def date_from_parts(month: ColumnOrName, day: ColumnOrName, year: ColumnOrName)
 
     Anything else gives null. Days that don't exist, like 30 February, never roll over.
     """
-    month_no = F.array_position(F.lit(list(MONTH_NAMES)), folded(month))
+    month_no = F.array_position(constant_array(MONTH_NAMES, "string"), folded(month))
     written = F.concat(F.trim(year), F.lit("-"), month_no.cast("string"), F.lit("-"), F.trim(day))
     return F.when(matches(day, "[0-9]{1,2}") & matches(year, "[1-9][0-9]{3}"), written.try_cast("date"))
 

@@ -97,9 +97,11 @@ def as_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def as_number(value: Column) -> Column:
-    """A JSON number as a double."""
-    return F.when(has_type(value, "number"), value.try_cast("double"))
+def as_number(value: Column, data_type: DataType | str = "double") -> Column:
+    """A JSON number as a double, or as another fractional type."""
+    # Reading the JSON text is the fast way, and strings keep their quotes in it. So do numbers beyond a double.
+    infinite = F.when(F.schema_of_variant(value) == "DOUBLE", value.try_cast(data_type))
+    return F.coalesce(F.to_json(value).try_cast(data_type), infinite)
 
 
 def as_string(value: Column) -> Column:
@@ -117,7 +119,7 @@ def as_type(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return as_integer(value).try_cast(data_type)
     if isinstance(data_type, FractionalType):
-        return F.when(has_type(value, "number"), value.try_cast(data_type))
+        return as_number(value, data_type)
     if isinstance(data_type, BooleanType):
         return as_boolean(value)
     if isinstance(data_type, ArrayType | MapType | StructType | VariantType):

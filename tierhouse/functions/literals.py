@@ -1,0 +1,14 @@
+"""Lists of known values as column expressions."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array that the optimizer folds to a literal. ``lit`` would make a call to the JVM for every value."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

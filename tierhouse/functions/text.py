@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -13,6 +12,7 @@ ColumnOrName = Column | str
 
 # What the sources write where they have no value.
 MISSING_TOKENS = ("", "-", "NA")
+_TOKENS_IN_ANY_CASE = [*MISSING_TOKENS, "Na", "nA", "na"]
 UNKNOWN = "unknown"
 
 
@@ -28,18 +28,19 @@ def is_missing(text: ColumnOrName, tokens: Sequence[str] = MISSING_TOKENS) -> Co
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower-case A to Z only, so that the result is the same in every locale and Unicode version."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    # ``lower`` is several times faster than ``translate``, and does the same to text that is all ASCII.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def folded(text: ColumnOrName) -> Column:
     """The text without cosmetic differences: no padding, and ASCII letters in lower case."""
-    return ascii_lower(F.trim(text))
+    return F.trim(ascii_lower(text))
 
 
 def known_label(text: ColumnOrName) -> Column:
     """The folded text, or null if it is a missing-value token in any case."""
-    tokens = "|".join(map(re.escape, MISSING_TOKENS))
-    return F.when(~as_column(text).rlike(rf"(?i)\A *+({tokens}) *+\z"), folded(text))
+    return F.when(~F.trim(text).isin(_TOKENS_IN_ANY_CASE), folded(text))
 
 
 def label(text: ColumnOrName) -> Column:

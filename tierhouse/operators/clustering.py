@@ -1,7 +1,8 @@
 """K-means whose result doesn't depend on how the input is ordered or partitioned.
 
 A segment number is stored as a dimension attribute, so it has to be the same on a rerun with another cluster
-size. MLlib's k-means draws its starting points per partition, and can't promise that.
+size. MLlib's k-means draws its starting points per partition, and can't promise that. Here they are drawn by the
+hashes of the rows' keys, and Lloyd's iterations then run over all points, each as one aggregation.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SEED_POINTS = 4096
+Means = list[list[float]]
+
+_DRAWN_POINTS = 4096
 _SEED_ATTEMPTS = 12
 _SEED_ITERATIONS = 25
 _MOST_ITERATIONS = 100
@@ -21,35 +24,54 @@ _SETTLED_SHARE = 0.01
 _SAME_POINT = 1e-22
 
 
-def _starting_means(points: np.ndarray, segments: int) -> np.ndarray:
-    """The best of several k-means++ runs on a few points. Gives fewer means if there are too few distinct points."""
+def _squared_distances(axes: Sequence[str], means: Means) -> Column:
+    def to_mean(mean: Sequence[float]) -> str:
+        return " + ".join(f"pow(`{axis}` - ({at:.17e}), 2)" for axis, at in zip(axes, mean, strict=True))
 
-    def squared_distances(means: np.ndarray) -> np.ndarray:
-        return np.stack([np.einsum("ij,ij->i", points - mean, points - mean) for mean in means], axis=1)
+    return F.expr(f"array({', '.join(map(to_mean, means))})")
 
-    random, attempts = np.random.default_rng(0), []
-    for _ in range(_SEED_ATTEMPTS):
-        means = points[random.integers(len(points))][None]
-        while len(means) < segments and (gaps := squared_distances(means).min(axis=1)).sum() > 0:
-            means = np.vstack([means, points[random.choice(len(points), p=gaps / gaps.sum())]])
-        for _ in range(_SEED_ITERATIONS):
-            nearest = squared_distances(means).argmin(axis=1)
-            means = np.array([points[nearest == segment].mean(axis=0) for segment in np.unique(nearest)])
-        attempts.append(means)
-    return min(attempts, key=lambda means: squared_distances(means).min(axis=1).sum())
 
+def _draw(points: DataFrame, key: str, axes: Sequence[str], importance: Column) -> tuple[np.ndarray, np.ndarray]:
+    """A fixed number of points, drawn by ``importance``, and for how many each stands.
 
-def _squared_distances(axes: Sequence[str], means: Sequence[Sequence[float]]) -> Column:
-    sums = [" + ".join(f"pow(`{axis}` - ({at:.17e}), 2)" for axis, at in zip(axes, mean, strict=True)) for mean in means]
-    return F.expr(f"array({', '.join(sums)})")
+    This is priority sampling (Duffield, Lund and Thorup, JACM 2007), with the key's hash as the random number.
+    """
+    chance = (F.shiftrightunsigned(F.xxhash64(key), 11) + 1) / 2**53
+    ranked = points.select((importance / chance).alias("_priority"), importance.alias("_importance"), *axes, key)
+    drawn = np.array(ranked.orderBy(F.desc("_priority"), key).drop(key).take(_DRAWN_POINTS)).reshape(-1, 2 + len(axes))
+    threshold = drawn[-1, 0] if len(drawn) == _DRAWN_POINTS else 0
+    return drawn[:, 2:], np.maximum(1, threshold / drawn[:, 1])
 
 
-def _with_nearest(points: DataFrame, axes: Sequence[str], means: Sequence[Sequence[float]], name: str) -> DataFrame:
-    nearest = (F.array_position("_gaps", F.array_min("_gaps")) - 1).cast("int")
-    return points.withColumn("_gaps", _squared_distances(axes, means)).withColumn(name, nearest).drop("_gaps")
+def _seed(points: np.ndarray, weights: np.ndarray, segments: int, attempt: int) -> tuple[float, Means]:
+    """One k-means++ run on weighted points: the mean squared distance, and up to ``segments`` means."""
 
+    def squared_distances() -> np.ndarray:
+        return np.stack([np.einsum("ij,ij->i", points - mean, points - mean) for mean in means], axis=1)
 
-def _fill_up(points: DataFrame, axes: Sequence[str], means: list[list[float]], segments: int) -> list[list[float]]:
+    random, means, odds = np.random.default_rng(attempt), [], weights
+    while len(means) < segments and odds.sum() > 0:
+        means.append(points[random.choice(len(points), p=odds / odds.sum())])
+        odds = weights * squared_distances().min(axis=1)
+    for _ in range(_SEED_ITERATIONS):
+        nearest = squared_distances().argmin(axis=1)
+        members = (np.unique(nearest)[:, None] == nearest) * weights
+        means = np.einsum("si,ij->sj", members, points) / members.sum(axis=1, keepdims=True)
+    return float(np.average(squared_distances().min(axis=1), weights=weights)), means.tolist()
+
+
+def _starting_means(points: DataFrame, key: str, axes: Sequence[str], segments: int) -> Means:
+    """An even draw gives rough means. A second one favours points far from those, so no small group is missed."""
+    drawn, weights = _draw(points, key, axes, F.lit(1.0))
+    if not len(drawn):
+        return []
+    typical_gap, rough = _seed(drawn, weights, segments, attempt=0)
+    importance = F.array_min(_squared_distances(axes, rough)) + (typical_gap + _SAME_POINT)
+    drawn, weights = _draw(points, key, axes, importance)
+    return min(_seed(drawn, weights, segments, attempt) for attempt in range(_SEED_ATTEMPTS))[1]
+
+
+def _fill_up(points: DataFrame, axes: Sequence[str], means: Means, segments: int) -> Means:
     """Add the points farthest from all means as new ones, until there are enough or no others."""
     while len(means) < segments:
         gap = F.array_min(_squared_distances(axes, means)).alias("gap")
@@ -60,20 +82,23 @@ def _fill_up(points: DataFrame, axes: Sequence[str], means: list[list[float]], s
     return means
 
 
+def _with_nearest(points: DataFrame, axes: Sequence[str], means: Means, name: str) -> DataFrame:
+    nearest = (F.array_position("_gaps", F.array_min("_gaps")) - 1).cast("int")
+    return points.withColumn("_gaps", _squared_distances(axes, means)).withColumn(name, nearest).drop("_gaps")
+
+
 def assign_segments(rows: DataFrame, key: str, axes: Sequence[str], segments: int) -> DataFrame:
     """Add ``segment``, from 0, and ``distance`` to the segment's mean point. Rows with a null axis get nulls.
 
-    Starting means come from the few thousand points with the lowest hashes of the unique ``key``. Lloyd's
-    iterations then run over all points, each as one aggregation, so pass stored rows rather than a costly plan.
+    ``key`` must be unique. The rows are read several times, so pass a stored table rather than a costly plan.
     """
     points = rows.dropna(subset=list(axes))
-    seeds = points.orderBy(F.xxhash64(key), key).limit(_SEED_POINTS).select(*axes).collect()
-    if not seeds:
+    centres, means = None, _starting_means(points, key, axes, segments)
+    if not means:
         return rows.withColumns({"segment": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
 
     # ``centres`` decide the segments and ``means`` are those segments' mean points. Each pass finds the next
     # means, and how many points the current ones would move.
-    centres, means = None, _starting_means(np.array(seeds), segments).tolist()
     for _ in range(_MOST_ITERATIONS):
         candidates = _fill_up(points, axes, means, segments)
         assigned = _with_nearest(_with_nearest(points, axes, candidates, "segment"), axes, centres or candidates, "was")

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.functions.literals import constant_array
+
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], **column_types: str) -> DataFrame:
     """Rows that live in the query plan. Unlike ``createDataFrame``, they need no Python worker.
 
     Reports add them to their input before the last aggregation, so that groups without rows still show up.
     """
-    text = json.dumps([dict(zip(column_types, row, strict=True)) for row in rows])
+    records = [dict(zip(column_types, row, strict=True)) for row in rows]
     fields = ", ".join(f"{name}: {data_type}" for name, data_type in column_types.items())
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{fields}>>")))
+    return spark.range(1, numPartitions=1).select(F.inline(constant_array(records, f"struct<{fields}>")))
 
 
 def empty_like(rows: DataFrame) -> DataFrame:

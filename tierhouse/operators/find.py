@@ -153,6 +153,11 @@ def _entry(name: str, operand: Any) -> Column:
 
 
 def _meets(value: Column, operators: Mapping[str, Any]) -> Column:
+    if not isinstance(operators, Mapping):
+        raise ValueError(f"$not needs a document of operators, not {operators!r}")
+    if "$regex" in operators and "$options" in operators:
+        operators = dict(operators)
+        operators["$regex"] = f"(?{operators.pop('$options')}u){operators['$regex']}"
     return _all([_look_up(_FIELD_OPERATORS, name)(value, operand) for name, operand in operators.items()])
 
 

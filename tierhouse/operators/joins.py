@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType
 
 from tierhouse.operators.sketches import frequent_values
 from tierhouse.runtime.sizes import fits_broadcast
@@ -18,12 +18,20 @@ _PROBE_FRACTION = 0.01
 _FEWEST_PROBED_ROWS = 20
 
 
+def _type_of(rows: DataFrame, column: str) -> DataType:
+    types = {field.name.lower(): field.dataType for field in rows.schema}
+    if column.lower() not in types:
+        raise ValueError(f"There is no key column {column} among {', '.join(rows.columns)}")
+    return types[column.lower()]
+
+
 @dataclass(frozen=True)
 class Dimension:
     """One arm of a star: ``rows`` are found by ``key`` equal to the facts' ``fact_key``.
 
     ``columns`` are added to the facts: a list of names, or a mapping from new names to the dimension's.
-    ``how`` is a Spark join type. With 'inner', unmatched facts drop out and repeated keys multiply them.
+    ``how`` is 'inner', 'left', 'semi' or 'anti'. With 'inner', unmatched facts drop out and repeated keys
+    multiply them.
     """
 
     rows: DataFrame
@@ -32,6 +40,10 @@ class Dimension:
     columns: Sequence[str] | Mapping[str, str] = ()
     how: str = "inner"
 
+    def __post_init__(self) -> None:
+        if self.how not in ("inner", "left", "semi", "anti"):
+            raise ValueError(f"A dimension can't be joined as {self.how!r}")
+
     @property
     def sources(self) -> Mapping[str, str]:
         """The added columns' names, each with the dimension's name for it."""
@@ -40,8 +52,8 @@ class Dimension:
     def prepared(self, facts: DataFrame) -> DataFrame:
         """Just the wanted columns, and the key as ``_key``. A text key is cast to the facts' type."""
         key = F.col(self.key)
-        if self.rows.select(key).schema[0].dataType == StringType():
-            key = key.try_cast(facts.select(self.fact_key).schema[0].dataType)
+        if _type_of(self.rows, self.key) == StringType():
+            key = key.try_cast(_type_of(facts, self.fact_key))
         return self.rows.select(key.alias("_key"), *[F.col(own).alias(name) for name, own in self.sources.items()])
 
 
@@ -57,32 +69,41 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
     return dict(hot)
 
 
+def _refuse_repeated_names(facts: DataFrame, dimensions: Sequence[Dimension]) -> None:
+    added = [name for dimension in dimensions for name in dimension.columns]
+    uses = Counter(name.lower() for name in [*facts.columns, *added])
+    if repeated := sorted(name for name in uses if uses[name] > 1):
+        raise ValueError(f"The joined rows would have these columns more than once: {', '.join(repeated)}")
+
+
 def star_join(facts: DataFrame, dimensions: Sequence[Dimension], *, history: DataFrame | None = None) -> DataFrame:
     """Join ``facts``, a table or a stream, to each of ``dimensions`` in one plan.
 
     A dimension within the broadcast threshold is left for Spark to broadcast. For a larger one the facts are
     probed for hot keys, whose rows are then spread over many tasks, each with a copy of the matching dimension
-    rows. A stream can't be probed, so pass earlier rows of the same kind as ``history``.
+    rows. ``history`` is probed in place of the facts: earlier rows of a stream, which can't be probed itself, or
+    the stored input of a costly plan.
     """
-    names = Counter(name.lower() for name in [*facts.columns, *(n for arm in dimensions for n in arm.columns)])
-    if repeated := sorted(name for name, uses in names.items() if uses > 1):
-        raise ValueError(f"The joined rows would have these columns more than once: {', '.join(repeated)}")
-
+    _refuse_repeated_names(facts, dimensions)
     arms = [(dimension, dimension.prepared(facts)) for dimension in dimensions]
     shuffled = sorted({dimension.fact_key for dimension, rows in arms if not fits_broadcast(rows)})
-    known = facts if history is None else history
-    hot = hot_keys(known, shuffled) if shuffled and not known.isStreaming else {}
+    probed = facts if history is None else history
+    hot = hot_keys(probed, shuffled) if shuffled and not probed.isStreaming else {}
 
     # The partition a row comes from is the same when a task runs again, and tells identical rows apart.
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.hash(F.spark_partition_id(), *shuffled), F.lit(salts))
-    salted = {f"_salt_{key}": F.when(F.xxhash64(key).isin(hot[key]), salt).otherwise(0) for key in hot}
+    salted = {
+        f"_salt_{key}": F.when(
+            F.xxhash64(key).isin(hashes), F.pmod(F.hash(F.spark_partition_id(), *shuffled), F.lit(salts))
+        ).otherwise(0)
+        for key, hashes in hot.items()
+    }
     joined = facts.withColumns(salted)
     for dimension, rows in arms:
         key = dimension.fact_key
         condition = F.col(key) == F.col("_key")
         if key in hot:
-            is_hot = F.xxhash64(F.col("_key").try_cast(facts.select(key).schema[0].dataType)).isin(hot[key])
+            is_hot = F.xxhash64(F.col("_key").try_cast(_type_of(facts, key))).isin(hot[key])
             rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
             condition &= F.col(f"_salt_{key}") == F.col("_copy")
         joined = joined.join(rows, condition, dimension.how).drop("_key", "_copy")

@@ -8,10 +8,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.literals import constant_array
 from tierhouse.runtime.lineage import pin_partitions
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
+_LARGEST_NUMBER = 2**63 - 1
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -24,8 +26,10 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, st
     placed = pin_partitions(rows.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
+    if start + sum(sizes.values()) - 1 > _LARGEST_NUMBER:
+        raise OverflowError(f"Counted from {start}, {name} would outgrow a bigint.")
     firsts = list(accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=start))
-    number = F.get(F.lit(firsts), partition) + F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1)
+    number = F.get(constant_array(firsts, "bigint"), partition) + F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1)
     return placed.select(number.alias(name), "*").drop("_place")
 
 

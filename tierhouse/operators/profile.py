@@ -5,25 +5,31 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType, StructField
 
 from tierhouse.operators.constants import constant_rows
 
 
+def _in_its_slot(field: StructField, slots: Mapping[str, DataType]) -> Column:
+    """A struct with one slot per type, so that columns of different types can be stacked without casting them."""
+    filled = [
+        (F.col(field.name) if field.dataType == data_type else F.lit(None).cast(data_type)).alias(slot)
+        for slot, data_type in slots.items()
+    ]
+    return F.struct(*filled).alias(field.name)
+
+
 def exact_profile(rows: DataFrame) -> DataFrame:
     """One row per column: rows, nulls, distinct values, both extremes as text, and the longest text.
 
     Columns compare in their own type. The table is read once, and equal values are counted together before
     they are shuffled.
     """
-    types = list(dict.fromkeys([StringType(), *(field.dataType for field in rows.schema)]))
-    slots = [f"value_{at}" for at in range(len(types))]
-    cells = [
-        F.struct(*[(F.col(field.name) if field.dataType == t else F.lit(None).cast(t)).alias(slot) for t, slot in zip(types, slots, strict=True)]).alias(field.name)
-        for field in rows.schema
-    ]
+    types = dict.fromkeys([StringType(), *(field.dataType for field in rows.schema)])
+    slots = {f"value_{at}": data_type for at, data_type in enumerate(types)}
+    cells = [_in_its_slot(field, slots) for field in rows.schema]
     values = rows.select(*cells).unpivot([], rows.columns, "column_name", "cell").select("column_name", "cell.*")
     every_column = constant_rows(rows.sparkSession, [(name,) for name in rows.columns], column_name="string")
     text = F.coalesce(*[F.col(slot).cast("string") for slot in slots])

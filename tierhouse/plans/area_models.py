@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -20,6 +21,8 @@ from tierhouse.operators.clustering import assign_segments
 from tierhouse.runtime.lineage import materialize
 from tierhouse.sources.snapshots import Snapshot
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 6
 CATCH_ALL_PERCENT = 5
 
@@ -32,7 +35,9 @@ def _with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*features)))
 
 
-def _linear_predictor(model: LinearRegressionModel | GeneralizedLinearRegressionModel, features: Sequence[str]) -> Column:
+def _linear_predictor(
+    model: LinearRegressionModel | GeneralizedLinearRegressionModel, features: Sequence[str]
+) -> Column:
     """A fitted model as plain arithmetic, which is null where a feature is."""
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True))
     return sum(terms, F.lit(model.intercept))
@@ -62,8 +67,10 @@ def impute_household_income(population: DataFrame) -> DataFrame:
         )
     )
     examples = areas.dropna()
-    estimate = F.lit(None).cast("double")
-    if not examples.isEmpty():
+    if examples.isEmpty():
+        log.warning("No area has all the figures to learn household incomes from, so every estimate is 0.")
+        estimate = F.when(F.least(*map(F.isnotnull, features)), 0.0)
+    else:
         model = LinearRegression(labelCol="reported", solver="normal").fit(_with_features(examples, features))
         estimate = _linear_predictor(model, features)
     origin = F.when(F.isnotnull("reported"), "reported").when(estimate.isNotNull(), "estimated").otherwise("missing")
@@ -91,7 +98,7 @@ def expected_incidents(population: DataFrame, reports: DataFrame) -> DataFrame:
     expected = F.lit(0.0)
     if not examples.where(F.col("observed_incidents") > 0).isEmpty():
         poisson = GeneralizedLinearRegression(
-            family="poisson", labelCol="observed_incidents", offsetCol="log_size", tol=1e-7, maxIter=50
+            family="poisson", labelCol="observed_incidents", offsetCol="log_size", tol=1e-7, maxIter=100
         )
         expected = F.exp(_linear_predictor(poisson.fit(_with_features(examples, RATES)), RATES) + F.col("log_size"))
     return areas.select(POPULATION.key, "catch_all", "observed_incidents", expected.alias("expected_incidents"))

@@ -17,7 +17,7 @@ from tierhouse.runtime.session import run_together
 from tierhouse.sinks.database import Database, Target
 from tierhouse.sources import csv, jdbc
 from tierhouse.sources.documents import DocumentStore, read_fields
-from tierhouse.sources.files import read_lines
+from tierhouse.sources.files import many_small_files, read_lines
 from tierhouse.sources.snapshots import Snapshot
 
 DIMENSION_TABLES = {
@@ -34,6 +34,13 @@ POPULATION_FIELDS = StructType(
     [StructField("population_ID", LongType()), *(StructField(name, DoubleType()) for name in MEASURES)]
 )
 
+# Standard SQL, which the source database evaluates.
+PLACED_VICTIMS_QUERY = """
+    SELECT victim_id, name, age, race, city, state
+    FROM victims JOIN locations ON victim_id = location_id
+    WHERE age IS NOT NULL AND state IS NOT NULL
+"""
+
 
 @dataclass(frozen=True)
 class ColdSources:
@@ -64,6 +71,12 @@ def copy_dimension(
     return database.create(table, conform(source, declared), comment=comment, location=location, if_not_exists=True)
 
 
+def fetch_placed_victims(spark: SparkSession, connection: jdbc.Connection) -> DataFrame:
+    """Victims with an age, each beside the city and state of a location with a state, as the database finds them."""
+    rows = jdbc.read_query(spark, connection, PLACED_VICTIMS_QUERY, split_by=VICTIMS.key)
+    return rows.toDF(*[name.lower() for name in rows.columns])
+
+
 def publish_population(store: DocumentStore, database: Database) -> DataFrame:
     """Overwrite the population dimension from its collection. Only JSON numbers count as figures."""
     areas = read_fields(store.read(POPULATION_COLLECTION), POPULATION_FIELDS)
@@ -86,13 +99,29 @@ def load_causes(lines: DataFrame, database: Database) -> DataFrame:
     ).accepted
 
 
+def absent_dimensions(database: Database) -> list[str]:
+    """The names of the dimension tables that haven't been loaded."""
+    return [table for table in DIMENSION_TABLES.values() if not database.exists(table)]
+
+
 def stored_dimensions(database: Database) -> Star:
     """The four dimension tables. Raises if one hasn't been loaded."""
-    if absent := [table for table in DIMENSION_TABLES.values() if not database.exists(table)]:
+    if absent := absent_dimensions(database):
         raise ConstraintError(f"{database.name} lacks these dimension tables: {', '.join(absent)}")
     return {declared: database.read(table) for declared, table in DIMENSION_TABLES.items()}
 
 
+def _tally(declared: DeclaredTable, stored: DataFrame, rejected: DataFrame | None) -> DataFrame:
+    inputs = stored.select(F.lit(True).alias("stored"))
+    if rejected is not None:
+        inputs = inputs.union(rejected.select(F.lit(False)))
+    return inputs.agg(
+        F.lit(DIMENSION_TABLES[declared]).alias("table_name"),
+        F.count_if("stored").alias("row_count"),
+        F.count_if(~F.col("stored")).alias("rejected_inputs"),
+    )
+
+
 def load_dimensions(sources: ColdSources, database: Database) -> DataFrame:
     """Load the four dimensions side by side. Returns each one's stored rows and rejected files or lines, counted."""
     spark, store = database.spark, DocumentStore(database)
@@ -101,27 +130,17 @@ def load_dimensions(sources: ColdSources, database: Database) -> DataFrame:
         store.replace_from_paths({POPULATION_COLLECTION: sources.population_json})
         return publish_population(store, database)
 
-    run_together(
-        spark,
-        lambda: copy_dimension(sources.connection, sources.victim_table, VICTIMS, database),
-        lambda: copy_dimension(sources.connection, sources.location_table, LOCATIONS, database),
-        load_population,
-        lambda: load_causes(read_lines(spark, sources.cause_csv, sources.csv_line_end), database),
-    )
-    rejected = {POPULATION: store.unreadable_files(POPULATION_COLLECTION), INCIDENTS: database.read(MALFORMED_CAUSES)}
-    tallies = []
-    for declared, rows in stored_dimensions(database).items():
-        inputs = rows.select(F.lit(True).alias("stored"))
-        if declared in rejected:
-            inputs = inputs.union(rejected[declared].select(F.lit(False)))
-        tallies.append(
-            inputs.agg(
-                F.lit(DIMENSION_TABLES[declared]).alias("table_name"),
-                F.count_if("stored").alias("row_count"),
-                F.count_if(~F.col("stored")).alias("rejected_inputs"),
-            )
+    with many_small_files(spark):
+        run_together(
+            spark,
+            lambda: copy_dimension(sources.connection, sources.victim_table, VICTIMS, database),
+            lambda: copy_dimension(sources.connection, sources.location_table, LOCATIONS, database),
+            load_population,
+            lambda: load_causes(read_lines(spark, sources.cause_csv, sources.csv_line_end), database),
         )
-    return reduce(DataFrame.union, tallies)
+    rejected = {POPULATION: store.unreadable_files(POPULATION_COLLECTION), INCIDENTS: database.read(MALFORMED_CAUSES)}
+    stored = stored_dimensions(database)
+    return reduce(DataFrame.union, [_tally(declared, stored[declared], rejected.get(declared)) for declared in stored])
 
 
 def population_collection_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ def compact(bronze: DataFrame, landed: str, database: Database, table: str = "br
     divides a large one among many tasks. Raises if the copy has another number of rows.
     """
     by_month = bronze.withColumn(MONTH, year_month(landed)).hint("rebalance", MONTH)
-    stored = database.overwrite(table, by_month, comment="Bronze rows by landing month", partition_by=MONTH)
+    stored = database.overwrite(table, by_month, comment="Bronze rows by landing month", partition_by=[MONTH])
     if (copied := stored.count()) != (expected := bronze.count()):
         raise ConstraintError(f"{table} has {copied} rows, but its source has {expected}")
     return stored

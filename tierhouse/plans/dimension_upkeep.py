@@ -11,6 +11,7 @@ from tierhouse.model import DATES, FIRST_KEY, INCIDENTS, MEASURES, POPULATION, V
 from tierhouse.operators.casting import cast_columns
 from tierhouse.operators.joins import Dimension, star_join
 from tierhouse.operators.keys import number_rows
+from tierhouse.operators.keysets import KeySet, keep_unknown
 from tierhouse.operators.quality import count_sides
 from tierhouse.operators.upsert import greatest_per_key, upsert, with_change_kind
 from tierhouse.plans.cold_path import DIMENSION_TABLES
@@ -53,7 +54,7 @@ def recover_victim_keys(reports: DataFrame, victims: DataFrame) -> DataFrame:
     Victims are counted per person before the join, so a common name never multiplies the reports.
     """
     described = reports.select("incident_id", F.col("victim_id").alias("reported_victim_id"), *IDENTIFYING, "victim_id")
-    unresolved = star_join(with_victim_number(described), [Dimension(victims, VICTIMS.key, "victim_id", how="anti")])
+    unresolved = keep_unknown(with_victim_number(described), "victim_id", KeySet.common_to(victims.select(VICTIMS.key)))
     unresolved = materialize(unresolved.drop("victim_id").select("*", _person()))
     candidates = victims.groupBy(_person()).agg(
         F.count("*").alias("candidate_count"), F.when(F.count("*") == 1, F.min(VICTIMS.key)).alias("found_victim_id")

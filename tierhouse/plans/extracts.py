@@ -14,7 +14,18 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import date_from_parts
 from tierhouse.functions.numbers import natural_number, real_number
-from tierhouse.model import DATES, FIRST_KEY, INCIDENTS, LOCATIONS, POPULATION, RATES, SHARES, VICTIMS, DeclaredTable, Star
+from tierhouse.model import (
+    DATES,
+    FIRST_KEY,
+    INCIDENTS,
+    LOCATIONS,
+    POPULATION,
+    RATES,
+    SHARES,
+    VICTIMS,
+    DeclaredTable,
+    Star,
+)
 from tierhouse.operators.joins import Dimension, star_join
 from tierhouse.operators.keys import next_key, number_rows
 from tierhouse.operators.quality import require_primary_keys

@@ -11,7 +11,8 @@ from tierhouse.functions.text import UNKNOWN, label
 from tierhouse.model import FULL_SCALE
 from tierhouse.operators.constants import constant_rows
 from tierhouse.operators.profile import mark_median
-from tierhouse.plans.warehouse import incident_fact
+from tierhouse.plans.warehouse import narrow_fact
+from tierhouse.sources.snapshots import Snapshot
 
 OLDEST_AGE = 120
 
@@ -113,31 +114,35 @@ def place_totals(fact: DataFrame) -> DataFrame:
     )
 
 
+def _fact(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return narrow_fact(Snapshot(spark, data_dir).star(), *columns)
+
+
 def monthly_incidents_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number of incidents develops from month to month in each state."""
-    return monthly_counts(incident_fact(spark, data_dir))
+    return monthly_counts(_fact(spark, data_dir, "state", "month", "day", "year"))
 
 
 def incidents_by_race_and_armed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How victims of each race were armed."""
-    return weapons_by_race(incident_fact(spark, data_dir))
+    return weapons_by_race(_fact(spark, data_dir, "race", "armed"))
 
 
 def cause_by_poverty_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """How causes of death differ between poorer and richer areas."""
-    return causes_by_poverty(incident_fact(spark, data_dir))
+    return causes_by_poverty(_fact(spark, data_dir, "cause", "armed", "poverty_rate"))
 
 
 def top_agencies_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five agencies with the most incidents in each state."""
-    return top_agencies(incident_fact(spark, data_dir))
+    return top_agencies(_fact(spark, data_dir, "state", "law_enforcement_agency"))
 
 
 def area_conditions_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """In what kind of area, and at what age, victims of each race died."""
-    return conditions_by_race(incident_fact(spark, data_dir))
+    return conditions_by_race(_fact(spark, data_dir, "race", "age", *FULL_SCALE))
 
 
 def state_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident and agency totals that drill down from all places to states and cities."""
-    return place_totals(incident_fact(spark, data_dir))
+    return place_totals(_fact(spark, data_dir, "state", "city", "law_enforcement_agency"))

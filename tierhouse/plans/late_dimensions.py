@@ -12,13 +12,14 @@ from tierhouse.model import INCIDENTS, POPULATION, REPORT_KEYS, Star
 from tierhouse.operators.joins import Dimension, star_join
 from tierhouse.plans.cold_path import DIMENSION_TABLES, POPULATION_FIELDS, parse_causes
 from tierhouse.plans.extracts import LOAD_ORDER
-from tierhouse.plans.silver import ATTRIBUTES, SILVER_COLUMNS, arms, look_up, optional
+from tierhouse.plans.silver import ATTRIBUTES, SILVER_COLUMNS, arms, optional, report_ids
 from tierhouse.sinks.database import Database, Target
 from tierhouse.sources import json
 from tierhouse.sources.snapshots import Snapshot
-from tierhouse.streaming.sinks import BATCH_ID, start_batch_appends
+from tierhouse.streaming.sinks import BATCH_ID, start_batch_append
 
 BACKFILLED_SILVER, HELD = "silver_backfilled", "held_reports"
+BACKFILL_COLUMNS = (*REPORT_KEYS, "cause", "armed", "pass_no")
 CURRENT_RELEASE, WITH_POVERTY = "population_release", "reports_with_poverty"
 
 
@@ -30,7 +31,7 @@ def enrich_or_hold(reports: DataFrame, star: Star, database: Database) -> None:
     lookups = arms(star)
     lookups["incident_id"] = optional(lookups["incident_id"], "found_incident")
     database.overwrite_split(
-        look_up(reports, list(lookups.values())).withColumn("pass_no", F.lit(1)),
+        star_join(report_ids(reports), list(lookups.values())).withColumn("pass_no", F.lit(1)),
         F.isnotnull("found_incident"),
         Target(BACKFILLED_SILVER, (*SILVER_COLUMNS, "pass_no"), "Enriched reports, with the pass that added them"),
         Target(HELD, [name for name in SILVER_COLUMNS if name not in ATTRIBUTES[INCIDENTS]], "Awaiting their incident"),
@@ -87,12 +88,12 @@ def start_poverty_lookup(reports: DataFrame, database: Database, interval: str |
     The release is looked up anew for every batch, so it can be replaced while the stream runs.
     """
 
-    def with_poverty(batch: DataFrame) -> DataFrame:
+    def with_poverty(batch: DataFrame, _batch_id: int) -> DataFrame:
         release = database.read(CURRENT_RELEASE)
         return star_join(batch, [Dimension(release, POPULATION.key, "population_facts_id", release.columns[1:])])
 
     narrow = reports.select("incident_id", "population_facts_id", "landed_at")
-    return start_batch_appends(narrow, database, {WITH_POVERTY: with_poverty}, interval=interval)
+    return start_batch_append(narrow, database, WITH_POVERTY, with_poverty, interval=interval)
 
 
 def reports_with_poverty(database: Database) -> DataFrame:
@@ -106,4 +107,4 @@ def silver_late_dimension_backfill(spark: SparkSession, data_dir: str, database:
     incidents = database.create(DIMENSION_TABLES[INCIDENTS], data.table(INCIDENTS.name), if_not_exists=True)
     enrich_or_hold(data.reports(), {**data.dimensions(), INCIDENTS: incidents}, database)
     add_late_incidents(data.csv_lines("cause"), database)
-    return release_held(database).select(*REPORT_KEYS, "cause", "armed", "pass_no")
+    return release_held(database).select(*BACKFILL_COLUMNS)

@@ -15,7 +15,7 @@ from tierhouse.plans.silver import VICTIM_COLUMNS, silver_stream
 from tierhouse.sinks.database import Database
 from tierhouse.sources.json import field_values
 from tierhouse.sources.snapshots import Snapshot
-from tierhouse.streaming.dedup import start_distinct_append
+from tierhouse.streaming.dedup import read_distinct, start_distinct_append
 from tierhouse.streaming.merge import RunningAggregate
 
 DISTINCT_REPORTS = "distinct_reports"
@@ -101,25 +101,25 @@ SCHEMA_DRIFT = RunningAggregate("schema_drift", _count_drift, _add_drift, "ascii
 
 def stream_gold_victim_counts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Bring the stored count of silver rows per victim up to date."""
-    silver = silver_stream(spark, data_dir).select("victim_id", *VICTIM_COLUMNS)
+    silver = silver_stream(spark, data_dir, *VICTIM_COLUMNS).select("victim_id", *VICTIM_COLUMNS)
     return VICTIM_COUNTS.catch_up(silver, database or Database.scratch(spark))
 
 
 def stream_gold_area_counts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Bring the stored counts per area and cause of death, and each area's total, up to date."""
-    silver = silver_stream(spark, data_dir).select(AREA, "cause", "poverty_rate")
+    silver = silver_stream(spark, data_dir, "cause", "poverty_rate").select(AREA, "cause", "poverty_rate")
     return AREA_COUNTS.catch_up(silver, database or Database.scratch(spark))
 
 
 def stream_daily_report_counts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Bring the counts per reporting day and state up to date. Late reports correct past days."""
-    reports = Snapshot(spark, data_dir).stream("incident_reports").select("state", "reported_at", "landed_at")
+    reports = Snapshot(spark, data_dir).report_stream().select("state", "reported_at", "landed_at")
     return DAILY_COUNTS.catch_up(reports, database or Database.scratch(spark))
 
 
 def stream_latest_report_upsert(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Bring the newest report of each incident up to date. An old report that lands late replaces nothing."""
-    reports = Snapshot(spark, data_dir).stream("incident_reports").select("incident_id", *_NEWNESS)
+    reports = Snapshot(spark, data_dir).report_stream().select("incident_id", *_NEWNESS)
     return LATEST_REPORTS.catch_up(reports, database or Database.scratch(spark))
 
 
@@ -132,6 +132,7 @@ def stream_schema_drift(spark: SparkSession, data_dir: str, database: Database |
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Store each report once, whatever files it comes in and however late it comes again."""
     database = database or Database.scratch(spark)
-    reports = Snapshot(spark, data_dir).stream("incident_reports").drop("file_name", "landed_at")
-    start_distinct_append(reports, database, DISTINCT_REPORTS).awaitTermination()
-    return database.read(DISTINCT_REPORTS)
+    reports = Snapshot(spark, data_dir).report_stream().drop("file_name", "landed_at")
+    month_no = F.year("reported_at") * 12 + F.month("reported_at")
+    start_distinct_append(reports, database, DISTINCT_REPORTS, month_no).awaitTermination()
+    return read_distinct(database, DISTINCT_REPORTS)

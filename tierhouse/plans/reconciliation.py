@@ -7,13 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.functions.numbers import DIGITS, matches
 from tierhouse.functions.text import folded
 from tierhouse.model import DATES, INCIDENTS, LOCATIONS, REPORT_COLUMNS, REPORT_KEYS, VICTIMS, DeclaredTable, Star
 from tierhouse.operators.joins import Dimension, star_join
 from tierhouse.operators.quality import count_sides
-from tierhouse.plans.extracts import DATE_FIELDS
+from tierhouse.plans.extracts import DATE_FIELDS, LOAD_ORDER
 from tierhouse.plans.silver import silver_rows, with_victim_number
-from tierhouse.plans.warehouse import incident_fact
+from tierhouse.plans.warehouse import narrow_fact
 from tierhouse.sources import csv, json
 from tierhouse.sources.snapshots import Snapshot
 
@@ -28,6 +29,23 @@ def compare_date_deliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
     return counts.withColumn("agrees", F.col("csv_rows") == F.col("json_rows"))
 
 
+def compare_cause_extract(incidents: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per attribute in which a record of the cause files differs from its incident in the database.
+
+    The files' ids are text, and are cast to the database's key type; those that are no number match nothing.
+    """
+    delivered = {f"delivered_{name}": name for name in INCIDENTS.attributes}
+    records = csv.records(lines, INCIDENTS.columns).where(matches(INCIDENTS.key, DIGITS))
+    places = {name: name for name in LOAD_ORDER}
+    pairs = star_join(incidents, [Dimension(records, INCIDENTS.key, INCIDENTS.key, places | delivered)])
+    cells = [
+        F.struct(F.lit(name).alias("attribute_name"), F.col(name).alias("stored"), F.col(other).alias("delivered"))
+        for other, name in delivered.items()
+    ]
+    compared = pairs.select(INCIDENTS.key, *LOAD_ORDER, F.inline(F.array(*cells)))
+    return compared.where(~F.col("stored").eqNullSafe(F.col("delivered")))
+
+
 def compare_paths(fact: DataFrame, silver: DataFrame) -> DataFrame:
     """Per incident, whether the fact and silver have it, and how many silver rows have ids that aren't aligned."""
     counts = {
@@ -79,9 +97,15 @@ def dates_csv_json_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return compare_date_deliveries(data.csv_lines("dates"), data.json_files("dates"))
 
 
+def cause_extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what loading the cause files would change about the incidents that the database knows."""
+    data = Snapshot(spark, data_dir)
+    return compare_cause_extract(data.table(INCIDENTS.name), data.csv_lines("cause"))
+
+
 def hot_cold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the batch fact, which trusts aligned ids, against the reports in silver."""
-    return compare_paths(incident_fact(spark, data_dir), silver_rows(spark, data_dir))
+    return compare_paths(narrow_fact(Snapshot(spark, data_dir).star()), silver_rows(spark, data_dir))
 
 
 def report_dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

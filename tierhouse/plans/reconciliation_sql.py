@@ -1,6 +1,15 @@
 """The results of :mod:`tierhouse.plans.reconciliation` in DuckDB's SQL."""
 
-from tierhouse.plans.fragments_sql import FACT, NUMBERED_REPORTS, SILVER, csv_records, fold, json_objects, json_text
+from tierhouse.plans.fragments_sql import (
+    CAUSES,
+    FACT,
+    NUMBERED_REPORTS,
+    SILVER,
+    csv_records,
+    fold,
+    json_objects,
+    json_text,
+)
 
 DATE_DELIVERY_COUNTS = f"""
     SELECT "month", "day", "year", count(*) FILTER (is_csv) AS csv_rows, count(*) FILTER (NOT is_csv) AS json_rows,
@@ -13,6 +22,14 @@ DATE_DELIVERY_COUNTS = f"""
     ) GROUP BY 1, 2, 3
 """
 
+CAUSE_DIFFERENCES = " UNION ALL ".join(
+    f"""
+    SELECT incident_id, file_name, line_no, '{name}' AS attribute_name, i.{name} AS stored, c.{name} AS delivered
+    FROM incident_facts i JOIN {CAUSES} c USING (incident_id) WHERE i.{name} IS DISTINCT FROM c.{name}
+    """
+    for name in ("law_enforcement_agency", "cause", "armed")
+)
+
 FACT_AGAINST_SILVER = f"""
     SELECT incident_id,
            CASE WHEN count(f.incident_id) = 0 THEN 'silver_only' WHEN count(s.incident_id) = 0 THEN 'fact_only'

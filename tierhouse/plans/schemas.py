@@ -11,7 +11,7 @@ from tierhouse.operators.conform import conform_fields, with_verdict
 from tierhouse.plans.extracts import CSV_COLUMNS
 from tierhouse.sinks.database import Database, Target
 from tierhouse.sources import csv, json
-from tierhouse.sources.json_schema import infer_fields, stored_fields
+from tierhouse.sources.json_schema import infer_fields, inferred_objects, stored_fields
 from tierhouse.sources.snapshots import Snapshot
 
 # What senders have agreed to: two 32-bit ids and all text fields. The area id is left to inference.
@@ -68,6 +68,11 @@ def population_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.inferred_records(Snapshot(spark, data_dir).csv_lines("population"))
 
 
+def date_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON date files read without a declared schema: a column per field, typed to fit all its values."""
+    return inferred_objects(Snapshot(spark, data_dir).json_files("dates"))
+
+
 def stream_schema_with_hints(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The fields of the landed reports under the agreed types. They are inferred once and then kept."""
     location = (database or Database.scratch(spark)).current_folder("report_schema")

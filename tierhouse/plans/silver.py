@@ -1,9 +1,13 @@
-"""Bronze to silver: reports take their attributes from the dimensions, never from the sender's own copies."""
+"""Bronze to silver: reports take their attributes from the dimensions, never from the sender's own copies.
+
+Where reports come as a stream, ``history`` holds the reports so far, which show the ids that are hot.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.functions.numbers import natural_number
 from tierhouse.model import INCIDENTS, LOCATIONS, POPULATION, RATES, REPORT_KEYS, SHARES, VICTIMS, Star
 from tierhouse.operators.joins import Dimension, star_join
-from tierhouse.sinks.database import Database
+from tierhouse.operators.keysets import KeySet, keep_known
+from tierhouse.runtime.session import run_together
+from tierhouse.sinks.database import Database, Target
 from tierhouse.sources.snapshots import Snapshot
-from tierhouse.streaming.sinks import start_append, start_batch_appends
+from tierhouse.streaming.sinks import start_append, start_split_append
 
 SILVER, QUARANTINE = "silver", "quarantine"
 SCREENED_SILVER, POSITIONAL_SILVER = "silver_screened", "silver_positional"
@@ -47,6 +53,10 @@ def report_ids(reports: DataFrame, *carry: str) -> DataFrame:
     return with_victim_number(reports).select(*REPORT_KEYS, *carry)
 
 
+def _ids_to_probe(reports: DataFrame, history: DataFrame | None) -> DataFrame:
+    return report_ids(reports if history is None else history)
+
+
 def arms(star: Star) -> dict[str, Dimension]:
     """How each id of a report is looked up, for the dimensions that ``star`` has."""
     return {
@@ -56,42 +66,53 @@ def arms(star: Star) -> dict[str, Dimension]:
     }
 
 
-def look_up(
-    reports: DataFrame, dimensions: Sequence[Dimension], carry: Sequence[str] = (), history: DataFrame | None = None
-) -> DataFrame:
-    """The ids and ``carry`` columns of reports, joined to ``dimensions``."""
-    return star_join(report_ids(reports, *carry), dimensions, history=None if history is None else report_ids(history))
+def optional(dimension: Dimension, found: str) -> Dimension:
+    """The same lookup as a left join, with the matched key, or null, in the column ``found``."""
+    return replace(dimension, columns={found: dimension.key, **dimension.sources}, how="left")
 
 
 def enrich(reports: DataFrame, star: Star, *, carry: Sequence[str] = (), history: DataFrame | None = None) -> DataFrame:
-    """Silver rows: the reports whose four ids all match, with the dimensions' attributes.
+    """Silver rows: the reports whose four ids all match, with the dimensions' attributes and the ``carry`` columns."""
+    joined = star_join(report_ids(reports, *carry), list(arms(star).values()), history=_ids_to_probe(reports, history))
+    return joined.select(*SILVER_COLUMNS, *carry)
+
+
+def enrich_partly(
+    reports: DataFrame, star: Star, attributes: Sequence[str] = (), *, history: DataFrame | None = None
+) -> DataFrame:
+    """The reports that match all tables of ``star``, with their four ids and just these silver ``attributes``.
 
-    For a stream, ``history`` holds the reports so far, and shows which ids are hot.
+    A dimension that gives none of them is only asked whether it has the id, which is far cheaper than a join.
+    The rows are those of :func:`enrich` as long as the dimensions' keys are unique.
     """
-    return look_up(reports, list(arms(star).values()), carry, history).select(*SILVER_COLUMNS, *carry)
+    joined, checked = [], {}
+    for key, dimension in arms(star).items():
+        if wanted := {name: own for name, own in dimension.sources.items() if name in attributes}:
+            joined.append(replace(dimension, columns=wanted))
+        else:
+            checked[key] = partial(KeySet.common_to, dimension.rows.select(dimension.key))
+    sets = dict(zip(checked, run_together(reports.sparkSession, *checked.values()), strict=True))
+    probed = _ids_to_probe(reports, history)
+    known = keep_known(report_ids(reports), sets, history=probed)
+    return star_join(known, joined, history=probed).select(*REPORT_KEYS, *attributes)
 
 
 def enrich_by_position(reports: DataFrame, star: Star, *, history: DataFrame | None = None) -> DataFrame:
     """Silver rows for sources with aligned ids: the incident id finds the victim, and the area id the location."""
+    victim_columns = {"dim_victim_id": VICTIMS.key, **VICTIM_COLUMNS}
+    place_columns = {"dim_location_id": LOCATIONS.key, **PLACE_COLUMNS}
     dimensions = [
-        Dimension(star[VICTIMS], VICTIMS.key, "incident_id", {"dim_victim_id": VICTIMS.key, **VICTIM_COLUMNS}),
-        Dimension(
-            star[LOCATIONS], LOCATIONS.key, "population_facts_id", {"dim_location_id": LOCATIONS.key, **PLACE_COLUMNS}
-        ),
+        Dimension(star[VICTIMS], VICTIMS.key, "incident_id", victim_columns),
+        Dimension(star[LOCATIONS], LOCATIONS.key, "population_facts_id", place_columns),
     ]
     return star_join(reports.select(*REPORT_KEYS), dimensions, history=history)
 
 
-def optional(dimension: Dimension, found: str) -> Dimension:
-    """The same lookup as a left join, with the matched key, or null, in the column ``found``."""
-    return replace(dimension, columns={found: dimension.key, **dimension.sources}, how="left")
-
-
 def screen(reports: DataFrame, star: Star, *, history: DataFrame | None = None) -> DataFrame:
-    """Every report, whole as the struct ``report``, with its silver columns and a status for each id.
+    """Every report with its silver columns and a status for each id. Rejected ones are kept whole, as ``report``.
 
     A status is 'missing' for a null id, 'malformed' for a victim id that is no number, 'unknown' for an id that
-    its dimension lacks, and 'ok' otherwise. ``accepted`` tells whether all four are 'ok'.
+    its dimension lacks, and 'ok' otherwise. A report is rejected unless all four are 'ok'.
     """
     lookups = [optional(dimension, f"found_{key}") for key, dimension in arms(star).items()]
     statuses = {
@@ -101,52 +122,60 @@ def screen(reports: DataFrame, star: Star, *, history: DataFrame | None = None)
         .otherwise("ok")
         for key, status in STATUS_COLUMNS.items()
     }
-    accepted = F.least(*[F.isnotnull(f"found_{key}") for key in REPORT_KEYS]).alias("accepted")
-    joined = look_up(reports.withColumn("report", F.struct(*reports.columns)), lookups, ["report"], history)
-    return joined.withColumns(statuses).select("report", *SILVER_COLUMNS, *statuses, accepted)
+    is_rejected = F.greatest(*[F.isnull(f"found_{key}") for key in REPORT_KEYS])
+    whole = report_ids(reports.withColumn("report", F.struct(*reports.columns)), "report")
+    return (
+        star_join(whole, lookups, history=_ids_to_probe(reports, history))
+        .withColumns({**statuses, "report": F.when(is_rejected, F.col("report"))})
+        .select(*SILVER_COLUMNS, "report", *statuses)
+    )
 
 
 def start_screening(
     reports: DataFrame, star: Star, database: Database, *, history: DataFrame | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Send each streamed report to exactly one of two tables: enriched to silver, or whole to quarantine."""
-    outputs = {
-        SCREENED_SILVER: lambda batch: batch.where("accepted").select(*SILVER_COLUMNS),
-        QUARANTINE: lambda batch: batch.where(~F.col("accepted")).select("report.*", *STATUS_COLUMNS.values()),
-    }
-    return start_batch_appends(screen(reports, star, history=history), database, outputs, interval=interval)
-
-
-def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as a batch plan over all reports, for reports that need only some of its columns."""
+    return start_split_append(
+        screen(reports, star, history=history),
+        database,
+        F.isnull("report"),
+        Target(SCREENED_SILVER, SILVER_COLUMNS, "Enriched reports"),
+        Target(QUARANTINE, ("report", *STATUS_COLUMNS.values()), "Reports that found no dimension row, and why"),
+        interval=interval,
+    )
+
+
+def silver_rows(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    """The ids and these attributes of a snapshot's silver rows, as a batch plan."""
     data = Snapshot(spark, data_dir)
-    return enrich(data.reports(), data.dimensions())
+    return enrich_partly(data.reports(), data.dimensions(), attributes)
 
 
-def silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as a stream."""
+def silver_stream(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    """The ids and these attributes of a snapshot's silver rows, as a stream."""
     data = Snapshot(spark, data_dir)
-    return enrich(data.stream("incident_reports"), data.dimensions(), history=data.reports())
+    return enrich_partly(data.report_stream(), data.dimensions(), attributes, history=data.reports())
 
 
 def silver_enrich(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Stream the waiting reports into the silver table, and return that table."""
-    database = database or Database.scratch(spark)
-    start_append(silver_stream(spark, data_dir), database, SILVER).awaitTermination()
+    data, database = Snapshot(spark, data_dir), database or Database.scratch(spark)
+    rows = enrich(data.report_stream(), data.dimensions(), history=data.reports())
+    start_append(rows, database, SILVER, comment="Enriched reports").awaitTermination()
     return database.read(SILVER)
 
 
 def silver_enrich_positional(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Stream the waiting reports into a silver table that trusts ids to be aligned, and return that table."""
     data, database = Snapshot(spark, data_dir), database or Database.scratch(spark)
-    rows = enrich_by_position(data.stream("incident_reports"), data.star([VICTIMS, LOCATIONS]), history=data.reports())
-    start_append(rows, database, POSITIONAL_SILVER).awaitTermination()
+    rows = enrich_by_position(data.report_stream(), data.star([VICTIMS, LOCATIONS]), history=data.reports())
+    start_append(rows, database, POSITIONAL_SILVER, comment="Reports enriched by aligned ids").awaitTermination()
     return database.read(POSITIONAL_SILVER)
 
 
 def stream_silver_quarantine(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Screen the waiting reports, and return the quarantined ones with the reasons."""
     data, database = Snapshot(spark, data_dir), database or Database.scratch(spark)
-    reports = data.stream("incident_reports")
-    start_screening(reports, data.dimensions(), database, history=data.reports()).awaitTermination()
-    return database.read(QUARANTINE).select(*REPORT_KEYS, "file_name", "landed_at", *STATUS_COLUMNS.values())
+    start_screening(data.report_stream(), data.dimensions(), database, history=data.reports()).awaitTermination()
+    reported = [f"report.{name}" for name in (*REPORT_KEYS, "file_name", "landed_at")]
+    return database.read(QUARANTINE).select(*reported, *STATUS_COLUMNS.values())

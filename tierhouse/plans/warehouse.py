@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.model import DATES, INCIDENTS, LOCATIONS, POPULATION, RATES, SHARES, VICTIMS, Star
+from tierhouse.model import DATES, INCIDENTS, LOCATIONS, POPULATION, RATES, SHARES, VICTIMS, DeclaredTable, Star
 from tierhouse.operators.joins import join_aligned
-from tierhouse.operators.quality import require_primary_keys, require_schema, stacked_keys
+from tierhouse.operators.keysets import KeySet, keep_known, partly_held_keys
+from tierhouse.operators.quality import require_primary_keys, require_schema
 from tierhouse.runtime.session import run_together
 from tierhouse.runtime.sizes import bucket_count
 from tierhouse.sinks.database import Buckets, Database
@@ -15,17 +16,28 @@ from tierhouse.sources.snapshots import Snapshot
 
 SUMMARY_ONE, SUMMARY_TWO, COMBINED, FACT = "summary_one", "summary_two", "summaries_combined", "incident_fact"
 
+# What the fact takes from each table.
+FACT_COLUMNS = {
+    VICTIMS: ("name", "age", "race"),
+    LOCATIONS: ("city", "state"),
+    INCIDENTS: INCIDENTS.attributes,
+    POPULATION: (*SHARES, *RATES),
+    DATES: ("month", "year", "day"),
+}
+
+
+def _part(star: Star, table: DeclaredTable) -> DataFrame:
+    return star[table].select(table.key, *FACT_COLUMNS[table])
+
 
 def who_and_where(star: Star) -> DataFrame:
     """Summary one: each victim with the city and state of the incident."""
-    victims = star[VICTIMS].select(VICTIMS.key, "name", "age", "race")
-    return join_aligned(VICTIMS.key, victims, star[LOCATIONS].select(LOCATIONS.key, "city", "state"))
+    return join_aligned(VICTIMS.key, _part(star, VICTIMS), _part(star, LOCATIONS))
 
 
 def how_and_area(star: Star) -> DataFrame:
     """Summary two: each incident's circumstances with the shares and rates of its area."""
-    areas = star[POPULATION].select(POPULATION.key, *SHARES, *RATES)
-    return join_aligned(INCIDENTS.key, star[INCIDENTS].select(*INCIDENTS.columns), areas)
+    return join_aligned(INCIDENTS.key, _part(star, INCIDENTS), _part(star, POPULATION))
 
 
 def combine(summary_one: DataFrame, summary_two: DataFrame) -> DataFrame:
@@ -35,14 +47,24 @@ def combine(summary_one: DataFrame, summary_two: DataFrame) -> DataFrame:
 
 def add_dates(combined: DataFrame, star: Star) -> DataFrame:
     """The combined summaries with the day of each incident."""
-    return join_aligned(INCIDENTS.key, combined, star[DATES].select(DATES.key, "month", "year", "day"))
+    return join_aligned(INCIDENTS.key, combined, _part(star, DATES))
 
 
 def wide_fact(star: Star) -> DataFrame:
-    """The fact as one plan: a row per id that all five tables have. Reports on it read only what they use."""
+    """The fact as one plan: a row per id that all five tables have."""
     return add_dates(combine(who_and_where(star), how_and_area(star)), star)
 
 
+def narrow_fact(star: Star, *columns: str) -> DataFrame:
+    """The fact's ids with just these columns. Tables that give none of them are only asked which ids they have."""
+    parts = [_part(star, table).drop(*set(own).difference(columns)) for table, own in FACT_COLUMNS.items()]
+    first, *others = sorted(parts, key=lambda part: len(part.columns) == 1)
+    if bare_ids := [part for part in others if len(part.columns) == 1]:
+        first = keep_known(first, {first.columns[0]: KeySet.common_to(*bare_ids)})
+    joined = join_aligned(INCIDENTS.key, first, *[part for part in others if len(part.columns) > 1])
+    return joined.select(INCIDENTS.key, *columns)
+
+
 def build_warehouse(star: Star, database: Database) -> DataFrame:
     """Check the five tables, rebuild the three intermediate tables and the fact, and return the stored fact.
 
@@ -55,7 +77,7 @@ def build_warehouse(star: Star, database: Database) -> DataFrame:
     database.clear(SUMMARY_ONE, SUMMARY_TWO, COMBINED, FACT)
 
     count = bucket_count(*star.values())
-    star = {table: rows.repartition(count, table.key) for table, rows in star.items()}
+    star = {table: rows.repartition(count, table.key).hint("merge") for table, rows in star.items()}
 
     def store(table: str, rows: DataFrame, comment: str) -> DataFrame:
         return database.create(table, rows, comment=comment, buckets=Buckets(rows.columns[0], count))
@@ -65,23 +87,20 @@ def build_warehouse(star: Star, database: Database) -> DataFrame:
         lambda: store(SUMMARY_ONE, who_and_where(star), "Victims with their locations"),
         lambda: store(SUMMARY_TWO, how_and_area(star), "Incidents with their areas"),
     )
-    combined = store(COMBINED, combine(one, two), "Victims, locations, incidents and areas")
+    combined = store(COMBINED, combine(one.hint("merge"), two), "Victims, locations, incidents and areas")
     return store(FACT, add_dates(combined, star), "One wide row per incident")
 
 
 def join_losses(star: Star) -> DataFrame:
     """The ids that some table has but the fact lacks, with who has them and the first stage that loses them."""
-    keys = stacked_keys({table.name: rows.select(table.key) for table, rows in star.items()})
-    presence = keys.groupBy(F.col("key_value").alias("incident_id")).agg(
-        *[F.bool_or(F.col("table_name") == table.name).alias(f"in_{table.name}") for table in star]
-    )
+    presence = partly_held_keys({f"in_{table.name}": star[table].select(table.key) for table in star}, INCIDENTS.key)
     has = {table: F.col(f"in_{table.name}") for table in star}
     lost_at = (
         F.when(~(has[VICTIMS] & has[LOCATIONS]), SUMMARY_ONE)
         .when(~(has[INCIDENTS] & has[POPULATION]), SUMMARY_TWO)
-        .when(~has[DATES], "date")
+        .otherwise("date")
     )
-    return presence.withColumn("lost_at", lost_at).where(F.col("lost_at").isNotNull())
+    return presence.withColumn("lost_at", lost_at)
 
 
 def warehouse_fact_build(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -99,6 +118,12 @@ def incident_area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return how_and_area(Snapshot(spark, data_dir).star([INCIDENTS, POPULATION]))
 
 
+def combined_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both summaries side by side. Unlike the fact, this keeps the incidents that have no date row."""
+    star = Snapshot(spark, data_dir).dimensions()
+    return combine(who_and_where(star), how_and_area(star))
+
+
 def incident_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide fact straight from the five tables, with nothing stored."""
     return wide_fact(Snapshot(spark, data_dir).star())

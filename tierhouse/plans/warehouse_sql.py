@@ -14,6 +14,11 @@ INCIDENT_AREA_SUMMARY = """
     FROM incident_facts JOIN population_facts ON incident_id = population_id
 """
 
+COMBINED_SUMMARIES = f"""
+    SELECT two.incident_id, one.* EXCLUDE (victim_id), two.* EXCLUDE (incident_id)
+    FROM ({VICTIM_LOCATION_SUMMARY}) one JOIN ({INCIDENT_AREA_SUMMARY}) two ON victim_id = incident_id
+"""
+
 FACT_JOIN_LOSSES = """
     WITH ids AS (
         SELECT victim_id AS id FROM victims UNION SELECT location_id FROM locations

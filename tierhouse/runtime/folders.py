@@ -6,9 +6,10 @@ import tempfile
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Writer options that leave the marker :func:`is_complete` looks for, whatever the cluster's default.
+# Writer options that leave the marker :func:`complete_children` looks for, whatever the cluster's default.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _HIDDEN = ("_", ".")
 
@@ -30,9 +31,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark job has finished writing the folder."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def parent(path: str) -> str:
+    """The folder that holds a file or folder."""
+    return path.rpartition("/")[0]
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -44,12 +45,23 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    """The name and modification time, in milliseconds, of each visible file of no bytes in a folder."""
-    file_system, hadoop_path = _locate(spark, folder)
-    empty = [status for status in file_system.listStatus(hadoop_path) if status.getLen() == 0 and status.isFile()]
-    files = [(status.getPath().getName(), status.getModificationTime()) for status in empty]
-    return [(name, modified) for name, modified in files if not name.startswith(_HIDDEN)]
+def complete_children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the subfolders that a Spark job has finished writing."""
+    return [name for name in children(spark, folder) if exists(spark, f"{folder}/{name}/_SUCCESS")]
+
+
+def partitions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The subfolders of a write that was partitioned by a whole number, by that number."""
+    return {int(name.partition("=")[2]): f"{folder}/{name}" for name in children(spark, folder)}
+
+
+def listed_files(source: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a file source, also of those that give no rows."""
+    # Joined in the JVM, because ``DataFrame.inputFiles`` fetches the names with one call each.
+    spark = source.sparkSession
+    uris = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join(" ", source._jdf.inputFiles())
+    listed = spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit(uris), " ")).alias("uri"))
+    return listed.where(F.col("uri") != "")
 
 
 def make(spark: SparkSession, folder: str) -> str:
@@ -87,15 +99,15 @@ class OwnFolders:
         self._spark = spark
         self._handed_out: set[str] = set()
 
-    def new(self, parent: str, prefix: str = "") -> str:
-        """The path of a folder in ``parent`` that doesn't exist yet."""
-        folder = f"{parent}/{prefix}{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    def new(self, within: str, prefix: str = "") -> str:
+        """The path of a folder that doesn't exist yet."""
+        folder = f"{within}/{prefix}{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         self._handed_out.add(folder)
         return folder
 
     def discard(self, folder: str) -> None:
         """Remove a folder if it, or its parent, came from :meth:`new`; leave any other alone."""
-        if folder in self._handed_out or folder.rpartition("/")[0] in self._handed_out:
+        if folder in self._handed_out or parent(folder) in self._handed_out:
             file_system, hadoop_path = _locate(self._spark, folder)
             file_system.delete(hadoop_path, True)
             self._handed_out.discard(folder)

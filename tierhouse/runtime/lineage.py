@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tierhouse.runtime.folders import scratch_folder, shared_folder
+from tierhouse.runtime.sizes import fits_broadcast
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -15,6 +16,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """Rows to join with, stored first unless the optimizer can already tell that they are small.
+
+    The optimizer takes an aggregate to be as large as its input. Given the stored size, it broadcasts the rows if
+    they are within its threshold, before the other side has been shuffled in vain.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def pin_partitions(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which keeps its partitions and their order."""
     shared_folder(rows.sparkSession)

@@ -18,7 +18,10 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column expression was written takes several calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task that writes to a few partitions then needn't sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
@@ -48,6 +51,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps side by side, so that one's last tasks don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

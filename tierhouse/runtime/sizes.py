@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 _SMALLEST_TASK_BYTES = 2 << 20
 _LARGEST_TASK_BYTES = 256 << 20
-_MOST_BUCKETS = 100_000
+_FEWEST_BUCKETS, _MOST_BUCKETS = 4, 100_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,4 +24,5 @@ def bucket_count(*tables: DataFrame) -> int:
     """Buckets for these stored tables together: enough to use every core and to keep each task small."""
     size = sum(estimated_bytes(table) for table in tables)
     cores = tables[0].sparkSession.sparkContext.defaultParallelism
-    return min(max(1, min(cores, size // _SMALLEST_TASK_BYTES), size // _LARGEST_TASK_BYTES), _MOST_BUCKETS)
+    wanted = max(min(cores, size // _SMALLEST_TASK_BYTES), size // _LARGEST_TASK_BYTES)
+    return min(max(wanted, _FEWEST_BUCKETS), _MOST_BUCKETS)

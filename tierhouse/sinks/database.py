@@ -8,6 +8,7 @@ so dropping one removes no data; versions left by earlier runs are for the stora
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -19,8 +20,13 @@ from pyspark.sql.types import StructType
 
 from tierhouse.runtime import folders
 
+log = logging.getLogger(__name__)
+
 _VERSIONS_KEPT = 2
 
+# The folders of some partitions, by the partitions' whole-number values.
+PartitionFolders = Mapping[tuple[int, ...], str]
+
 
 def quote_name(name: str) -> str:
     """A name as a SQL identifier."""
@@ -32,6 +38,11 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition(columns: Sequence[str], values: Sequence[int]) -> str:
+    pairs = ", ".join(f"{quote_name(column)} = {value:d}" for column, value in zip(columns, values, strict=True))
+    return f"PARTITION ({pairs})"
+
+
 @dataclass(frozen=True)
 class Buckets:
     """Hash buckets on a key. Tables with equally many buckets are joined on it without a shuffle."""
@@ -126,10 +137,12 @@ class Database:
         self.spark.sql(definition + " AS SELECT * FROM {rows}", rows=rows)
         return self.read(table)
 
-    def overwrite(self, table: str, rows: DataFrame, *, comment: str = "", partition_by: str | None = None) -> DataFrame:
+    def overwrite(
+        self, table: str, rows: DataFrame, *, comment: str = "", partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace a table, or create it, and return what is stored."""
         folder = self._new_version(table)
-        rows.write.save(folder, self.file_format, partitionBy=partition_by)
+        rows.write.save(folder, self.file_format, partitionBy=list(partition_by) or None)
         self.attach(table, rows.schema, folder, comment=comment, partition_by=partition_by)
         if partition_by:
             self.spark.catalog.recoverPartitions(self.qualified(table))
@@ -137,7 +150,7 @@ class Database:
         return self.read(table)
 
     def overwrite_split(self, rows: DataFrame, accept: Column, accepted: Target, rejected: Target) -> Split:
-        """Divide ``rows`` between two tables in a single pass.
+        """Divide ``rows`` between two tables in a single pass, and log a warning if any are rejected.
 
         Both sides are written with all columns, so null out wide ones where their side has no use for them.
         """
@@ -148,6 +161,8 @@ class Database:
         for target, side in zip((rejected, accepted), sides, strict=True):
             self.attach(target.table, rows.select(*target.columns).schema, side, comment=target.comment)
         self._retire_versions((accepted.table, rejected.table), folder)
+        if folders.children(self.spark, sides[0]):
+            log.warning("Some input for %s was set aside in %s.%s", accepted.table, self.name, rejected.table)
         everything = self.spark.read.load(sides, self.file_format, rows.schema)
         return Split(self.read(accepted.table), self.read(rejected.table), everything)
 
@@ -171,7 +186,7 @@ class Database:
         return folders.make(self.spark, self._new_version(table))
 
     def attach(
-        self, table: str, schema: StructType, folder: str, *, comment: str = "", partition_by: str | None = None
+        self, table: str, schema: StructType, folder: str, *, comment: str = "", partition_by: Sequence[str] = ()
     ) -> None:
         """Make ``table`` show the files in ``folder``, in one catalog update if its columns stay the same."""
         name = self.qualified(table)
@@ -179,12 +194,24 @@ class Database:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quote_text(folder)}")
             return
         self._drop(table)
-        partitioning = f"PARTITIONED BY ({quote_name(partition_by)})" if partition_by else ""
+        partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING {self.file_format} {partitioning} "
             f"COMMENT {quote_text(comment)} LOCATION {quote_text(folder)}"
         )
 
+    def add_partitions(self, table: str, columns: Sequence[str], found: PartitionFolders) -> None:
+        """Make folders partitions of a table, in one catalog update. Partitions that it has already are left."""
+        if found:
+            added = " ".join(f"{_partition(columns, key)} LOCATION {quote_text(path)}" for key, path in found.items())
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {added}")
+
+    def move_partitions(self, table: str, columns: Sequence[str], found: PartitionFolders) -> None:
+        """Point partitions of a table at other folders. No file is touched."""
+        alter = f"ALTER TABLE {self.qualified(table)}"
+        for key, path in found.items():
+            self.spark.sql(f"{alter} {_partition(columns, key)} SET LOCATION {quote_text(path)}")
+
     def create_view(self, view: str, table: str, columns: Sequence[str], condition: str) -> None:
         """Show those columns of a table's rows that meet a SQL condition under a name of their own."""
         self.spark.sql(

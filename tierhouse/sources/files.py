@@ -2,67 +2,95 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierhouse.operators.constants import constant_rows
 from tierhouse.runtime import folders
-from tierhouse.runtime.lineage import materialize
+from tierhouse.runtime.lineage import materialize, with_known_size
+from tierhouse.runtime.session import session_settings
 
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+}
 _BATCH_BYTES = 256 << 30
+_SMALL_FILE_COST_BYTES = 128 << 10
+# By default a stream passes over files that are dated a week before the newest, as a late delivery may be.
+_ANY_AGE = "36500d"
+
+
+def stream_options(max_files: int | None = None) -> dict[str, str]:
+    """Options for a file stream that takes every file, in batches of bounded size so that a failure repeats little."""
+    limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": str(_BATCH_BYTES)}
+    return {"maxFileAge": _ANY_AGE, **limit}
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that reads a folder of small deliveries. They change no result.
+
+    Left alone, Spark starts a task to look up each new file, and gives a reading task at most 32 of them, so the
+    table that is written is nearly as fragmented as the folder.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": str(_SMALL_FILE_COST_BYTES),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return session_settings(spark, settings)
 
 
-def batch_limit(max_files: int | None = None) -> dict[str, str]:
-    """Stream options that work a backlog off in bounded micro-batches, so a failure repeats little."""
-    return {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": str(_BATCH_BYTES)}
+def _file_name(uri: str = "_metadata.file_path") -> Column:
+    # In a URI, '+' is itself and not a space.
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _file_name() -> Column:
-    # Spark gives the name as part of a URI, where '+' is itself and not a space.
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+def _as_texts(files: DataFrame) -> DataFrame:
+    landed_at = F.col("modificationTime").cast("timestamp_ntz").alias("landed_at")
+    return files.select(_file_name(), landed_at, F.col("content").cast("string").alias("file_text"))
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
-    landed_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at")
-    return texts.select(_file_name(), landed_at, F.col("value").alias("file_text"))
+def _without_content(files: DataFrame) -> DataFrame:
+    listed = folders.listed_files(files).select(_file_name("uri"))
+    return listed.join(files.select(_file_name()), "file_name", "anti")
 
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, empty ones too: file_name, landed_at, file_text."""
-    return _as_files(spark.read.text(folder, wholetext=True)).unionByName(empty_files(spark, folder))
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file: file_name, landed_at, file_text. Empty files are included, without a landed_at."""
+    files = spark.read.load(path, **_WHOLE_FILES)
+    empty = _without_content(files).withColumn("file_text", F.lit(""))
+    return _as_texts(files).unionByName(empty, allowMissingColumns=True)
 
 
 def stream_text_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """A stream with one row per file that lands: file_name, landed_at, file_text. Empty files give none."""
-    return _as_files(spark.readStream.options(**batch_limit(max_files)).text(folder, wholetext=True))
+    return _as_texts(spark.readStream.options(**stream_options(max_files)).load(folder, **_WHOLE_FILES))
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of no bytes, which Spark's readers pass over in silence: file_name, landed_at, file_text."""
-    listed = constant_rows(spark, folders.empty_files(spark, folder), file_name="string", modified="bigint")
-    landed_at = F.timestamp_millis("modified").cast("timestamp_ntz").alias("landed_at")
-    return listed.select("file_name", landed_at, F.lit("").alias("file_text"))
+    """The file_name of each file of no bytes, which Spark's readers pass over in silence."""
+    return _without_content(spark.read.load(folder, **_WHOLE_FILES))
 
 
-def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """One row per line: file_name, line_no (from 1), line_text. By default CR, LF and CRLF all end a line.
 
     Large files are read in parallel splits. A line's number is its place in its split plus the size of the
     file's earlier splits, so no file passes through a single task.
     """
     lines = materialize(
-        spark.read.text(folder, lineSep=line_end).select(
-            _file_name(),
+        spark.read.text(path, lineSep=line_end).select(
+            F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line_text"),
         )
     )
-    lines_before = F.sum("size").over(Window.partitionBy("file_name").orderBy("split")) - F.col("size")
-    shifts = (
-        lines.groupBy("file_name", "split")
+    lines_before = F.sum("size").over(Window.partitionBy("uri").orderBy("split")) - F.col("size")
+    splits = (
+        lines.groupBy("uri", "split")
         .agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
-        .select("file_name", "split", (lines_before - F.col("first_place") + 1).alias("shift"))
+        .select("uri", "split", _file_name("uri"), (lines_before - F.col("first_place") + 1).alias("shift"))
     )
     line_no = (F.col("place") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, ["file_name", "split"]).select("file_name", line_no, "line_text")
+    return lines.join(with_known_size(splits), ["uri", "split"]).select("file_name", line_no, "line_text")

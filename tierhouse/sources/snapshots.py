@@ -11,21 +11,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tierhouse.model import DELIVERY_FIELDS, REPORT_FIELDS, REPORT_KEYS, STAR_TABLES, DeclaredTable, Star
-from tierhouse.sources.files import batch_limit
+from tierhouse.sources.files import stream_options
 
-REPORT_SCHEMA = StructType(
-    [*(StructField(field.name.lower(), field.dataType) for field in REPORT_FIELDS), *DELIVERY_FIELDS]
-)
-SCHEMAS: dict[str, StructType | str] = {
+
+def _columns(**types: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
+_TEXT = StringType()
+REPORT_SCHEMA = _columns(**{field.name.lower(): field.dataType for field in [*REPORT_FIELDS, *DELIVERY_FIELDS]})
+SCHEMAS = {
     **{table.name: table.schema for table in STAR_TABLES},
     "incident_reports": REPORT_SCHEMA,
-    "stream_files": "file_name string, landed_at timestamp_ntz, file_text string",
-    "batch_files": "file_name string, collection_name string, file_text string",
-    "extract_lines": "file_name string, line_no bigint, dataset string, line_text string",
-    "population_documents": "doc_id string, doc_text string",
+    "stream_files": _columns(file_name=_TEXT, landed_at=TimestampNTZType(), file_text=_TEXT),
+    "batch_files": _columns(file_name=_TEXT, collection_name=_TEXT, file_text=_TEXT),
+    "extract_lines": _columns(file_name=_TEXT, line_no=LongType(), dataset=_TEXT, line_text=_TEXT),
+    "population_documents": _columns(doc_id=_TEXT, doc_text=_TEXT),
 }
 
 
@@ -64,7 +68,11 @@ class Snapshot:
         """A table as a stream of its files."""
         # The stream source refuses a path to a single file, but accepts a pattern that matches one.
         pattern = f"{self.folder}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[table]).options(**batch_limit(max_files)).parquet(pattern)
+        return self.spark.readStream.schema(SCHEMAS[table]).options(**stream_options(max_files)).parquet(pattern)
+
+    def report_stream(self, max_files: int | None = None) -> DataFrame:
+        """The parsed reports as a stream."""
+        return self.stream("incident_reports", max_files)
 
     def csv_lines(self, dataset: str) -> DataFrame:
         """The lines of one dataset's CSV files: file_name, line_no, line_text."""

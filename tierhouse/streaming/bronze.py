@@ -11,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierhouse.sinks.database import Database
-from tierhouse.sources.files import batch_limit, empty_files, read_text_files, stream_text_files
+from tierhouse.sources.files import empty_files, many_small_files, read_text_files, stream_options, stream_text_files
 from tierhouse.sources.json import explode_files, parsing_type, typed_fields
 from tierhouse.sources.json_schema import hinted_fields, infer_fields, stored_fields, to_schema
 from tierhouse.streaming.progress import measured
 from tierhouse.streaming.sinks import start_append
 
 _READABLE = "_readable"
+_AUDIT_COLUMNS = ("source_file", "receipt_time")
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class Bronze:
     fields that occur in the folder at the first start. Either way the schema is stored for later starts.
 
     The stream writes objects and a note for each unreadable file to a single intake table, so files are parsed
-    once and both outcomes are committed together. ``name`` is the catalog's view of the objects.
+    once and both outcomes are committed together. The catalog shows the two as ``<name>`` and ``<name>_unreadable``.
     """
 
     database: Database
@@ -42,6 +43,11 @@ class Bronze:
         """The table that the stream appends to."""
         return f"{self.name}_intake"
 
+    @property
+    def unreadable(self) -> str:
+        """The view of the files that the stream has rejected."""
+        return f"{self.name}_unreadable"
+
     def schema(self) -> StructType:
         """The fields that are read from each object."""
         spark = self.database.spark
@@ -71,24 +77,31 @@ class Bronze:
             )
         )
         query = start_append(rows, self.database, self.intake, comment="Landed objects", interval=interval)
-        self.database.create_view(self.name, self.intake, rows.drop(_READABLE).columns, _READABLE)
+        if not self.database.exists(self.name):
+            self.database.create_view(self.unreadable, self.intake, _AUDIT_COLUMNS, f"NOT {_READABLE}")
+            self.database.create_view(self.name, self.intake, rows.drop(_READABLE).columns, _READABLE)
         return query
 
+    def catch_up(self, max_files: int | None = None) -> None:
+        """Ingest the files that are waiting, then stop."""
+        with many_small_files(self.database.spark):
+            self.start(max_files=max_files).awaitTermination()
+
     def read(self) -> DataFrame:
         """The objects ingested so far."""
         return self.database.read(self.intake).where(_READABLE).drop(_READABLE)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The objects as a stream for the next tier, which sees only committed batches."""
-        reader = self.database.spark.readStream.options(**batch_limit(max_files))
+        reader = self.database.spark.readStream.options(**stream_options(max_files))
         return reader.table(self.database.qualified(self.intake)).where(_READABLE).drop(_READABLE)
 
     def unreadable_files(self) -> DataFrame:
         """The files that were rejected, and when. Empty files never reach a batch, and have no receipt_time."""
-        rejected = self.database.read(self.intake).where(~F.col(_READABLE)).select("source_file", "receipt_time")
-        empty = empty_files(self.database.spark, self.landing_folder).select(F.col("file_name").alias("source_file"))
+        rejected = self.database.read(self.intake).where(~F.col(_READABLE)).select(*_AUDIT_COLUMNS)
+        empty = empty_files(self.database.spark, self.landing_folder).toDF("source_file")
         return rejected.unionByName(empty, allowMissingColumns=True)
 
     def clear(self) -> None:
         """Forget the rows, the stored schema and the stream's progress."""
-        self.database.clear(self.name, self.intake)
+        self.database.clear(self.name, self.unreadable, self.intake)

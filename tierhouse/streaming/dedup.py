@@ -1,50 +1,54 @@
-"""Dropping rows that a stream has delivered before, without a time limit."""
+"""Dropping rows that a stream has delivered before, without a time limit.
 
-from __future__ import annotations
+``dropDuplicates`` without a watermark would keep a second copy of the whole table as state, and send all copies of
+a row to one task. Here the table itself is the memory. A row can only repeat one of its own period, so a batch is
+compared with just those partitions, and copies are merged before they are shuffled.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.functions.text import joint_key
-from tierhouse.runtime.session import session_settings
+from tierhouse.runtime.sizes import fits_broadcast
 from tierhouse.sinks.database import Database
-from tierhouse.streaming.sinks import start_append
+from tierhouse.streaming.sinks import BATCH_ID, start_batch_append
+
+PERIOD = "period"
+_MOST_PERIODS = 256
+
 
-# The state never shrinks, so it belongs on disk, and a batch should upload only what it added.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that aren't among those ``seen``, null being equal to null."""
+    fingerprint = F.xxhash64(*rows.columns)
+    fingerprints = rows.select(fingerprint.alias("_fingerprint")).distinct()
+    if fits_broadcast(fingerprints):
+        # A small batch then costs a scan of the rows seen, but no shuffle of them.
+        seen = seen.join(fingerprints, fingerprint == F.col("_fingerprint"), "semi")
+    both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.max("_seen").alias("_seen")).where(~F.col("_seen")).drop("_seen")
 
 
-def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, null being equal to null. The state holds a SHA-256 digest per row, not the row.
+def start_distinct_append(
+    stream: DataFrame, database: Database, table: str, period: Column, *, interval: str | None = None
+) -> StreamingQuery:
+    """Append each row to ``table`` the first time it is seen, in this run or any earlier one.
 
-    Streaming de-duplication shuffles every row, and all copies meet in one task. So copies are first thinned out
-    where they are read, and a flood of one row reaches that task as one row per Arrow batch.
+    ``period`` is a whole number that depends only on the row, such as the month in which it was written.
     """
 
-    # Nested so that it travels with the task, and executors needn't have this package.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["_digest"].dictionary_encode().indices, return_index=True)
-            yield batch.take(firsts)
+    def first_seen(batch: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return batch.distinct()
+        periods = [row[PERIOD] for row in batch.select(PERIOD).distinct().collect()]
+        seen = database.read(table).where((F.col(BATCH_ID) < batch_id) & F.col(PERIOD).isin(periods))
+        return unseen_rows(batch, seen.drop(BATCH_ID))
 
-    content = joint_key(*[F.col(name).cast("string") for name in stream.columns])
-    digested = stream.withColumn("_digest", F.unhex(F.sha2(content, 256)))
-    return digested.mapInArrow(thin_out, digested.schema).dropDuplicates(["_digest"]).drop("_digest")
+    rows = stream.withColumn(PERIOD, F.coalesce(F.pmod(period, _MOST_PERIODS), F.lit(0)))
+    return start_batch_append(rows, database, table, first_seen, partition_by=PERIOD, interval=interval)
 
 
-def start_distinct_append(
-    stream: DataFrame, database: Database, table: str, *, interval: str | None = None
-) -> StreamingQuery:
-    """Append each row to ``table`` the first time it is seen. What was seen is remembered across restarts."""
-    with session_settings(stream.sparkSession, _STATE_ON_DISK):
-        return start_append(first_occurrences(stream), database, table, interval=interval)
+def read_distinct(database: Database, table: str) -> DataFrame:
+    """What :func:`start_distinct_append` has stored, without the columns that lay the table out."""
+    return database.read(table).drop(BATCH_ID, PERIOD)

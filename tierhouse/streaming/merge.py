@@ -8,6 +8,7 @@ change its size between runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.operators.constants import empty_like
 from tierhouse.sinks.database import Database
 from tierhouse.sinks.partitioned import PartitionedTable
-from tierhouse.streaming.sinks import Transform, writer_for
+from tierhouse.streaming.sinks import writer_for
 
 KEY_RANGE = "key_range"
 _MOST_RANGES = 1024
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class RunningAggregate:
@@ -51,7 +54,7 @@ class RunningAggregate:
             if batch_id <= table.last_write:
                 return
             changes = self.summarise(batch)
-            if not table.partitions:
+            if table.is_empty():
                 store(changes, batch_id)
                 return
             changes.persist()
