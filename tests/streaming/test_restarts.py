@@ -68,7 +68,7 @@ def test_a_report_stays_in_one_table_if_its_dimension_row_arrives_before_a_repla
 
 
 def test_a_batch_rewrites_only_the_key_ranges_that_it_touches(spark, database, tmp_path):
-    far = 5 * live_tables.LATEST_REPORTS.range_width
+    far = 5 * live_tables.LATEST_REPORTS.narrowest_range
     snapshot = write_snapshot(tmp_path / "snapshot", incident_reports=[report(30), report(far)])
 
     def files_by_incident():

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tierhouse.config import ConfigError, LakehouseConfig, read_config
 from tierhouse.jobs import JOBS, TOPICS
 from tierhouse.plans.cold_path import absent_dimensions, load_dimensions
+from tierhouse.plans.key_audits import verify_dimensions
 from tierhouse.plans.lakehouse import HotPath, open_lakehouse, rebuild_lakehouse
 from tierhouse.runtime.session import build_session
 from tierhouse.sinks.database import Database
@@ -78,6 +79,13 @@ def _catch_up(options: argparse.Namespace) -> None:
     _deliver(hot_path.deliveries(), options.output)
 
 
+def _verify(options: argparse.Namespace) -> None:
+    """Bring bronze up to date, and show each dimension's size, key soundness and coverage of its reports."""
+    hot_path = _hot_path(read_config(options.config))
+    hot_path.bronze.catch_up()
+    _deliver(verify_dimensions(hot_path.bronze.read(), hot_path.dimensions), options.output)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Keep the bronze and silver streams running, and log each batch's rows and delay."""
     with _hot_path(read_config(options.config)).running(options.interval) as batches:
@@ -105,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--database", nargs=2, metavar=("NAME", "LOCATION"), help="keep the job's tables and progress")
     add("rebuild", _rebuild, config, output)
     add("load-dimensions", _load_dimensions, config, output)
+    add("verify", _verify, config, output)
     add("catch-up", _catch_up, config, output)
     stream = add("stream", _stream, config)
     stream.add_argument("--interval", default="30 seconds", help="how often to look for new files")

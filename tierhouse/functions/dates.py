@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierhouse.functions.literals import constant_array
+from tierhouse.functions.evaluation import constant_array
 from tierhouse.functions.numbers import matches
 from tierhouse.functions.text import ColumnOrName, as_column, folded
 

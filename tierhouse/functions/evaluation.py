@@ -1,4 +1,4 @@
-"""Lists of known values as column expressions."""
+"""Expressions that spare Spark repeated work."""
 
 from __future__ import annotations
 
@@ -12,3 +12,12 @@ from pyspark.sql import functions as F
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array that the optimizer folds to a literal. ``lit`` would make a call to the JVM for every value."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as a column that later filters reuse. Select it on its own, not inside another expression.
+
+    Spark moves filters towards the scan, and copies a column's expression into each place where a filter uses it.
+    It moves none below an explode.
+    """
+    return F.explode(F.array(value))

@@ -12,7 +12,7 @@ ColumnOrName = Column | str
 
 # What the sources write where they have no value.
 MISSING_TOKENS = ("", "-", "NA")
-_TOKENS_IN_ANY_CASE = [*MISSING_TOKENS, "Na", "nA", "na"]
+TOKENS_IN_ANY_CASE = (*MISSING_TOKENS, "Na", "nA", "na")
 UNKNOWN = "unknown"
 
 
@@ -38,14 +38,9 @@ def folded(text: ColumnOrName) -> Column:
     return F.trim(ascii_lower(text))
 
 
-def known_label(text: ColumnOrName) -> Column:
-    """The folded text, or null if it is a missing-value token in any case."""
-    return F.when(~F.trim(text).isin(_TOKENS_IN_ANY_CASE), folded(text))
-
-
 def label(text: ColumnOrName) -> Column:
     """The folded text for grouping, with everything missing gathered under ``'unknown'``."""
-    return F.coalesce(known_label(text), F.lit(UNKNOWN))
+    return F.when(is_missing(text, TOKENS_IN_ANY_CASE), UNKNOWN).otherwise(folded(text))
 
 
 def joint_key(*texts: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions.literals import constant_array
+from tierhouse.functions.evaluation import constant_array
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], **column_types: str) -> DataFrame:

@@ -69,6 +69,13 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
     return dict(hot)
 
 
+def _salt(key: str, hot_hashes: Sequence[int], all_keys: Sequence[str], salts: int) -> Column:
+    """0 for ordinary rows, and one of ``salts`` numbers for those of a hot key."""
+    # The partition a row comes from is the same when a task runs again, and tells identical rows apart.
+    spread = F.pmod(F.spark_partition_id().cast("bigint") + F.hash(*all_keys), F.lit(salts)).cast("int")
+    return F.when(F.xxhash64(key).isin(hot_hashes), spread).otherwise(0)
+
+
 def _refuse_repeated_names(facts: DataFrame, dimensions: Sequence[Dimension]) -> None:
     added = [name for dimension in dimensions for name in dimension.columns]
     uses = Counter(name.lower() for name in [*facts.columns, *added])
@@ -90,14 +97,8 @@ def star_join(facts: DataFrame, dimensions: Sequence[Dimension], *, history: Dat
     probed = facts if history is None else history
     hot = hot_keys(probed, shuffled) if shuffled and not probed.isStreaming else {}
 
-    # The partition a row comes from is the same when a task runs again, and tells identical rows apart.
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = {
-        f"_salt_{key}": F.when(
-            F.xxhash64(key).isin(hashes), F.pmod(F.hash(F.spark_partition_id(), *shuffled), F.lit(salts))
-        ).otherwise(0)
-        for key, hashes in hot.items()
-    }
+    salted = {f"_salt_{key}": _salt(key, hashes, shuffled, salts) for key, hashes in hot.items()}
     joined = facts.withColumns(salted)
     for dimension, rows in arms:
         key = dimension.fact_key

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.literals import constant_array
+from tierhouse.functions.evaluation import constant_array
 from tierhouse.runtime.lineage import pin_partitions
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField
 
 from tierhouse.operators.constants import constant_rows
+from tierhouse.operators.keysets import stacked_keys
 
 
 def _in_its_slot(field: StructField, slots: Mapping[str, DataType]) -> Column:
@@ -50,13 +51,20 @@ def exact_profile(rows: DataFrame) -> DataFrame:
 
 
 def preview(tables: Mapping[str, DataFrame], rows: int = 5) -> DataFrame:
-    """The rows with the smallest first column of each table, cell by cell, so that all fit one result."""
+    """The rows with the smallest key, the first column, of each table, cell by cell, so that all fit one result.
+
+    Only the keys are read in full. The largest one wanted then lets the scans skip nearly all of the other columns.
+    """
+    keys = {name: table.select(table.columns[0]).dropna() for name, table in tables.items()}
+    smallest = stacked_keys({name: column.orderBy(column[0]).limit(rows) for name, column in keys.items()})
+    last_keys = dict(sorted(smallest.collect()))
     previews = []
     for name, table in tables.items():
         key, *attributes = table.columns
-        first = table.orderBy(key).limit(rows).select(key, *[F.col(column).cast("string") for column in attributes])
+        first = table.where(F.col(key) <= last_keys.get(name)).orderBy(key).limit(rows)
+        texts = first.withColumns({column: F.col(column).cast("string") for column in attributes})
         ids = [F.lit(name).alias("table_name"), F.col(key).alias("row_id")]
-        previews.append(first.unpivot(ids, attributes, "column_name", "cell_value"))
+        previews.append(texts.unpivot(ids, attributes, "column_name", "cell_value"))
     return reduce(DataFrame.union, previews)
 
 

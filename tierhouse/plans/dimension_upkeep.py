@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import date_from_parts
-from tierhouse.functions.text import is_missing, joint_key, known_label, label
+from tierhouse.functions.evaluation import computed_once
+from tierhouse.functions.text import TOKENS_IN_ANY_CASE, folded, is_missing, joint_key, label
 from tierhouse.model import DATES, FIRST_KEY, INCIDENTS, MEASURES, POPULATION, VICTIMS, WHOLE_MEASURES
 from tierhouse.operators.casting import cast_columns
 from tierhouse.operators.joins import Dimension, star_join
@@ -44,8 +45,8 @@ def derive_agencies(incidents: DataFrame, reports: DataFrame) -> DataFrame:
 
 def _person() -> Column:
     """A key that is equal for equal names, ages and genders, cosmetics apart; null if one of them is missing."""
-    parts = [known_label(name) for name in IDENTIFYING]
-    return F.when(F.least(*map(F.isnotnull, parts)), joint_key(*parts)).alias("person")
+    is_incomplete = F.greatest(*[is_missing(name, TOKENS_IN_ANY_CASE) for name in IDENTIFYING])
+    return computed_once(F.when(~is_incomplete, joint_key(*map(folded, IDENTIFYING)))).alias("person")
 
 
 def recover_victim_keys(reports: DataFrame, victims: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def recover_victim_keys(reports: DataFrame, victims: DataFrame) -> DataFrame:
     described = reports.select("incident_id", F.col("victim_id").alias("reported_victim_id"), *IDENTIFYING, "victim_id")
     unresolved = keep_unknown(with_victim_number(described), "victim_id", KeySet.common_to(victims.select(VICTIMS.key)))
     unresolved = materialize(unresolved.drop("victim_id").select("*", _person()))
-    candidates = victims.groupBy(_person()).agg(
+    people = victims.select(VICTIMS.key, _person())
+    candidates = people.groupBy("person").agg(
         F.count("*").alias("candidate_count"), F.when(F.count("*") == 1, F.min(VICTIMS.key)).alias("found_victim_id")
     )
     found = star_join(unresolved, [Dimension(candidates, "person", "person", candidates.columns[1:], "left")])

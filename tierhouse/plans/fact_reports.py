@@ -1,4 +1,8 @@
-"""Reports on the wide incident fact. Texts are grouped as labels, so case, padding and tokens split no group."""
+"""Reports on the wide incident fact.
+
+Texts are grouped as labels, so case, padding and tokens split no group. Incidents are always counted first, and
+windows see only the counts: a state's months, say, or a race's weapons.
+"""
 
 from __future__ import annotations
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tierhouse.functions.json import as_integer
 from tierhouse.functions.text import ascii_lower, label
-from tierhouse.model import INCIDENTS, REPORT_COLUMNS, REPORT_FIELDS
+from tierhouse.model import INCIDENTS, REPORT_COLUMNS, REPORT_FIELDS, VICTIMS
 from tierhouse.operators.upsert import greatest_per_key
-from tierhouse.plans.gold import AREA, victim_counts
-from tierhouse.plans.silver import VICTIM_COLUMNS, silver_stream
+from tierhouse.plans.gold import ALL_BUT_VICTIMS, AREA, count_then_name, victim_counts
+from tierhouse.plans.silver import VICTIM_COLUMNS, enrich_partly
 from tierhouse.sinks.database import Database
 from tierhouse.sources.json import field_values
 from tierhouse.sources.snapshots import Snapshot
@@ -38,6 +41,7 @@ def _count_by_area(silver: DataFrame) -> DataFrame:
 
 def _add_area_counts(rows: DataFrame) -> DataFrame:
     counts = rows.groupBy(AREA, "cause_of_death", "poverty_rate").agg(_sum("victim_count"))
+    # Even for a catch-all area, the window holds just one row per cause.
     return counts.withColumn("area_victim_count", F.sum("victim_count").over(Window.partitionBy(AREA)))
 
 
@@ -101,14 +105,17 @@ SCHEMA_DRIFT = RunningAggregate("schema_drift", _count_drift, _add_drift, "ascii
 
 def stream_gold_victim_counts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Bring the stored count of silver rows per victim up to date."""
-    silver = silver_stream(spark, data_dir, *VICTIM_COLUMNS).select("victim_id", *VICTIM_COLUMNS)
-    return VICTIM_COUNTS.catch_up(silver, database or Database.scratch(spark))
+    data = Snapshot(spark, data_dir)
+    matched = enrich_partly(data.report_stream(), data.star(ALL_BUT_VICTIMS), history=data.reports())
+    counts = replace(VICTIM_COUNTS, summarise=partial(count_then_name, victims=data.table(VICTIMS.name)))
+    return counts.catch_up(matched.select("victim_id"), database or Database.scratch(spark))
 
 
 def stream_gold_area_counts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Bring the stored counts per area and cause of death, and each area's total, up to date."""
-    silver = silver_stream(spark, data_dir, "cause", "poverty_rate").select(AREA, "cause", "poverty_rate")
-    return AREA_COUNTS.catch_up(silver, database or Database.scratch(spark))
+    data, attributes = Snapshot(spark, data_dir), ["cause", "poverty_rate"]
+    silver = enrich_partly(data.report_stream(), data.dimensions(), attributes, history=data.reports())
+    return AREA_COUNTS.catch_up(silver.select(AREA, *attributes), database or Database.scratch(spark))
 
 
 def stream_daily_report_counts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

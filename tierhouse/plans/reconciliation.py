@@ -81,14 +81,14 @@ def _conflicts_with(reports: DataFrame, table: DeclaredTable, rows: DataFrame) -
         )
         for name in shared
     ]
-    pairs = star_join(reports.select(table.key, *shared), [stored])
+    keyed = with_victim_number(reports) if table == VICTIMS else reports
+    pairs = star_join(keyed.select(table.key, *shared), [stored])
     return pairs.withColumns(agreement).agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
 def attribute_conflicts(reports: DataFrame, star: Star) -> DataFrame:
     """Per attribute that reports carry a copy of, how far the copies agree with the dimension rows they point to."""
-    numbered = with_victim_number(reports)
-    return reduce(DataFrame.union, [_conflicts_with(numbered, table, rows) for table, rows in star.items()])
+    return reduce(DataFrame.union, [_conflicts_with(reports, table, rows) for table, rows in star.items()])
 
 
 def dates_csv_json_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

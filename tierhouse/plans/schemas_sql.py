@@ -23,7 +23,7 @@ def _fitting_type(cell: str) -> str:
 
 
 CSV_COLUMN_TYPES = f"""
-    SELECT dataset, column_no, first(cell ORDER BY file_name) FILTER (line_no = 1) AS column_name,
+    SELECT dataset, column_no, first(coalesce(cell, '') ORDER BY file_name) FILTER (line_no = 1) AS column_name,
            {_fitting_type("plain")} AS plain_type, {_fitting_type("without_tokens")} AS token_type,
            count(plain) - count(without_tokens) AS token_cells
     FROM (

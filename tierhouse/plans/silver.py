@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierhouse.functions.evaluation import computed_once
 from tierhouse.functions.numbers import natural_number
 from tierhouse.model import INCIDENTS, LOCATIONS, POPULATION, RATES, REPORT_KEYS, SHARES, VICTIMS, Star
 from tierhouse.operators.joins import Dimension, star_join
@@ -45,7 +46,7 @@ STATUS_COLUMNS = {
 
 def with_victim_number(reports: DataFrame) -> DataFrame:
     """Reports with ``victim_id``, which senders give as text, as a number; null if it is malformed."""
-    return reports.withColumn("victim_id", natural_number("victim_id"))
+    return reports.withColumn("victim_id", computed_once(natural_number("victim_id")))
 
 
 def report_ids(reports: DataFrame, *carry: str) -> DataFrame:
@@ -151,12 +152,6 @@ def silver_rows(spark: SparkSession, data_dir: str, *attributes: str) -> DataFra
     return enrich_partly(data.reports(), data.dimensions(), attributes)
 
 
-def silver_stream(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
-    """The ids and these attributes of a snapshot's silver rows, as a stream."""
-    data = Snapshot(spark, data_dir)
-    return enrich_partly(data.report_stream(), data.dimensions(), attributes, history=data.reports())
-
-
 def silver_enrich(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Stream the waiting reports into the silver table, and return that table."""
     data, database = Snapshot(spark, data_dir), database or Database.scratch(spark)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,10 +21,12 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording where each column expression was written takes several calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A task that writes to a few partitions then needn't sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
+# Per session and setting that is being overridden: its original value, and those that open blocks want, newest first.
+_held_settings: dict[tuple[SparkSession, str], tuple[str | None, list[str]]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "tierhouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,19 +37,31 @@ def build_session(
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a block, then put the earlier values back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _settings_lock:
+        original, wanted = _held_settings.setdefault((spark, name), (spark.conf.get(name, None), []))
+        wanted.insert(0, value)
     try:
+        spark.conf.set(name, value)
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
+        with _settings_lock:
+            wanted.remove(value)
+            if not wanted:
+                del _held_settings[spark, name]
+            if (restored := next(iter(wanted), original)) is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, restored)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside a block. Blocks may overlap in threads; the last to end restores the session."""
+    with ExitStack() as stack:
+        for name, value in settings.items():
+            stack.enter_context(_setting(spark, name, value))
+        yield
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

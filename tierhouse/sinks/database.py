@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.runtime import folders
+from tierhouse.runtime.session import session_settings
 
 log = logging.getLogger(__name__)
 
 _VERSIONS_KEPT = 2
+# A task that writes to fewer partitions than this needn't sort its rows first.
+_FEW_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 # The folders of some partitions, by the partitions' whole-number values.
 PartitionFolders = Mapping[tuple[int, ...], str]
@@ -142,7 +145,7 @@ class Database:
     ) -> DataFrame:
         """Replace a table, or create it, and return what is stored."""
         folder = self._new_version(table)
-        rows.write.save(folder, self.file_format, partitionBy=list(partition_by) or None)
+        self.write_folder(rows, folder, *partition_by)
         self.attach(table, rows.schema, folder, comment=comment, partition_by=partition_by)
         if partition_by:
             self.spark.catalog.recoverPartitions(self.qualified(table))
@@ -156,7 +159,7 @@ class Database:
         """
         folder = self._new_version(accepted.table)
         routed = rows.withColumn("accepted", F.coalesce(accept, F.lit(False)))
-        routed.write.save(folder, self.file_format, partitionBy="accepted")
+        self.write_folder(routed, folder, "accepted")
         sides = [folders.make(self.spark, f"{folder}/accepted={side}") for side in ("false", "true")]
         for target, side in zip((rejected, accepted), sides, strict=True):
             self.attach(target.table, rows.select(*target.columns).schema, side, comment=target.comment)
@@ -185,6 +188,12 @@ class Database:
             return f"{self.location}/{table}/{versions[-1]}"
         return folders.make(self.spark, self._new_version(table))
 
+    def write_folder(self, rows: DataFrame, folder: str, *partition_by: str, replace: bool = False) -> None:
+        """Write rows to a folder that no table need show yet, and mark it as complete."""
+        writer = rows.write.options(partitionOverwriteMode="static", **folders.MARK_COMPLETE)
+        with session_settings(rows.sparkSession, _FEW_OPEN_FILES if partition_by else {}):
+            writer.save(folder, self.file_format, "overwrite" if replace else "error", list(partition_by) or None)
+
     def attach(
         self, table: str, schema: StructType, folder: str, *, comment: str = "", partition_by: Sequence[str] = ()
     ) -> None:

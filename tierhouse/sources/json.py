@@ -60,8 +60,8 @@ def parsing_type(fields: StructType) -> StructType:
 def typed_fields(fields: StructType) -> list[Column]:
     """The ``fields`` of an item that was parsed with :func:`parsing_type`, as lower-case columns.
 
-    Names match exactly. Text fields take strings as they are and other values as their JSON text; the
-    remaining fields are null unless the value has the matching JSON type.
+    Names match exactly. Text fields take strings as they are and other values as Spark writes them in JSON, so
+    1.50 gives '1.5'. The remaining fields are null unless the value has the matching JSON type.
     """
     columns = []
     for field in fields:

@@ -21,7 +21,8 @@ from tierhouse.sinks.partitioned import PartitionedTable
 from tierhouse.streaming.sinks import writer_for
 
 KEY_RANGE = "key_range"
-_MOST_RANGES = 1024
+# A range is wider than the narrowest by one part in this many of its keys' size.
+_RANGE_GROWTH = 64
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -31,16 +32,16 @@ class RunningAggregate:
     """A table of aggregates that can be brought up to date from new rows alone.
 
     ``summarise`` turns stream rows into table rows, and ``combine`` folds table rows of equal key into one.
-    The table is partitioned into ranges of ``range_width`` values of the SQL expression ``range_key``, which
-    must be the same for all rows that ``combine`` brings together. Ids and dates grow with time, so a batch
-    usually touches few ranges.
+    The table is partitioned into ranges of the whole-number SQL expression ``range_key``, which must be the same
+    for all rows that ``combine`` brings together. Ids and dates grow with time, so a batch usually touches few
+    ranges. Ranges widen as keys grow: there are never more than a few thousand, however large the table gets.
     """
 
     table: str
     summarise: Transform
     combine: Transform
     range_key: str
-    range_width: int = 1 << 20
+    narrowest_range: int = 1 << 16
 
     def start(self, stream: DataFrame, database: Database, interval: str | None = None) -> StreamingQuery:
         """Start the upkeep. A batch that is replayed after a stop is recognised by its number and skipped."""
@@ -76,4 +77,5 @@ class RunningAggregate:
         return self.read(database)
 
     def _range(self) -> Column:
-        return F.expr(f"coalesce(pmod(({self.range_key}) div {self.range_width}, {_MOST_RANGES}), 0)")
+        size = F.abs(F.expr(self.range_key) / (self.narrowest_range * _RANGE_GROWTH))
+        return F.coalesce(F.floor(F.log1p(size) * _RANGE_GROWTH), F.lit(0))
