@@ -84,6 +84,14 @@ def test_small_dimensions_are_broadcast_without_a_probe(spark, skewed):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_few_facts_cut_a_large_dimension_down_before_the_join(spark, how):
+    facts, names = table(spark, "key bigint", (5,), (5,), (-1,), (None,)), spark.range(3_000_000)
+    joined = star_join(facts, [Dimension(names, "id", "key", how=how)])
+    assert "_wanted" in plan_of(joined)
+    assert rows_of(joined) == rows_of(facts.join(names, F.col("key") == F.col("id"), how).drop("id"))
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_aligned_tables_are_shuffled_once_each(spark):
     tables = [spark.range(at, 10).select(F.col("id").alias(f"id_{at}"), F.lit(at).alias(f"at_{at}")) for at in range(4)]

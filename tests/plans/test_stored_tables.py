@@ -30,7 +30,10 @@ def csv_file(dataset, *lines):
 
 
 def test_the_warehouse_stores_every_stage_and_can_be_rebuilt(spark, database, small_snapshot, odd_snapshot):
+    own_database = f"{database.name}_warehouse"
+    database.create("unrelated", spark.range(1))
     warehouse.warehouse_fact_build(spark, small_snapshot, database)
+    spark.sql(f"CREATE VIEW {own_database}.stray AS SELECT 1 AS one")
     warehouse.warehouse_fact_build(spark, odd_snapshot, database)
     stages = {
         warehouse.SUMMARY_ONE: warehouse_sql.VICTIM_LOCATION_SUMMARY,
@@ -39,7 +42,8 @@ def test_the_warehouse_stores_every_stage_and_can_be_rebuilt(spark, database, sm
         warehouse.FACT: warehouse_sql.INCIDENT_FACT,
     }
     for name, sql in stages.items():
-        assert_matches_sql(database.read(name), sql, odd_snapshot)
+        assert_matches_sql(spark.table(f"{own_database}.{name}"), sql, odd_snapshot)
+    assert not spark.catalog.tableExists(f"{own_database}.stray") and database.exists("unrelated")
 
 
 def test_a_repeated_key_stops_the_warehouse_before_it_changes(spark, database, tmp_path):
@@ -48,7 +52,7 @@ def test_a_repeated_key_stops_the_warehouse_before_it_changes(spark, database, t
     add_rows(snapshot, "locations", [(30,)])
     with pytest.raises(ConstraintError, match="locations: duplicate key 30"):
         warehouse.warehouse_fact_build(spark, snapshot, database)
-    assert database.read(warehouse.FACT).count() == 1
+    assert spark.table(f"{database.name}_warehouse.{warehouse.FACT}").count() == 1
 
 
 def test_verification_needs_every_table_with_its_columns(spark, tmp_path):

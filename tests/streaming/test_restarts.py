@@ -1,28 +1,30 @@
 """However a stream's input is cut into batches and its runs are interrupted, its table equals one computation."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_matches_sql, rows_of
-from tests.support.failures import lose_catalog, lose_last_commit
+from tests.support.failures import failing, lose_catalog, lose_last_commit
 from tests.support.inputs import add_rows, report, table, write_snapshot
 from tests.support.odd_rows import odd_tables
+from tierhouse.model import VICTIMS
 from tierhouse.plans import gold_sql, live_tables, live_tables_sql, silver, silver_sql
 from tierhouse.runtime.session import session_settings
 from tierhouse.sources.snapshots import Snapshot
 from tierhouse.streaming.dedup import unseen_rows
-from tierhouse.streaming.sinks import BATCH_ID
+from tierhouse.streaming.sinks import BATCH_ID, start_batch_append
 
 # Each job with the table that holds its progress, and its result.
 STREAMS = {
     silver.silver_enrich: (silver.SILVER, silver_sql.ENRICHED_REPORTS),
     silver.silver_enrich_positional: (silver.POSITIONAL_SILVER, silver_sql.POSITIONALLY_ENRICHED_REPORTS),
     silver.stream_silver_quarantine: (silver.SCREENED_SILVER, silver_sql.QUARANTINED_REPORTS),
-    live_tables.stream_gold_victim_counts: (live_tables.VICTIM_COUNTS.table, gold_sql.VICTIM_COUNTS),
-    live_tables.stream_gold_area_counts: (live_tables.AREA_COUNTS.table, live_tables_sql.AREA_CAUSE_COUNTS),
-    live_tables.stream_daily_report_counts: (live_tables.DAILY_COUNTS.table, live_tables_sql.DAILY_REPORT_COUNTS),
-    live_tables.stream_latest_report_upsert: (live_tables.LATEST_REPORTS.table, live_tables_sql.LATEST_REPORTS),
-    live_tables.stream_schema_drift: (live_tables.SCHEMA_DRIFT.table, live_tables_sql.SCHEMA_DRIFT),
+    live_tables.stream_gold_victim_counts: (live_tables.VICTIM_COUNTS, gold_sql.VICTIM_COUNTS),
+    live_tables.stream_gold_area_counts: (live_tables.AREA_COUNTS, live_tables_sql.AREA_CAUSE_COUNTS),
+    live_tables.stream_daily_report_counts: (live_tables.DAILY_COUNTS, live_tables_sql.DAILY_REPORT_COUNTS),
+    live_tables.stream_latest_report_upsert: (live_tables.LATEST_REPORTS, live_tables_sql.LATEST_REPORTS),
+    live_tables.stream_schema_drift: (live_tables.SCHEMA_DRIFT, live_tables_sql.SCHEMA_DRIFT),
     live_tables.stream_drop_redeliveries: (live_tables.DISTINCT_REPORTS, live_tables_sql.DISTINCT_REPORTS),
 }
 
@@ -63,12 +65,30 @@ def test_a_report_stays_in_one_table_if_its_dimension_row_arrives_before_a_repla
     assert silver.stream_silver_quarantine(spark, snapshot, database).count() == 1
     lose_last_commit(database, silver.SCREENED_SILVER)
     add_rows(snapshot, "victims", [(30,)])
-    assert silver.stream_silver_quarantine(spark, snapshot, database).count() == 0
-    assert database.read(silver.SCREENED_SILVER).count() == 1
+    assert silver.stream_silver_quarantine(spark, snapshot, database).count() == 1
+    assert database.read(silver.SCREENED_SILVER).count() == 0
+
+
+def test_a_batch_whose_write_failed_is_written_by_the_next_run(spark, database, tmp_path):
+    data = Snapshot(spark, write_snapshot(tmp_path / "snapshot", incident_reports=[report(30)]))
+    ids = data.report_stream().select("incident_id")
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        start_batch_append(ids, database, "copied", lambda batch, _: failing(batch)).awaitTermination()
+    start_batch_append(ids, database, "copied", lambda batch, _: batch).awaitTermination()
+    assert rows_of(database.read("copied")) == [(30, 0)]
+
+
+def test_a_victim_who_is_renamed_between_runs_keeps_one_row(spark, database, tmp_path):
+    data = Snapshot(spark, write_snapshot(tmp_path / "snapshot"))
+    for name in ("Made Up", "Made-Up"):
+        add_rows(data.folder, "incident_reports", [report(30)])
+        counts = live_tables.running_victim_counts(table(spark, VICTIMS.schema, (30, name)))
+        counts.catch_up(silver.report_ids(data.report_stream()), database)
+    assert rows_of(counts.read(database)) == [(30, "Made-Up", None, None, 2)]
 
 
 def test_a_batch_rewrites_only_the_key_ranges_that_it_touches(spark, database, tmp_path):
-    far = 5 * live_tables.LATEST_REPORTS.narrowest_range
+    far = 5 * live_tables.running_latest_reports().narrowest_range
     snapshot = write_snapshot(tmp_path / "snapshot", incident_reports=[report(30), report(far)])
 
     def files_by_incident():

@@ -2,6 +2,7 @@ import pytest
 
 from tierhouse.runtime.session import run_together, session_settings
 from tierhouse.runtime.sizes import bucket_count, fits_broadcast
+from tierhouse.sources.files import stream_options
 
 SETTING = "spark.sql.files.openCostInBytes"
 
@@ -33,3 +34,8 @@ def test_sizes_follow_the_data(spark):
     small, huge = spark.range(10), spark.range(10**12)
     assert fits_broadcast(small) and not fits_broadcast(huge)
     assert 1 < bucket_count(small) < 10 < 10_000 < bucket_count(huge)
+
+
+def test_a_huge_backlog_takes_only_a_few_batches(spark):
+    rows, bytes_per_row = 10**13, 8
+    assert int(stream_options(backlog=spark.range(rows))["maxBytesPerTrigger"]) * 4 == rows * bytes_per_row

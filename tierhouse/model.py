@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+# The source database's first auto-increment key, and the declared length of its text columns.
 FIRST_KEY = 30
 TEXT_LIMIT = 50
 
@@ -33,6 +34,7 @@ class DeclaredTable:
 # The rows of some or all of the declared tables.
 Star = Mapping[DeclaredTable, DataFrame]
 
+# The census figures of an area, in the order of the source table and of its CSV extracts.
 MEASURES = (
     "population_size",
     "share_white",
@@ -54,6 +56,7 @@ PERCENT_MEASURES = (*SHARES, "poverty_rate")
 FRACTION_MEASURES = ("unemployment_rate", "college_degree_rate")
 FULL_SCALE = dict.fromkeys(PERCENT_MEASURES, 100) | dict.fromkeys(FRACTION_MEASURES, 1)
 
+# The tables of the source database, with their columns in order.
 VICTIMS = DeclaredTable("victims", "victim_id", ("name", "age", "gender", "race"))
 LOCATIONS = DeclaredTable("locations", "location_id", ("street_address", "city", "state", "latitude", "longitude"))
 INCIDENTS = DeclaredTable("incident_facts", "incident_id", ("law_enforcement_agency", "cause", "armed"))

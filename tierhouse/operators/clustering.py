@@ -38,7 +38,8 @@ def _draw(points: DataFrame, key: str, axes: Sequence[str], importance: Column)
     """
     chance = (F.shiftrightunsigned(F.xxhash64(key), 11) + 1) / 2**53
     ranked = points.select((importance / chance).alias("_priority"), importance.alias("_importance"), *axes, key)
-    drawn = np.array(ranked.orderBy(F.desc("_priority"), key).drop(key).take(_DRAWN_POINTS)).reshape(-1, 2 + len(axes))
+    first = ranked.orderBy(F.desc("_priority"), key).take(_DRAWN_POINTS)
+    drawn = np.array([row[:-1] for row in first]).reshape(-1, 2 + len(axes))
     threshold = drawn[-1, 0] if len(drawn) == _DRAWN_POINTS else 0
     return drawn[:, 2:], np.maximum(1, threshold / drawn[:, 1])
 

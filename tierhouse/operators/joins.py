@@ -83,22 +83,30 @@ def _refuse_repeated_names(facts: DataFrame, dimensions: Sequence[Dimension]) ->
         raise ValueError(f"The joined rows would have these columns more than once: {', '.join(repeated)}")
 
 
+def _wanted_by(facts: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """The rows of a prepared dimension that some fact points to."""
+    return rows.join(facts.select(F.col(key).alias("_wanted")), F.col("_key") == F.col("_wanted"), "semi")
+
+
 def star_join(facts: DataFrame, dimensions: Sequence[Dimension], *, history: DataFrame | None = None) -> DataFrame:
     """Join ``facts``, a table or a stream, to each of ``dimensions`` in one plan.
 
-    A dimension within the broadcast threshold is left for Spark to broadcast. For a larger one the facts are
-    probed for hot keys, whose rows are then spread over many tasks, each with a copy of the matching dimension
-    rows. ``history`` is probed in place of the facts: earlier rows of a stream, which can't be probed itself, or
-    the stored input of a costly plan.
+    A dimension within the broadcast threshold is left for Spark to broadcast. If instead the facts are that small, a
+    larger dimension is cut down to their keys as it is read. If both are large, the facts are probed for hot keys,
+    whose rows are then spread over many tasks, each with a copy of the matching dimension rows.
+
+    ``history`` is probed in place of the facts: earlier rows of a stream, which can't be probed itself, or the
+    stored input of a costly plan.
     """
     _refuse_repeated_names(facts, dimensions)
     arms = [(dimension, dimension.prepared(facts)) for dimension in dimensions]
-    shuffled = sorted({dimension.fact_key for dimension, rows in arms if not fits_broadcast(rows)})
+    large = sorted({dimension.fact_key for dimension, rows in arms if not fits_broadcast(rows)})
+    few_facts = bool(large) and not facts.isStreaming and fits_broadcast(facts)
     probed = facts if history is None else history
-    hot = hot_keys(probed, shuffled) if shuffled and not probed.isStreaming else {}
+    hot = hot_keys(probed, large) if large and not few_facts and not probed.isStreaming else {}
 
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = {f"_salt_{key}": _salt(key, hashes, shuffled, salts) for key, hashes in hot.items()}
+    salted = {f"_salt_{key}": _salt(key, hashes, large, salts) for key, hashes in hot.items()}
     joined = facts.withColumns(salted)
     for dimension, rows in arms:
         key = dimension.fact_key
@@ -107,6 +115,8 @@ def star_join(facts: DataFrame, dimensions: Sequence[Dimension], *, history: Dat
             is_hot = F.xxhash64(F.col("_key").try_cast(_type_of(facts, key))).isin(hot[key])
             rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
             condition &= F.col(f"_salt_{key}") == F.col("_copy")
+        elif few_facts and key in large:
+            rows = _wanted_by(facts, key, rows)
         joined = joined.join(rows, condition, dimension.how).drop("_key", "_copy")
     return joined.drop(*salted)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,6 +21,9 @@ from tierhouse.sources.documents import DocumentStore, read_fields
 from tierhouse.sources.files import many_small_files, read_lines
 from tierhouse.sources.snapshots import Snapshot
 
+log = logging.getLogger(__name__)
+
+# The names of the dimensions in the lakehouse.
 DIMENSION_TABLES = {
     VICTIMS: "victim",
     LOCATIONS: "location",
@@ -73,12 +77,15 @@ def copy_dimension(
 
 def fetch_placed_victims(spark: SparkSession, connection: jdbc.Connection) -> DataFrame:
     """Victims with an age, each beside the city and state of a location with a state, as the database finds them."""
-    rows = jdbc.read_query(spark, connection, PLACED_VICTIMS_QUERY, split_by=VICTIMS.key)
+    bounds = jdbc.key_bounds(spark, connection, VICTIMS.name, VICTIMS.key)
+    rows = jdbc.read_query(spark, connection, PLACED_VICTIMS_QUERY, split_by=VICTIMS.key, bounds=bounds)
     return rows.toDF(*[name.lower() for name in rows.columns])
 
 
 def publish_population(store: DocumentStore, database: Database) -> DataFrame:
     """Overwrite the population dimension from its collection. Only JSON numbers count as figures."""
+    if unreadable := store.unreadable_files(POPULATION_COLLECTION).count():
+        log.warning("%d population files were unreadable; %s lists them", unreadable, store.unreadable_view)
     areas = read_fields(store.read(POPULATION_COLLECTION), POPULATION_FIELDS)
     return database.overwrite(DIMENSION_TABLES[POPULATION], areas, comment="Census figures per area")
 

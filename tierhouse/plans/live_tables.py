@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tierhouse.functions.json import as_integer
 from tierhouse.functions.text import ascii_lower, label
-from tierhouse.model import INCIDENTS, REPORT_COLUMNS, REPORT_FIELDS, VICTIMS
+from tierhouse.model import INCIDENTS, POPULATION, REPORT_COLUMNS, REPORT_FIELDS, VICTIMS
 from tierhouse.operators.upsert import greatest_per_key
-from tierhouse.plans.gold import ALL_BUT_VICTIMS, AREA, count_then_name, victim_counts
-from tierhouse.plans.silver import VICTIM_COLUMNS, enrich_partly
+from tierhouse.plans.gold import AREA, name_victims
+from tierhouse.plans.silver import enrich_partly
 from tierhouse.sinks.database import Database
 from tierhouse.sources.json import field_values
 from tierhouse.sources.snapshots import Snapshot
 from tierhouse.streaming.dedup import read_distinct, start_distinct_append
 from tierhouse.streaming.merge import RunningAggregate
 
-DISTINCT_REPORTS = "distinct_reports"
+VICTIM_COUNTS, AREA_COUNTS, DAILY_COUNTS = "gold_victim_counts", "gold_area_cause_counts", "daily_report_counts"
+LATEST_REPORTS, DISTINCT_REPORTS, SCHEMA_DRIFT = "latest_reports", "distinct_reports", "schema_drift"
+
 LATE_AFTER_HOURS = 72
 # A report is newer if it is greater in these columns. The texts only make the choice among ties repeatable.
 _NEWNESS = ("reported_at", "landed_at", *INCIDENTS.attributes)
@@ -31,109 +30,133 @@ def _sum(name: str) -> Column:
     return F.sum(name).alias(name)
 
 
-def _add_victim_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("victim_id", *VICTIM_COLUMNS).agg(_sum("victim_count"))
+def _one(name: str) -> Column:
+    return F.lit(1).alias(name)
 
 
-def _count_by_area(silver: DataFrame) -> DataFrame:
-    return _add_area_counts(silver.withColumns({"cause_of_death": F.col("cause"), "victim_count": F.lit(1)}))
+def running_victim_counts(victims: DataFrame) -> RunningAggregate:
+    """Silver rows per victim, from a stream of their ``victim_id``. Victims are looked up after counting."""
 
+    def prepare(silver: DataFrame) -> DataFrame:
+        return silver.select("victim_id", _one("victim_count"))
 
-def _add_area_counts(rows: DataFrame) -> DataFrame:
-    counts = rows.groupBy(AREA, "cause_of_death", "poverty_rate").agg(_sum("victim_count"))
-    # Even for a catch-all area, the window holds just one row per cause.
-    return counts.withColumn("area_victim_count", F.sum("victim_count").over(Window.partitionBy(AREA)))
+    def combine(rows: DataFrame) -> DataFrame:
+        return name_victims(rows.groupBy("victim_id").agg(_sum("victim_count")), victims)
 
+    return RunningAggregate(VICTIM_COUNTS, prepare, combine, range_key=F.col("victim_id"))
 
-def _count_by_day(reports: DataFrame) -> DataFrame:
-    is_late = F.col("landed_at") > F.col("reported_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-    return reports.groupBy(F.to_date("reported_at").alias("report_date"), label("state").alias("state")).agg(
-        F.count("*").alias("report_count"),
-        F.count_if(is_late).alias("late_count"),
-        F.max("landed_at").alias("last_landed_at"),
-    )
 
+def running_area_counts(population: DataFrame) -> RunningAggregate:
+    """Silver rows per area and cause beside the area's total, from a stream of their area and ``cause``."""
+    rates = population.select(F.col(POPULATION.key).alias(AREA), "poverty_rate")
 
-def _add_day_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("report_date", "state").agg(
-        _sum("report_count"), _sum("late_count"), F.max("last_landed_at").alias("last_landed_at")
-    )
+    def prepare(silver: DataFrame) -> DataFrame:
+        return silver.select(AREA, F.col("cause").alias("cause_of_death"), _one("victim_count"))
+
+    def combine(rows: DataFrame) -> DataFrame:
+        # Once counted, even a catch-all area has just one row per cause.
+        counts = rows.groupBy(AREA, "cause_of_death").agg(_sum("victim_count"))
+        total = F.sum("victim_count").over(Window.partitionBy(AREA)).alias("area_victim_count")
+        return counts.join(rates, AREA).select(AREA, "cause_of_death", "poverty_rate", "victim_count", total)
+
+    return RunningAggregate(AREA_COUNTS, prepare, combine, range_key=F.col(AREA))
+
+
+def running_daily_counts() -> RunningAggregate:
+    """Reports, and how many of them landed late, per reporting day and state."""
+
+    def prepare(reports: DataFrame) -> DataFrame:
+        is_late = F.col("landed_at") > F.col("reported_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
+        return reports.select(
+            F.to_date("reported_at").alias("report_date"),
+            label("state").alias("state"),
+            _one("report_count"),
+            F.when(is_late, 1).otherwise(0).alias("late_count"),
+            F.col("landed_at").alias("last_landed_at"),
+        )
+
+    def combine(rows: DataFrame) -> DataFrame:
+        last_landed_at = F.max("last_landed_at").alias("last_landed_at")
+        return rows.groupBy("report_date", "state").agg(_sum("report_count"), _sum("late_count"), last_landed_at)
+
+    return RunningAggregate(DAILY_COUNTS, prepare, combine, range_key=F.unix_date("report_date"), narrowest_range=1)
 
 
-def _newest_reports(reports: DataFrame) -> DataFrame:
-    return _keep_newest(reports.where(F.isnotnull("incident_id")).withColumn("report_count", F.lit(1)))
+def running_latest_reports() -> RunningAggregate:
+    """Each incident's newest report and its number of reports."""
 
+    def prepare(reports: DataFrame) -> DataFrame:
+        return reports.where(F.isnotnull("incident_id")).select("incident_id", *_NEWNESS, _one("report_count"))
 
-def _keep_newest(rows: DataFrame) -> DataFrame:
-    newest = greatest_per_key(rows, "incident_id", _NEWNESS, report_count=F.sum("report_count"))
-    return newest.select(*INCIDENTS.columns, "reported_at", "landed_at", "report_count")
+    def combine(rows: DataFrame) -> DataFrame:
+        newest = greatest_per_key(rows, "incident_id", _NEWNESS, report_count=F.sum("report_count"))
+        return newest.select(*INCIDENTS.columns, "reported_at", "landed_at", "report_count")
 
+    return RunningAggregate(LATEST_REPORTS, prepare, combine, range_key=F.col("incident_id"))
 
-def _count_drift(files: DataFrame) -> DataFrame:
-    name, value = F.col("key"), F.col("value")
+
+def _drift_problem(name: Column, value: Column) -> Column:
     integer_fields = [field.name for field in REPORT_FIELDS if field.dataType == LongType()]
     misnamed = F.when(ascii_lower(name).isin(*REPORT_COLUMNS), "wrong_case").otherwise("unknown_field")
-    problem = F.when(~name.isin(REPORT_FIELDS.names), misnamed).when(
-        name.isin(integer_fields) & as_integer(value).isNull(), "wrong_type"
-    )
     return (
-        field_values(files)
-        .where(problem.isNotNull() & ~F.is_variant_null(value))
-        .groupBy(name.alias("field_name"), problem.alias("problem"))
-        .agg(
-            F.count("*").alias("object_count"),
-            F.count_distinct("file_name").alias("file_count"),
-            F.min("landed_at").alias("first_landed_at"),
-        )
+        F.when(F.is_variant_null(value), None)
+        .when(~name.isin(REPORT_FIELDS.names), misnamed)
+        .when(name.isin(integer_fields) & as_integer(value).isNull(), "wrong_type")
     )
 
 
-def _add_drift(rows: DataFrame) -> DataFrame:
-    # A file belongs to one batch only, so the batches' file counts can be added.
-    return rows.groupBy("field_name", "problem").agg(
-        _sum("object_count"), _sum("file_count"), F.min("first_landed_at").alias("first_landed_at")
-    )
+def running_schema_drift() -> RunningAggregate:
+    """The objects and files with values that bronze would lose, per field name and problem, from landed files."""
+    first_landed_at = F.min("first_landed_at").alias("first_landed_at")
+
+    def prepare(files: DataFrame) -> DataFrame:
+        fields = field_values(files).withColumnsRenamed({"key": "field_name", "landed_at": "first_landed_at"})
+        return (
+            fields.withColumn("problem", _drift_problem(F.col("field_name"), F.col("value")))
+            .where(F.isnotnull("problem"))
+            .groupBy("field_name", "problem", "file_name")
+            .agg(F.count("*").alias("object_count"), _one("file_count"), first_landed_at)
+            .drop("file_name")
+        )
 
+    def combine(rows: DataFrame) -> DataFrame:
+        # A file belongs to one batch only, so the batches' file counts can be added.
+        return rows.groupBy("field_name", "problem").agg(_sum("object_count"), _sum("file_count"), first_landed_at)
 
-# These two are fed by silver rows, the next two by reports, and the last by landed files.
-VICTIM_COUNTS = RunningAggregate("gold_victim_counts", victim_counts, _add_victim_counts, "victim_id")
-AREA_COUNTS = RunningAggregate("gold_area_cause_counts", _count_by_area, _add_area_counts, AREA)
-DAILY_COUNTS = RunningAggregate("daily_report_counts", _count_by_day, _add_day_counts, "unix_date(report_date)", 64)
-LATEST_REPORTS = RunningAggregate("latest_reports", _newest_reports, _keep_newest, "incident_id")
-SCHEMA_DRIFT = RunningAggregate("schema_drift", _count_drift, _add_drift, "ascii(field_name)", 32)
+    return RunningAggregate(SCHEMA_DRIFT, prepare, combine)
 
 
 def stream_gold_victim_counts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Bring the stored count of silver rows per victim up to date."""
-    data = Snapshot(spark, data_dir)
-    matched = enrich_partly(data.report_stream(), data.star(ALL_BUT_VICTIMS), history=data.reports())
-    counts = replace(VICTIM_COUNTS, summarise=partial(count_then_name, victims=data.table(VICTIMS.name)))
-    return counts.catch_up(matched.select("victim_id"), database or Database.scratch(spark))
+    data, database = Snapshot(spark, data_dir), database or Database.scratch(spark)
+    matched = enrich_partly(data.report_stream(), data.dimensions(without=VICTIMS), history=data.reports())
+    return running_victim_counts(data.table(VICTIMS.name)).catch_up(matched.select("victim_id"), database)
 
 
 def stream_gold_area_counts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Bring the stored counts per area and cause of death, and each area's total, up to date."""
-    data, attributes = Snapshot(spark, data_dir), ["cause", "poverty_rate"]
-    silver = enrich_partly(data.report_stream(), data.dimensions(), attributes, history=data.reports())
-    return AREA_COUNTS.catch_up(silver.select(AREA, *attributes), database or Database.scratch(spark))
+    data, database = Snapshot(spark, data_dir), database or Database.scratch(spark)
+    star = data.dimensions(without=POPULATION)
+    matched = enrich_partly(data.report_stream(), star, ["cause"], history=data.reports())
+    return running_area_counts(data.table(POPULATION.name)).catch_up(matched.select(AREA, "cause"), database)
 
 
 def stream_daily_report_counts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Bring the counts per reporting day and state up to date. Late reports correct past days."""
     reports = Snapshot(spark, data_dir).report_stream().select("state", "reported_at", "landed_at")
-    return DAILY_COUNTS.catch_up(reports, database or Database.scratch(spark))
+    return running_daily_counts().catch_up(reports, database or Database.scratch(spark))
 
 
 def stream_latest_report_upsert(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Bring the newest report of each incident up to date. An old report that lands late replaces nothing."""
     reports = Snapshot(spark, data_dir).report_stream().select("incident_id", *_NEWNESS)
-    return LATEST_REPORTS.catch_up(reports, database or Database.scratch(spark))
+    return running_latest_reports().catch_up(reports, database or Database.scratch(spark))
 
 
 def stream_schema_drift(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Bring the tally of values that bronze would lose up to date: new fields, respelt names and wrong types."""
     files = Snapshot(spark, data_dir).stream("stream_files")
-    return SCHEMA_DRIFT.catch_up(files, database or Database.scratch(spark))
+    return running_schema_drift().catch_up(files, database or Database.scratch(spark))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

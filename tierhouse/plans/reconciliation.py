@@ -13,7 +13,7 @@ from tierhouse.model import DATES, INCIDENTS, LOCATIONS, REPORT_COLUMNS, REPORT_
 from tierhouse.operators.joins import Dimension, star_join
 from tierhouse.operators.quality import count_sides
 from tierhouse.plans.extracts import DATE_FIELDS, LOAD_ORDER
-from tierhouse.plans.silver import silver_rows, with_victim_number
+from tierhouse.plans.silver import silver_ids, with_victim_number
 from tierhouse.plans.warehouse import narrow_fact
 from tierhouse.sources import csv, json
 from tierhouse.sources.snapshots import Snapshot
@@ -105,7 +105,8 @@ def cause_extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def hot_cold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the batch fact, which trusts aligned ids, against the reports in silver."""
-    return compare_paths(narrow_fact(Snapshot(spark, data_dir).star()), silver_rows(spark, data_dir))
+    data = Snapshot(spark, data_dir)
+    return compare_paths(narrow_fact(data.star()), silver_ids(data))
 
 
 def report_dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.functions.evaluation import computed_once
 from tierhouse.functions.numbers import natural_number
-from tierhouse.model import INCIDENTS, LOCATIONS, POPULATION, RATES, REPORT_KEYS, SHARES, VICTIMS, Star
+from tierhouse.model import INCIDENTS, LOCATIONS, POPULATION, RATES, REPORT_KEYS, SHARES, VICTIMS, DeclaredTable, Star
 from tierhouse.operators.joins import Dimension, star_join
 from tierhouse.operators.keysets import KeySet, keep_known
 from tierhouse.runtime.session import run_together
@@ -146,10 +146,9 @@ def start_screening(
     )
 
 
-def silver_rows(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
-    """The ids and these attributes of a snapshot's silver rows, as a batch plan."""
-    data = Snapshot(spark, data_dir)
-    return enrich_partly(data.reports(), data.dimensions(), attributes)
+def silver_ids(data: Snapshot, unchecked: DeclaredTable | None = None) -> DataFrame:
+    """The ids of a snapshot's silver rows. A job that joins one dimension later anyway can leave it ``unchecked``."""
+    return enrich_partly(data.reports(), data.dimensions(without=unchecked))
 
 
 def silver_enrich(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

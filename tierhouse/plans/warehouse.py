@@ -65,8 +65,8 @@ def narrow_fact(star: Star, *columns: str) -> DataFrame:
     return joined.select(INCIDENTS.key, *columns)
 
 
-def build_warehouse(star: Star, database: Database) -> DataFrame:
-    """Check the five tables, rebuild the three intermediate tables and the fact, and return the stored fact.
+def build_warehouse(spark: SparkSession, name: str, location: str, star: Star) -> DataFrame:
+    """Check the five tables, recreate the database with three intermediate tables and the fact, and return the fact.
 
     All four tables are bucketed alike by id. So each input is shuffled once, and the ever wider intermediate
     rows never are. If a check fails, the earlier tables stay as they are.
@@ -74,7 +74,7 @@ def build_warehouse(star: Star, database: Database) -> DataFrame:
     for table, rows in star.items():
         require_schema(table.name, rows, table.schema)
     require_primary_keys({table.name: rows.select(table.key) for table, rows in star.items()})
-    database.clear(SUMMARY_ONE, SUMMARY_TWO, COMBINED, FACT)
+    database = Database.recreate(spark, name, location, comment="Incident warehouse: the wide fact and its stages")
 
     count = bucket_count(*star.values())
     star = {table: rows.repartition(count, table.key).hint("merge") for table, rows in star.items()}
@@ -83,7 +83,7 @@ def build_warehouse(star: Star, database: Database) -> DataFrame:
         return database.create(table, rows, comment=comment, buckets=Buckets(rows.columns[0], count))
 
     one, two = run_together(
-        database.spark,
+        spark,
         lambda: store(SUMMARY_ONE, who_and_where(star), "Victims with their locations"),
         lambda: store(SUMMARY_TWO, how_and_area(star), "Incidents with their areas"),
     )
@@ -104,8 +104,9 @@ def join_losses(star: Star) -> DataFrame:
 
 
 def warehouse_fact_build(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Build the stored fact table, by way of its three intermediate tables."""
-    return build_warehouse(Snapshot(spark, data_dir).star_as_written(), database or Database.scratch(spark))
+    """Build the stored fact and its three intermediate tables in a database of their own, ``<database>_warehouse``."""
+    star, database = Snapshot(spark, data_dir).star_as_written(), database or Database.scratch(spark)
+    return build_warehouse(spark, f"{database.name}_warehouse", f"{database.location}/warehouse", star)
 
 
 def victim_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:

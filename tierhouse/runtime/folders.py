@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Writer options that leave the marker :func:`complete_children` looks for, whatever the cluster's default.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -60,8 +61,7 @@ def listed_files(source: DataFrame) -> DataFrame:
     # Joined in the JVM, because ``DataFrame.inputFiles`` fetches the names with one call each.
     spark = source.sparkSession
     uris = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join(" ", source._jdf.inputFiles())
-    listed = spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit(uris), " ")).alias("uri"))
-    return listed.where(F.col("uri") != "")
+    return spark.createDataFrame(pa.table({"uri": pa.array(uris.split(" ") if uris else [], pa.string())}))
 
 
 def make(spark: SparkSession, folder: str) -> str:
@@ -111,3 +111,17 @@ class OwnFolders:
             file_system, hadoop_path = _locate(self._spark, folder)
             file_system.delete(hadoop_path, True)
             self._handed_out.discard(folder)
+
+
+def written_before(spark: SparkSession, folder: str) -> str | None:
+    """The subfolder that :func:`write_once` has completed in ``folder``, if any."""
+    return next((f"{folder}/{name}" for name in complete_children(spark, folder)), None)
+
+
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new subfolder, unless an earlier attempt has completed one. Returns the complete one."""
+    if earlier := written_before(spark, folder):
+        return earlier
+    attempt = OwnFolders(spark).new(folder)
+    write(attempt)
+    return attempt

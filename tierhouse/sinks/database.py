@@ -23,6 +23,7 @@ from tierhouse.runtime.session import session_settings
 
 log = logging.getLogger(__name__)
 
+ACCEPTED_FOLDER, REJECTED_FOLDER = "accepted=true", "accepted=false"
 _VERSIONS_KEPT = 2
 # A task that writes to fewer partitions than this needn't sort its rows first.
 _FEW_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
@@ -102,6 +103,14 @@ class Database:
         """A new database in the shared folder, whose files last as long as the application."""
         return cls(spark, f"scratch_{uuid.uuid4().hex}", folders.scratch_folder(spark))
 
+    @classmethod
+    def recreate(cls, spark: SparkSession, name: str, location: str, *, comment: str = "") -> Database:
+        """A database without tables, whatever it held. Unlike ``DROP DATABASE``, this deletes no file."""
+        database = cls(spark, name, location, comment=comment)
+        listed = spark.sql(f"SHOW TABLES IN {quote_name(name)}").collect()
+        database.clear(*[table.tableName for table in listed if not table.isTemporary])
+        return database
+
     def qualified(self, table: str) -> str:
         """The name of a table for use in SQL."""
         return f"{quote_name(self.name)}.{quote_name(table)}"
@@ -158,9 +167,8 @@ class Database:
         Both sides are written with all columns, so null out wide ones where their side has no use for them.
         """
         folder = self._new_version(accepted.table)
-        routed = rows.withColumn("accepted", F.coalesce(accept, F.lit(False)))
-        self.write_folder(routed, folder, "accepted")
-        sides = [folders.make(self.spark, f"{folder}/accepted={side}") for side in ("false", "true")]
+        self.write_split_folder(rows, folder, accept)
+        sides = [folders.make(self.spark, f"{folder}/{side}") for side in (REJECTED_FOLDER, ACCEPTED_FOLDER)]
         for target, side in zip((rejected, accepted), sides, strict=True):
             self.attach(target.table, rows.select(*target.columns).schema, side, comment=target.comment)
         self._retire_versions((accepted.table, rejected.table), folder)
@@ -188,11 +196,14 @@ class Database:
             return f"{self.location}/{table}/{versions[-1]}"
         return folders.make(self.spark, self._new_version(table))
 
-    def write_folder(self, rows: DataFrame, folder: str, *partition_by: str, replace: bool = False) -> None:
-        """Write rows to a folder that no table need show yet, and mark it as complete."""
-        writer = rows.write.options(partitionOverwriteMode="static", **folders.MARK_COMPLETE)
+    def write_folder(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
+        """Write rows to a new folder that no table shows yet, and mark it as complete."""
         with session_settings(rows.sparkSession, _FEW_OPEN_FILES if partition_by else {}):
-            writer.save(folder, self.file_format, "overwrite" if replace else "error", list(partition_by) or None)
+            rows.write.save(folder, self.file_format, partitionBy=list(partition_by) or None, **folders.MARK_COMPLETE)
+
+    def write_split_folder(self, rows: DataFrame, folder: str, accept: Column) -> None:
+        """Write rows to ``ACCEPTED_FOLDER`` or ``REJECTED_FOLDER`` inside a new folder, in one commit."""
+        self.write_folder(rows.withColumn("accepted", F.coalesce(accept, F.lit(False))), folder, "accepted")
 
     def attach(
         self, table: str, schema: StructType, folder: str, *, comment: str = "", partition_by: Sequence[str] = ()

@@ -10,21 +10,29 @@ from pyspark.sql import functions as F
 from tierhouse.runtime import folders
 from tierhouse.runtime.lineage import materialize, with_known_size
 from tierhouse.runtime.session import session_settings
+from tierhouse.runtime.sizes import estimated_bytes
 
 _WHOLE_FILES = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length bigint, content binary",
 }
 _BATCH_BYTES = 256 << 30
+_BATCHES_PER_BACKLOG = 4
 _SMALL_FILE_COST_BYTES = 128 << 10
 # By default a stream passes over files that are dated a week before the newest, as a late delivery may be.
 _ANY_AGE = "36500d"
 
 
-def stream_options(max_files: int | None = None) -> dict[str, str]:
-    """Options for a file stream that takes every file, in batches of bounded size so that a failure repeats little."""
-    limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": str(_BATCH_BYTES)}
-    return {"maxFileAge": _ANY_AGE, **limit}
+def stream_options(max_files: int | None = None, backlog: DataFrame | None = None) -> dict[str, str]:
+    """Options for a file stream that takes every file, in batches of bounded size so that a failure repeats little.
+
+    A batch that is joined or merged costs a pass over the other table, whatever its own size. So where the stored
+    ``backlog`` is given, batches grow with it, and working it off takes only a few.
+    """
+    if max_files:
+        return {"maxFileAge": _ANY_AGE, "maxFilesPerTrigger": str(max_files)}
+    share = 0 if backlog is None else estimated_bytes(backlog) // _BATCHES_PER_BACKLOG
+    return {"maxFileAge": _ANY_AGE, "maxBytesPerTrigger": str(max(_BATCH_BYTES, share))}
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tierhouse.model import DELIVERY_FIELDS, REPORT_FIELDS, REPORT_KEYS, STAR_TABLES, DeclaredTable, Star
+from tierhouse.runtime.session import run_together
 from tierhouse.sources.files import stream_options
 
 
@@ -52,13 +54,14 @@ class Snapshot:
         """Database tables with their declared columns; all five by default."""
         return {table: self.table(table.name) for table in tables}
 
-    def dimensions(self) -> Star:
-        """The four database tables that reports point to."""
-        return self.star(REPORT_KEYS.values())
+    def dimensions(self, without: DeclaredTable | None = None) -> Star:
+        """The four database tables that reports point to, or all but one of them."""
+        return self.star(table for table in REPORT_KEYS.values() if table != without)
 
     def star_as_written(self, tables: Iterable[DeclaredTable] = STAR_TABLES) -> Star:
         """Database tables with the columns their files really have, for jobs that check those."""
-        return {table: self.spark.read.parquet(self.path(table.name)) for table in tables}
+        reads = {table: partial(self.spark.read.parquet, self.path(table.name)) for table in tables}
+        return dict(zip(reads, run_together(self.spark, *reads.values()), strict=True))
 
     def reports(self) -> DataFrame:
         """The parsed reports, which stand for a bronze table."""
@@ -68,7 +71,8 @@ class Snapshot:
         """A table as a stream of its files."""
         # The stream source refuses a path to a single file, but accepts a pattern that matches one.
         pattern = f"{self.folder}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[table]).options(**stream_options(max_files)).parquet(pattern)
+        options = stream_options(max_files, backlog=self.table(table))
+        return self.spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
 
     def report_stream(self, max_files: int | None = None) -> DataFrame:
         """The parsed reports as a stream."""

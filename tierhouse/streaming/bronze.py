@@ -93,7 +93,8 @@ class Bronze:
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The objects as a stream for the next tier, which sees only committed batches."""
-        reader = self.database.spark.readStream.options(**stream_options(max_files))
+        options = stream_options(max_files, backlog=self.database.read(self.intake))
+        reader = self.database.spark.readStream.options(**options)
         return reader.table(self.database.qualified(self.intake)).where(_READABLE).drop(_READABLE)
 
     def unreadable_files(self) -> DataFrame:

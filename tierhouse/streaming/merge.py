@@ -1,9 +1,8 @@
 """Keeping a stored aggregate current from a stream, however late its rows come.
 
 No row may be dropped for lateness, so a streaming aggregation could never evict its state, and would hold a
-second copy of the whole table. Here the table itself is the state: each micro-batch is summarised and then
-combined with just the partitions that it touches. The batches stay free to adapt to skew, and the cluster can
-change its size between runs.
+second copy of the whole table. Here the table itself is the state: each micro-batch is combined with just the
+partitions that it touches. The batches stay free to adapt to skew, and the cluster can change its size between runs.
 """
 
 from __future__ import annotations
@@ -27,43 +26,36 @@ _RANGE_GROWTH = 64
 Transform = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class RunningAggregate:
     """A table of aggregates that can be brought up to date from new rows alone.
 
-    ``summarise`` turns stream rows into table rows, and ``combine`` folds table rows of equal key into one.
-    The table is partitioned into ranges of the whole-number SQL expression ``range_key``, which must be the same
-    for all rows that ``combine`` brings together. Ids and dates grow with time, so a batch usually touches few
-    ranges. Ranges widen as keys grow: there are never more than a few thousand, however large the table gets.
+    ``prepare`` turns stream rows into partial aggregates, which have some of the table's columns, such as a key and
+    a count of 1. ``combine`` folds partial aggregates, new and stored alike, into the table's rows.
+
+    The table is partitioned into ranges of the whole number ``range_key``, which must be the same for all rows that
+    ``combine`` brings together. Ids and dates grow with time, so a batch usually touches few ranges. Ranges widen as
+    keys grow: there are never more than a few thousand, however large the table gets. A small table needs none.
     """
 
     table: str
-    summarise: Transform
+    prepare: Transform
     combine: Transform
-    range_key: str
+    range_key: Column | None = None
     narrowest_range: int = 1 << 16
 
     def start(self, stream: DataFrame, database: Database, interval: str | None = None) -> StreamingQuery:
         """Start the upkeep. A batch that is replayed after a stop is recognised by its number and skipped."""
-        schema = self.summarise(empty_like(stream)).withColumn(KEY_RANGE, self._range()).schema
+        schema = self._table_rows(self.prepare(empty_like(stream))).schema
         table = PartitionedTable(database, self.table, schema, KEY_RANGE)
 
-        def store(rows: DataFrame, batch_id: int) -> None:
-            table.replace(rows.withColumn(KEY_RANGE, self._range()).hint("rebalance", KEY_RANGE), batch_id)
-
         def merge(batch: DataFrame, batch_id: int) -> None:
             if batch_id <= table.last_write:
                 return
-            changes = self.summarise(batch)
-            if table.is_empty():
-                store(changes, batch_id)
-                return
-            changes.persist()
-            try:
-                touched = [row[0] for row in changes.select(self._range()).distinct().collect()]
-                store(self.combine(changes.unionByName(table.read(touched).drop(KEY_RANGE))), batch_id)
-            finally:
-                changes.unpersist()
+            partials = self.prepare(batch)
+            if not table.is_empty():
+                partials = partials.unionByName(table.read(self._touched(partials)).select(*partials.columns))
+            table.replace(self._table_rows(partials).hint("rebalance", KEY_RANGE), batch_id)
 
         return writer_for(stream, database, self.table, interval).foreachBatch(merge).start()
 
@@ -77,5 +69,14 @@ class RunningAggregate:
         return self.read(database)
 
     def _range(self) -> Column:
-        size = F.abs(F.expr(self.range_key) / (self.narrowest_range * _RANGE_GROWTH))
+        key = F.lit(0) if self.range_key is None else self.range_key
+        size = F.abs(key / (self.narrowest_range * _RANGE_GROWTH))
         return F.coalesce(F.floor(F.log1p(size) * _RANGE_GROWTH), F.lit(0))
+
+    def _table_rows(self, partials: DataFrame) -> DataFrame:
+        return self.combine(partials).withColumn(KEY_RANGE, self._range())
+
+    def _touched(self, partials: DataFrame) -> list[int]:
+        if self.range_key is None:
+            return [0]
+        return [row[0] for row in partials.select(self._range()).distinct().collect()]
