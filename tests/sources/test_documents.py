@@ -3,9 +3,10 @@ import json
 from tests.support.comparison import rows_of, values_of
 from tests.support.failures import lose_catalog
 from tests.support.inputs import land, table
+from tierhouse.operators.documents import as_documents, describe_fields, to_table
 from tierhouse.operators.find import find
 from tierhouse.plans.area_documents import collection_as_table
-from tierhouse.sources.documents import DocumentStore, as_documents, describe_fields, to_table
+from tierhouse.sources.documents import DocumentStore
 from tierhouse.sources.snapshots import Snapshot
 
 

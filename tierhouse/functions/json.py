@@ -21,6 +21,10 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+# Types to parse an object with when its field names aren't known.
+ANY_FIELDS = MapType(StringType(), VariantType())
+TEXT_FIELDS = MapType(StringType(), StringType())
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 # The type names Spark gives to parsed JSON values, with their JSON types.
@@ -35,6 +39,15 @@ JSON_TYPES = {
     "OBJECT": "object",
 }
 
+# A field gets the first of these types that covers the storage types of all its values.
+_COVERS = {
+    "bigint": ["BIGINT"],
+    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "boolean": ["BOOLEAN"],
+    "struct": ["OBJECT"],
+    "array": ["ARRAY"],
+}
+
 
 def allow_repeated_fields(spark: SparkSession) -> None:
     """Let the last value win where an object names a field twice; by default Spark rejects the object."""
@@ -82,6 +95,19 @@ def storage_type(value: Column) -> Column:
     return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
 
 
+def common_type(storage_types: Column) -> Column:
+    """The type of a field whose non-null values have this array of storage types; 'string' if they don't agree."""
+    result = F.when(F.size(storage_types) == 0, "string")
+    for name, covered in _COVERS.items():
+        result = result.when(F.size(F.array_except(storage_types, F.lit(covered))) == 0, name)
+    return result.otherwise("string")
+
+
+def column_type(field_type: str) -> str:
+    """The column type for a :func:`common_type`. Nested values are kept as JSON text."""
+    return "string" if field_type in ("struct", "array") else field_type
+
+
 def json_type(value: Column) -> Column:
     """'null', 'boolean', 'number', 'string', 'array' or 'object'; SQL null for a missing value."""
     return F.map_from_arrays(F.lit(list(JSON_TYPES)), F.lit(list(JSON_TYPES.values())))[storage_type(value)]
@@ -94,12 +120,13 @@ def has_type(value: Column, wanted: str) -> Column:
 
 def as_integer(value: Column) -> Column:
     """A 64-bit JSON integer as a bigint."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    # Going through the JSON text is several times faster than casting the variant.
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("bigint"))
 
 
 def as_number(value: Column, data_type: DataType | str = "double") -> Column:
     """A JSON number as a double, or as another fractional type."""
-    # Reading the JSON text is the fast way, and strings keep their quotes in it. So do numbers beyond a double.
+    # In JSON text, strings keep their quotes and so are no numbers. But Spark also quotes what overflows a double.
     infinite = F.when(F.schema_of_variant(value) == "DOUBLE", value.try_cast(data_type))
     return F.coalesce(F.to_json(value).try_cast(data_type), infinite)
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import Dimension, star_join
@@ -51,7 +51,7 @@ def _choose_leaders(edges: DataFrame, seed: int, edges_at_once: int) -> DataFram
         if size:
             yield solve(held)
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     ends = [("a", "b"), ("b", "a")]

@@ -16,10 +16,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.json import as_boolean, as_integer, as_number, as_string, field_at, has_type
+from tierhouse.functions.json import ANY_FIELDS, as_boolean, as_integer, as_number, as_string, field_at, has_type
+from tierhouse.operators.documents import parse_documents
 from tierhouse.operators.keys import number_rows
-from tierhouse.sources.documents import parse_documents
-from tierhouse.sources.json import ANY_FIELDS
 
 _ID = "_id"
 _LARGEST_EXACT_DOUBLE = 2**53
@@ -38,16 +37,14 @@ def find(
     rows come in that order, ties by doc_id, and are numbered from 1 in ``sort_position``.
     """
     found = parse_documents(documents).where(matches(conditions or {}))
-    keys = [(key, direction) for path, direction in sort or () for key in _sort_keys(_field(path))]
-    key_names = [f"_sort_{at}" for at in range(len(keys))]
-    body = [_project(projection).alias("doc")] if projection else ["doc_text", "doc"]
-    found = found.select("doc_id", *body, *[key.alias(name) for (key, _), name in zip(keys, key_names, strict=True)])
-    if sort:
-        order = [_ordered(F.col(name), direction) for (_, direction), name in zip(keys, key_names, strict=True)]
+    body = [_project(projection).alias("doc")] if projection else [F.col("doc_text"), F.col("doc")]
+    if not sort:
+        found = found.select("doc_id", *body)
+    elif projection:
+        found = _in_order(found, body, sort)
+    else:
         # The text is enough to carry through the sort; it is parsed again only if the caller uses ``doc``.
-        found = number_rows(found if projection else found.drop("doc"), [*order, "doc_id"], "sort_position")
-        body = ["doc"] if projection else ["doc_text", F.parse_json("doc_text").alias("doc")]
-        found = found.select("doc_id", *body, "sort_position")
+        found = _in_order(found, [F.col("doc_text")], sort).withColumn("doc", F.parse_json("doc_text"))
     return found if (projection or {}).get(_ID, 1) else found.drop("doc_id")
 
 
@@ -202,3 +199,15 @@ def _ordered(key: Column, direction: int) -> Column:
     if direction not in (1, -1):
         raise ValueError(f"A sort direction is 1 or -1, not {direction!r}")
     return key.asc() if direction == 1 else key.desc()
+
+
+def _in_order(found: DataFrame, body: Sequence[Column], sort: Sequence[tuple[str, int]]) -> DataFrame:
+    """The id, ``body`` and sort_position of the documents. Sort keys are taken before the body replaces them."""
+    keys, order = [], []
+    for path, direction in sort:
+        for key in _sort_keys(_field(path)):
+            name = f"_sort_{len(keys)}"
+            keys.append(key.alias(name))
+            order.append(_ordered(F.col(name), direction))
+    keyed = found.select("doc_id", *body, *keys)
+    return number_rows(keyed, [*order, "doc_id"], "sort_position").select(*keyed.columns[: -len(keys)], "sort_position")

@@ -85,7 +85,8 @@ def _refuse_repeated_names(facts: DataFrame, dimensions: Sequence[Dimension]) ->
 
 def _wanted_by(facts: DataFrame, key: str, rows: DataFrame) -> DataFrame:
     """The rows of a prepared dimension that some fact points to."""
-    return rows.join(facts.select(F.col(key).alias("_wanted")), F.col("_key") == F.col("_wanted"), "semi")
+    wanted = facts.select(F.col(key).alias("_wanted")).distinct()
+    return rows.join(wanted, F.col("_key") == F.col("_wanted"), "semi")
 
 
 def star_join(facts: DataFrame, dimensions: Sequence[Dimension], *, history: DataFrame | None = None) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierhouse.model import SHARES
+from tierhouse.operators.documents import describe_fields, to_table, typed_columns
 from tierhouse.operators.find import find, find_each
 from tierhouse.plans.cold_path import POPULATION_FIELDS
-from tierhouse.sources.documents import describe_fields, to_table, typed_columns
 from tierhouse.sources.snapshots import Snapshot
 
 

@@ -77,8 +77,8 @@ def copy_dimension(
 
 def fetch_placed_victims(spark: SparkSession, connection: jdbc.Connection) -> DataFrame:
     """Victims with an age, each beside the city and state of a location with a state, as the database finds them."""
-    bounds = jdbc.key_bounds(spark, connection, VICTIMS.name, VICTIMS.key)
-    rows = jdbc.read_query(spark, connection, PLACED_VICTIMS_QUERY, split_by=VICTIMS.key, bounds=bounds)
+    points = jdbc.split_points(spark, connection, VICTIMS.name, VICTIMS.key)
+    rows = jdbc.read_query(spark, connection, PLACED_VICTIMS_QUERY, split_by=VICTIMS.key, split_at=points)
     return rows.toDF(*[name.lower() for name in rows.columns])
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from tierhouse.functions.json import TEXT_FIELDS
 from tierhouse.model import LOCATIONS, REPORT_FIELDS, DeclaredTable
 from tierhouse.operators.conform import conform_fields, with_verdict
 from tierhouse.plans.extracts import CSV_COLUMNS
@@ -46,7 +49,7 @@ def conform_objects(files: DataFrame, declared: DeclaredTable, database: Databas
 
     Sound rows overwrite ``conformed_<table>``, and the others ``conformed_<table>_rejected``.
     """
-    items = json.explode_files(files.select("file_name", "file_text"), json.TEXT_FIELDS).where(F.isnotnull("item"))
+    items = json.explode_files(files.select("file_name", "file_text"), TEXT_FIELDS).where(F.isnotnull("item"))
     judged = with_verdict(conform_fields(items, "item", declared), declared).drop("readable")
     table = f"conformed_{declared.name}"
     return database.overwrite_split(
@@ -84,7 +87,7 @@ def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source file with its size and records, so that empty and unreadable deliveries stand out."""
     data = Snapshot(spark, data_dir)
 
-    def listed(folder: str, manifest) -> DataFrame:
+    def listed(folder: str, manifest: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return manifest(data.table(folder)).select(F.lit(folder).alias("folder"), "*")
 
     json_files = listed("stream_files", json_manifest).union(listed("batch_files", json_manifest))

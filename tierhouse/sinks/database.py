@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierhouse.functions.quoting import quote_name, quote_text
 from tierhouse.runtime import folders
 from tierhouse.runtime.session import session_settings
 
@@ -32,16 +33,6 @@ _FEW_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 PartitionFolders = Mapping[tuple[int, ...], str]
 
 
-def quote_name(name: str) -> str:
-    """A name as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def quote_text(text: str) -> str:
-    """A text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _partition(columns: Sequence[str], values: Sequence[int]) -> str:
     pairs = ", ".join(f"{quote_name(column)} = {value:d}" for column, value in zip(columns, values, strict=True))
     return f"PARTITION ({pairs})"

@@ -9,12 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
-from tierhouse.functions.json import allow_repeated_fields, as_type, last_entries, parse_object_array
+from tierhouse.functions.json import ANY_FIELDS, allow_repeated_fields, as_type, last_entries, parse_object_array
 from tierhouse.sources.files import read_text_files
 
-ANY_FIELDS = MapType(StringType(), VariantType())
-TEXT_FIELDS = MapType(StringType(), StringType())
-
 
 def _explode(files: DataFrame, objects: Column) -> DataFrame:
     allow_repeated_fields(files.sparkSession)
