@@ -32,6 +32,13 @@ def test_replacing_keeps_all_fields_and_leaves_other_collections_alone(database,
         assert [contents(opened, name) for name in ("x", "X", "y/z")] == [[nested, nested], [{"old": 1}], []]
 
 
+def test_very_long_values_are_kept_whole(database, tmp_path):
+    length, store = 20_000_001, DocumentStore(database)
+    store.replace_from_paths({"long": land(tmp_path / "files", {"a.json": [{"notes": "x" * length, "n": 10**1500}]})})
+    found = find(store.read("long"), {"notes": {"$exists": True}, "n": {"$gt": 0}})
+    assert values_of(found.selectExpr("length(variant_get(doc, '$.notes', 'string'))")) == [length]
+
+
 def test_replacing_no_collections_reports_none(database):
     assert DocumentStore(database).replace_from_paths({}).count() == 0
 

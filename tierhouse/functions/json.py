@@ -25,7 +25,13 @@ from pyspark.sql.types import (
 ANY_FIELDS = MapType(StringType(), VariantType())
 TEXT_FIELDS = MapType(StringType(), StringType())
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+# Standard JSON and all of it: by default, Spark's parser takes some extensions, and calls very long values damaged.
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 
 # The type names Spark gives to parsed JSON values, with their JSON types.
 JSON_TYPES = {
@@ -61,7 +67,8 @@ def parse_whole(text: Column, data_type: DataType, accept: Callable[[Column], Co
     envelope with a closing field, it has to read to the text's very end, and reports any damage.
     """
     envelope = StructType().add("items", ArrayType(data_type)).add("closed", BooleanType()).add("damage", StringType())
-    parsed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')), envelope, _STRICT)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    parsed = F.from_json(wrapped, envelope, {**STANDARD_JSON, "columnNameOfCorruptRecord": "damage"})
 
     def unwrap(result: Column) -> Column:
         value = F.get(result["items"], 0)
@@ -72,6 +79,11 @@ def parse_whole(text: Column, data_type: DataType, accept: Callable[[Column], Co
     return F.transform(F.array(parsed), unwrap)[0]
 
 
+def parse_object(text: Column) -> Column:
+    """The text as a variant, or null unless it is one valid JSON object."""
+    return F.when(text.rlike(r"\A\s*+\{"), parse_whole(text, VariantType()))
+
+
 def parse_object_array(text: Column, object_type: StructType | MapType) -> Column:
     """The objects of a JSON array, or null unless the text is a valid array of nothing but objects."""
     return parse_whole(text, ArrayType(object_type), lambda objects: ~F.exists(objects, lambda item: item.isNull()))

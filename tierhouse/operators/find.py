@@ -16,7 +16,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.json import ANY_FIELDS, as_boolean, as_integer, as_number, as_string, field_at, has_type
+from tierhouse.functions.json import (
+    ANY_FIELDS,
+    as_boolean,
+    as_integer,
+    as_number,
+    as_string,
+    field_at,
+    has_type,
+    parse_object,
+)
 from tierhouse.operators.documents import parse_documents
 from tierhouse.operators.keys import number_rows
 
@@ -44,7 +53,7 @@ def find(
         found = _in_order(found, body, sort)
     else:
         # The text is enough to carry through the sort; it is parsed again only if the caller uses ``doc``.
-        found = _in_order(found, [F.col("doc_text")], sort).withColumn("doc", F.parse_json("doc_text"))
+        found = _in_order(found, [F.col("doc_text")], sort).withColumn("doc", parse_object(F.col("doc_text")))
     return found if (projection or {}).get(_ID, 1) else found.drop("doc_id")
 
 

@@ -84,10 +84,15 @@ def keep_known(facts: DataFrame, sets: Mapping[str, KeySet], *, history: DataFra
     return joined.select(*facts.columns)
 
 
+def mark_known(facts: DataFrame, sets: Mapping[str, KeySet], *, history: DataFrame | None = None) -> DataFrame:
+    """Like :func:`keep_known`, but keeps all facts and adds the flags ``known_<column>``, which are never null."""
+    flags = [_contains(f"_bits_{key}", key).eqNullSafe(True).alias(f"known_{key}") for key in sets]
+    return _with_bits(facts, sets, "left", history).select(*facts.columns, *flags)
+
+
 def keep_unknown(facts: DataFrame, key: str, keys: KeySet) -> DataFrame:
     """The facts whose ``key`` is null or not among ``keys``."""
-    is_known = _contains(f"_bits_{key}", key).eqNullSafe(True)
-    return _with_bits(facts, {key: keys}, "left", None).where(~is_known).select(*facts.columns)
+    return mark_known(facts, {key: keys}).where(~F.col(f"known_{key}")).drop(f"known_{key}")
 
 
 def partly_held_keys(tables: Mapping[str, DataFrame], key: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from tierhouse.model import INCIDENTS, POPULATION, REPORT_KEYS, Star
 from tierhouse.operators.joins import Dimension, star_join
 from tierhouse.plans.cold_path import DIMENSION_TABLES, POPULATION_FIELDS, parse_causes
 from tierhouse.plans.extracts import LOAD_ORDER
-from tierhouse.plans.silver import ATTRIBUTES, SILVER_COLUMNS, arms, optional, report_ids
+from tierhouse.plans.silver import ATTRIBUTES, SILVER_COLUMNS, arms, report_ids
 from tierhouse.sinks.database import Database, Target
 from tierhouse.sources import json
 from tierhouse.sources.snapshots import Snapshot
@@ -29,7 +31,8 @@ def enrich_or_hold(reports: DataFrame, star: Star, database: Database) -> None:
     Held reports keep the attributes that they have found, so releasing them takes only one more lookup.
     """
     lookups = arms(star)
-    lookups["incident_id"] = optional(lookups["incident_id"], "found_incident")
+    incident_columns = {"found_incident": INCIDENTS.key, **ATTRIBUTES[INCIDENTS]}
+    lookups["incident_id"] = replace(lookups["incident_id"], columns=incident_columns, how="left")
     database.overwrite_split(
         star_join(report_ids(reports), list(lookups.values())).withColumn("pass_no", F.lit(1)),
         F.isnotnull("found_incident"),

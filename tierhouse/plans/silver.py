@@ -5,7 +5,7 @@ Where reports come as a stream, ``history`` holds the reports so far, which show
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -17,7 +17,7 @@ from tierhouse.functions.evaluation import computed_once
 from tierhouse.functions.numbers import natural_number
 from tierhouse.model import INCIDENTS, LOCATIONS, POPULATION, RATES, REPORT_KEYS, SHARES, VICTIMS, DeclaredTable, Star
 from tierhouse.operators.joins import Dimension, star_join
-from tierhouse.operators.keysets import KeySet, keep_known
+from tierhouse.operators.keysets import KeySet, keep_known, mark_known
 from tierhouse.runtime.session import run_together
 from tierhouse.sinks.database import Database, Target
 from tierhouse.sources.snapshots import Snapshot
@@ -55,7 +55,9 @@ def report_ids(reports: DataFrame, *carry: str) -> DataFrame:
 
 
 def _ids_to_probe(reports: DataFrame, history: DataFrame | None) -> DataFrame:
-    return report_ids(reports if history is None else history)
+    # Unlike in ``report_ids``, the victim number is left lazy, so that it is read only for the rows probed.
+    probed = reports if history is None else history
+    return probed.select(*REPORT_KEYS).withColumn("victim_id", natural_number("victim_id"))
 
 
 def arms(star: Star) -> dict[str, Dimension]:
@@ -67,9 +69,9 @@ def arms(star: Star) -> dict[str, Dimension]:
     }
 
 
-def optional(dimension: Dimension, found: str) -> Dimension:
-    """The same lookup as a left join, with the matched key, or null, in the column ``found``."""
-    return replace(dimension, columns={found: dimension.key, **dimension.sources}, how="left")
+def _key_sets(spark: SparkSession, dimensions: Mapping[str, Dimension]) -> dict[str, KeySet]:
+    packings = [partial(KeySet.common_to, dimension.rows.select(dimension.key)) for dimension in dimensions.values()]
+    return dict(zip(dimensions, run_together(spark, *packings), strict=True))
 
 
 def enrich(reports: DataFrame, star: Star, *, carry: Sequence[str] = (), history: DataFrame | None = None) -> DataFrame:
@@ -91,10 +93,9 @@ def enrich_partly(
         if wanted := {name: own for name, own in dimension.sources.items() if name in attributes}:
             joined.append(replace(dimension, columns=wanted))
         else:
-            checked[key] = partial(KeySet.common_to, dimension.rows.select(dimension.key))
-    sets = dict(zip(checked, run_together(reports.sparkSession, *checked.values()), strict=True))
+            checked[key] = dimension
     probed = _ids_to_probe(reports, history)
-    known = keep_known(report_ids(reports), sets, history=probed)
+    known = keep_known(report_ids(reports), _key_sets(reports.sparkSession, checked), history=probed)
     return star_join(known, joined, history=probed).select(*REPORT_KEYS, *attributes)
 
 
@@ -109,39 +110,39 @@ def enrich_by_position(reports: DataFrame, star: Star, *, history: DataFrame | N
     return star_join(reports.select(*REPORT_KEYS), dimensions, history=history)
 
 
-def screen(reports: DataFrame, star: Star, *, history: DataFrame | None = None) -> DataFrame:
-    """Every report with its silver columns and a status for each id. Rejected ones are kept whole, as ``report``.
+def rejected_reports(reports: DataFrame, star: Star, *, history: DataFrame | None = None) -> DataFrame:
+    """The reports that :func:`enrich` drops, each whole as the struct ``report``, with a status for each id.
 
     A status is 'missing' for a null id, 'malformed' for a victim id that is no number, 'unknown' for an id that
-    its dimension lacks, and 'ok' otherwise. A report is rejected unless all four are 'ok'.
+    its dimension lacks, and 'ok' otherwise.
     """
-    lookups = [optional(dimension, f"found_{key}") for key, dimension in arms(star).items()]
-    statuses = {
-        status: F.when(F.col("report")[key].isNull(), "missing")
+    statuses = [
+        F.when(F.col(f"known_{key}"), "ok")
+        .when(F.col("report")[key].isNull(), "missing")
         .when(F.isnull(key), "malformed")
-        .when(F.isnull(f"found_{key}"), "unknown")
-        .otherwise("ok")
+        .otherwise("unknown")
+        .alias(status)
         for key, status in STATUS_COLUMNS.items()
-    }
-    is_rejected = F.greatest(*[F.isnull(f"found_{key}") for key in REPORT_KEYS])
+    ]
     whole = report_ids(reports.withColumn("report", F.struct(*reports.columns)), "report")
-    return (
-        star_join(whole, lookups, history=_ids_to_probe(reports, history))
-        .withColumns({**statuses, "report": F.when(is_rejected, F.col("report"))})
-        .select(*SILVER_COLUMNS, "report", *statuses)
-    )
+    marked = mark_known(whole, _key_sets(reports.sparkSession, arms(star)), history=_ids_to_probe(reports, history))
+    return marked.where(~F.least(*[f"known_{key}" for key in REPORT_KEYS])).select("report", *statuses)
 
 
 def start_screening(
     reports: DataFrame, star: Star, database: Database, *, history: DataFrame | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Send each streamed report to exactly one of two tables: enriched to silver, or whole to quarantine."""
+    """Send each streamed report to exactly one of two tables: enriched to silver, or whole to quarantine.
+
+    The two are worked out apart, so that the senders' wide texts never travel through the joins that fetch attributes.
+    """
+    accepted, rejected = enrich(reports, star, history=history), rejected_reports(reports, star, history=history)
     return start_split_append(
-        screen(reports, star, history=history),
+        accepted.unionByName(rejected, allowMissingColumns=True),
         database,
         F.isnull("report"),
         Target(SCREENED_SILVER, SILVER_COLUMNS, "Enriched reports"),
-        Target(QUARANTINE, ("report", *STATUS_COLUMNS.values()), "Reports that found no dimension row, and why"),
+        Target(QUARANTINE, rejected.columns, "Reports that found no dimension row, and why"),
         interval=interval,
     )
 

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
-from tierhouse.functions.json import ANY_FIELDS, allow_repeated_fields, as_type, last_entries, parse_object_array
+from tierhouse.functions.json import (
+    ANY_FIELDS,
+    STANDARD_JSON,
+    allow_repeated_fields,
+    as_type,
+    last_entries,
+    parse_object_array,
+)
 from tierhouse.sources.files import read_text_files
 
 
@@ -39,7 +46,8 @@ def explode_files(files: DataFrame, object_type: StructType | MapType) -> DataFr
 def explode_texts(files: DataFrame) -> DataFrame:
     """Like :func:`explode_files`, with each object as its own JSON text."""
     text = F.col("file_text")
-    return _explode(files, F.when(object_count(text).isNotNull(), F.from_json(text, ArrayType(StringType()))))
+    texts = F.from_json(text, ArrayType(StringType()), STANDARD_JSON)
+    return _explode(files, F.when(object_count(text).isNotNull(), texts))
 
 
 def object_count(text: Column) -> Column:
