@@ -63,6 +63,13 @@ def test_types_widen_just_enough_and_tokens_become_nulls(spark, tmp_path):
     assert rows_of(rows) == [(None,) * 6, (None, 2**31, 2.0**63, 0.5, "1", None), (-(2**31), 1, 1.0, 1.0, " 1", None)]
 
 
+def test_names_come_from_the_first_sound_header_and_are_made_distinct(spark, tmp_path):
+    # The damaged headers are made up for the test.
+    files = {"a.csv": '"open\n1,2,3', "b.csv": "\n4,5,6", "c.csv": "x,X,\n7,8,9"}
+    rows = csv.read_csv(spark, land(tmp_path, files))
+    assert (rows.columns, rows_of(rows)) == (["x", "X_", "field_3"], [(1, 2, 3), (4, 5, 6), (7, 8, 9)])
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     texts = {"long +%.csv": [f"line {at}" if at % 7 else "" for at in range(500)], "short.csv": ["only"]}
     folder = land(tmp_path, {name: "\r\n".join(lines) + "\r\n" for name, lines in texts.items()})

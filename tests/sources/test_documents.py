@@ -68,6 +68,11 @@ def test_a_collection_becomes_a_table_without_losing_values(spark):
     assert rows_of(rows) == [("0", "1", 1, '{"a":1}', 1.0), ("1", "NA", None, None, 0.5)]
 
 
+def test_fields_whose_names_would_clash_get_columns_of_their_own(spark):
+    rows = to_table(collection(spark, '{"a": 1, "A": 2, "doc_id": 3, "b.c": 4, "": 5}'))
+    assert rows.first().asDict() == {"doc_id": "0", "_": 5, "A": 2, "a_": 1, "b.c": 4, "doc_id_": 3}
+
+
 def test_the_population_collection_survives_as_a_table(spark, small_snapshot):
     rows = {row.doc_id: row.asDict() for row in collection_as_table(spark, small_snapshot).collect()}
     for doc_id, text in Snapshot(spark, small_snapshot).table("population_documents").collect():

@@ -124,6 +124,11 @@ def test_a_stored_schema_is_not_inferred_again(spark, tmp_path):
     assert schema_of('[{"first": 1}]') == schema_of('[{"second": true}]') == StructType.fromDDL("first bigint")
 
 
+def test_without_files_there_are_no_columns(spark, empty_snapshot):
+    inferred = date_json_inferred(spark, empty_snapshot)
+    assert (inferred.columns, inferred.count()) == ([], 0)
+
+
 def test_inferred_dates_keep_every_value(spark, small_snapshot):
     inferred = date_json_inferred(spark, small_snapshot)
     files = Snapshot(spark, small_snapshot).json_files("dates").collect()

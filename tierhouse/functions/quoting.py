@@ -1,4 +1,6 @@
-"""Putting names and texts into SQL statements safely."""
+"""Making names and texts safe to use in SQL statements and as columns."""
+
+from collections.abc import Iterable
 
 
 def quote_name(name: str) -> str:
@@ -9,3 +11,14 @@ def quote_name(name: str) -> str:
 def quote_text(text: str) -> str:
     """A text as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names, each lengthened by underscores until it differs from all earlier ones in more than case."""
+    taken: dict[str, str] = {}
+    for wanted in names:
+        name = wanted or "_"
+        while name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return list(taken.values())

@@ -94,7 +94,8 @@ def star_join(facts: DataFrame, dimensions: Sequence[Dimension], *, history: Dat
 
     A dimension within the broadcast threshold is left for Spark to broadcast. If instead the facts are that small, a
     larger dimension is cut down to their keys as it is read. If both are large, the facts are probed for hot keys,
-    whose rows are then spread over many tasks, each with a copy of the matching dimension rows.
+    whose rows are then spread over many tasks, each with a copy of the matching dimension rows. A key that repeats
+    very often in a dimension instead is left to Spark's adaptive skew join.
 
     ``history`` is probed in place of the facts: earlier rows of a stream, which can't be probed itself, or the
     stored input of a costly plan.
