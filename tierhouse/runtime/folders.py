@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -71,6 +72,21 @@ def make(spark: SparkSession, folder: str) -> str:
     return folder
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small new file, and return its absolute path."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+    return absolute(spark, path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name in the same storage."""
+    file_system, hadoop_path = _locate(spark, path)
+    if not file_system.rename(hadoop_path, _locate(spark, new_path)[1]):
+        raise OSError(f"Can't rename {path} to {new_path}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which the cluster names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tierhouse.runtime.folders import scratch_folder, shared_folder
+from tierhouse.runtime.session import session_settings
 from tierhouse.runtime.sizes import fits_broadcast
 
+# Once rows are stored, nothing reads the shuffles behind them. Spark would keep those until it collects garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet. Later steps can prune its columns and know its true size."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
