@@ -8,15 +8,19 @@ import re
 import sys
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tierhouse.llm.arrays import binary_array, changes, code_points, flat_bytes, offsets_of, strings
+from tierhouse.llm.arrays import binary_array, changes, code_points, flat_bytes, offsets_of, row_lists, strings
 
 # What follows an apostrophe in the contractions that are words of their own.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # The bytes that a tokenizer file writes as themselves. The others are written as U+0100 and up.
 _PRINTABLE = (*range(33, 127), *range(161, 173), *range(174, 256))
+# Merging words together costs the square of their length, so longer ones are merged singly.
+_LONGEST_MERGED_TOGETHER = 32
 _UNSEEN, _LETTER, _NUMBER, _SIGN, _SPACE = range(5)
 _kinds = np.full(sys.maxunicode + 1, _UNSEEN, np.uint8)
 
@@ -72,10 +76,13 @@ class Vocabulary:
         ids = spec["model"]["vocab"]
         hidden = [byte for byte in range(256) if byte not in _PRINTABLE]
         byte_of = {chr(byte): byte for byte in _PRINTABLE} | {chr(256 + at): byte for at, byte in enumerate(hidden)}
-        self._byte_ids = {byte: ids[character] for character, byte in byte_of.items()}
+        self._byte_ids = np.array([ids[character] for character in sorted(byte_of, key=byte_of.get)])
 
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
         self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        by_rank = sorted(self._merges, key=self._merges.get)
+        self._pairs = pd.Index([a << 32 | b for a, b in by_rank], np.int64)
+        self._merged = np.array([self._merges[pair][1] for pair in by_rank], np.int64)
 
         self._added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -106,12 +113,39 @@ class Vocabulary:
         bounds = np.flatnonzero(begins)
         return binary_array(data, character_offsets[bounds]), np.searchsorted(bounds, starts)
 
-    def merge(self, word: bytes) -> list[int]:
-        """The ids of one word: the pair of lowest rank is merged, leftmost first, until no pair has a rank."""
+    def merge(self, words: pa.Array) -> pa.Array:
+        """The ids of each word: its pair of lowest rank is merged, leftmost first, until no pair has a rank."""
+        data, offsets = flat_bytes(words)
+        is_added = pc.is_in(words, pa.array(list(self._added), words.type)).to_numpy(zero_copy_only=False)
+        lengths = np.where(is_added, 0, np.diff(offsets))
+        singly = np.flatnonzero((lengths == 0) | (lengths > _LONGEST_MERGED_TOGETHER))
+        order, lists = [singly], [pa.array(map(self._merge_one, words.take(singly).to_pylist()), pa.list_(pa.int32()))]
+
+        # Words of equally many tokens are the rows of a matrix. After a merge they join those that are one shorter.
+        word, ids = singly[:0], np.empty((0, _LONGEST_MERGED_TOGETHER), np.int64)
+        for length in range(_LONGEST_MERGED_TOGETHER, 0, -1):
+            fresh = np.flatnonzero(lengths == length)
+            word = np.concatenate([word, fresh])
+            ids = np.concatenate([ids, self._byte_ids[data[offsets[fresh, None] + np.arange(length)]]])
+            pairs = ids[:, :-1] << 32 | ids[:, 1:]
+            ranks = np.full(ids.shape, len(self._pairs))
+            ranks[:, :-1] = self._pairs.get_indexer(pairs.ravel()).reshape(pairs.shape)
+            # Read without sign, the -1 of an unknown pair is higher than the last column, which ends a word.
+            at = ranks.view(np.uint64).argmin(axis=1)
+            goes_on = at < length - 1
+            order.append(word[~goes_on])
+            lists.append(row_lists(ids[~goes_on].astype(np.int32)))
+
+            rows, at = np.flatnonzero(goes_on), at[goes_on]
+            ids[rows, at + 1] = self._merged[ranks[rows, at]]
+            word, ids = word[rows], ids[rows][np.arange(length) != at[:, None]].reshape(len(rows), length - 1)
+        return pa.concat_arrays(lists).take(np.argsort(np.concatenate(order)))
+
+    def _merge_one(self, word: bytes) -> list[int]:
         if word in self._added:
             return [self._added[word]]
         # A linked list with None at both ends, and in place of tokens that have been merged away.
-        ids = [None, *map(self._byte_ids.get, word), None]
+        ids = [None, *self._byte_ids[np.frombuffer(word, np.uint8)].tolist(), None]
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
         rule_for = self._merges.get
         waiting = [(rule, at) for at in range(1, len(word)) if (rule := rule_for((ids[at], ids[at + 1])))]

@@ -70,9 +70,9 @@ class Tokenizer:
         """This tokenizer with a lexicon of the ``words`` most frequent short words among those that repeat."""
         counts = self.word_counts(documents, text)
         eligible = counts.where((F.col("n") > 1) & (F.length("word") <= _LONGEST_LEXICON_WORD))
-        frequent = eligible.orderBy(F.desc("n"), "word").limit(words).toArrow()["word"].to_pylist()
-        merge = _vocabulary(self.vocabulary_file).merge
-        content = compile_transducer({word: merge(word) for word in frequent})
+        frequent = eligible.orderBy(F.desc("n"), "word").limit(words).toArrow()["word"].combine_chunks()
+        merged = _vocabulary(self.vocabulary_file).merge(frequent)
+        content = compile_transducer(dict(zip(frequent.to_pylist(), merged.to_pylist(), strict=True)))
         return replace(self, lexicon_file=share_file(documents.sparkSession, ".arrow", content))
 
     def _ids_of(self, texts: pa.Array) -> pa.Array:
@@ -81,13 +81,16 @@ class Tokenizer:
         words = words.dictionary_encode()
         known = _lexicon(self.lexicon_file).look_up(words.dictionary)
         unseen = np.flatnonzero(known.value_lengths().to_numpy() == 0)
-        merged = pa.array(map(vocabulary.merge, words.dictionary.take(unseen).to_pylist()), known.type)
+        merged = vocabulary.merge(words.dictionary.take(unseen))
 
         place = np.arange(len(known))
         place[unseen] = len(known) + np.arange(len(unseen))
         by_word = pa.concat_arrays([known, merged]).take(place[words.indices.to_numpy()])
         return list_array(by_word.values, by_word.offsets.to_numpy()[bounds])
 
+    def _texts_of(self, id_lists: pa.Array) -> pa.Array:
+        return _vocabulary(self.vocabulary_file).decode(id_lists)
+
     def encode(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add ``ids``, as the tokenizers library gives them without special tokens, truncation or padding.
 
@@ -98,13 +101,13 @@ class Tokenizer:
 
     def decode(self, rows: DataFrame, ids: str = "ids") -> DataFrame:
         """Add or replace ``decoded``: the text of the ids, special tokens included. Null or unknown ids add nothing."""
-        return with_computed(rows, ids, lambda lists: [_vocabulary(self.vocabulary_file).decode(lists)], "decoded string")
+        return with_computed(rows, ids, lambda id_lists: [self._texts_of(id_lists)], "decoded string")
 
     def round_trip(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """:meth:`encode` and then :meth:`decode`, in one Python worker rather than two."""
 
         def both(texts: pa.Array) -> list[pa.Array]:
             ids = self._ids_of(texts)
-            return [ids, _vocabulary(self.vocabulary_file).decode(ids)]
+            return [ids, self._texts_of(ids)]
 
         return with_computed(documents, text, both, "ids array<int>, decoded string", _ENCODED_AT_ONCE)
