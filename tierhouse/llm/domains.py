@@ -52,13 +52,17 @@ def _counts(labelled: DataFrame, domains: int) -> np.ndarray:
 
 
 def _word_weights(counts: np.ndarray) -> np.ndarray:
-    """The logarithm of how much more often than expected each domain has each feature; 0 where that may be chance."""
-    shares, sightings = counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1), counts.sum(axis=0)
-    expected, assumed = (shares * sightings).clip(1e-12), (shares * _PRIOR_SIGHTINGS).clip(1e-12)
+    """The logarithm of how much more often than expected each domain has each feature.
+
+    Features whose spread may be chance are pooled into one. A long text without telling words is evidence too.
+    """
+    shares = (counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1)).clip(1e-12)
+    expected = shares * counts.sum(axis=0).clip(1)
     # By chance alone, this likelihood ratio statistic has as its mean the degrees of freedom, and twice that variance.
     statistic, freedom = 2 * (counts * np.log(counts.clip(1) / expected)).sum(axis=0), len(counts) - 1
     is_telling = statistic > freedom + _LEAST_SURPRISE * np.sqrt(2 * freedom)
-    return np.log((counts + assumed) / (expected + assumed)) * is_telling
+    pooled = np.where(is_telling, counts, counts[:, ~is_telling].sum(axis=1, keepdims=True))
+    return np.log((pooled / shares + _PRIOR_SIGHTINGS) / (pooled.sum(axis=0) + _PRIOR_SIGHTINGS))
 
 
 @dataclass(frozen=True)
@@ -96,7 +100,8 @@ class DomainClassifier:
         def predict(texts: pa.Array) -> list:
             words = split_words(texts)
             owner, feature = _features(words)
-            logits = log_priors + np.column_stack([np.bincount(owner, row[feature], len(texts)) for row in weights.value])
+            evidence = [np.bincount(owner, row[feature], len(texts)) for row in weights.value]
+            logits = log_priors + np.column_stack(evidence)
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
             return [words.sizes, row_lists(odds / odds.sum(axis=1, keepdims=True))]
 
