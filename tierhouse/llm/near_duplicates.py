@@ -191,7 +191,8 @@ def find_near_duplicates(
         if not further.isEmpty():
             groups = smallest_reachable(groups.toDF("a", "b").union(further), likeness.links_per_task)
 
-    labelled = signed.select("doc_id", "n_shingles", F.col("original").alias("component_id"))
+    original = F.when(F.col("n_shingles") > 0, F.col("original")).otherwise(F.col("doc_id"))
+    labelled = signed.select("doc_id", "n_shingles", original.alias("component_id"))
     return relabel(labelled, "component_id", groups).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
