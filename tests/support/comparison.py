@@ -13,7 +13,6 @@ import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tests.support.inputs import table
-from tierhouse.sources.snapshots import SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -21,11 +20,9 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 def connect(snapshot: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the snapshot's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(snapshot, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(snapshot).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
