@@ -1,5 +1,7 @@
 import pytest
 
+from tierhouse.runtime import folders
+from tierhouse.runtime.lineage import intermediate_tables, materialize
 from tierhouse.runtime.session import run_together, session_settings
 from tierhouse.runtime.sizes import bucket_count, fits_broadcast
 from tierhouse.sources.files import stream_options
@@ -39,3 +41,16 @@ def test_sizes_follow_the_data(spark):
 def test_a_huge_backlog_takes_only_a_few_batches(spark):
     rows, bytes_per_row = 10**13, 8
     assert int(stream_options(backlog=spark.range(rows))["maxBytesPerTrigger"]) * 4 == rows * bytes_per_row
+
+
+def test_intermediate_tables_are_removed_and_results_stay(spark):
+    def is_stored(rows):
+        return all(folders.exists(spark, name) for name in rows.inputFiles())
+
+    with intermediate_tables() as keep:
+        with intermediate_tables() as keep_for_now:
+            first = materialize(spark.range(3))
+            second = keep_for_now(first)
+        assert is_stored(second) and not is_stored(first)
+        result = keep(second)
+    assert result.count() == 3 and not is_stored(second)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import Dimension, star_join
-from tierhouse.runtime.lineage import materialize
+from tierhouse.runtime.lineage import intermediate_tables, materialize
 
 _EDGES_AT_ONCE = 1_000_000
 
@@ -72,11 +72,7 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def with_components(rows: DataFrame, node: str, edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE) -> DataFrame:
-    """Add ``component``, which is equal for two rows exactly if a chain of ``edges`` connects their ``node`` ids.
-
-    ``edges`` has two bigint columns and no direction. A component is named after one of its nodes.
-    """
+def _final_leaders(edges: DataFrame, edges_at_once: int) -> DataFrame:
     passes = []
     edges = materialize(edges.toDF("a", "b").where(F.col("a") != F.col("b")))
     while not edges.isEmpty():
@@ -85,12 +81,22 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame, edges_at_once:
         moved = star_join(edges, [Dimension(leaders, "node", end, {f"new_{end}": "leader"}) for end in "ab"])
         ordered = moved.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         edges = materialize(ordered.where(F.col("a") != F.col("b")).distinct())
-
-    labelled = rows.withColumn("component", F.col(node))
     if not passes:
-        return labelled
+        return edges.toDF("node", "leader")
+
     # Going from the smallest graph back to the largest touches each pass's nodes once.
     final = passes.pop()
     while passes:
-        final = materialize(_follow(passes.pop(), "leader", final))
-    return _follow(labelled, "component", final)
+        final = _follow(passes.pop(), "leader", final)
+        final = materialize(final) if passes else final
+    return final
+
+
+def with_components(rows: DataFrame, node: str, edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE) -> DataFrame:
+    """Add ``component``, which is equal for two rows exactly if a chain of ``edges`` connects their ``node`` ids.
+
+    ``edges`` has two bigint columns and no direction. A component is named after one of its nodes.
+    """
+    with intermediate_tables() as keep:
+        leaders = keep(_final_leaders(edges, edges_at_once))
+    return _follow(rows.withColumn("component", F.col(node)), "component", leaders)

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from contextlib import closing
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # Writer options that leave the marker :func:`complete_children` looks for, whatever the cluster's default.
@@ -47,9 +46,14 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job has finished writing a folder."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def complete_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that a Spark job has finished writing."""
-    return [name for name in children(spark, folder) if exists(spark, f"{folder}/{name}/_SUCCESS")]
+    return [name for name in children(spark, folder) if is_complete(spark, f"{folder}/{name}")]
 
 
 def partitions(spark: SparkSession, folder: str) -> dict[int, str]:
@@ -57,12 +61,32 @@ def partitions(spark: SparkSession, folder: str) -> dict[int, str]:
     return {int(name.partition("=")[2]): f"{folder}/{name}" for name in children(spark, folder)}
 
 
+def _as_rows(spark: SparkSession, java_array, column: str) -> DataFrame:
+    """The items of an array in the JVM as a column of texts, without fetching them into Python."""
+    jvm = spark._jvm
+    as_text = getattr(jvm, "com.google.common.base.Functions").toStringFunction()
+    items = getattr(jvm, "scala.collection.JavaConverters").seqAsJavaList(jvm.scala.Predef.genericWrapArray(java_array))
+    texts = getattr(jvm, "com.google.common.collect.Lists").transform(items, as_text)
+    rows = spark._jsparkSession.createDataset(texts, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(rows.toDF(), spark).toDF(column)
+
+
 def listed_files(source: DataFrame) -> DataFrame:
     """The ``uri`` of every file that Spark has listed for a file source, also of those that give no rows."""
-    # Joined in the JVM, because ``DataFrame.inputFiles`` fetches the names with one call each.
-    spark = source.sparkSession
-    uris = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join(" ", source._jdf.inputFiles())
-    return spark.createDataFrame(pa.table({"uri": pa.array(uris.split(" ") if uris else [], pa.string())}))
+    return _as_rows(source.sparkSession, source._jdf.inputFiles(), "uri")
+
+
+def matching(spark: SparkSession, pattern: str) -> DataFrame:
+    """Each ``path`` that matches a glob pattern, also those whose names Spark's readers pass over."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(hadoop_path))
+    return _as_rows(spark, paths, "path")
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, hadoop_path = _locate(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def make(spark: SparkSession, folder: str) -> str:

@@ -2,25 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
-from tierhouse.runtime.folders import scratch_folder, shared_folder
+from tierhouse.runtime.folders import OwnFolders, scratch_folder, shared_folder
 from tierhouse.runtime.session import session_settings
 from tierhouse.runtime.sizes import fits_broadcast
 
 # Once rows are stored, nothing reads the shuffles behind them. Spark would keep those until it collects garbage.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# While a caller wants intermediate tables removed afterwards: how to remove each.
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet. Later steps can prune its columns and know its true size."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    """Compute ``rows`` once into Parquet. Later steps can prune its columns and know its true size.
+
+    The files last until the enclosing :func:`intermediate_tables` block ends, or else until the application does.
+    """
+    spark, own = rows.sparkSession, OwnFolders(rows.sparkSession)
+    path = own.new(scratch_folder(spark))
+    if removals := _removals.get():
+        removals.callback(own.discard, path)
     with session_settings(spark, _FREE_SHUFFLES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _removed_by(removals: ExitStack | None) -> Iterator[None]:
+    token = _removals.set(removals)
+    try:
+        yield
+    finally:
+        _removals.reset(token)
+
+
+@contextmanager
+def intermediate_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block at whose end all that it has materialized is removed. Gives a ``materialize`` for results that stay."""
+    enclosing = _removals.get()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with _removed_by(enclosing):
+            return materialize(rows)
+
+    with ExitStack() as removals, _removed_by(removals):
+        yield keep
+
+
 def with_known_size(rows: DataFrame) -> DataFrame:
     """Rows to join with, stored first unless the optimizer can already tell that they are small.
 
