@@ -17,7 +17,7 @@ from tierhouse.llm.language_id import UNDETERMINED, LanguageFilters
 from tierhouse.llm.mixing import fit_mixture
 from tierhouse.llm.near_duplicates import drop_near_duplicates
 from tierhouse.llm.tables import DOCUMENT_COLUMNS, keep_ids, read_table
-from tierhouse.runtime.lineage import materialize
+from tierhouse.runtime.lineage import intermediate_tables, materialize
 
 LEAST_LANGUAGE_SCORE = 0.4
 
@@ -95,5 +95,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, and return the result of the last."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with intermediate_tables() as keep:
+            docs = keep(stage(spark, docs, sf_dir))
     return docs

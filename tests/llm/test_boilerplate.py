@@ -17,7 +17,8 @@ def test_the_job_matches_its_sql(spark, medium_snapshot, no_broadcast):
 def test_the_threshold_is_exact_where_sketches_are_not(spark):
     spreads = [10, 500, *range(985, 1015), 5000]
     sites = F.explode(F.sequence(F.lit(1), "line")).alias("doc_id")
-    lines = table(spark, "line int", *zip(spreads)).select("line", sites).withColumn("site", F.xxhash64("line", "doc_id"))
+    lines = table(spark, "line int", *zip(spreads)).select("line", sites)
+    lines = lines.withColumn("site", F.xxhash64("line", "doc_id"))
     assert values_of(widespread_lines(lines.union(lines), 1000)) == [spread for spread in spreads if spread >= 1000]
 
 

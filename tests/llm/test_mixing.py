@@ -16,7 +16,8 @@ CLASSIFIED = "doc_id bigint, n_tokens bigint, posteriors array<double>"
 
 
 def test_held_out_toxic_documents_are_recognised(spark, large_snapshot):
-    labelled = read_table(spark, large_snapshot, "documents").join(read_table(spark, large_snapshot, "labels"), "doc_id")
+    labels = read_table(spark, large_snapshot, "labels")
+    labelled = read_table(spark, large_snapshot, "documents").join(labels, "doc_id")
     classifier = DomainClassifier.learn(labelled.where("doc_id % 3 > 0"), ["0", "1"], domain="toxic")
     judged = classifier.classify(labelled.where("doc_id % 3 = 0"))
     flagged = dict(judged.groupBy("toxic").agg(F.avg((F.col("posteriors")[1] > 0.5).cast("int"))).collect())

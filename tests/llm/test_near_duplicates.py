@@ -90,7 +90,7 @@ def test_no_link_is_lost_between_the_blocks_of_a_large_group(spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     long = prose(200_000, 1)
-    rows = [(9, long), (-4, "Another beginning " + long), (5, long[:20_000]), (5, long[:20_000]), (6, None), (None, "a")]
+    rows = [(9, long), (-4, "A new start " + long), (5, long[:20_000]), (5, long[:20_000]), (6, None), (None, "a")]
     given = with_clashes(table(spark, DOCUMENTS, *rows))
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns

@@ -75,9 +75,9 @@ def test_bounds_spare_most_products_and_a_shared_score_spares_more():
 def test_probing_retrieves_exactly_the_codes_within_a_radius(size):
     draws = np.arange(size, dtype=np.uint64)
     codes = mix(draws) & np.where(draws % 2, mix(draws, 1) & mix(draws, 2), ~np.uint64(0))
-    index = MultiIndex(codes)
+    index, distances = MultiIndex(codes), np.bitwise_count(codes ^ codes[-1])
     for radius in range(65):
-        assert np.array_equal(index.within(codes[-1], radius), np.flatnonzero(np.bitwise_count(codes ^ codes[-1]) <= radius))
+        assert np.array_equal(index.within(codes[-1], radius), np.flatnonzero(distances <= radius))
 
 
 def test_the_learned_rotation_quantizes_better_than_a_random_one():

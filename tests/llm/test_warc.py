@@ -15,7 +15,10 @@ from tierhouse.llm.warc import Layout, read_archives, write_archives
 from tierhouse.llm.warc_records import Damaged, record, unchunked
 
 PAGES = "page_id bigint, url string, html string"
-CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n3;note=x\r\nabc\r\nA\r\n0\r\n\r\n12345\r\n0\r\nX: y\r\n\r\n"
+CHUNKED = (
+    b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n"
+    b"3;note=x\r\nabc\r\nA\r\n0\r\n\r\n12345\r\n0\r\nX: y\r\n\r\n"
+)
 
 
 def sha1(payload):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import Dimension, star_join
-from tierhouse.runtime.lineage import materialize
+from tierhouse.runtime.lineage import intermediate_tables, materialize
 
 FEWEST_SITES = 5
 _SKETCH_BITS = 10
@@ -27,8 +27,8 @@ def _split(text: str) -> Column:
 
 def _lines(documents: DataFrame, key: str, text: str, site: str) -> DataFrame:
     """Each line that isn't blank: doc_id, hashes of its ``document`` and ``site``, its ``number`` and its digest."""
-    identity = [F.col(key).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("document")]
-    lines = documents.select(*identity, F.xxhash64(site).alias("site"), F.posexplode(_split(text)).alias("number", "line"))
+    lines = documents.select(F.col(key).cast("bigint"), F.xxhash64(text), F.xxhash64(site), F.posexplode(_split(text)))
+    lines = lines.toDF("doc_id", "document", "site", "number", "line")
     trimmed = F.btrim("line", F.lit(" \t\r"))
     return lines.where(trimmed != "").withColumn("line", F.unhex(F.md5(trimmed)))
 
@@ -70,12 +70,14 @@ def remove_boilerplate(
     """
     if fewest_sites < 2:
         raise ValueError("It takes at least two sites to share a line")
-    lines = materialize(_lines(documents, key, text, site))
-    found = star_join(lines, [Dimension(materialize(widespread_lines(lines, fewest_sites)), "line", "line", ["first"])])
-    if spare_first:
-        found = found.where(~F.col("doc_id").eqNullSafe(F.col("first")))
-    # Only documents that lose a line are listed, each with no more numbers than it has lines.
-    losses = materialize(found.groupBy("doc_id", "document").agg(F.collect_set("number").alias("lost")))
+    with intermediate_tables() as keep:
+        lines = materialize(_lines(documents, key, text, site))
+        widespread = materialize(widespread_lines(lines, fewest_sites))
+        found = star_join(lines, [Dimension(widespread, "line", "line", ["first"])])
+        if spare_first:
+            found = found.where(~F.col("doc_id").eqNullSafe(F.col("first")))
+        # Only documents that lose a line are listed, each with no more numbers than it has lines.
+        losses = keep(found.groupBy("doc_id", "document").agg(F.collect_set("number").alias("lost")))
 
     rows = documents.select(
         F.struct("*").alias("row"), F.col(key).cast("bigint").alias("own_id"), F.xxhash64(text).alias("own_text")

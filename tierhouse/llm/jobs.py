@@ -56,8 +56,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and list what reading the archives gives back."""
     folder = f"{scratch_folder(spark)}/archives"
     write_archives(read_table(spark, data_dir, "pages"), folder)
-    records = read_archives(spark, folder)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "segments", "problem")
+    return read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "segments", "problem"
+    )
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tierhouse.llm.arrays import code_points, mix, offsets_of, owners, strings
 from tierhouse.llm.tasks import Batches, map_batches, slices, summed, with_computed
 from tierhouse.operators.constants import constant_rows
-from tierhouse.runtime.lineage import materialize
+from tierhouse.runtime.lineage import intermediate_tables, materialize
 
 UNDETERMINED = "und"
 # The filters take 4 MB for every eight languages, whatever the size of the corpus.
@@ -88,14 +88,18 @@ class LanguageFilters:
     @classmethod
     def learn(cls, documents: DataFrame, *, text: str = "text", language: str = "lang") -> LanguageFilters:
         """Count the n-grams of all texts that have a language, and fill the filters on the executors."""
-        labelled = documents.select(F.col(text).cast("string").alias("text"), F.col(language).cast("string").alias("lang"))
-        counts = materialize(_count_ngrams(labelled.dropna()))
+        labelled = documents.select(F.col(text).cast("string"), F.col(language).cast("string")).toDF("text", "lang")
+        with intermediate_tables():
+            return cls._of_counts(materialize(_count_ngrams(labelled.dropna())))
+
+    @classmethod
+    def _of_counts(cls, counts: DataFrame) -> LanguageFilters:
         totals = sorted(counts.groupBy("lang").sum("n").limit(MOST_LANGUAGES + 1).collect())
         if len(totals) > MOST_LANGUAGES:
-            raise ValueError(f"There are more than {MOST_LANGUAGES} languages in column {language}")
+            raise ValueError(f"The documents are labelled with more than {MOST_LANGUAGES} languages")
 
         numbered = [(number, *total) for number, total in enumerate(totals)]
-        sizes = constant_rows(documents.sparkSession, numbered, number="bigint", lang="string", total="bigint")
+        sizes = constant_rows(counts.sparkSession, numbered, number="bigint", lang="string", total="bigint")
         frequency = F.col("n") / F.col("total")
         held = (
             counts.join(F.broadcast(sizes), "lang")

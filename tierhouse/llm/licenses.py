@@ -80,7 +80,8 @@ def scan_licenses(
     known = _with_bigrams(known, "wording").toDF("template", "license", "template_bigrams", "template_size")
     smallest = F.floor(F.col("template_size") * float(least_share)).cast("int")
     largest = F.ceil(F.col("template_size") / float(least_share)).cast("int")
-    admitted = known.where("template_size > 0").select("template", F.explode(F.sequence(smallest, largest)).alias("size"))
+    sizes = F.explode(F.sequence(smallest, largest))
+    admitted = known.where(F.col("template_size") > 0).select("template", sizes.alias("size"))
     telling = {word for row in known.collect() for word in _telling_words(row.template_bigrams, least_share)}
 
     content = F.make_valid_utf8(F.col(text).cast("string"))

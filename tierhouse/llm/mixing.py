@@ -151,7 +151,7 @@ def fit_mixture(
     metric = np.linalg.pinv(overlap, rcond=1e-10, hermitian=True)
     while mixture.error > tolerance:
         if len(mixture.steps) == most_steps or not (closer := _descend(classified, mixture, metric)):
-            message = f"After {len(mixture.steps)} steps, a domain is off its target by {mixture.error:.2%} of all tokens"
+            message = f"After {len(mixture.steps)} steps, a domain is off its target by {mixture.error:.2%}"
             warnings.warn(message, stacklevel=2)
             break
         mixture = closer

@@ -30,7 +30,7 @@ from tierhouse.llm.tasks import Batches, map_batches, slices
 from tierhouse.llm.union_find import LINKS_PER_TASK, relabel, roots, smallest_reachable
 from tierhouse.llm.words import Terms, shingle_sets
 from tierhouse.operators.joins import Dimension, star_join, with_group_totals
-from tierhouse.runtime.lineage import materialize
+from tierhouse.runtime.lineage import intermediate_tables, materialize
 
 # A document weighs this much more than its bytes, which bounds the number of short texts in a block.
 _DOCUMENT_WEIGHT = 2048
@@ -163,17 +163,7 @@ def _block_pairs(members: DataFrame, groups: DataFrame, likeness: Likeness) -> D
     )
 
 
-def find_near_duplicates(
-    documents: DataFrame, likeness: Likeness = Likeness(), *, key: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id (the smallest id that links lead to) and kept (it is that one).
-
-    Words are runs without ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle is one
-    shingle. A null or blank text has none, and is linked with nothing. Texts of any length are compared whole. Rows
-    without an id take no part, rows that share one count as the one with the greatest text, and other columns are
-    ignored. No rows give no rows.
-    """
-    texts = one_row_per_id(documents, doc_id=F.col(key), text=F.col(text).cast("string"))
+def _grouped(texts: DataFrame, likeness: Likeness) -> DataFrame:
     signed = with_group_totals(materialize(_sign(texts, likeness)), "fingerprint", original=F.min("doc_id"))
     signed = materialize(signed.drop("fingerprint"))
     originals = signed.where((F.col("doc_id") == F.col("original")) & (F.col("n_shingles") > 0))
@@ -196,6 +186,21 @@ def find_near_duplicates(
     return relabel(labelled, "component_id", groups).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def find_near_duplicates(
+    documents: DataFrame, likeness: Likeness = Likeness(), *, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id (the smallest id that links lead to) and kept (it is that one).
+
+    Words are runs without ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle is one
+    shingle. A null or blank text has none, and is linked with nothing. Texts of any length are compared whole. Rows
+    without an id take no part, rows that share one count as the one with the greatest text, and other columns are
+    ignored. No rows give no rows.
+    """
+    texts = one_row_per_id(documents, doc_id=F.col(key), text=F.col(text).cast("string"))
+    with intermediate_tables() as keep:
+        return keep(_grouped(texts, likeness))
+
+
 def drop_near_duplicates(
     documents: DataFrame, likeness: Likeness = Likeness(), *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:

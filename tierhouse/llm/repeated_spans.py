@@ -28,7 +28,7 @@ from tierhouse.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tierhouse.llm.tables import one_row_per_id
 from tierhouse.llm.tasks import Batches, map_batches, slices
 from tierhouse.operators.joins import with_group_totals
-from tierhouse.runtime.lineage import materialize
+from tierhouse.runtime.lineage import intermediate_tables, materialize
 
 SHARD_BYTES = 1 << 20
 # An anchor is frequent if it occurs more often than this in one batch of texts, or in the corpus.
@@ -40,7 +40,7 @@ _RUN = ("doc_id", "start", "windows")
 
 
 def _shared_runs(texts: DataFrame, length: int) -> DataFrame:
-    """The runs of windows whose anchor occurs more than once, each with its ``shard`` and whether it is ``frequent``."""
+    """The runs of windows whose anchor repeats, each with its ``shard`` and whether that anchor is ``frequent``."""
 
     def anchor(batches: Batches) -> Batches:
         for batch in slices(batches, "text", 16 << 20):
@@ -187,7 +187,8 @@ def remove_repeated_spans(
     if length < 1:
         raise ValueError("A repeated string has at least one byte")
     texts = one_row_per_id(documents, doc_id=F.col(key), text=F.col(text).cast("binary"))
-    repeats = materialize(_by_document(_repeated_runs(texts, length, shard_bytes)))
+    with intermediate_tables() as keep:
+        repeats = keep(_by_document(_repeated_runs(texts, length, shard_bytes)))
 
     def remove(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):

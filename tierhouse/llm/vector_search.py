@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.tables import one_row_per_id
 from tierhouse.llm.tasks import ship_library
-from tierhouse.runtime.lineage import materialize
+from tierhouse.runtime.lineage import intermediate_tables, materialize
 
 # The numbers in one shard, and in one block of queries: 32 MB.
 COMPONENTS_PER_TASK = 1 << 22
@@ -78,6 +78,12 @@ def _waves(shards: int) -> Iterator[range]:
         yield (wave := range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards)))
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best. Spark cuts them down in every task before it shuffles them."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def search_shards(
     queries: DataFrame,
     vectors: DataFrame,
@@ -101,22 +107,23 @@ def search_shards(
         found = search(Vectors.of(shard, extent.dimensions), Vectors.of(block, extent.dimensions), floors)
         return pa.table(list(found), ["query_id", "vec_id", "score"])
 
-    best, asking = None, queries.withColumn("floor", F.lit(None).cast("double"))
-    for wave in _waves(shards):
+    def search_wave(asking: DataFrame, wave: range) -> DataFrame:
         blocks = max(1, math.ceil(extent.queries * len(wave) / shards / rows_per_task))
         home = F.pmod(F.xxhash64("id"), F.lit(shards))
         held = vectors.withColumn("shard", home).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         visits = F.transform(F.sequence(home + wave[0], home + wave[-1]), lambda shard: shard % shards)
         asked = asking.withColumn("shard", F.explode(visits)).withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)))
         cells = held.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-        found = cells.applyInArrow(search_cell, f"query_id bigint, vec_id bigint, score {score_type}")
-
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        found = found if best is None else found.unionByName(best.drop("rank"))
-        best = materialize(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
-        floors = best.where(F.col("rank") == k).select(F.col("query_id"), F.col("score").cast("double"))
-        asking = queries.join(floors.toDF("id", "floor"), "id", "left")
-    return best
+        return cells.applyInArrow(search_cell, f"query_id bigint, vec_id bigint, score {score_type}")
+
+    first_wave, *later_waves = _waves(shards)
+    found = search_wave(queries.withColumn("floor", F.lit(None).cast("double")), first_wave)
+    with intermediate_tables() as keep:
+        for wave in later_waves:
+            best = materialize(_ranked(found, k))
+            floors = best.where(F.col("rank") == k).select("query_id", F.col("score").cast("double"))
+            found = search_wave(queries.join(floors.toDF("id", "floor"), "id", "left"), wave).union(best.drop("rank"))
+        return keep(_ranked(found, k))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

@@ -106,9 +106,9 @@ class _Capture:
         """A revisit record, or a response with its continuation records."""
         http = {"Content-Type": "text/html; charset=utf-8"}
         if (original := page["original"]) is not None:
-            refers = {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": self._id(original), "Refers-To-Page-ID": original}
+            refers = {"WARC-Refers-To": self._id(original), "Refers-To-Page-ID": original}
             block = warc_records.head("HTTP/1.1 200 OK", http | {"Content-Length": page["size"]})
-            yield warc_records.record(self._fields("revisit", page) | refers, block)
+            yield warc_records.record(self._fields("revisit", page) | {"WARC-Profile": _SAME_PAYLOAD} | refers, block)
             return
 
         block = warc_records.head("HTTP/1.1 200 OK", http | {"Transfer-Encoding": "chunked"})
