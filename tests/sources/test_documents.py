@@ -1,9 +1,11 @@
 import json
 
+import pytest
+
 from tests.support.comparison import rows_of, values_of
 from tests.support.failures import lose_catalog
 from tests.support.inputs import land, table
-from tierhouse.operators.documents import as_documents, describe_fields, to_table
+from tierhouse.operators.documents import as_documents, collect_fields, describe_fields, to_table
 from tierhouse.operators.find import find
 from tierhouse.plans.area_documents import collection_as_table
 from tierhouse.sources.documents import DocumentStore
@@ -73,6 +75,18 @@ def test_fields_whose_names_would_clash_get_columns_of_their_own(spark):
     assert rows.first().asDict() == {"doc_id": "0", "_": 5, "A": 2, "a_": 1, "b.c": 4, "doc_id_": 3}
 
 
+def test_no_field_name_fails_a_job_and_damaged_text_is_no_document(spark):
+    # The names and the damage are made up for the test.
+    documents = collection(spark, r"""{"\ud800": 1, "\ud801": 2, "a'\"": 3, "\ud83d\ude00": 4}""", '{"a":1}],"x":[1')
+    assert values_of(describe_fields(documents)) == ["?", "a'\"", "😀"]
+    assert rows_of(to_table(documents)) == [("0", 2, 3, 4)]
+
+
+def test_too_many_field_names_are_refused_rather_than_cut(spark):
+    with pytest.raises(ValueError, match="more than 3 different field names"):
+        collect_fields(spark.range(4), most=3)
+
+
 def test_the_population_collection_survives_as_a_table(spark, small_snapshot):
     rows = {row.doc_id: row.asDict() for row in collection_as_table(spark, small_snapshot).collect()}
     for doc_id, text in Snapshot(spark, small_snapshot).table("population_documents").collect():

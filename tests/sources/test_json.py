@@ -1,6 +1,9 @@
 import json
+import re
+from collections import Counter
 from datetime import datetime
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support.comparison import evaluate, in_order, rows_of
@@ -8,7 +11,7 @@ from tests.support.inputs import land, table
 from tierhouse.plans.schemas import date_json_inferred
 from tierhouse.sources.files import read_text_files
 from tierhouse.sources.json import explode_texts, field_values, object_count, objects, read_json
-from tierhouse.sources.json_schema import infer_fields, stored_fields, to_schema
+from tierhouse.sources.json_schema import infer_fields, inferred_objects, stored_fields, to_schema
 from tierhouse.sources.snapshots import Snapshot
 
 SOUND = '[\r\n {"n": 1, "s": "a\\"]}", "skipped": {"x": [1.5e3, null, "\\u00e9"]}},\n {"n": -2, "s": [true]}, {}\n]'
@@ -17,6 +20,7 @@ DAMAGED = [
     *("[{},]", '[{"n": 1,}]', "[{'n': 1}]", "[{n: 1}]", '[{"n": NaN}]', '[{"x": Infinity}]', '[{"n": 01}]'),
     *('[{"x": "a\tb"}]', '[{"x": "\\q"}]', "[{}] []", "[{}],[{}]", "[{}]]", "[{} /* */]", "\ufeff[{}]", "[{}]\x00"),
     *("{}", "null", "1", '"[]"', "[1]", "[null]", "[[]]", '[""]', '["{}"]', "[{}, [{}]]"),
+    *('[{"n":77}]],"x":[1', '[{}]],"items":[[{}]', '[{}],[{}]],"x":[1', '[{}],null]}', "[{1:2}]", '[{"n": 1.}]'),
 ]
 
 
@@ -86,6 +90,25 @@ def test_numbers_in_any_notation_are_read_by_value(spark):
     assert rows_of(objects(files, StructType.fromDDL("x double, n bigint"))) == expected
 
 
+def test_numbers_stay_as_they_were_written(spark):
+    written = ["1.50", "2e3", "0.0005", "-0", "1E+999", "-73." + "1234567890" * 6]
+    texts = [f'{{"s":{number},"nested":[{{"x":{number}}},"{number}\\"1.0"]}}' for number in written]
+    files = files_of(spark, f"[{' , '.join(texts)}]")
+    assert [row.s for row in objects(files, StructType.fromDDL("s string")).collect()] == written
+    assert [row.item for row in explode_texts(files).collect()] == texts
+
+
+def test_deep_nesting_spoils_no_object(spark):
+    files = files_of(spark, '[{"n": 1, "deep": %s}, {"n": 2}]' % ("[" * 100_000 + "]" * 100_000))
+    assert rows_of(objects(files, StructType.fromDDL("n bigint"))) == [(1,), (2,)]
+    assert field_values(files_of(spark, '[{"deep": %s}]' % ("[" * 1900 + "]" * 1900))).count() == 1
+
+
+def test_inferred_columns_take_every_spelling(spark):
+    files = files_of(spark, '[{"month": "May"}, {"month": "June"}, {"Month": "July"}]')
+    assert rows_of(inferred_objects(files)) == [("July",), ("June",), ("May",)]
+
+
 def test_names_respect_case_and_the_last_of_a_repeated_one_wins(spark):
     files = files_of(spark, '[{"n": 1, "N": 5, "n": 2, "s": "a", "s": null}, {"n": 3, "n": "NA", "s": 1, "s": "b"}]')
     assert rows_of(objects(files, StructType.fromDDL("n bigint, s string"))) == [(None, "b"), (2, None)]
@@ -111,9 +134,9 @@ def test_files_keep_their_names_and_empty_ones_are_listed(spark, tmp_path):
 def test_hints_pin_types_and_inference_fills_in_the_rest(spark):
     items = [{"ID": 1, "size": 1, "mixed": 1, "tags": [1], "none": None}, {"size": 0.5, "mixed": "a"}, {"Size": 2}]
     fields = infer_fields(files_of(spark, json.dumps(items)), StructType.fromDDL("Id int, unseen date"))
-    typed = "Id int, unseen date, mixed string, none string, size double, tags string"
+    typed = "Id int, unseen date, mixed string, none string, size double, tags array<bigint>"
     assert to_schema(fields) == StructType.fromDDL(typed)
-    assert to_schema(fields, typed=False) == StructType.fromDDL(typed.replace("double", "string"))
+    assert to_schema(fields, typed=False) == StructType.fromDDL(re.sub("double|array<bigint>", "string", typed))
 
 
 def test_a_stored_schema_is_not_inferred_again(spark, tmp_path):
@@ -129,6 +152,15 @@ def test_without_files_there_are_no_columns(spark, empty_snapshot):
     assert (inferred.columns, inferred.count()) == ([], 0)
 
 
+def test_inferred_reports_keep_every_value(spark, large_snapshot):
+    files = Snapshot(spark, large_snapshot).table("stream_files")
+    items = [item for file in files.collect() for item in objects_by_hand(file.file_text) or []]
+    expected = Counter(name.lower() for item in items for name, value in item.items() if value is not None)
+    inferred = inferred_objects(files)
+    counts = inferred.select(*[F.count(name).alias(name) for name in inferred.columns]).first()
+    assert Counter(counts.asDict()) == expected
+
+
 def test_inferred_dates_keep_every_value(spark, small_snapshot):
     inferred = date_json_inferred(spark, small_snapshot)
     files = Snapshot(spark, small_snapshot).json_files("dates").collect()

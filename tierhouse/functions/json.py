@@ -5,6 +5,7 @@ A value is used only if it has the JSON type asked for: the string "35" is no nu
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, SparkSession
@@ -31,7 +32,21 @@ STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
 }
+# Spark builds a variant by recursion, and a stack overflow ends the executor. Deeper texts count as damaged there.
+_VARIANT_DEPTH = 2000
+
+# A word that no text can hold, because it is drawn after the text was written.
+_SECRET = f"z{secrets.token_hex(8)}"
+# Each pattern takes up where its last match ended, skips what is to stay, and then matches one thing to replace.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
+_NEXT_LONE_SURROGATE = (
+    r"\G((?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]|\\(?!u[dD][89a-fA-F]).)*+)\\u[dD][89a-fA-F]\p{XDigit}{2}"
+)
 
 # The type names Spark gives to parsed JSON values, with their JSON types.
 JSON_TYPES = {
@@ -60,20 +75,53 @@ def allow_repeated_fields(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def protect_numbers(text: Column) -> Column:
+    """JSON text with each number as a marked string. Spark would pass it through a double, and so respell it."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SECRET}$2"')
+
+
+def protected_number(value: Column) -> Column:
+    """A number as it was written, if that is what a text value from :func:`protect_numbers` stands for."""
+    return F.when(value.startswith(_SECRET), F.substr(value, F.lit(len(_SECRET) + 1)))
+
+
+def restore_numbers(value: Column) -> Column:
+    """A text value from :func:`protect_numbers` with its numbers as they were written."""
+    return F.when(value.contains(_SECRET), F.regexp_replace(value, f'"?{_SECRET}([^"]*)"?', "$1")).otherwise(value)
+
+
+def _sealed(data_type: DataType) -> tuple[DataType, str, Callable[[Column], Column]]:
+    """A type like ``data_type``, the JSON of a value of it that no text can hold, and a test for that value."""
+    if isinstance(data_type, ArrayType):
+        item_type, seal, is_seal = _sealed(data_type.elementType)
+        return ArrayType(item_type), f"[{seal}]", lambda value: is_seal(F.get(value, 0))
+    seal = f'{{"{_SECRET}":true}}'
+    if isinstance(data_type, VariantType):
+        return data_type, seal, lambda value: field_at(value, [_SECRET]).isNotNull()
+    if isinstance(data_type, StructType):
+        data_type = StructType(list(data_type)).add(_SECRET, BooleanType())
+    return data_type, seal, lambda value: value[_SECRET].isNotNull()
+
+
 def parse_whole(text: Column, data_type: DataType, accept: Callable[[Column], Column] = F.isnotnull) -> Column:
     """The text as ``data_type`` if all of it is one valid JSON value that passes ``accept``, else null.
 
-    On its own, ``from_json`` stops after the first value and may return part of a damaged one. Inside an
-    envelope with a closing field, it has to read to the text's very end, and reports any damage.
+    On its own, ``from_json`` stops after the first value and may return part of a damaged one. So the text is put into
+    a list before a seal, inside an envelope that reports any damage. Only if the text is exactly one value is the seal
+    the second item of that list.
     """
-    envelope = StructType().add("items", ArrayType(data_type)).add("closed", BooleanType()).add("damage", StringType())
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, envelope, {**STANDARD_JSON, "columnNameOfCorruptRecord": "damage"})
+    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "damage"}
+    if "variant" in data_type.simpleString():
+        options["maxNestingDepth"] = str(_VARIANT_DEPTH)
+        # Spark reads half a surrogate pair as '?', but only after it has sorted an object's names.
+        text = F.regexp_replace(text, _NEXT_LONE_SURROGATE, "$1?")
+    item_type, seal, is_seal = _sealed(data_type)
+    envelope = StructType().add(_SECRET, ArrayType(item_type)).add("damage", StringType())
+    parsed = F.from_json(F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f",{seal}]}}")), envelope, options)
 
     def unwrap(result: Column) -> Column:
-        value = F.get(result["items"], 0)
-        intact = result["closed"] & result["damage"].isNull() & (F.size(result["items"]) == 1)
-        return F.when(intact & accept(value), value)
+        value = F.get(result[_SECRET], 0)
+        return F.when(result["damage"].isNull() & is_seal(F.get(result[_SECRET], 1)) & accept(value), value)
 
     # As the argument of a lambda, the result is computed once however often it is used.
     return F.transform(F.array(parsed), unwrap)[0]
@@ -98,8 +146,11 @@ def last_entries(fields: Column) -> Column:
 
 def field_at(value: Column, names: Sequence[str]) -> Column:
     """The variant reached by following field names into nested objects; SQL null if there is none."""
-    steps = "".join(f"['{name}']" if '"' in name else f'["{name}"]' for name in names)
-    return F.try_variant_get(value, f"${steps}", "variant")
+    for name in names:
+        # A path is faster than making a map of all fields, but can't spell every name.
+        is_plain = name.isidentifier()
+        value = F.try_variant_get(value, f"$.{name}", "variant") if is_plain else value.try_cast(ANY_FIELDS)[name]
+    return value
 
 
 def storage_type(value: Column) -> Column:

@@ -101,7 +101,7 @@ def build_typed_fact(
 
 def build_date_dimension(files: DataFrame, database: Database) -> DataFrame:
     """Overwrite the date dimension from JSON array files. Unreadable files take no ids, and are listed apart."""
-    items = json.explode_files(files, json.parsing_type(DATE_FIELDS))
+    items = json.explode_fields(files, DATE_FIELDS)
     rows = items.where(F.col("item").isNotNull() | ~F.col("readable"))
     rows = rows.select("readable", "file_name", "item_no", *json.typed_fields(DATE_FIELDS))
     keyed = number_rows(rows, [F.desc("readable"), "file_name", "item_no"], DATES.key, FIRST_KEY)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tierhouse.functions.json import TEXT_FIELDS
+from tierhouse.functions.json import TEXT_FIELDS, restore_numbers
 from tierhouse.model import LOCATIONS, REPORT_FIELDS, DeclaredTable
 from tierhouse.operators.conform import conform_fields, with_verdict
 from tierhouse.plans.extracts import CSV_COLUMNS
@@ -50,6 +50,7 @@ def conform_objects(files: DataFrame, declared: DeclaredTable, database: Databas
     Sound rows overwrite ``conformed_<table>``, and the others ``conformed_<table>_rejected``.
     """
     items = json.explode_files(files.select("file_name", "file_text"), TEXT_FIELDS).where(F.isnotnull("item"))
+    items = items.withColumn("item", F.transform_values("item", lambda _, value: restore_numbers(value)))
     judged = with_verdict(conform_fields(items, "item", declared), declared).drop("readable")
     table = f"conformed_{declared.name}"
     return database.overwrite_split(
@@ -80,7 +81,8 @@ def stream_schema_with_hints(spark: SparkSession, data_dir: str, database: Datab
     """The fields of the landed reports under the agreed types. They are inferred once and then kept."""
     location = (database or Database.scratch(spark)).current_folder("report_schema")
     files = Snapshot(spark, data_dir).table("stream_files")
-    return stored_fields(spark, location, lambda: infer_fields(files, AGREED_TYPES)).drop("spelling", "hint_no")
+    fields = stored_fields(spark, location, lambda: infer_fields(files, AGREED_TYPES))
+    return fields.drop("spelling", "hint_no", "shapes")
 
 
 def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,9 +110,13 @@ class Database:
         """Whether the catalog has a table or view of that name."""
         return self.spark.catalog.tableExists(self.qualified(table))
 
+    def refresh(self, table: str) -> None:
+        """Have the session forget which files it has seen in a table."""
+        self.spark.catalog.refreshTable(self.qualified(table))
+
     def read(self, table: str) -> DataFrame:
         """The rows stored now, including what streams and other sessions have written since the last read."""
-        self.spark.catalog.refreshTable(self.qualified(table))
+        self.refresh(table)
         return self.spark.table(self.qualified(table))
 
     def create(
@@ -223,12 +227,18 @@ class Database:
         for key, path in found.items():
             self.spark.sql(f"{alter} {_partition(columns, key)} SET LOCATION {quote_text(path)}")
 
-    def create_view(self, view: str, table: str, columns: Sequence[str], condition: str) -> None:
-        """Show those columns of a table's rows that meet a SQL condition under a name of their own."""
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(view)} AS "
-            f"SELECT {', '.join(map(quote_name, columns))} FROM {self.qualified(table)} WHERE {condition}"
-        )
+    def drop_partitions(self, table: str, columns: Sequence[str], keys: Sequence[tuple[int, ...]]) -> None:
+        """Take partitions out of a table, in one catalog update. No file is touched."""
+        if keys:
+            dropped = ", ".join(_partition(columns, key) for key in keys)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {dropped}")
+
+    def create_view(self, view: str, query: str) -> None:
+        """Show the result of a SQL query under a name of its own."""
+        if self.exists(view):
+            self.spark.sql(f"ALTER VIEW {self.qualified(view)} AS {query}")
+        else:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
 
     def _new_version(self, table: str) -> str:
         return self._own.new(f"{self.location}/{table}")

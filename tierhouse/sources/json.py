@@ -5,9 +5,20 @@ A file is taken whole or not at all, so a delivery that was cut off never yields
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from tierhouse.functions.json import (
     ANY_FIELDS,
@@ -16,7 +27,12 @@ from tierhouse.functions.json import (
     as_type,
     last_entries,
     parse_object_array,
+    protect_numbers,
+    protected_number,
+    restore_numbers,
 )
+from tierhouse.functions.quoting import distinct_names
+from tierhouse.functions.text import ascii_lower
 from tierhouse.sources.files import read_text_files
 
 
@@ -38,16 +54,17 @@ def explode_files(files: DataFrame, object_type: StructType | MapType) -> DataFr
     """One row per object, with the file's other columns, ``item_no`` (from 1) and the object as ``item``.
 
     A file without objects gives one row with a null item: ``readable`` is true for an empty array, and
-    false for a file that isn't a valid JSON array of objects.
+    false for a file that isn't a valid JSON array of objects. Numbers come as ``protect_numbers`` leaves them.
     """
-    return _explode(files, parse_object_array(F.col("file_text"), object_type))
+    return _explode(files, parse_object_array(protect_numbers(F.col("file_text")), object_type))
 
 
 def explode_texts(files: DataFrame) -> DataFrame:
-    """Like :func:`explode_files`, with each object as its own JSON text."""
+    """Like :func:`explode_files`, with each object as its own JSON text, and its numbers as they were written."""
     text = F.col("file_text")
-    texts = F.from_json(text, ArrayType(StringType()), STANDARD_JSON)
-    return _explode(files, F.when(object_count(text).isNotNull(), texts))
+    texts = F.from_json(protect_numbers(text), ArrayType(StringType()), STANDARD_JSON)
+    items = _explode(files, F.when(object_count(text).isNotNull(), texts))
+    return items.withColumn("item", restore_numbers(F.col("item")))
 
 
 def object_count(text: Column) -> Column:
@@ -57,33 +74,60 @@ def object_count(text: Column) -> Column:
 
 def parsing_type(fields: StructType) -> StructType:
     """The type to parse objects with, so that one value of the wrong type can't spoil its object."""
-    return StructType(
-        [StructField(field.name, StringType() if field.dataType == StringType() else VariantType()) for field in fields]
-    )
-
-
-def typed_fields(fields: StructType) -> list[Column]:
-    """The ``fields`` of an item that was parsed with :func:`parsing_type`, as lower-case columns.
 
-    Names match exactly. Text fields take strings as they are and other values as Spark writes them in JSON, so
-    1.50 gives '1.5'. The remaining fields are null unless the value has the matching JSON type.
+    def parsed_as(data_type: DataType) -> DataType:
+        return StringType() if isinstance(data_type, StringType | NumericType) else VariantType()
+
+    return StructType([StructField(field.name, parsed_as(field.dataType)) for field in fields])
+
+
+def explode_fields(files: DataFrame, fields: StructType, any_case: bool = False) -> DataFrame:
+    """:func:`explode_files` for :func:`typed_fields`. Names match exactly, or else the last in any ASCII case does."""
+    if not any_case or not fields:
+        return explode_files(files, parsing_type(fields))
+    newest_first = {
+        "_names": F.transform(F.reverse(F.map_keys("item")), lambda name: ascii_lower(name)),
+        "_values": F.reverse(F.map_values("item")),
+    }
+    values = [
+        F.get("_values", F.array_position("_names", field.name.encode().lower().decode()).cast("int") - 1)
+        .cast(field.dataType)
+        .alias(field.name)
+        for field in parsing_type(fields)
+    ]
+    items = explode_files(files, ANY_FIELDS).withColumns(newest_first)
+    return items.withColumn("item", F.when(F.isnotnull("item"), F.struct(*values))).drop(*newest_first)
+
+
+def _typed(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StringType):
+        return restore_numbers(value)
+    if isinstance(data_type, NumericType):
+        return protected_number(value).try_cast(data_type)
+    if isinstance(data_type, ArrayType | MapType | StructType | VariantType):
+        value = F.from_json(restore_numbers(F.to_json(value)), VariantType(), STANDARD_JSON)
+    return as_type(value, data_type)
+
+
+def typed_fields(fields: StructType, taken: Sequence[str] = ()) -> list[Column]:
+    """The ``fields`` of an item from :func:`explode_fields`, as lower-case columns named unlike those ``taken``.
+
+    Text fields take strings as they are and other values as their JSON text, with numbers as they were written. The
+    remaining fields are null unless the value has the matching JSON type.
     """
-    columns = []
-    for field in fields:
-        value = F.col("item")[field.name]
-        typed = value if field.dataType == StringType() else as_type(value, field.dataType)
-        columns.append(typed.alias(field.name.lower()))
-    return columns
+    names = distinct_names([*taken, *(name.lower() for name in fields.names)])[len(taken) :]
+    values = [_typed(F.col("item")[field.name], field.dataType) for field in fields]
+    return [value.alias(name) for value, name in zip(values, names, strict=True)]
 
 
-def objects(files: DataFrame, fields: StructType) -> DataFrame:
+def objects(files: DataFrame, fields: StructType, any_case: bool = False) -> DataFrame:
     """One row per object of the readable files, with just the declared ``fields``."""
-    return explode_files(files, parsing_type(fields)).where(F.col("item").isNotNull()).select(*typed_fields(fields))
+    return explode_fields(files, fields, any_case).where(F.isnotnull("item_no")).select(*typed_fields(fields))
 
 
 def field_values(files: DataFrame) -> DataFrame:
     """One row per top-level field of every object: the file's other columns, ``key`` and a variant ``value``."""
-    items = explode_files(files, ANY_FIELDS).drop("readable", "item_no")
+    items = _explode(files, parse_object_array(F.col("file_text"), ANY_FIELDS)).drop("readable", "item_no")
     return items.select("*", F.inline(last_entries(F.col("item")))).drop("item")
 
 
