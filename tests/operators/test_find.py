@@ -3,8 +3,9 @@ import json
 import pytest
 
 from tests.support.comparison import rows_of, values_of
-from tests.support.inputs import table
+from tests.support.inputs import table, write_snapshot
 from tierhouse.operators.find import find, find_each
+from tierhouse.plans.area_documents import find_arrays_and_subdocuments
 
 # The documents by their ids, in the order in which field v sorts them.
 DOCUMENTS = {
@@ -34,18 +35,18 @@ def documents(spark):
     ("conditions", "expected"),
     [
         (None, EVERY),
-        ({"v": 5}, {"five"}),
+        ({"v": 5}, {"five", "array"}),
         ({"v": "5"}, {"quoted"}),
         ({"v": 0}, {"zero"}),
         ({"v": True}, {"true"}),
         ({"v": None}, {"absent", "null"}),
         ({"v": 2**53 + 1}, {"beyond"}),
-        ({"v": {"$ne": 5}}, EVERY - {"five"}),
-        ({"v": {"$gt": 0, "$lte": 5}}, {"five"}),
+        ({"v": {"$ne": 5}}, EVERY - {"five", "array"}),
+        ({"v": {"$gt": 0, "$lte": 5}}, {"five", "array"}),
         ({"v": {"$gte": "NA", "$lt": "😀"}}, {"token", "wave"}),
-        ({"v": {"$not": {"$gte": 5}}}, EVERY - {"five", "large", "beyond"}),
-        ({"v": {"$in": [0, 5.0, "NA", None]}}, {"zero", "five", "token", "absent", "null"}),
-        ({"v": {"$nin": ["NA", 5]}}, EVERY - {"token", "five"}),
+        ({"v": {"$not": {"$gte": 5}}}, EVERY - {"five", "large", "beyond", "array"}),
+        ({"v": {"$in": [0, 5.0, "NA", None]}}, {"zero", "five", "token", "absent", "null", "array"}),
+        ({"v": {"$nin": ["NA", 5]}}, EVERY - {"token", "five", "array"}),
         ({"v": {"$in": []}}, set()),
         ({"v": {"$exists": False}}, {"absent"}),
         ({"v": {"$exists": True, "$eq": None}}, {"null"}),
@@ -54,7 +55,7 @@ def documents(spark):
         ({"v.w": {"$exists": True}}, {"object"}),
         ({"_id": {"$in": ["zero", "no object"]}}, {"zero"}),
         ({"$or": [{"v": 0}, {"$and": [{"v.w": 1}, {"y": 3}]}]}, {"zero", "object"}),
-        ({"$nor": [{"v": {"$gte": 0}}, {"v": {"$gte": ""}}], "v": {"$ne": None}}, {"array", "object", "true"}),
+        ({"$nor": [{"v": {"$gte": 0}}, {"v": {"$gte": ""}}], "v": {"$ne": None}}, {"object", "true"}),
     ],
     ids=str,
 )
@@ -78,6 +79,40 @@ def test_projections(documents, projection, expected):
     assert (row[0], json.loads(row[1])) == ("object", expected)
 
 
+def test_paths_lead_through_arrays_and_nested_values_compare_in_order(spark):
+    texts = {"a": '{"v": [{"w": [1, 2]}, {"w": {"x": 1, "y": {}}}]}', "b": '{"v": {"w": {"y": {}, "x": 1}}}'}
+    filters = {
+        "item": {"v.w": 2},
+        "place": {"v.0.w": [1, 2.0]},
+        "x first": {"v.w": {"x": 1, "y": {}}},
+        "y first": {"v": {"w": {"y": {}, "x": 1}}},
+        "nothing": {"$or": [{"v.w": None}, {"v.w": [2, 1]}, {"v.w": {"x": 1}}, {"v": []}, {"v": {}}]},
+    }
+    found = find_each(table(spark, "doc_id string, doc_text string", *texts.items()), filters)
+    assert rows_of(found) == [("item", "a"), ("place", "a"), ("x first", "a"), ("y first", "b")]
+
+
+def test_landed_reports_are_found_by_their_tags_and_review(spark, tmp_path):
+    text = """[
+        {"tags": ["night", "call-out"], "review": {"round": 1, "stage": "open"}},
+        {"tags": "night", "review": {"stage": "x", "round": 1.0, "stage": "open"}},
+        {"tags": [["traffic stop"], ["night"]], "review": [1, {"stage": "closed"}]},
+        {"tags": null, "review": {"stage": "closed", "round": null}},
+        {"Tags": "night", "review": "{\\"stage\\": \\"closed\\"}"}
+    ]"""
+    files = [{"file_name": "a", "file_text": text}, {"file_name": "cut off", "file_text": text[:-1]}]
+    assert rows_of(find_arrays_and_subdocuments(spark, write_snapshot(tmp_path, stream_files=files))) == [
+        ("has_item", "a", 1),
+        ("has_item", "a", 2),
+        ("lacks_item", "a", 3),
+        ("lacks_item", "a", 4),
+        ("subdocument", "a", 2),
+        ("subdocument", "a", 3),
+        ("whole_array", "a", 1),
+        ("whole_array", "a", 3),
+    ]
+
+
 def test_the_id_can_be_projected_away(documents):
     assert find(documents, projection={"_id": 0, "v": 1}).columns == ["doc"]
 
@@ -89,12 +124,12 @@ def test_a_sort_orders_mixed_types_and_applies_on_its_own(documents):
 
 def test_a_sort_may_use_fields_that_the_projection_drops(documents):
     found = find(documents, {"v": {"$gte": 0}}, {"y": 1}, [("v", -1)]).select("doc_id").collect()
-    assert [row.doc_id for row in found] == ["beyond", "large", "five", "zero"]
+    assert [row.doc_id for row in found] == ["array", "beyond", "large", "five", "zero"]
 
 
 def test_several_filters_run_in_one_pass(documents):
-    found = find_each(documents, {"number": {"v": 5}, "either": {"v": {"$in": [5, "5"]}}})
-    assert rows_of(found) == [("either", "five"), ("either", "quoted"), ("number", "five")]
+    found = find_each(documents, {"number": {"v": 0}, "either": {"v": {"$in": [0, "5"]}}})
+    assert rows_of(found) == [("either", "quoted"), ("either", "zero"), ("number", "zero")]
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,8 @@
 
 Values only ever match or compare with operands of their own JSON type, so a numeric bound is false for the
 string "35". Every condition is true or false, never unknown, so negations keep documents that lack a field.
-Arrays are single values; their items aren't searched.
+A condition on an array holds if the array or one of its items meets it, and paths lead through arrays of objects.
+Objects are equal if they have the same fields in the same order.
 """
 
 from __future__ import annotations
@@ -10,14 +11,18 @@ from __future__ import annotations
 import operator
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 from tierhouse.functions.json import (
     ANY_FIELDS,
+    STANDARD_JSON,
+    TEXT_FIELDS,
     as_boolean,
     as_integer,
     as_number,
@@ -58,9 +63,10 @@ def find(
 
 
 def find_each(documents: DataFrame, filters: Mapping[str, Mapping[str, Any]]) -> DataFrame:
-    """Run several named filters in one pass: one row (filter_name, doc_id) per filter that a document meets."""
+    """Run several named filters in one pass: per filter that a document meets, its name and all but the doc_text."""
     met = F.array(*[F.when(matches(conditions), name) for name, conditions in filters.items()])
-    return parse_documents(documents).select(F.explode(F.array_compact(met)).alias("filter_name"), "doc_id")
+    names = F.explode(F.array_compact(met)).alias("filter_name")
+    return parse_documents(documents).select(names, *documents.drop("doc_text").columns)
 
 
 def matches(conditions: Mapping[str, Any]) -> Column:
@@ -84,6 +90,37 @@ def _field(path: str) -> Column:
     return F.col("doc_id").cast("variant") if path == _ID else field_at(F.col("doc"), path.split("."))
 
 
+@dataclass(frozen=True, eq=False)
+class _Value:
+    """A value in a document. A variant sorts its fields, so their order is looked up in its JSON ``text``."""
+
+    variant: Column
+    text: Callable[[], Column]
+
+    @property
+    def items(self) -> Column:
+        return self.variant.try_cast(ArrayType(VariantType()))
+
+    def field(self, name: str) -> _Value:
+        as_text = StructType().add(name, StringType())
+        return _Value(field_at(self.variant, [name]), lambda: F.from_json(self.text(), as_text, STANDARD_JSON)[name])
+
+    def item(self, at: Column | int) -> _Value:
+        return _Value(F.get(self.items, at), partial(self._item_text, at))
+
+    def has_item(self, test: _Test) -> Column:
+        meeting = F.filter(self.items, lambda item, at: test(_Value(item, partial(self._item_text, at))))
+        return _holds(F.array_size(meeting) > 0)
+
+    def _item_text(self, at: Column | int) -> Column:
+        return F.get(F.from_json(self.text(), ArrayType(StringType()), STANDARD_JSON), at)
+
+
+_Test = Callable[[_Value], Column]
+# Tells whether a test holds for some value of a field.
+_Tester = Callable[[_Test], Column]
+
+
 def _is_absent_or_null(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
@@ -102,21 +139,33 @@ def _is_large_integer(operand: Any) -> bool:
     return isinstance(operand, int) and _LARGEST_EXACT_DOUBLE <= abs(operand) < 2**63
 
 
-def _compare(relation: Callable[[Any, Any], Any], value: Column, operand: Any) -> Column:
+def _compare(relation: Callable[[Any, Any], Any], operand: Any, value: _Value) -> Column:
+    variant = value.variant
     if operand is None:
-        return _is_absent_or_null(value) if relation in (operator.eq, operator.ge, operator.le) else F.lit(False)
-    test = relation(_reader(operand)(value), operand)
-    return _holds(F.coalesce(relation(as_integer(value), operand), test) if _is_large_integer(operand) else test)
+        return _is_absent_or_null(variant) if relation in (operator.eq, operator.ge, operator.le) else F.lit(False)
+    test = relation(_reader(operand)(variant), operand)
+    return _holds(F.coalesce(relation(as_integer(variant), operand), test) if _is_large_integer(operand) else test)
+
+
+def _equals(operand: Any, value: _Value) -> Column:
+    if isinstance(operand, Mapping):
+        names = F.array_distinct(F.map_keys(F.from_json(value.text(), TEXT_FIELDS, STANDARD_JSON)))
+        fields = [_equals(inner, value.field(name)) for name, inner in operand.items()]
+        return _holds(_all([has_type(value.variant, "object"), *fields, names == F.lit(list(operand))]))
+    if isinstance(operand, list | tuple):
+        items = [_equals(inner, value.item(at)) for at, inner in enumerate(operand)]
+        return _holds(_all([F.array_size(value.items) == len(operand), *items]))
+    return _compare(operator.eq, operand, value)
 
 
-def _is_in(value: Column, operands: Sequence[Any]) -> Column:
+def _is_in(operands: Sequence[Any], value: _Value) -> Column:
     singly, by_reader = [], defaultdict(list)
     for operand in _listed("$in and $nin", operands):
-        if operand is None or _is_large_integer(operand):
-            singly.append(_compare(operator.eq, value, operand))
+        if operand is None or isinstance(operand, Mapping | list | tuple) or _is_large_integer(operand):
+            singly.append(_equals(operand, value))
         else:
             by_reader[_reader(operand)].append(operand)
-    return _any(singly + [_holds(read(value).isin(alike)) for read, alike in by_reader.items()])
+    return _any(singly + [_holds(read(value.variant).isin(alike)) for read, alike in by_reader.items()])
 
 
 def _listed(names: str, operand: Any) -> Sequence[Any]:
@@ -125,18 +174,40 @@ def _listed(names: str, operand: Any) -> Sequence[Any]:
     return operand
 
 
-_FIELD_OPERATORS: dict[str, Callable[[Column, Any], Column]] = {
-    "$eq": lambda value, operand: _compare(operator.eq, value, operand),
-    "$ne": lambda value, operand: ~_compare(operator.eq, value, operand),
-    "$gt": lambda value, operand: _compare(operator.gt, value, operand),
-    "$gte": lambda value, operand: _compare(operator.ge, value, operand),
-    "$lt": lambda value, operand: _compare(operator.lt, value, operand),
-    "$lte": lambda value, operand: _compare(operator.le, value, operand),
-    "$in": _is_in,
-    "$nin": lambda value, operands: ~_is_in(value, operands),
-    "$exists": lambda value, wanted: value.isNotNull() if wanted else value.isNull(),
-    "$regex": lambda value, pattern: _holds(as_string(value).rlike(pattern)),
-    "$not": lambda value, operators: ~_meets(value, operators),
+def _somewhere(value: _Value, path: Sequence[str], test: _Test) -> Column:
+    """Whether ``test`` holds for a value that the path leads to, or for an item of one."""
+    if not path:
+        return test(value) | value.has_item(test)
+    name, *rest = path
+
+    def within(parent: _Value) -> Column:
+        return _somewhere(parent.field(name), rest, test)
+
+    in_items = value.has_item(lambda item: has_type(item.variant, "object") & within(item))
+    if name.isdecimal():
+        in_items |= _somewhere(value.item(int(name)), rest, test)
+    return F.when(value.items.isNull(), within(value)).otherwise(in_items)
+
+
+def _tester(path: str) -> _Tester:
+    if path == _ID:
+        return lambda test: test(_Value(_field(_ID), lambda: F.col("doc_id")))
+    name, *rest = path.split(".")
+    return partial(_somewhere, _Value(F.col("doc"), lambda: F.col("doc_text")).field(name), rest)
+
+
+_FIELD_OPERATORS: dict[str, Callable[[_Tester, Any], Column]] = {
+    "$eq": lambda some, operand: some(partial(_equals, operand)),
+    "$ne": lambda some, operand: ~some(partial(_equals, operand)),
+    "$gt": lambda some, operand: some(partial(_compare, operator.gt, operand)),
+    "$gte": lambda some, operand: some(partial(_compare, operator.ge, operand)),
+    "$lt": lambda some, operand: some(partial(_compare, operator.lt, operand)),
+    "$lte": lambda some, operand: some(partial(_compare, operator.le, operand)),
+    "$in": lambda some, operands: some(partial(_is_in, operands)),
+    "$nin": lambda some, operands: ~some(partial(_is_in, operands)),
+    "$exists": lambda some, wanted: some(lambda value: value.variant.isNotNull()) == bool(wanted),
+    "$regex": lambda some, pattern: some(lambda value: _holds(as_string(value.variant).rlike(pattern))),
+    "$not": lambda some, operators: ~_meets(some, operators),
 }
 _LOGICAL_OPERATORS: dict[str, Callable[[Sequence[Column]], Column]] = {
     "$and": _all,
@@ -155,16 +226,17 @@ def _entry(name: str, operand: Any) -> Column:
     if name.startswith("$"):
         combine = _look_up(_LOGICAL_OPERATORS, name)
         return combine([matches(conditions) for conditions in _listed("$and, $or and $nor", operand)])
-    return _meets(_field(name), operand if isinstance(operand, Mapping) and operand else {"$eq": operand})
+    has_operators = isinstance(operand, Mapping) and any(key.startswith("$") for key in operand)
+    return _meets(_tester(name), operand if has_operators else {"$eq": operand})
 
 
-def _meets(value: Column, operators: Mapping[str, Any]) -> Column:
+def _meets(some: _Tester, operators: Mapping[str, Any]) -> Column:
     if not isinstance(operators, Mapping):
         raise ValueError(f"$not needs a document of operators, not {operators!r}")
     if "$regex" in operators and "$options" in operators:
         operators = dict(operators)
         operators["$regex"] = f"(?{operators.pop('$options')}u){operators['$regex']}"
-    return _all([_look_up(_FIELD_OPERATORS, name)(value, operand) for name, operand in operators.items()])
+    return _all([_look_up(_FIELD_OPERATORS, name)(some, operand) for name, operand in operators.items()])
 
 
 def _project(projection: Mapping[str, int]) -> Column:

@@ -1,4 +1,4 @@
-"""Queries on the collection of population documents, whose fields can be missing, null or of any type."""
+"""Queries on collections of population and report documents, whose fields can be missing, null or of any type."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from tierhouse.model import SHARES
 from tierhouse.operators.documents import describe_fields, to_table, typed_columns
 from tierhouse.operators.find import find, find_each
 from tierhouse.plans.cold_path import POPULATION_FIELDS
+from tierhouse.sources.json import explode_texts
 from tierhouse.sources.snapshots import Snapshot
 
 
@@ -89,3 +90,15 @@ def find_sort_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents by household income: those without one first, then numbers, then texts."""
     found = find(_documents(spark, data_dir), sort=[("median_household_income", 1)])
     return found.select("doc_id", "doc_text", "sort_position")
+
+
+def find_arrays_and_subdocuments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed reports by one of their tags, by their whole list of tags, and by the state of their review."""
+    filters = {
+        "has_item": {"tags": "night"},
+        "lacks_item": {"tags": {"$exists": True, "$ne": "night"}},
+        "whole_array": {"tags": {"$in": [["traffic stop"], ["night", "call-out"]]}},
+        "subdocument": {"$or": [{"review": {"stage": "open", "round": 1}}, {"review": {"stage": "closed"}}]},
+    }
+    objects = explode_texts(Snapshot(spark, data_dir).table("stream_files"))
+    return find_each(objects.select("file_name", "item_no", objects["item"].alias("doc_text")), filters)
