@@ -6,7 +6,7 @@ import pytest
 from tests.support.comparison import fetch, rows_of
 from tests.support.inputs import report, table
 from tierhouse.model import FULL_SCALE, MEASURES, POPULATION, RATES
-from tierhouse.operators.clustering import assign_segments
+from tierhouse.operators.clustering import NotConverged, assign_segments
 from tierhouse.plans import area_models
 from tierhouse.plans.fragments_sql import in_range, number
 from tierhouse.sources.snapshots import REPORT_SCHEMA, Snapshot
@@ -24,6 +24,16 @@ def column(rows, name):
     return np.array([row[name] for row in sorted(rows)], dtype=float)
 
 
+def spread_by_hand(points, seed):
+    """The sum of squared distances after Lloyd's iterations from six random points."""
+    means = np.random.default_rng(seed).permutation(np.unique(points, axis=0))[:6]
+    for _ in range(40):
+        squared = ((points[:, None] - means) ** 2).sum(axis=2)
+        nearest = squared.argmin(axis=1)
+        means = np.array([points[nearest == segment].mean(axis=0) for segment in np.unique(nearest)])
+    return squared.min(axis=1).sum() + 1e-9
+
+
 def test_segments_are_tight_and_distances_are_to_their_means(spark, any_snapshot):
     points = figures(any_snapshot, *[f"{in_range(name, scale)} / {scale}" for name, scale in FULL_SCALE.items()])
     found = area_models.area_segments(spark, any_snapshot).collect()
@@ -36,7 +46,8 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, any_snapshot
         means = np.array([points[segments == segment].mean(axis=0) for segment in np.unique(segments)])
         distances = np.linalg.norm(points[:, None] - means, axis=2)
         assert np.allclose(column(found, "distance")[usable], distances[np.arange(len(points)), segments])
-        assert np.mean(distances.argmin(axis=1) == segments) >= 0.95
+        assert np.array_equal(distances.argmin(axis=1), segments)
+        assert (distances.min(axis=1) ** 2).sum() <= 1.25 * min(spread_by_hand(points, seed) for seed in range(20))
 
 
 def test_segments_do_not_depend_on_partitioning(spark, medium_snapshot):
@@ -55,6 +66,15 @@ def test_planted_groups_are_found(spark, sizes):
     assert len(set(segments)) == len(set(zip(planted, segments, strict=True))) == 6
 
 
+def test_fits_that_do_not_converge_are_reported(spark, small_snapshot, caplog):
+    even = spark.range(2000).selectExpr("id", "sin(id) AS x", "sin(id * id) AS y").coalesce(1)
+    with pytest.raises(NotConverged):
+        assign_segments(even, "id", ["x", "y"], 6, most_iterations=1)
+    data = Snapshot(spark, small_snapshot)
+    area_models.expected_incidents(data.table(POPULATION.name), data.reports(), most_iterations=1)
+    assert "didn't converge" in caplog.text
+
+
 def test_estimated_incomes_are_the_least_squares_fit(spark, any_snapshot):
     personal = number("median_personal_income")
     inputs = figures(any_snapshot, "1", f"CASE WHEN {personal} >= 0 THEN {personal} END", *PLAUSIBLE_RATES)

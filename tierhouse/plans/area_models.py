@@ -79,11 +79,12 @@ def impute_household_income(population: DataFrame) -> DataFrame:
     )
 
 
-def expected_incidents(population: DataFrame, reports: DataFrame) -> DataFrame:
+def expected_incidents(population: DataFrame, reports: DataFrame, most_iterations: int = 100) -> DataFrame:
     """Each inhabited area's distinct reported incidents, beside what its residents and rates lead one to expect.
 
     The expectation is a Poisson regression of incidents per resident on the three rates. Areas that senders use
-    as a catch-all would dominate it, so they get a prediction but stay out of the fit.
+    as a catch-all would dominate it, so they get a prediction but stay out of the fit. A fit that hasn't converged
+    after ``most_iterations``, as when the rates separate the areas without incidents, is reported with a warning.
     """
     reported = reports.groupBy(F.col("population_facts_id").alias(POPULATION.key)).agg(
         (F.count("*") * 100 > reports.count() * CATCH_ALL_PERCENT).alias("catch_all"),
@@ -98,9 +99,12 @@ def expected_incidents(population: DataFrame, reports: DataFrame) -> DataFrame:
     expected = F.lit(0.0)
     if not examples.where(F.col("observed_incidents") > 0).isEmpty():
         poisson = GeneralizedLinearRegression(
-            family="poisson", labelCol="observed_incidents", offsetCol="log_size", tol=1e-7, maxIter=100
+            family="poisson", labelCol="observed_incidents", offsetCol="log_size", tol=1e-7, maxIter=most_iterations
         )
-        expected = F.exp(_linear_predictor(poisson.fit(_with_features(examples, RATES)), RATES) + F.col("log_size"))
+        model = poisson.fit(_with_features(examples, RATES))
+        if model.summary.numIterations >= most_iterations:
+            log.warning("The incident rate fit didn't converge in %d iterations; don't rely on it.", most_iterations)
+        expected = F.exp(_linear_predictor(model, RATES) + F.col("log_size"))
     return areas.select(POPULATION.key, "catch_all", "observed_incidents", expected.alias("expected_incidents"))
 
 
