@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.comparison import plan_of
 from tierhouse.plans import fact_reports, gold, profiles, reconciliation
+from tierhouse.runtime.lineage import materialize
 
 
 def scanned_columns(frame):
@@ -48,3 +49,23 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, small_snapshot):
 def test_no_window_gathers_a_whole_area(spark, small_snapshot):
     plan = plan_of(gold.gold_incident_detail(spark, small_snapshot))
     assert "Window" not in plan and "SinglePartition" not in plan
+
+
+def shuffle_keys(frame):
+    return re.findall(r"Arguments: (?:hash|range)partitioning\((\w+)", plan_of(frame))
+
+
+def test_the_detail_shuffles_reports_once_per_dimension(spark, small_snapshot, no_broadcast, monkeypatch):
+    stored = []
+    monkeypatch.setattr(gold, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    detail = gold.gold_incident_detail(spark, small_snapshot)
+    of_reports = [key for rows in (*stored, detail) for key in shuffle_keys(rows) if key != "_key"]
+    # The last one is the sort.
+    assert of_reports == ["_word_location_id", "_word_victim_id", "incident_id", gold.AREA, gold.AREA]
+
+
+def test_without_broadcasts_reports_are_counted_before_they_are_checked(spark, small_snapshot, no_broadcast):
+    counts = gold.gold_victim_counts(spark, small_snapshot)
+    checks = ["_word_incident_id", "_word_location_id", "_word_population_facts_id"]
+    assert [key for key in shuffle_keys(counts) if key != "_key"] == ["victim_id", "incident_id", *checks, "victim_id"]
+    assert plan_of(counts).index("partial_count") < plan_of(counts).index("hashpartitioning(incident_id")

@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType, StructType
 from tests.support.comparison import rows_of, values_of
 from tests.support.failures import lose_catalog, lose_last_commit
 from tests.support.inputs import land
+from tierhouse.model import REPORT_COLUMNS, REPORT_FIELDS
 from tierhouse.streaming.bronze import Bronze
 from tierhouse.streaming.sinks import start_append
 
@@ -17,17 +18,50 @@ def stored(bronze):
     return rows_of(bronze.read().select("key", "source_file"))
 
 
-def test_objects_are_traced_and_unreadable_files_reported(database, tmp_path):
+def test_objects_are_traced_and_unreadable_files_reported_once(spark, database, tmp_path):
     # The cut-off file is made up for the test.
     files = {"a +%.json": [{"Key": 1}, {"Key": 1}, {"key": 2}], "none.json": [], "cut.json": '[{"Key": 3},', "0": ""}
+    files |= {"_a.json": [{"Key": 4}], ".b.json": [], ".upload": "["}
     bronze, started = Bronze(database, land(tmp_path / "landing", files), HINTS), datetime.now()
-    bronze.catch_up()
-
-    assert stored(bronze) == [(None, "a +%.json"), (1, "a +%.json"), (1, "a +%.json")]
-    assert rows_of(database.read("bronze")) == rows_of(bronze.read())
+    for _ in range(2):
+        bronze.catch_up()
+        objects = spark.sql(f"SELECT key, source_file FROM {database.name}.bronze")
+        assert rows_of(objects) == [(None, "a +%.json"), (1, "a +%.json"), (1, "a +%.json")]
+        assert rows_of(spark.sql(f"SELECT source_file, file_problem FROM {database.name}.bronze_unreadable")) == [
+            (".b.json", "hidden_name"),
+            ("0", "empty"),
+            ("_a.json", "hidden_name"),
+            ("cut.json", "damaged"),
+        ]
     assert all(started <= moment <= datetime.now() for moment in values_of(bronze.read().select("receipt_time")))
-    assert values_of(database.read("bronze_unreadable")) == ["cut.json"]
-    assert values_of(bronze.unreadable_files()) == ["0", "cut.json"]
+
+
+def test_reports_get_their_fourteen_columns_and_can_be_streamed_by_name(spark, database, tmp_path):
+    # The report is made up for the test.
+    text = """[{"Incident_ID": 4294967296, "law_enforcement_agency": "A", "cause": ["b", 1.50], "armed": false,
+                "location_ID": "31", "street_address": " c ", "City": "lost", "state": null, "victim_ID": 2e3,
+                "name": "first", "name": "last", "age": 0.0005, "gender": "", "race": "r",
+                "population_facts_ID": -0}]"""
+    Bronze(database, land(tmp_path / "landing", {"a.json": text}), REPORT_FIELDS).catch_up()
+    start_append(spark.readStream.table(f"{database.name}.bronze"), database, "copied").awaitTermination()
+
+    copied = database.read("copied")
+    ids = ("incident_id", "location_id", "population_facts_id")
+    reported = [(name, "bigint" if name in ids else "string") for name in REPORT_COLUMNS]
+    assert copied.dtypes == [*reported, ("receipt_time", "timestamp"), ("source_file", "string")]
+    assert rows_of(copied.drop("receipt_time")) == [
+        (2**32, "A", '["b",1.50]', "false", None, " c ", None, None, "2e3", "last", "0.0005", "", "r", 0, "a.json")
+    ]
+
+
+def test_inferred_fields_match_in_any_case_and_make_way_for_the_audit_columns(database, tmp_path):
+    text = """[{"KEY": 1, "City": "a", "source_file": "theirs", "review": {"round": 1}},
+               {"key": 2, "city": 1.50, "Review": {"round": 0.5, "by": ["x"]}}]"""
+    bronze = Bronze(database, land(tmp_path / "landing", {"ours": text}), HINTS, other_fields="typed")
+    bronze.catch_up()
+    rows = bronze.read().drop("receipt_time")
+    assert rows.columns == ["key", "city", "review", "source_file_", "source_file"]
+    assert rows_of(rows) == [(1, "a", (None, 1.0), "theirs", "ours"), (2, "1.50", (["x"], 0.5), None, "ours")]
 
 
 def test_each_file_is_taken_once_across_batches_stops_and_applications(database, tmp_path):
@@ -35,7 +69,7 @@ def test_each_file_is_taken_once_across_batches_stops_and_applications(database,
     bronze = Bronze(database, land(landing, {"1": [{"Key": 1}], "2": [{"Key": 2}]}), HINTS)
     bronze.catch_up(max_files=1)
     first_rows = rows_of(bronze.read())
-    lose_last_commit(database, bronze.intake)
+    lose_last_commit(database, bronze.name)
     bronze.catch_up()
     assert rows_of(bronze.read()) == first_rows
 
@@ -49,7 +83,7 @@ def test_each_file_is_taken_once_across_batches_stops_and_applications(database,
 def test_a_restart_after_a_lost_commit_also_takes_new_files(database, tmp_path):
     bronze = Bronze(database, land(tmp_path / "landing", {"1": [{"Key": 1}]}), HINTS)
     bronze.catch_up()
-    lose_last_commit(database, bronze.intake)
+    lose_last_commit(database, bronze.name)
     land(tmp_path / "landing", {"2": [{"Key": 2}]})
     bronze.catch_up()
     assert stored(bronze) == [(1, "1"), (2, "2")]
@@ -65,7 +99,7 @@ def test_the_inferred_schema_is_kept_until_the_table_is_cleared(database, tmp_pa
 
     bronze.clear()
     bronze.catch_up()
-    assert rows_of(bronze.read().drop("receipt_time", "source_file")) == [(1, "0.5", None), (2, "large", '["a"]')]
+    assert rows_of(bronze.read().drop("receipt_time", "source_file")) == [(1, "0.5", None), (2, "large", ["a"])]
 
 
 def test_an_empty_folder_gives_an_empty_table(database, tmp_path):

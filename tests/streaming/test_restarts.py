@@ -1,19 +1,20 @@
 """However a stream's input is cut into batches and its runs are interrupted, its table equals one computation."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from tests.support.comparison import assert_matches_sql, rows_of
+from tests.support.comparison import assert_matches_sql, plan_of, rows_of
 from tests.support.failures import failing, lose_catalog, lose_last_commit
 from tests.support.inputs import add_rows, report, table, write_snapshot
 from tests.support.odd_rows import odd_tables
 from tierhouse.model import VICTIMS
 from tierhouse.plans import gold_sql, live_tables, live_tables_sql, silver, silver_sql
-from tierhouse.runtime.session import session_settings
+from tierhouse.runtime import folders
 from tierhouse.sources.snapshots import Snapshot
-from tierhouse.streaming.dedup import unseen_rows
-from tierhouse.streaming.sinks import BATCH_ID, start_batch_append
+from tierhouse.streaming.dedup import FINGERPRINT, PERIOD, fingerprint, unseen_rows
+from tierhouse.streaming.sinks import start_batch_append
 
 # Each job with the table that holds its progress, and its result.
 STREAMS = {
@@ -55,7 +56,7 @@ def test_batches_replays_and_a_new_application_change_nothing(spark, database, t
 def test_screening_stores_silver_and_whole_rejected_reports(spark, database, odd_snapshot):
     silver.stream_silver_quarantine(spark, odd_snapshot, database)
     accepted, rejected = database.read(silver.SCREENED_SILVER), database.read(silver.QUARANTINE).select("report.*")
-    assert_matches_sql(accepted.drop(BATCH_ID), silver_sql.ENRICHED_REPORTS, odd_snapshot)
+    assert_matches_sql(accepted, silver_sql.ENRICHED_REPORTS, odd_snapshot)
     assert Snapshot(spark, odd_snapshot).reports().exceptAll(rejected).count() == accepted.count()
 
 
@@ -73,9 +74,9 @@ def test_a_batch_whose_write_failed_is_written_by_the_next_run(spark, database,
     data = Snapshot(spark, write_snapshot(tmp_path / "snapshot", incident_reports=[report(30)]))
     ids = data.report_stream().select("incident_id")
     with pytest.raises(StreamingQueryException, match="made-up failure"):
-        start_batch_append(ids, database, "copied", lambda batch, _: failing(batch)).awaitTermination()
-    start_batch_append(ids, database, "copied", lambda batch, _: batch).awaitTermination()
-    assert rows_of(database.read("copied")) == [(30, 0)]
+        start_batch_append(ids, database, "copied", failing).awaitTermination()
+    start_batch_append(ids, database, "copied", lambda batch: batch).awaitTermination()
+    assert rows_of(database.read("copied")) == [(30,)]
 
 
 def test_a_victim_who_is_renamed_between_runs_keeps_one_row(spark, database, tmp_path):
@@ -87,23 +88,52 @@ def test_a_victim_who_is_renamed_between_runs_keeps_one_row(spark, database, tmp
     assert rows_of(counts.read(database)) == [(30, "Made-Up", None, None, 2)]
 
 
-def test_a_batch_rewrites_only_the_key_ranges_that_it_touches(spark, database, tmp_path):
-    far = 5 * live_tables.running_latest_reports().narrowest_range
-    snapshot = write_snapshot(tmp_path / "snapshot", incident_reports=[report(30), report(far)])
+def test_a_stop_while_files_are_moved_in_loses_and_doubles_nothing(spark, database, tmp_path, monkeypatch):
+    data = Snapshot(spark, write_snapshot(tmp_path / "snapshot", files=2, incident_reports=[report(30), report(31)]))
+    ids, attempts = data.report_stream().select("incident_id"), iter([folders.rename, lambda *_: 1 / 0])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="division by zero"):
+        patched.setattr(folders, "rename", lambda *paths: next(attempts)(*paths))
+        start_batch_append(ids, database, "copied", lambda batch: batch).awaitTermination()
+    start_batch_append(ids, database, "copied", lambda batch: batch).awaitTermination()
+    assert rows_of(database.read("copied")) == [(30,), (31,)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        live_tables.stream_gold_victim_counts,
+        live_tables.stream_gold_area_counts,
+        live_tables.stream_latest_report_upsert,
+    ],
+)
+def test_a_batch_with_a_hundredth_of_the_keys_writes_a_hundredth_of_the_table(spark, database, tmp_path, job):
+    (name, sql), keys = STREAMS[job], range(0, 10**9, 10**6)
+    known = dict.fromkeys(["victims", "locations", "incident_facts", "population_facts"], list(zip(keys)))
+    snapshot = write_snapshot(tmp_path / "snapshot", incident_reports=list(map(report, keys)), **known)
+    job(spark, snapshot, database)
+    before = set(database.read(f"{name}_parts").inputFiles())
+    add_rows(snapshot, "incident_reports", list(map(report, keys[::100])))
+    job(spark, snapshot, database)
+    assert spark.read.parquet(*set(database.read(f"{name}_parts").inputFiles()) - before).count() == 10
+    assert_matches_sql(spark.sql(f"SELECT * FROM {database.name}.{name}"), sql, snapshot)
+
+
+def test_parts_that_outgrow_the_rest_are_folded_into_one(spark, database, tmp_path):
+    snapshot = write_snapshot(tmp_path / "snapshot", files=8, incident_reports=[report(30)] * 8)
+    latest = live_tables.running_latest_reports()
+    assert latest.catch_up(Snapshot(spark, snapshot).report_stream(max_files=1), database).first().report_count == 8
+    assert rows_of(database.read(latest.parts).select("batch_id", "report_count")) == [(6, 7), (7, 1)]
 
-    def files_by_incident():
-        latest = live_tables.stream_latest_report_upsert(spark, snapshot, database)
-        return dict(latest.select("incident_id", F.input_file_name()).collect())
 
-    before = files_by_incident()
-    add_rows(snapshot, "incident_reports", [report(far)])
-    after = files_by_incident()
-    assert before[30] == after[30] and before[far] != after[far]
+def test_fingerprints_tell_nulls_blanks_and_separators_apart(spark):
+    values = [None, "", ",", "0:", "x", "1:x", "x,"]
+    rows = table(spark, "a string, b string", *[(a, b) for a in values for b in values])
+    assert rows.select(fingerprint("a", "b")).distinct().count() == len(values) ** 2
 
 
-@pytest.mark.parametrize("threshold", ["10m", "-1"])
-def test_rows_with_equal_fingerprints_are_still_told_apart(spark, threshold):
-    columns = "a string, b string"
-    rows = table(spark, columns, ("x", None), (None, "x"), (None, "x"), (None, None))
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert rows_of(unseen_rows(rows, table(spark, columns, ("x", None), (None, None), ("y", "y")))) == [(None, "x")]
+def test_a_batch_reads_only_the_fingerprints_of_earlier_rows(spark, database, odd_snapshot):
+    live_tables.stream_drop_redeliveries(spark, odd_snapshot, database)
+    stored = database.read(live_tables.DISTINCT_REPORTS)
+    again = unseen_rows(table(spark, stored.schema, stored.first().asDict()), stored)
+    assert set(re.findall("ReadSchema: struct<(.*)>", plan_of(again))) == {f"{FINGERPRINT}:binary"}
+    assert re.search(f"PartitionFilters: .*{PERIOD}", plan_of(again)) and again.isEmpty()

@@ -1,10 +1,12 @@
 import pytest
 
+from tests.support.inputs import report, write_snapshot
 from tierhouse.runtime import folders
 from tierhouse.runtime.lineage import intermediate_tables, materialize
 from tierhouse.runtime.session import run_together, session_settings
 from tierhouse.runtime.sizes import bucket_count, fits_broadcast
-from tierhouse.sources.files import stream_options
+from tierhouse.sources.snapshots import Snapshot
+from tierhouse.streaming.sinks import start_append
 
 SETTING = "spark.sql.files.openCostInBytes"
 
@@ -38,9 +40,11 @@ def test_sizes_follow_the_data(spark):
     assert 1 < bucket_count(small) < 10 < 10_000 < bucket_count(huge)
 
 
-def test_a_huge_backlog_takes_only_a_few_batches(spark):
-    rows, bytes_per_row = 10**13, 8
-    assert int(stream_options(backlog=spark.range(rows))["maxBytesPerTrigger"]) * 4 == rows * bytes_per_row
+def test_batches_have_the_given_size_however_large_the_backlog(spark, database, tmp_path):
+    snapshot = write_snapshot(tmp_path / "snapshot", files=6, incident_reports=[report(30)] * 6)
+    query = start_append(Snapshot(spark, snapshot, batch_bytes=1).report_stream(), database, "copied")
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1] * 6
 
 
 def test_intermediate_tables_are_removed_and_results_stay(spark):

@@ -37,7 +37,7 @@ def _hot_path(config: LakehouseConfig) -> HotPath:
     database = _database(config)
     if absent_dimensions(database):
         load_dimensions(config.sources, database)
-    return HotPath.of_lakehouse(database, config.landing_folder)
+    return HotPath.of_lakehouse(database, config.landing_folder, config.other_fields)
 
 
 def _list_jobs(_options: argparse.Namespace) -> None:
@@ -62,7 +62,9 @@ def _run(options: argparse.Namespace) -> None:
 def _rebuild(options: argparse.Namespace) -> None:
     """Build the lakehouse anew from all its sources, and show the gold count per victim."""
     config = read_config(options.config)
-    gold = rebuild_lakehouse(build_session(), config.name, config.location, config.sources, config.landing_folder)
+    gold = rebuild_lakehouse(
+        build_session(), config.name, config.location, config.sources, config.landing_folder, config.other_fields
+    )
     _deliver(gold, options.output)
 
 

@@ -6,9 +6,11 @@ import os
 import tomllib
 from dataclasses import dataclass
 from pathlib import Path
+from typing import get_args
 
 from tierhouse.plans.cold_path import ColdSources
 from tierhouse.sources.jdbc import Connection
+from tierhouse.streaming.bronze import OtherFields
 
 
 class ConfigError(ValueError):
@@ -23,6 +25,11 @@ class LakehouseConfig:
     location: str
     landing_folder: str
     sources: ColdSources
+    other_fields: OtherFields = "typed"
+
+    def __post_init__(self) -> None:
+        if self.other_fields not in get_args(OtherFields):
+            raise ConfigError(f"other_fields is one of {', '.join(get_args(OtherFields))}, not {self.other_fields!r}")
 
 
 def _connection(settings: dict) -> Connection:

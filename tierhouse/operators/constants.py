@@ -18,9 +18,3 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], **column_types:
     records = [dict(zip(column_types, row, strict=True)) for row in rows]
     fields = ", ".join(f"{name}: {data_type}" for name, data_type in column_types.items())
     return spark.range(1, numPartitions=1).select(F.inline(constant_array(records, f"struct<{fields}>")))
-
-
-def empty_like(rows: DataFrame) -> DataFrame:
-    """No rows, with the columns of a table or stream; transform it to learn a result's schema."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
-    return rows.sparkSession.range(0).select(*columns)

@@ -18,7 +18,7 @@ from tierhouse.plans.silver import ATTRIBUTES, SILVER_COLUMNS, arms, report_ids
 from tierhouse.sinks.database import Database, Target
 from tierhouse.sources import json
 from tierhouse.sources.snapshots import Snapshot
-from tierhouse.streaming.sinks import BATCH_ID, start_batch_append
+from tierhouse.streaming.sinks import start_batch_append
 
 BACKFILLED_SILVER, HELD = "silver_backfilled", "held_reports"
 BACKFILL_COLUMNS = (*REPORT_KEYS, "cause", "armed", "pass_no")
@@ -41,17 +41,21 @@ def enrich_or_hold(reports: DataFrame, star: Star, database: Database) -> None:
     )
 
 
-def add_late_incidents(lines: DataFrame, database: Database) -> None:
-    """Append the incidents of cause files that the stored dimension lacks; of several lines, the first wins."""
-    table = DIMENSION_TABLES[INCIDENTS]
-    delivered = (
+def first_delivered(lines: DataFrame) -> DataFrame:
+    """The incidents of cause files. Of several lines with one id, the first wins."""
+    return (
         parse_causes(lines)
         .where(F.isnotnull(INCIDENTS.key))
         .groupBy(INCIDENTS.key)
         .agg(F.min(F.struct(*LOAD_ORDER, *INCIDENTS.attributes)).alias("first"))
         .select(INCIDENTS.key, "first.*")
     )
-    database.append(table, delivered.join(database.read(table), INCIDENTS.key, "anti"))
+
+
+def add_late_incidents(lines: DataFrame, database: Database) -> None:
+    """Append the incidents of cause files that the stored dimension lacks."""
+    table = DIMENSION_TABLES[INCIDENTS]
+    database.append(table, first_delivered(lines).join(database.read(table), INCIDENTS.key, "anti"))
 
 
 def release_held(database: Database) -> DataFrame:
@@ -91,7 +95,7 @@ def start_poverty_lookup(reports: DataFrame, database: Database, interval: str |
     The release is looked up anew for every batch, so it can be replaced while the stream runs.
     """
 
-    def with_poverty(batch: DataFrame, _batch_id: int) -> DataFrame:
+    def with_poverty(batch: DataFrame) -> DataFrame:
         release = database.read(CURRENT_RELEASE)
         return star_join(batch, [Dimension(release, POPULATION.key, "population_facts_id", release.columns[1:])])
 
@@ -101,13 +105,14 @@ def start_poverty_lookup(reports: DataFrame, database: Database, interval: str |
 
 def reports_with_poverty(database: Database) -> DataFrame:
     """What :func:`start_poverty_lookup` has stored so far."""
-    return database.read(WITH_POVERTY).drop(BATCH_ID)
+    return database.read(WITH_POVERTY)
 
 
 def silver_late_dimension_backfill(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Build silver, take late incidents from the cause files, and add the reports that were waiting for them."""
     data, database = Snapshot(spark, data_dir), database or Database.scratch(spark)
-    incidents = database.create(DIMENSION_TABLES[INCIDENTS], data.table(INCIDENTS.name), if_not_exists=True)
-    enrich_or_hold(data.reports(), {**data.dimensions(), INCIDENTS: incidents}, database)
+    database.create(DIMENSION_TABLES[INCIDENTS], data.table(INCIDENTS.name), if_not_exists=True)
+    # Pass 1 uses the database's own incidents. The stored dimension may hold the late ones of an earlier run.
+    enrich_or_hold(data.reports(), data.dimensions(), database)
     add_late_incidents(data.csv_lines("cause"), database)
     return release_held(database).select(*BACKFILL_COLUMNS)

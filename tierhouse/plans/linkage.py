@@ -9,7 +9,7 @@ from tierhouse.functions.numbers import exact_number
 from tierhouse.model import INCIDENTS, LOCATIONS, VICTIMS, Star
 from tierhouse.operators.components import with_components
 from tierhouse.operators.joins import with_group_totals
-from tierhouse.plans.silver import enrich_partly
+from tierhouse.plans.silver import known_ids
 from tierhouse.runtime.lineage import materialize
 from tierhouse.sources.snapshots import Snapshot
 
@@ -24,7 +24,7 @@ def link_cases(reports: DataFrame, star: Star) -> DataFrame:
 
     A victim ties each of their incidents to the first one only, so no victim makes pairs of all incidents.
     """
-    known = enrich_partly(reports, {table: star[table] for table in (INCIDENTS, VICTIMS)})
+    known = known_ids(reports, {table: star[table] for table in (INCIDENTS, VICTIMS)})
     links = materialize(known.select("incident_id", "victim_id").distinct())
     ties = materialize(with_group_totals(links, "victim_id", first_incident=F.min("incident_id")).drop("victim_id"))
     # Counted at their first incident, every victim of a case is counted once.

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tierhouse.functions.json import as_integer
 from tierhouse.functions.text import ascii_lower, label
-from tierhouse.model import INCIDENTS, POPULATION, REPORT_COLUMNS, REPORT_FIELDS, VICTIMS
-from tierhouse.operators.upsert import greatest_per_key
-from tierhouse.plans.gold import AREA, name_victims
-from tierhouse.plans.silver import enrich_partly
+from tierhouse.model import INCIDENTS, LOCATIONS, POPULATION, REPORT_COLUMNS, REPORT_FIELDS, VICTIMS
+from tierhouse.operators.joins import Dimension
+from tierhouse.plans.gold import AREA
+from tierhouse.plans.silver import VICTIM_COLUMNS, arms, known_ids
 from tierhouse.sinks.database import Database
 from tierhouse.sources.json import field_values
 from tierhouse.sources.snapshots import Snapshot
 from tierhouse.streaming.dedup import read_distinct, start_distinct_append
-from tierhouse.streaming.merge import RunningAggregate
+from tierhouse.streaming.merge import BATCH_ID, RunningAggregate
 
 VICTIM_COUNTS, AREA_COUNTS, DAILY_COUNTS = "gold_victim_counts", "gold_area_cause_counts", "daily_report_counts"
 LATEST_REPORTS, DISTINCT_REPORTS, SCHEMA_DRIFT = "latest_reports", "distinct_reports", "schema_drift"
@@ -26,40 +28,40 @@ LATE_AFTER_HOURS = 72
 _NEWNESS = ("reported_at", "landed_at", *INCIDENTS.attributes)
 
 
-def _sum(name: str) -> Column:
-    return F.sum(name).alias(name)
-
+def _sums(*names: str) -> dict[str, str]:
+    return {name: f"sum({name})" for name in names}
 
-def _one(name: str) -> Column:
-    return F.lit(1).alias(name)
 
+def _latest(*names: str) -> dict[str, str]:
+    """Attributes of a dimension, as the last batch that looked them up found them."""
+    return {name: f"max_by({name}, {BATCH_ID})" for name in names}
 
-def running_victim_counts(victims: DataFrame) -> RunningAggregate:
-    """Silver rows per victim, from a stream of their ``victim_id``. Victims are looked up after counting."""
-
-    def prepare(silver: DataFrame) -> DataFrame:
-        return silver.select("victim_id", _one("victim_count"))
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return name_victims(rows.groupBy("victim_id").agg(_sum("victim_count")), victims)
+def _one(name: str) -> Column:
+    return F.lit(1).alias(name)
 
-    return RunningAggregate(VICTIM_COUNTS, prepare, combine, range_key=F.col("victim_id"))
 
+def _counted_by(*ids: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda reports: reports.groupBy(*ids).agg(F.count("*").alias("victim_count"))
 
-def running_area_counts(population: DataFrame) -> RunningAggregate:
-    """Silver rows per area and cause beside the area's total, from a stream of their area and ``cause``."""
-    rates = population.select(F.col(POPULATION.key).alias(AREA), "poverty_rate")
 
-    def prepare(silver: DataFrame) -> DataFrame:
-        return silver.select(AREA, F.col("cause").alias("cause_of_death"), _one("victim_count"))
+def running_victim_counts(victims: DataFrame) -> RunningAggregate:
+    """Silver rows per victim, from a stream of their ``victim_id``. Victims are looked up after counting."""
+    totals = _latest(*VICTIM_COLUMNS) | _sums("victim_count")
+    lookups = list(arms({VICTIMS: victims}).values())
+    return RunningAggregate(VICTIM_COUNTS, _counted_by("victim_id"), ["victim_id"], totals, lookups)
 
-    def combine(rows: DataFrame) -> DataFrame:
-        # Once counted, even a catch-all area has just one row per cause.
-        counts = rows.groupBy(AREA, "cause_of_death").agg(_sum("victim_count"))
-        total = F.sum("victim_count").over(Window.partitionBy(AREA)).alias("area_victim_count")
-        return counts.join(rates, AREA).select(AREA, "cause_of_death", "poverty_rate", "victim_count", total)
 
-    return RunningAggregate(AREA_COUNTS, prepare, combine, range_key=F.col(AREA))
+def running_area_counts(incidents: DataFrame, population: DataFrame) -> RunningAggregate:
+    """Silver rows per area and cause beside the area's total, from a stream of their area and ``incident_id``."""
+    keys, totals = [AREA, "cause_of_death"], _latest("poverty_rate") | _sums("victim_count")
+    lookups = [
+        Dimension(incidents, INCIDENTS.key, "incident_id", {"cause_of_death": "cause"}),
+        Dimension(population, POPULATION.key, AREA, ["poverty_rate"]),
+    ]
+    # Once counted, even a catch-all area has just one row per cause.
+    area_total = f"sum(victim_count) OVER (PARTITION BY {AREA}) AS area_victim_count"
+    return RunningAggregate(AREA_COUNTS, _counted_by("incident_id", AREA), keys, totals, lookups, ["*", area_total])
 
 
 def running_daily_counts() -> RunningAggregate:
@@ -75,24 +77,21 @@ def running_daily_counts() -> RunningAggregate:
             F.col("landed_at").alias("last_landed_at"),
         )
 
-    def combine(rows: DataFrame) -> DataFrame:
-        last_landed_at = F.max("last_landed_at").alias("last_landed_at")
-        return rows.groupBy("report_date", "state").agg(_sum("report_count"), _sum("late_count"), last_landed_at)
-
-    return RunningAggregate(DAILY_COUNTS, prepare, combine, range_key=F.unix_date("report_date"), narrowest_range=1)
+    totals = _sums("report_count", "late_count") | {"last_landed_at": "max(last_landed_at)"}
+    return RunningAggregate(DAILY_COUNTS, prepare, ["report_date", "state"], totals)
 
 
 def running_latest_reports() -> RunningAggregate:
     """Each incident's newest report and its number of reports."""
 
     def prepare(reports: DataFrame) -> DataFrame:
-        return reports.where(F.isnotnull("incident_id")).select("incident_id", *_NEWNESS, _one("report_count"))
-
-    def combine(rows: DataFrame) -> DataFrame:
-        newest = greatest_per_key(rows, "incident_id", _NEWNESS, report_count=F.sum("report_count"))
-        return newest.select(*INCIDENTS.columns, "reported_at", "landed_at", "report_count")
+        identified = reports.where(F.isnotnull("incident_id"))
+        return identified.select("incident_id", F.struct(*_NEWNESS).alias("newest"), _one("report_count"))
 
-    return RunningAggregate(LATEST_REPORTS, prepare, combine, range_key=F.col("incident_id"))
+    totals = {"newest": "max(newest)"} | _sums("report_count")
+    fields = [f"newest.{name} AS {name}" for name in (*INCIDENTS.attributes, "reported_at", "landed_at")]
+    shown = ["incident_id", *fields, "report_count"]
+    return RunningAggregate(LATEST_REPORTS, prepare, ["incident_id"], totals, shown=shown)
 
 
 def _drift_problem(name: Column, value: Column) -> Column:
@@ -119,26 +118,24 @@ def running_schema_drift() -> RunningAggregate:
             .drop("file_name")
         )
 
-    def combine(rows: DataFrame) -> DataFrame:
-        # A file belongs to one batch only, so the batches' file counts can be added.
-        return rows.groupBy("field_name", "problem").agg(_sum("object_count"), _sum("file_count"), first_landed_at)
-
-    return RunningAggregate(SCHEMA_DRIFT, prepare, combine)
+    # A file belongs to one batch only, so the batches' file counts can be added.
+    totals = _sums("object_count", "file_count") | {"first_landed_at": "min(first_landed_at)"}
+    return RunningAggregate(SCHEMA_DRIFT, prepare, ["field_name", "problem"], totals)
 
 
 def stream_gold_victim_counts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Bring the stored count of silver rows per victim up to date."""
     data, database = Snapshot(spark, data_dir), database or Database.scratch(spark)
-    matched = enrich_partly(data.report_stream(), data.dimensions(without=VICTIMS), history=data.reports())
+    matched = known_ids(data.report_stream(), data.dimensions(without=VICTIMS), history=data.reports())
     return running_victim_counts(data.table(VICTIMS.name)).catch_up(matched.select("victim_id"), database)
 
 
 def stream_gold_area_counts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Bring the stored counts per area and cause of death, and each area's total, up to date."""
     data, database = Snapshot(spark, data_dir), database or Database.scratch(spark)
-    star = data.dimensions(without=POPULATION)
-    matched = enrich_partly(data.report_stream(), star, ["cause"], history=data.reports())
-    return running_area_counts(data.table(POPULATION.name)).catch_up(matched.select(AREA, "cause"), database)
+    matched = known_ids(data.report_stream(), data.star([VICTIMS, LOCATIONS]), history=data.reports())
+    counts = running_area_counts(data.table(INCIDENTS.name), data.table(POPULATION.name))
+    return counts.catch_up(matched.select("incident_id", AREA), database)
 
 
 def stream_daily_report_counts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -163,6 +160,6 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str, database: Datab
     """Store each report once, whatever files it comes in and however late it comes again."""
     database = database or Database.scratch(spark)
     reports = Snapshot(spark, data_dir).report_stream().drop("file_name", "landed_at")
-    month_no = F.year("reported_at") * 12 + F.month("reported_at")
-    start_distinct_append(reports, database, DISTINCT_REPORTS, month_no).awaitTermination()
+    week_no = F.floor(F.unix_date(F.to_date("reported_at")) / 7)
+    start_distinct_append(reports, database, DISTINCT_REPORTS, week_no).awaitTermination()
     return read_distinct(database, DISTINCT_REPORTS)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions.numbers import DIGITS, matches
+from tierhouse.functions.numbers import natural_number
 from tierhouse.functions.text import folded
 from tierhouse.model import DATES, INCIDENTS, LOCATIONS, REPORT_COLUMNS, REPORT_KEYS, VICTIMS, DeclaredTable, Star
 from tierhouse.operators.joins import Dimension, star_join
@@ -34,13 +34,13 @@ def compare_cause_extract(incidents: DataFrame, lines: DataFrame) -> DataFrame:
 
     The files' ids are text, and are cast to the database's key type; those that are no number match nothing.
     """
-    delivered = {f"delivered_{name}": name for name in INCIDENTS.attributes}
-    records = csv.records(lines, INCIDENTS.columns).where(matches(INCIDENTS.key, DIGITS))
-    places = {name: name for name in LOAD_ORDER}
-    pairs = star_join(incidents, [Dimension(records, INCIDENTS.key, INCIDENTS.key, places | delivered)])
+    stored = {f"stored_{name}": name for name in INCIDENTS.attributes}
+    records = csv.records(lines, INCIDENTS.columns).withColumn(INCIDENTS.key, natural_number(INCIDENTS.key))
+    # An id may repeat any number of times in the files, so their records are the side whose hot keys are split.
+    pairs = star_join(records, [Dimension(incidents, INCIDENTS.key, INCIDENTS.key, stored)])
     cells = [
-        F.struct(F.lit(name).alias("attribute_name"), F.col(name).alias("stored"), F.col(other).alias("delivered"))
-        for other, name in delivered.items()
+        F.struct(F.lit(name).alias("attribute_name"), F.col(other).alias("stored"), F.col(name).alias("delivered"))
+        for other, name in stored.items()
     ]
     compared = pairs.select(INCIDENTS.key, *LOAD_ORDER, F.inline(F.array(*cells)))
     return compared.where(~F.col("stored").eqNullSafe(F.col("delivered")))

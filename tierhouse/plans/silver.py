@@ -1,12 +1,12 @@
 """Bronze to silver: reports take their attributes from the dimensions, never from the sender's own copies.
 
-Where reports come as a stream, ``history`` holds the reports so far, which show the ids that are hot.
+A stream is joined batch by batch. So each batch splits its own hot ids, and a small one cuts the dimensions down to its
+ids instead of shuffling them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,10 @@ from tierhouse.model import INCIDENTS, LOCATIONS, POPULATION, RATES, REPORT_KEYS
 from tierhouse.operators.joins import Dimension, star_join
 from tierhouse.operators.keysets import KeySet, keep_known, mark_known
 from tierhouse.runtime.session import run_together
+from tierhouse.runtime.sizes import fits_broadcast
 from tierhouse.sinks.database import Database, Target
 from tierhouse.sources.snapshots import Snapshot
-from tierhouse.streaming.sinks import start_append, start_split_append
+from tierhouse.streaming.sinks import BatchNote, start_batch_append, start_split_append
 
 SILVER, QUARANTINE = "silver", "quarantine"
 SCREENED_SILVER, POSITIONAL_SILVER = "silver_screened", "silver_positional"
@@ -54,10 +55,9 @@ def report_ids(reports: DataFrame, *carry: str) -> DataFrame:
     return with_victim_number(reports).select(*REPORT_KEYS, *carry)
 
 
-def _ids_to_probe(reports: DataFrame, history: DataFrame | None) -> DataFrame:
+def _ids_to_probe(reports: DataFrame) -> DataFrame:
     # Unlike in ``report_ids``, the victim number is left lazy, so that it is read only for the rows probed.
-    probed = reports if history is None else history
-    return probed.select(*REPORT_KEYS).withColumn("victim_id", natural_number("victim_id"))
+    return reports.select(*REPORT_KEYS).withColumn("victim_id", natural_number("victim_id"))
 
 
 def arms(star: Star) -> dict[str, Dimension]:
@@ -69,37 +69,54 @@ def arms(star: Star) -> dict[str, Dimension]:
     }
 
 
-def _key_sets(spark: SparkSession, dimensions: Mapping[str, Dimension]) -> dict[str, KeySet]:
+def key_sets(spark: SparkSession, star: Star) -> dict[str, KeySet]:
+    """For each id of a report whose dimension ``star`` has, the ids that the dimension knows."""
+    dimensions = arms(star)
     packings = [partial(KeySet.common_to, dimension.rows.select(dimension.key)) for dimension in dimensions.values()]
     return dict(zip(dimensions, run_together(spark, *packings), strict=True))
 
 
-def enrich(reports: DataFrame, star: Star, *, carry: Sequence[str] = (), history: DataFrame | None = None) -> DataFrame:
+def enrich(reports: DataFrame, star: Star, *, carry: Sequence[str] = ()) -> DataFrame:
     """Silver rows: the reports whose four ids all match, with the dimensions' attributes and the ``carry`` columns."""
-    joined = star_join(report_ids(reports, *carry), list(arms(star).values()), history=_ids_to_probe(reports, history))
+    joined = star_join(report_ids(reports, *carry), list(arms(star).values()), history=_ids_to_probe(reports))
     return joined.select(*SILVER_COLUMNS, *carry)
 
 
-def enrich_partly(
-    reports: DataFrame, star: Star, attributes: Sequence[str] = (), *, history: DataFrame | None = None
-) -> DataFrame:
-    """The reports that match all tables of ``star``, with their four ids and just these silver ``attributes``.
+def start_enriching(
+    reports: DataFrame,
+    star: Star,
+    database: Database,
+    *,
+    carry: Sequence[str] = (),
+    interval: str | None = None,
+    note: BatchNote | None = None,
+) -> StreamingQuery:
+    """Append streamed reports to silver, as :func:`enrich` makes them."""
+    narrow, join = reports.select(*REPORT_KEYS, *carry), partial(enrich, star=star, carry=carry)
+    return start_batch_append(narrow, database, SILVER, join, comment="Enriched reports", interval=interval, note=note)
+
+
+def known_ids(reports: DataFrame, star: Star, *, history: DataFrame | None = None) -> DataFrame:
+    """The four ids of the reports that match all tables of ``star``. For a stream, ``history`` shows the hot ids.
 
-    A dimension that gives none of them is only asked whether it has the id, which is far cheaper than a join.
-    The rows are those of :func:`enrich` as long as the dimensions' keys are unique.
+    A dimension is only asked whether it has the id, which is far cheaper than a join. The rows are those of
+    :func:`enrich` as long as the dimensions' keys are unique.
     """
-    joined, checked = [], {}
-    for key, dimension in arms(star).items():
-        if wanted := {name: own for name, own in dimension.sources.items() if name in attributes}:
-            joined.append(replace(dimension, columns=wanted))
-        else:
-            checked[key] = dimension
-    probed = _ids_to_probe(reports, history)
-    known = keep_known(report_ids(reports), _key_sets(reports.sparkSession, checked), history=probed)
-    return star_join(known, joined, history=probed).select(*REPORT_KEYS, *attributes)
-
-
-def enrich_by_position(reports: DataFrame, star: Star, *, history: DataFrame | None = None) -> DataFrame:
+    probed = _ids_to_probe(reports if history is None else history)
+    return keep_known(report_ids(reports), key_sets(reports.sparkSession, star), history=probed)
+
+
+def counted_known_ids(reports: DataFrame, star: Star) -> DataFrame:
+    """Like :func:`known_ids`, but a row stands for a number of ``reports``, for jobs that only count them."""
+    sets, ids = key_sets(reports.sparkSession, star), report_ids(reports)
+    if all(fits_broadcast(keys.words) for keys in sets.values()):
+        return keep_known(ids.withColumn("reports", F.lit(1)), sets)
+    # Each check is now a shuffle, so it pays to merge the reports with equal ids first.
+    merged = ids.groupBy(*REPORT_KEYS).agg(F.count("*").alias("reports"))
+    return keep_known(merged, sets, history=_ids_to_probe(reports))
+
+
+def enrich_by_position(reports: DataFrame, star: Star) -> DataFrame:
     """Silver rows for sources with aligned ids: the incident id finds the victim, and the area id the location."""
     victim_columns = {"dim_victim_id": VICTIMS.key, **VICTIM_COLUMNS}
     place_columns = {"dim_location_id": LOCATIONS.key, **PLACE_COLUMNS}
@@ -107,10 +124,10 @@ def enrich_by_position(reports: DataFrame, star: Star, *, history: DataFrame | N
         Dimension(star[VICTIMS], VICTIMS.key, "incident_id", victim_columns),
         Dimension(star[LOCATIONS], LOCATIONS.key, "population_facts_id", place_columns),
     ]
-    return star_join(reports.select(*REPORT_KEYS), dimensions, history=history)
+    return star_join(reports.select(*REPORT_KEYS), dimensions)
 
 
-def rejected_reports(reports: DataFrame, star: Star, *, history: DataFrame | None = None) -> DataFrame:
+def rejected_reports(reports: DataFrame, known: Mapping[str, KeySet]) -> DataFrame:
     """The reports that :func:`enrich` drops, each whole as the struct ``report``, with a status for each id.
 
     A status is 'missing' for a null id, 'malformed' for a victim id that is no number, 'unknown' for an id that
@@ -125,52 +142,55 @@ def rejected_reports(reports: DataFrame, star: Star, *, history: DataFrame | Non
         for key, status in STATUS_COLUMNS.items()
     ]
     whole = report_ids(reports.withColumn("report", F.struct(*reports.columns)), "report")
-    marked = mark_known(whole, _key_sets(reports.sparkSession, arms(star)), history=_ids_to_probe(reports, history))
+    marked = mark_known(whole, known, history=_ids_to_probe(reports))
     return marked.where(~F.least(*[f"known_{key}" for key in REPORT_KEYS])).select("report", *statuses)
 
 
-def start_screening(
-    reports: DataFrame, star: Star, database: Database, *, history: DataFrame | None = None, interval: str | None = None
-) -> StreamingQuery:
+def start_screening(reports: DataFrame, star: Star, database: Database, interval: str | None = None) -> StreamingQuery:
     """Send each streamed report to exactly one of two tables: enriched to silver, or whole to quarantine.
 
     The two are worked out apart, so that the senders' wide texts never travel through the joins that fetch attributes.
     """
-    accepted, rejected = enrich(reports, star, history=history), rejected_reports(reports, star, history=history)
+    known = key_sets(reports.sparkSession, star)
+
+    def screen(batch: DataFrame) -> DataFrame:
+        return enrich(batch, star).unionByName(rejected_reports(batch, known), allowMissingColumns=True)
+
     return start_split_append(
-        accepted.unionByName(rejected, allowMissingColumns=True),
+        reports,
         database,
         F.isnull("report"),
         Target(SCREENED_SILVER, SILVER_COLUMNS, "Enriched reports"),
-        Target(QUARANTINE, rejected.columns, "Reports that found no dimension row, and why"),
+        Target(QUARANTINE, ["report", *STATUS_COLUMNS.values()], "Reports that found no dimension row, and why"),
+        transform=screen,
         interval=interval,
     )
 
 
 def silver_ids(data: Snapshot, unchecked: DeclaredTable | None = None) -> DataFrame:
     """The ids of a snapshot's silver rows. A job that joins one dimension later anyway can leave it ``unchecked``."""
-    return enrich_partly(data.reports(), data.dimensions(without=unchecked))
+    return known_ids(data.reports(), data.dimensions(without=unchecked))
 
 
 def silver_enrich(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Stream the waiting reports into the silver table, and return that table."""
     data, database = Snapshot(spark, data_dir), database or Database.scratch(spark)
-    rows = enrich(data.report_stream(), data.dimensions(), history=data.reports())
-    start_append(rows, database, SILVER, comment="Enriched reports").awaitTermination()
+    start_enriching(data.report_stream(), data.dimensions(), database).awaitTermination()
     return database.read(SILVER)
 
 
 def silver_enrich_positional(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Stream the waiting reports into a silver table that trusts ids to be aligned, and return that table."""
     data, database = Snapshot(spark, data_dir), database or Database.scratch(spark)
-    rows = enrich_by_position(data.report_stream(), data.star([VICTIMS, LOCATIONS]), history=data.reports())
-    start_append(rows, database, POSITIONAL_SILVER, comment="Reports enriched by aligned ids").awaitTermination()
+    ids = data.report_stream().select(*REPORT_KEYS)
+    join = partial(enrich_by_position, star=data.star([VICTIMS, LOCATIONS]))
+    start_batch_append(ids, database, POSITIONAL_SILVER, join, comment="Enriched by aligned ids").awaitTermination()
     return database.read(POSITIONAL_SILVER)
 
 
 def stream_silver_quarantine(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Screen the waiting reports, and return the quarantined ones with the reasons."""
     data, database = Snapshot(spark, data_dir), database or Database.scratch(spark)
-    start_screening(data.report_stream(), data.dimensions(), database, history=data.reports()).awaitTermination()
+    start_screening(data.report_stream(), data.dimensions(), database).awaitTermination()
     reported = [f"report.{name}" for name in (*REPORT_KEYS, "file_name", "landed_at")]
     return database.read(QUARANTINE).select(*reported, *STATUS_COLUMNS.values())

@@ -10,29 +10,24 @@ from pyspark.sql import functions as F
 from tierhouse.runtime import folders
 from tierhouse.runtime.lineage import materialize, with_known_size
 from tierhouse.runtime.session import session_settings
-from tierhouse.runtime.sizes import estimated_bytes
 
 _WHOLE_FILES = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length bigint, content binary",
 }
-_BATCH_BYTES = 256 << 30
-_BATCHES_PER_BACKLOG = 4
+BATCH_BYTES = 256 << 30
 _SMALL_FILE_COST_BYTES = 128 << 10
 # By default a stream passes over files that are dated a week before the newest, as a late delivery may be.
 _ANY_AGE = "36500d"
 
 
-def stream_options(max_files: int | None = None, backlog: DataFrame | None = None) -> dict[str, str]:
-    """Options for a file stream that takes every file, in batches of bounded size so that a failure repeats little.
+def stream_options(max_files: int | None = None, max_bytes: int = BATCH_BYTES) -> dict[str, str]:
+    """Options for a file stream that takes every file, in batches of ``max_files`` or else of ``max_bytes``.
 
-    A batch that is joined or merged costs a pass over the other table, whatever its own size. So where the stored
-    ``backlog`` is given, batches grow with it, and working it off takes only a few.
+    A failure repeats no more than one batch, however large the backlog is.
     """
-    if max_files:
-        return {"maxFileAge": _ANY_AGE, "maxFilesPerTrigger": str(max_files)}
-    share = 0 if backlog is None else estimated_bytes(backlog) // _BATCHES_PER_BACKLOG
-    return {"maxFileAge": _ANY_AGE, "maxBytesPerTrigger": str(max(_BATCH_BYTES, share))}
+    limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": str(max_bytes)}
+    return {"maxFileAge": _ANY_AGE, **limit}
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -63,21 +58,30 @@ def _without_content(files: DataFrame) -> DataFrame:
     return listed.join(files.select(_file_name()), "file_name", "anti")
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: file_name, landed_at, file_text. Empty files are included, without a landed_at."""
+def read_text_files(spark: SparkSession, path: str, with_empty: bool = True) -> DataFrame:
+    """One row per file: file_name, landed_at, file_text. Empty files, if they are wanted, have no landed_at."""
     files = spark.read.load(path, **_WHOLE_FILES)
+    if not with_empty:
+        return _as_texts(files)
     empty = _without_content(files).withColumn("file_text", F.lit(""))
     return _as_texts(files).unionByName(empty, allowMissingColumns=True)
 
 
-def stream_text_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_text_files(
+    spark: SparkSession, folder: str, max_files: int | None = None, max_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """A stream with one row per file that lands: file_name, landed_at, file_text. Empty files give none."""
-    return _as_texts(spark.readStream.options(**stream_options(max_files)).load(folder, **_WHOLE_FILES))
+    return _as_texts(spark.readStream.options(**stream_options(max_files, max_bytes)).load(folder, **_WHOLE_FILES))
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The file_name of each file of no bytes, which Spark's readers pass over in silence."""
-    return _without_content(spark.read.load(folder, **_WHOLE_FILES))
+def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's readers pass over in silence: file_name, and 'empty' or 'hidden_name' as ``problem``.
+
+    A name that starts with a dot and doesn't end in .json is taken for a delivery that is still under way.
+    """
+    empty = _without_content(spark.read.load(folder, **_WHOLE_FILES)).withColumn("problem", F.lit("empty"))
+    hidden = folders.matching(spark, f"{folder}/{{_*,.*.json}}")
+    return empty.union(hidden.select(F.substring_index("path", "/", -1), F.lit("hidden_name")))
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:

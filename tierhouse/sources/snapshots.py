@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, LongType, StringType, StructField, Struc
 
 from tierhouse.model import DELIVERY_FIELDS, REPORT_FIELDS, REPORT_KEYS, STAR_TABLES, DeclaredTable, Star
 from tierhouse.runtime.session import run_together
-from tierhouse.sources.files import stream_options
+from tierhouse.sources.files import BATCH_BYTES, stream_options
 
 
 def _columns(**types: DataType) -> StructType:
@@ -37,10 +37,11 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables in ``folder``. Each may be a single Parquet file or a folder of them."""
+    """The tables in ``folder``. Each is a Parquet file or a folder of them, streamed ``batch_bytes`` at a time."""
 
     spark: SparkSession
     folder: str
+    batch_bytes: int = BATCH_BYTES
 
     def path(self, table: str) -> str:
         """Where a table's files are."""
@@ -71,7 +72,7 @@ class Snapshot:
         """A table as a stream of its files."""
         # The stream source refuses a path to a single file, but accepts a pattern that matches one.
         pattern = f"{self.folder}/{{{table}.parquet}}"
-        options = stream_options(max_files, backlog=self.table(table))
+        options = stream_options(max_files, self.batch_bytes)
         return self.spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
 
     def report_stream(self, max_files: int | None = None) -> DataFrame:

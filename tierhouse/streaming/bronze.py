@@ -10,42 +10,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tierhouse.sinks.database import Database
-from tierhouse.sources.files import empty_files, many_small_files, read_text_files, stream_options, stream_text_files
-from tierhouse.sources.json import explode_files, parsing_type, typed_fields
+from tierhouse.sinks.database import Database, Target
+from tierhouse.sources import files
+from tierhouse.sources.json import explode_fields, typed_fields
 from tierhouse.sources.json_schema import hinted_fields, infer_fields, stored_fields, to_schema
-from tierhouse.streaming.progress import measured
-from tierhouse.streaming.sinks import start_append
+from tierhouse.streaming.progress import BatchLog
+from tierhouse.streaming.sinks import GrowingTable, WrittenBatch, start_split_append
 
-_READABLE = "_readable"
-_AUDIT_COLUMNS = ("source_file", "receipt_time")
+OtherFields = Literal["drop", "typed", "text"]
+
+_AUDIT_COLUMNS = ("receipt_time", "source_file")
+# Every batch is written with these further columns, and divided into its two tables by the last.
+_OWN_COLUMNS = (*_AUDIT_COLUMNS, "file_problem", "_landed_at", "accepted")
+
+
+def _measure(batch: WrittenBatch) -> tuple[DataFrame, DataFrame]:
+    objects = batch.written.where(F.isnull("file_problem")).select("_landed_at")
+    return objects, objects
 
 
 @dataclass(frozen=True)
 class Bronze:
-    """One row per landed object, with its ``receipt_time`` and ``source_file``.
+    """The table ``name``, with one row per landed object and its ``receipt_time`` and ``source_file``.
 
-    The columns are the ``hints``. With ``other_fields`` set to 'typed' or 'text', they also include all further
-    fields that occur in the folder at the first start. Either way the schema is stored for later starts.
+    The columns are the ``hints``, spelt exactly so. With ``other_fields`` set to 'typed' or 'text', they also include
+    all further fields that occur in the folder at the first start, and names match in any case; a field that is named
+    like an audit column gets an underscore. Either way the schema is stored for later starts.
 
-    The stream writes objects and a note for each unreadable file to a single intake table, so files are parsed
-    once and both outcomes are committed together. The catalog shows the two as ``<name>`` and ``<name>_unreadable``.
+    The table ``<name>_unreadable`` lists the files that gave no objects because they are 'damaged' or 'empty', or have
+    a 'hidden_name'. Both are ordinary tables, for SQL and for ``readStream.table`` alike.
     """
 
     database: Database
     landing_folder: str
     hints: StructType
     name: str = "bronze"
-    other_fields: Literal["drop", "typed", "text"] = "drop"
-
-    @property
-    def intake(self) -> str:
-        """The table that the stream appends to."""
-        return f"{self.name}_intake"
+    other_fields: OtherFields = "drop"
+    batch_bytes: int = files.BATCH_BYTES
 
     @property
     def unreadable(self) -> str:
-        """The view of the files that the stream has rejected."""
+        """The name of the table of unreadable files."""
         return f"{self.name}_unreadable"
 
     def schema(self) -> StructType:
@@ -55,54 +60,63 @@ class Bronze:
         def work_out() -> DataFrame:
             if self.other_fields == "drop":
                 return hinted_fields(spark, self.hints)
-            return infer_fields(read_text_files(spark, self.landing_folder), self.hints)
+            return infer_fields(files.read_text_files(spark, self.landing_folder, with_empty=False), self.hints)
 
-        location = f"{self.database.current_folder(self.intake)}/_schema"
+        location = f"{self.database.current_folder(self.name)}/_schema"
         return to_schema(stored_fields(spark, location, work_out), typed=self.other_fields != "text")
 
-    def start(self, interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        """Start ingesting the files that no earlier run has taken."""
+    def start(
+        self, interval: str | None = None, max_files: int | None = None, log: BatchLog | None = None
+    ) -> StreamingQuery:
+        """Start ingesting the files that no earlier run has taken. Each is parsed once, for both tables."""
         fields = self.schema()
-        files = stream_text_files(self.database.spark, self.landing_folder, max_files)
-        items = explode_files(files, parsing_type(fields))
-        has_item = F.col("item").isNotNull()
-        rows = (
-            measured(items, F.when(has_item, F.col("landed_at").cast("timestamp")))
-            .where(has_item | ~F.col("readable"))
-            .select(
-                *typed_fields(fields),
-                F.current_timestamp().alias("receipt_time"),
-                F.col("file_name").alias("source_file"),
-                F.col("readable").alias(_READABLE),
-            )
+        landed = files.stream_text_files(self.database.spark, self.landing_folder, max_files, self.batch_bytes)
+        items = explode_fields(landed, fields, any_case=self.other_fields != "drop")
+        rows = items.where(F.isnotnull("item_no") | ~F.col("readable")).select(
+            *typed_fields(fields, taken=_OWN_COLUMNS),
+            F.current_timestamp().alias("receipt_time"),
+            F.col("file_name").alias("source_file"),
+            F.when(~F.col("readable"), "damaged").alias("file_problem"),
+            F.col("landed_at").alias("_landed_at"),
+        )
+        return start_split_append(
+            rows,
+            self.database,
+            F.isnull("file_problem"),
+            Target(self.name, [*rows.columns[: len(fields)], *_AUDIT_COLUMNS], "Landed objects"),
+            Target(self.unreadable, ["source_file", "file_problem", "receipt_time"], "Files that can't be read"),
+            interval=interval,
+            note=log and log.note(self.name, _measure),
         )
-        query = start_append(rows, self.database, self.intake, comment="Landed objects", interval=interval)
-        if not self.database.exists(self.name):
-            self.database.create_view(self.unreadable, self.intake, _AUDIT_COLUMNS, f"NOT {_READABLE}")
-            self.database.create_view(self.name, self.intake, rows.drop(_READABLE).columns, _READABLE)
-        return query
+
+    def report_passed_over(self) -> None:
+        """Add the files that never reach a batch, because Spark's listing leaves them out, to the unreadable ones."""
+        found = files.passed_over_files(self.database.spark, self.landing_folder).toDF("source_file", "file_problem")
+        new = found.join(self.unreadable_files(), "source_file", "anti")
+        GrowingTable(self.database, self.unreadable).append(new.withColumn("receipt_time", F.current_timestamp()))
 
     def catch_up(self, max_files: int | None = None) -> None:
         """Ingest the files that are waiting, then stop."""
-        with many_small_files(self.database.spark):
-            self.start(max_files=max_files).awaitTermination()
+        with files.many_small_files(self.database.spark):
+            query = self.start(max_files=max_files)
+            try:
+                self.report_passed_over()
+            finally:
+                query.awaitTermination()
 
     def read(self) -> DataFrame:
         """The objects ingested so far."""
-        return self.database.read(self.intake).where(_READABLE).drop(_READABLE)
+        return self.database.read(self.name)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        """The objects as a stream for the next tier, which sees only committed batches."""
-        options = stream_options(max_files, backlog=self.database.read(self.intake))
-        reader = self.database.spark.readStream.options(**options)
-        return reader.table(self.database.qualified(self.intake)).where(_READABLE).drop(_READABLE)
+        """The objects as a stream for the next tier."""
+        reader = self.database.spark.readStream.options(**files.stream_options(max_files, self.batch_bytes))
+        return reader.table(self.database.qualified(self.name))
 
     def unreadable_files(self) -> DataFrame:
-        """The files that were rejected, and when. Empty files never reach a batch, and have no receipt_time."""
-        rejected = self.database.read(self.intake).where(~F.col(_READABLE)).select(*_AUDIT_COLUMNS)
-        empty = empty_files(self.database.spark, self.landing_folder).toDF("source_file")
-        return rejected.unionByName(empty, allowMissingColumns=True)
+        """The files that gave no objects, why, and when that was found."""
+        return self.database.read(self.unreadable)
 
     def clear(self) -> None:
         """Forget the rows, the stored schema and the stream's progress."""
-        self.database.clear(self.name, self.unreadable, self.intake)
+        self.database.clear(self.name, self.unreadable)

@@ -1,8 +1,8 @@
 """Dropping rows that a stream has delivered before, without a time limit.
 
 ``dropDuplicates`` without a watermark would keep a second copy of the whole table as state, and send all copies of
-a row to one task. Here the table itself is the memory. A row can only repeat one of its own period, so a batch is
-compared with just those partitions, and copies are merged before they are shuffled.
+a row to one task. Here the table itself is the memory: each row is stored with a fingerprint, and a batch reads only
+that column, and only in the periods that it has rows for. Copies within a batch are merged before they are shuffled.
 """
 
 from __future__ import annotations
@@ -11,23 +11,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.runtime.sizes import fits_broadcast
+from tierhouse.operators.joins import Dimension, star_join
 from tierhouse.sinks.database import Database
-from tierhouse.streaming.sinks import BATCH_ID, start_batch_append
+from tierhouse.streaming.sinks import start_batch_append
 
-PERIOD = "period"
-_MOST_PERIODS = 256
+PERIOD, FINGERPRINT = "period", "fingerprint"
+_MOST_PERIODS = 4096
 
 
-def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that aren't among those ``seen``, null being equal to null."""
-    fingerprint = F.xxhash64(*rows.columns)
-    fingerprints = rows.select(fingerprint.alias("_fingerprint")).distinct()
-    if fits_broadcast(fingerprints):
-        # A small batch then costs a scan of the rows seen, but no shuffle of them.
-        seen = seen.join(fingerprints, fingerprint == F.col("_fingerprint"), "semi")
-    both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
-    return both.groupBy(*rows.columns).agg(F.max("_seen").alias("_seen")).where(~F.col("_seen")).drop("_seen")
+def fingerprint(*columns: str) -> Column:
+    """The SHA-256 of some plain columns, in which a null, an empty text and the place of each value all count."""
+    texts = [F.col(name).cast("string") for name in columns]
+    return F.unhex(F.sha2(F.concat_ws(",", *[F.concat_ws(":", F.octet_length(text), text) for text in texts]), 256))
+
+
+def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``rows`` whose fingerprint isn't ``stored`` in their period."""
+    periods = [row[PERIOD] for row in rows.select(PERIOD).distinct().collect()]
+    seen = stored.where(F.col(PERIOD).isin(periods))
+    return star_join(rows, [Dimension(seen, FINGERPRINT, FINGERPRINT, how="anti")]).distinct()
 
 
 def start_distinct_append(
@@ -35,20 +37,17 @@ def start_distinct_append(
 ) -> StreamingQuery:
     """Append each row to ``table`` the first time it is seen, in this run or any earlier one.
 
-    ``period`` is a whole number that depends only on the row, such as the month in which it was written.
+    ``period`` is a whole number that depends only on the row, such as the week in which it was written.
     """
 
-    def first_seen(batch: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return batch.distinct()
-        periods = [row[PERIOD] for row in batch.select(PERIOD).distinct().collect()]
-        seen = database.read(table).where((F.col(BATCH_ID) < batch_id) & F.col(PERIOD).isin(periods))
-        return unseen_rows(batch, seen.drop(BATCH_ID))
+    def first_seen(batch: DataFrame) -> DataFrame:
+        rows = batch.withColumns(layout)
+        return rows if batch.isStreaming else unseen_rows(rows, database.read(table))
 
-    rows = stream.withColumn(PERIOD, F.coalesce(F.pmod(period, _MOST_PERIODS), F.lit(0)))
-    return start_batch_append(rows, database, table, first_seen, partition_by=PERIOD, interval=interval)
+    layout = {FINGERPRINT: fingerprint(*stream.columns), PERIOD: F.coalesce(F.pmod(period, _MOST_PERIODS), F.lit(0))}
+    return start_batch_append(stream, database, table, first_seen, partition_by=PERIOD, interval=interval)
 
 
 def read_distinct(database: Database, table: str) -> DataFrame:
     """What :func:`start_distinct_append` has stored, without the columns that lay the table out."""
-    return database.read(table).drop(BATCH_ID, PERIOD)
+    return database.read(table).drop(FINGERPRINT, PERIOD)

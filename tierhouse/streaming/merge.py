@@ -1,82 +1,120 @@
 """Keeping a stored aggregate current from a stream, however late its rows come.
 
-No row may be dropped for lateness, so a streaming aggregation could never evict its state, and would hold a
-second copy of the whole table. Here the table itself is the state: each micro-batch is combined with just the
-partitions that it touches. The batches stay free to adapt to skew, and the cluster can change its size between runs.
+No row may be dropped for lateness, so a streaming aggregation could never evict its state. Merging each batch into the
+table would rewrite most of it, since a batch's keys are spread all over. So a batch only appends its own aggregates,
+and a view folds them with the earlier ones. When the appended ones have outgrown the rest, all are folded into one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.operators.constants import empty_like
+from tierhouse.operators.joins import Dimension, star_join
+from tierhouse.runtime import folders
+from tierhouse.runtime.lineage import intermediate_tables, materialize
 from tierhouse.sinks.database import Database
-from tierhouse.sinks.partitioned import PartitionedTable
 from tierhouse.streaming.sinks import writer_for
 
-KEY_RANGE = "key_range"
-# A range is wider than the narrowest by one part in this many of its keys' size.
-_RANGE_GROWTH = 64
-
-Transform = Callable[[DataFrame], DataFrame]
+BATCH_ID = "batch_id"
+_APPENDED, _FOLDED = "new", "all"
+# Every part is a partition in the catalog, and at least one file to open.
+_MOST_PARTS = 256
 
 
 @dataclass(frozen=True, eq=False)
 class RunningAggregate:
-    """A table of aggregates that can be brought up to date from new rows alone.
-
-    ``prepare`` turns stream rows into partial aggregates, which have some of the table's columns, such as a key and
-    a count of 1. ``combine`` folds partial aggregates, new and stored alike, into the table's rows.
+    """The view ``table`` over the stored ``<table>_parts``, which is brought up to date from new rows alone.
 
-    The table is partitioned into ranges of the whole number ``range_key``, which must be the same for all rows that
-    ``combine`` brings together. Ids and dates grow with time, so a batch usually touches few ranges. Ranges widen as
-    keys grow: there are never more than a few thousand, however large the table gets. A small table needs none.
+    ``prepare`` turns a batch into partial aggregates, such as a key and a count, and ``lookups`` add attributes of
+    dimensions to them. ``totals`` are the SQL aggregates that fold those per value of ``keys``. They must give the same
+    on their own results, and may use ``batch_id`` to tell newer from older. ``shown`` are the view's columns in SQL.
     """
 
     table: str
-    prepare: Transform
-    combine: Transform
-    range_key: Column | None = None
-    narrowest_range: int = 1 << 16
-
-    def start(self, stream: DataFrame, database: Database, interval: str | None = None) -> StreamingQuery:
-        """Start the upkeep. A batch that is replayed after a stop is recognised by its number and skipped."""
-        schema = self._table_rows(self.prepare(empty_like(stream))).schema
-        table = PartitionedTable(database, self.table, schema, KEY_RANGE)
+    prepare: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
+    totals: Mapping[str, str]
+    lookups: Sequence[Dimension] = ()
+    shown: Sequence[str] = ("*",)
 
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            if batch_id <= table.last_write:
-                return
-            partials = self.prepare(batch)
-            if not table.is_empty():
-                partials = partials.unionByName(table.read(self._touched(partials)).select(*partials.columns))
-            table.replace(self._table_rows(partials).hint("rebalance", KEY_RANGE), batch_id)
+    @property
+    def parts(self) -> str:
+        """The name of the table of partial aggregates."""
+        return f"{self.table}_parts"
 
-        return writer_for(stream, database, self.table, interval).foreachBatch(merge).start()
+    def start(self, stream: DataFrame, database: Database, interval: str | None = None) -> StreamingQuery:
+        """Start the upkeep. A batch that is replayed after a stop is recognised by its number, and only shown."""
+        root, own = database.current_folder(self.table), folders.OwnFolders(database.spark)
+        if not database.exists(self.table):
+            schema = self._fold(star_join(self.prepare(stream), self.lookups).withColumn(BATCH_ID, F.lit(0))).schema
+            database.attach(self.parts, schema.add(BATCH_ID, "long"), root, partition_by=[BATCH_ID])
+            self._show(database, self._live_parts(database))
+        superseded: list[str] = []
+
+        def take_in(batch: DataFrame, number: int) -> None:
+            earlier = self._live_parts(database)
+            if number not in earlier:
+                sizes = [folders.size(database.spark, folder) for folder in earlier.values()]
+                kind = _FOLDED if len(sizes) >= _MOST_PARTS or sum(sizes[1:]) > sum(sizes[:1]) else _APPENDED
+                folder = own.new(root, prefix=f"{number:012d}-{kind}-")
+                self._write(batch, number, list(earlier) if kind == _FOLDED else [], database, folder)
+            live = self._live_parts(database)
+            self._show(database, live)
+            if replaced := earlier.keys() - live.keys():
+                database.drop_partitions(self.parts, [BATCH_ID], [(part,) for part in replaced])
+                # Replaced parts stay until the next folding, for readers that are under way.
+                while superseded:
+                    own.discard(superseded.pop())
+                superseded.extend(earlier[part] for part in replaced)
+
+        return writer_for(stream, database, self.table, interval).foreachBatch(take_in).start()
 
     def read(self, database: Database) -> DataFrame:
         """The aggregates as they stand."""
-        return database.read(self.table).drop(KEY_RANGE)
+        database.refresh(self.parts)
+        return database.read(self.table)
 
     def catch_up(self, stream: DataFrame, database: Database) -> DataFrame:
-        """Take in all rows that are waiting, and return the stored table."""
+        """Take in all rows that are waiting, and return the aggregates."""
         self.start(stream, database).awaitTermination()
         return self.read(database)
 
-    def _range(self) -> Column:
-        key = F.lit(0) if self.range_key is None else self.range_key
-        size = F.abs(key / (self.narrowest_range * _RANGE_GROWTH))
-        return F.coalesce(F.floor(F.log1p(size) * _RANGE_GROWTH), F.lit(0))
-
-    def _table_rows(self, partials: DataFrame) -> DataFrame:
-        return self.combine(partials).withColumn(KEY_RANGE, self._range())
-
-    def _touched(self, partials: DataFrame) -> list[int]:
-        if self.range_key is None:
-            return [0]
-        return [row[0] for row in partials.select(self._range()).distinct().collect()]
+    def _fold(self, partials: DataFrame) -> DataFrame:
+        return partials.groupBy(*self.keys).agg(*[F.expr(total).alias(name) for name, total in self.totals.items()])
+
+    def _write(self, batch: DataFrame, number: int, folded: Sequence[int], database: Database, folder: str) -> None:
+        """Store a batch's aggregates, together with the ``folded`` earlier parts."""
+        with intermediate_tables():
+            rows = self.prepare(batch)
+            if self.lookups:
+                # Lookups read their rows several times, and cut the dimensions down if the rows prove to be few.
+                rows = star_join(materialize(rows), self.lookups)
+            rows = rows.withColumn(BATCH_ID, F.lit(number))
+            if folded:
+                earlier = database.read(self.parts).where(F.col(BATCH_ID).isin(folded))
+                rows = rows.select(*earlier.columns).union(earlier)
+            database.write_folder(self._fold(rows), folder)
+
+    def _live_parts(self, database: Database) -> dict[int, str]:
+        """The folders of the last folded batch and of all later ones, in order, by the batches' numbers."""
+        root, found = database.current_folder(self.table), {}
+        for name in reversed(folders.children(database.spark, root)):
+            number, kind, *_ = name.split("-")
+            if folders.is_complete(database.spark, f"{root}/{name}"):
+                found[int(number)] = f"{root}/{name}"
+                if kind == _FOLDED:
+                    break
+        return dict(reversed(found.items()))
+
+    def _show(self, database: Database, live: Mapping[int, str]) -> None:
+        """Point the view at the live parts. That is one catalog update, so no reader sees half a batch."""
+        database.add_partitions(self.parts, [BATCH_ID], {(number,): folder for number, folder in live.items()})
+        keys, totals = ", ".join(self.keys), ", ".join(f"{total} AS {name}" for name, total in self.totals.items())
+        is_live = f"{BATCH_ID} BETWEEN {min(live, default=0)} AND {max(live, default=-1)}"
+        folded = f"SELECT {keys}, {totals} FROM {database.qualified(self.parts)} WHERE {is_live} GROUP BY {keys}"
+        database.create_view(self.table, f"SELECT {', '.join(self.shown)} FROM ({folded})")
