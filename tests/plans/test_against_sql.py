@@ -17,6 +17,7 @@ from tierhouse.plans import (
     live_tables_sql,
     profiles_sql,
     reconciliation_sql,
+    revisions_sql,
     schemas_sql,
     silver_sql,
     warehouse_sql,
@@ -34,6 +35,8 @@ JOINING = {
     "silver_enrich_positional": silver_sql.POSITIONALLY_ENRICHED_REPORTS,
     "stream_silver_quarantine": silver_sql.QUARANTINED_REPORTS,
     "silver_late_dimension_backfill": late_dimensions_sql.BACKFILLED_SILVER,
+    "silver_restatement": revisions_sql.RESTATED_SILVER,
+    "victim_dimension_history": revisions_sql.VICTIM_VERSIONS,
     "gold_victim_counts": gold_sql.VICTIM_COUNTS,
     "gold_incident_detail": gold_sql.INCIDENT_DETAIL,
     "stream_gold_area_counts": live_tables_sql.AREA_CAUSE_COUNTS,

@@ -18,11 +18,12 @@ from tierhouse.plans import (
     key_audits,
     late_dimensions,
     late_dimensions_sql,
+    revisions,
     schemas,
     warehouse,
     warehouse_sql,
 )
-from tierhouse.sources.snapshots import Snapshot
+from tierhouse.sources.snapshots import SCHEMAS, Snapshot
 
 
 def csv_file(dataset, *lines):
@@ -132,6 +133,31 @@ def test_held_reports_are_released_once_even_after_an_interruption(spark, databa
         assert values_of(database.read(late_dimensions.HELD)) == [None, 32]
 
 
+def test_a_second_backfill_gives_every_row_the_same_pass(spark, database, medium_snapshot):
+    first = rows_of(late_dimensions.silver_late_dimension_backfill(spark, medium_snapshot, database))
+    second = rows_of(late_dimensions.silver_late_dimension_backfill(spark, medium_snapshot, database))
+    assert first == second and {row[-1] for row in first} == {1, 2}
+
+
+def test_corrections_reach_stored_silver_once_and_can_be_taken_back(spark, database, tmp_path):
+    known = dict.fromkeys(["victims", "locations", "population_facts", "incident_facts"], [(30, "old"), (31, "old")])
+    lines = csv_file("cause", '30,"",new,', "30,later,,", "31,old,,", "99,unknown,,")
+    snapshot = write_snapshot(tmp_path, incident_reports=[report(30), report(31)], extract_lines=lines, **known)
+    for _ in range(2):
+        silver = revisions.silver_restatement(spark, snapshot, database)
+        assert [row[4:] for row in rows_of(silver)] == [(None, "new", None, True), ("old", None, None, False)]
+        assert rows_of(database.read("incident_facts")) == [(30, None, "new", None), (31, "old", None, None)]
+    taken_back = table(spark, SCHEMAS["extract_lines"], *csv_file("cause", "30,old,,"))
+    assert rows_of(revisions.restate(taken_back, database).select("victim_name", "restated")) == [("old", False)] * 2
+
+
+def test_a_long_number_is_too_long_rather_than_shortened(spark, tmp_path):
+    text = '[{"location_ID": 30, "latitude": 1.%s}]' % ("3" * 60)
+    snapshot = write_snapshot(tmp_path, stream_files=[("a", None, text)])
+    (row,) = schemas.conform_to_declared_schema(spark, snapshot).collect()
+    assert (len(row.latitude), row.verdict) == (62, "too_long")
+
+
 def test_a_release_is_replaced_under_a_running_stream(spark, database, tmp_path):
     data = Snapshot(spark, write_snapshot(tmp_path, incident_reports=[report(30), report(31)]))
     first = table(spark, POPULATION.schema, {"population_id": 30, "poverty_rate": " 1.5"})

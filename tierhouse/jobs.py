@@ -22,6 +22,7 @@ from tierhouse.plans import (
     live_tables,
     profiles,
     reconciliation,
+    revisions,
     schemas,
     silver,
     warehouse,
@@ -52,6 +53,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         dimension_upkeep.agency_dimension_build,
         dimension_upkeep.victim_key_lookup,
         dimension_upkeep.victim_dimension_upsert,
+        revisions.victim_dimension_history,
     ),
     "Document queries": (
         area_documents.collection_schema_inference,
@@ -62,6 +64,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         area_documents.find_nested_pattern,
         area_documents.find_missing_or_null,
         area_documents.find_sort_only,
+        area_documents.find_arrays_and_subdocuments,
     ),
     "The wide fact": (
         warehouse.warehouse_fact_build,
@@ -86,6 +89,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         silver.silver_enrich_positional,
         silver.stream_silver_quarantine,
         late_dimensions.silver_late_dimension_backfill,
+        revisions.silver_restatement,
     ),
     "Gold reports": (
         gold.gold_victim_counts,
