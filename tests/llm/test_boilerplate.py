@@ -37,6 +37,7 @@ def test_odd_rows_lose_only_what_enough_sites_share(spark):
     given = with_clashes(table(spark, DOCUMENTS, *rows))
     cleaned = remove_boilerplate(given, fewest_sites=3)
     assert cleaned.columns == [*given.columns, "n_removed_lines"]
+    assert cleaned.where("length(text) > 1000").count() == 1
     assert rows_of(cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")) == [
         (None, "\nown", 3, 1),
         (1, "\nown\r", 4, 2),

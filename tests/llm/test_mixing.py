@@ -32,7 +32,7 @@ def test_odd_rows_are_classified(spark):
     assert [row.n_tokens for row in found] == [0, 0, 300_001]
     assert found[0].posteriors == found[1].posteriors == pytest.approx([0.75, 0.25, 0])
     assert found[2].posteriors != found[0].posteriors and sum(found[2].posteriors) == pytest.approx(1)
-    assert DomainClassifier.learn(labelled.limit(0), ["a", "b"]).classify(rows).first().posteriors == [0.5, 0.5]
+    assert DomainClassifier.learn(labelled.limit(0), ["a", "b"]).classify(rows).first().posteriors == [1, 0]
 
 
 def test_the_job_meets_the_weights(spark, medium_snapshot):

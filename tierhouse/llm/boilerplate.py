@@ -84,8 +84,13 @@ def remove_boilerplate(
     )
     is_own = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_text") == F.col("document"))
     joined = rows.join(losses, is_own, "left").withColumn("lines", _split(f"row.{text}"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "lost")
-    shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+
+    def without_lost(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "lost")
+        return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+
+    # As the argument of a lambda, a text is split once and not for each line, wherever Spark copies the expression.
+    shortened = F.transform(F.array("lines"), without_lost)[0]
     cleaned = (
         F.col("row")
         .withField(text, F.when(F.col("lost").isNull(), F.col(f"row.{text}")).otherwise(shortened))

@@ -79,14 +79,14 @@ class DomainClassifier:
     ) -> DomainClassifier:
         """Learn from all rows whose label is one of ``domains``.
 
-        A domain without examples is never predicted. Without any examples, all domains are equally likely.
+        A domain without examples is never predicted. Without any examples, everything is of the first domain.
         """
         if not 0 < len(set(domains)) == len(domains) <= MOST_DOMAINS:
             raise ValueError(f"There are between 1 and {MOST_DOMAINS} domains, each named once")
         number = F.array_position(constant_array(domains, "string"), F.col(domain).cast("string")) - 1
         numbered = labelled.select(F.col(text).cast("string").alias("text"), number.alias("domain"))
         counts = _counts(numbered.where(F.col("domain") >= 0), len(domains))
-        examples = counts[:, _DOCUMENT] if counts.any() else np.ones(len(domains))
+        examples = counts[:, _DOCUMENT] if counts.any() else np.eye(len(domains))[0]
         log_priors = np.where(examples > 0, np.log(examples.clip(1)), -np.inf)
         return cls(tuple(domains), log_priors, _word_weights(counts[:, :FEATURES]))
 

@@ -16,7 +16,7 @@ from tierhouse.llm.mixing import fit_mixture
 from tierhouse.llm.multi_index import approximate_top_k
 from tierhouse.llm.near_duplicates import Likeness, find_near_duplicates
 from tierhouse.llm.repeated_spans import remove_repeated_spans
-from tierhouse.llm.tables import keep_ids, read_table
+from tierhouse.llm.tables import has_table, keep_ids, read_table
 from tierhouse.llm.tokenization import Tokenizer
 from tierhouse.llm.warc import read_archives, write_archives
 from tierhouse.runtime.folders import scratch_folder
@@ -32,11 +32,16 @@ def default_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokeniz
 
 
 def labelled_domains(spark: SparkSession, data_dir: str) -> DomainClassifier:
-    """Learn the domains of :data:`DOMAIN_WEIGHTS` from all documents whose labels decide one."""
+    """Learn the domains of :data:`DOMAIN_WEIGHTS` from all documents whose labels decide one.
+
+    In a corpus without labels, every document counts as clean.
+    """
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    if not has_table(spark, data_dir, "labels"):
+        return DomainClassifier.learn(texts.withColumn("domain", F.lit(None)), list(DOMAIN_WEIGHTS))
     is_clean = (F.col("toxic") == 0) & (F.col("quality") == 1)
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").when(is_clean, "clean")
     labels = read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
-    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return DomainClassifier.learn(keep_ids(texts, "doc_id", labels).join(labels, "doc_id"), list(DOMAIN_WEIGHTS))
 
 
@@ -118,3 +123,17 @@ def repeated_span_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+JOBS = (
+    archived_pages,
+    document_languages,
+    document_licenses,
+    texts_without_boilerplate,
+    near_duplicate_groups,
+    repeated_span_digests,
+    mixing_rates,
+    token_digests,
+    exact_neighbours,
+    approximate_neighbours,
+)

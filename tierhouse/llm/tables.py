@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.operators.keysets import KeySet, are_unique, keep_known, keep_unknown
+from tierhouse.runtime import folders
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether a corpus folder has ``<table>.parquet``."""
+    return folders.exists(spark, f"{data_dir}/{table}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``<table>.parquet`` of a corpus folder, with the columns that its files have."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")

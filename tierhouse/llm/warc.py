@@ -136,6 +136,7 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
     Of pages with equal payloads, the one with the smallest id is a response, and the others are revisits of it. A null
     html is empty, a null url is ``about:blank``, and characters that no URI may hold are percent-encoded. Rows without
     an id take no part, rows that share one count as the one with the greatest html, and other columns are ignored.
+    Pages of any length are stored whole, and no pages give an archive without records.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     pages = one_row_per_id(pages, page_id=F.col("page_id"), payload=payload, url=F.col("url").cast("binary"))
