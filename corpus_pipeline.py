@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from tierhouse.llm.boilerplate import remove_boilerplate
 from tierhouse.llm.jobs import DOMAIN_WEIGHTS, default_tokenizer, labelled_domains
 from tierhouse.llm.language_id import UNDETERMINED, LanguageFilters
-from tierhouse.llm.mixing import fit_mixture
+from tierhouse.llm.mixing import domain_tokens, fit_mixture
 from tierhouse.llm.near_duplicates import drop_near_duplicates
 from tierhouse.llm.tables import DOCUMENT_COLUMNS, keep_ids, read_table
 from tierhouse.runtime.lineage import intermediate_tables, materialize
 
 LEAST_LANGUAGE_SCORE = 0.4
+# A dropped document was clean with some probability, so the target of all clean tokens can only be approached.
+MIXING_TOLERANCE = 0.005
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,13 +57,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the documents to the largest corpus with the wanted shares of domains that repeats none of them.
+    """Thin out the low-quality and toxic documents to their wanted shares beside all the clean text. None is repeated.
 
     The domains are learned from the corpus folder's labels. Documents without an id go, and rows that share one go or
     stay together.
     """
     classified = materialize(labelled_domains(spark, sf_dir).classify(docs.select("doc_id", "text")).drop("text"))
-    mixture = fit_mixture(classified, list(DOMAIN_WEIGHTS.values()), highest_rate=1)
+    supply = dict(zip(DOMAIN_WEIGHTS, domain_tokens(classified, len(DOMAIN_WEIGHTS)), strict=True))
+    total = supply["clean"] / DOMAIN_WEIGHTS["clean"]
+    # A domain that is short of its share gives all it has. No clean text is dropped to make up for that.
+    targets = [min(supply[domain], weight * total) for domain, weight in DOMAIN_WEIGHTS.items()]
+    mixture = fit_mixture(classified, targets, sum(targets), highest_rate=1, tolerance=MIXING_TOLERANCE)
     return keep_ids(docs.select(*DOCUMENT_COLUMNS), "doc_id", mixture.sample(classified))
 
 

@@ -93,6 +93,11 @@ def _domain_totals(
     return np.bincount(cells.to_numpy(), tokens.to_numpy(), domains * columns).reshape(domains, columns).astype(float)
 
 
+def domain_tokens(classified: DataFrame, domains: int) -> np.ndarray:
+    """The tokens that each domain is expected to give if every document is taken once."""
+    return _domain_totals(classified, domains, 1, lambda memberships: np.ones((len(memberships), 1))).ravel()
+
+
 def _descend(classified: DataFrame, mixture: Mixture, metric: np.ndarray) -> Mixture | None:
     """The mixture after its best step, or None if no step brings it noticeably closer to the targets."""
 
@@ -127,12 +132,12 @@ def fit_mixture(
     rate. The fit ends when :attr:`Mixture.error` is within ``tolerance``. Where the targets can't be met, it warns, and
     gives the rates that come closest. The weight of a domain without any tokens goes to the others.
 
-    Every row counts, repeated ones too, but those without tokens have no influence. Null posteriors count as 0. No rows
-    give a mixture with no tokens.
+    Every row counts, repeated ones too, but those without tokens have no influence. Null posteriors count as 0. No rows,
+    or no positive weight, give a mixture with no tokens.
     """
     shares = np.array(weights, float)
-    if not (np.isfinite(shares).all() and (shares >= 0).all() and shares.any()):
-        raise ValueError("Weights are finite and not negative, and at least one is positive")
+    if not (np.isfinite(shares).all() and (shares >= 0).all()):
+        raise ValueError("Weights are finite and not negative")
     if highest_rate <= 0 or (total_tokens or 0) < 0:
         raise ValueError("The highest rate is positive, and the total isn't negative")
 
