@@ -79,6 +79,11 @@ def test_projections(documents, projection, expected):
     assert (row[0], json.loads(row[1])) == ("object", expected)
 
 
+def test_arrays_can_be_taken_as_single_values(documents):
+    found = find_each(documents, {"item": {"v": 5}, "whole": {"v": [5]}}, search_arrays=False)
+    assert rows_of(found) == [("item", "five"), ("whole", "array")]
+
+
 def test_paths_lead_through_arrays_and_nested_values_compare_in_order(spark):
     texts = {"a": '{"v": [{"w": [1, 2]}, {"w": {"x": 1, "y": {}}}]}', "b": '{"v": {"w": {"y": {}, "x": 1}}}'}
     filters = {

@@ -43,14 +43,17 @@ def find(
     conditions: Mapping[str, Any] | None = None,
     projection: Mapping[str, int] | None = None,
     sort: Sequence[tuple[str, int]] | None = None,
+    *,
+    search_arrays: bool = True,
 ) -> DataFrame:
     """Query a collection (doc_id, doc_text). Fields are named by dotted paths, and ``_id`` is the doc_id.
 
     The result has ``doc_id`` unless the projection excludes it, and the projected document as the variant
     ``doc``. Without a projection it also has ``doc_text``. With a sort, given as (path, 1 or -1) pairs, the
-    rows come in that order, ties by doc_id, and are numbered from 1 in ``sort_position``.
+    rows come in that order, ties by doc_id, and are numbered from 1 in ``sort_position``. Without
+    ``search_arrays`` an array is a single value, for collections in which a list is a mistake.
     """
-    found = parse_documents(documents).where(matches(conditions or {}))
+    found = parse_documents(documents).where(matches(conditions or {}, search_arrays))
     body = [_project(projection).alias("doc")] if projection else [F.col("doc_text"), F.col("doc")]
     if not sort:
         found = found.select("doc_id", *body)
@@ -62,16 +65,18 @@ def find(
     return found if (projection or {}).get(_ID, 1) else found.drop("doc_id")
 
 
-def find_each(documents: DataFrame, filters: Mapping[str, Mapping[str, Any]]) -> DataFrame:
+def find_each(
+    documents: DataFrame, filters: Mapping[str, Mapping[str, Any]], *, search_arrays: bool = True
+) -> DataFrame:
     """Run several named filters in one pass: per filter that a document meets, its name and all but the doc_text."""
-    met = F.array(*[F.when(matches(conditions), name) for name, conditions in filters.items()])
+    met = F.array(*[F.when(matches(conditions, search_arrays), name) for name, conditions in filters.items()])
     names = F.explode(F.array_compact(met)).alias("filter_name")
     return parse_documents(documents).select(names, *documents.drop("doc_text").columns)
 
 
-def matches(conditions: Mapping[str, Any]) -> Column:
+def matches(conditions: Mapping[str, Any], search_arrays: bool = True) -> Column:
     """A filter document as a condition on parsed documents. An unknown operator raises ``ValueError``."""
-    return _all([_entry(name, operand) for name, operand in conditions.items()])
+    return _all([_entry(name, operand, search_arrays) for name, operand in conditions.items()])
 
 
 def _all(tests: Sequence[Column]) -> Column:
@@ -189,11 +194,14 @@ def _somewhere(value: _Value, path: Sequence[str], test: _Test) -> Column:
     return F.when(value.items.isNull(), within(value)).otherwise(in_items)
 
 
-def _tester(path: str) -> _Tester:
+def _tester(path: str, search_arrays: bool) -> _Tester:
     if path == _ID:
         return lambda test: test(_Value(_field(_ID), lambda: F.col("doc_id")))
     name, *rest = path.split(".")
-    return partial(_somewhere, _Value(F.col("doc"), lambda: F.col("doc_text")).field(name), rest)
+    value = _Value(F.col("doc"), lambda: F.col("doc_text")).field(name)
+    if search_arrays:
+        return partial(_somewhere, value, rest)
+    return lambda test: test(reduce(_Value.field, rest, value))
 
 
 _FIELD_OPERATORS: dict[str, Callable[[_Tester, Any], Column]] = {
@@ -222,12 +230,12 @@ def _look_up(known: Mapping[str, Callable[..., Column]], name: str) -> Callable[
     return known[name]
 
 
-def _entry(name: str, operand: Any) -> Column:
+def _entry(name: str, operand: Any, search_arrays: bool) -> Column:
     if name.startswith("$"):
         combine = _look_up(_LOGICAL_OPERATORS, name)
-        return combine([matches(conditions) for conditions in _listed("$and, $or and $nor", operand)])
+        return combine([matches(conditions, search_arrays) for conditions in _listed("$and, $or and $nor", operand)])
     has_operators = isinstance(operand, Mapping) and any(key.startswith("$") for key in operand)
-    return _meets(_tester(name), operand if has_operators else {"$eq": operand})
+    return _meets(_tester(name, search_arrays), operand if has_operators else {"$eq": operand})
 
 
 def _meets(some: _Tester, operators: Mapping[str, Any]) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,9 @@ from tierhouse.plans.cold_path import POPULATION_FIELDS
 from tierhouse.sources.json import explode_texts
 from tierhouse.sources.snapshots import Snapshot
 
+# An area has one value of each field. Where a document has a list instead, none of its items is trusted.
+_find_areas = partial(find, search_arrays=False)
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Snapshot(spark, data_dir).table("population_documents")
@@ -30,7 +35,7 @@ def collection_as_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_filter_project_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inhabited areas with at least 30% poverty: the poorest first, and among equals the smallest."""
     shown = StructType.fromDDL("population_size double, poverty_rate double, median_household_income double")
-    found = find(
+    found = _find_areas(
         _documents(spark, data_dir),
         conditions={"poverty_rate": {"$gte": 30}, "population_size": {"$gt": 0}},
         projection=dict.fromkeys(shown.names, 1),
@@ -49,12 +54,12 @@ def find_conditions_only(spark: SparkSession, data_dir: str) -> DataFrame:
         "$nor": [{"population_size": {"$lte": 1000}}, {"median_personal_income": {"$gt": 40000}}],
         "median_household_income": {"$not": {"$gt": 50000}},
     }
-    return find(_documents(spark, data_dir), conditions).select("doc_id", "doc_text")
+    return _find_areas(_documents(spark, data_dir), conditions).select("doc_id", "doc_text")
 
 
 def find_exclusion_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The economic figures of all areas but the empty ones and those with a token for their poverty rate."""
-    found = find(
+    found = _find_areas(
         _documents(spark, data_dir),
         conditions={"poverty_rate": {"$nin": ["-", "NA"]}, "population_size": {"$ne": 0}},
         projection=dict.fromkeys(["_id", "area", "notes", *SHARES], 0),
@@ -66,7 +71,7 @@ def find_exclusion_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_nested_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poverty rates of urban and suburban areas named 'North ...' or 'South ...'."""
     shown = StructType.fromDDL("`area.name` string, `area.state` string, poverty_rate double")
-    found = find(
+    found = _find_areas(
         _documents(spark, data_dir),
         conditions={"area.kind": {"$in": ["urban", "suburban"]}, "area.name": {"$regex": "^(North|South) "}},
         projection=dict.fromkeys(shown.names, 1),
@@ -83,12 +88,12 @@ def find_missing_or_null(spark: SparkSession, data_dir: str) -> DataFrame:
         "token": "NA",
     }
     filters = {name: {"median_household_income": condition} for name, condition in ways.items()}
-    return find_each(_documents(spark, data_dir), filters)
+    return find_each(_documents(spark, data_dir), filters, search_arrays=False)
 
 
 def find_sort_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents by household income: those without one first, then numbers, then texts."""
-    found = find(_documents(spark, data_dir), sort=[("median_household_income", 1)])
+    found = _find_areas(_documents(spark, data_dir), sort=[("median_household_income", 1)])
     return found.select("doc_id", "doc_text", "sort_position")
 
 
