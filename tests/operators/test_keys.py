@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support.comparison import in_order, plan_of, rows_of, values_of
 from tests.support.inputs import table
 from tierhouse.operators.keys import next_key, number_rows
-from tierhouse.operators.keysets import KeySet, are_unique, keep_known, keep_unknown, partly_held_keys
+from tierhouse.operators.keysets import KeySet, are_unique, keep_known, keep_unknown, mark_holders, partly_held_keys
 from tierhouse.runtime.session import session_settings
 
 AWKWARD_KEYS = [-(2**63), -(2**63) + 1, *range(-130, 130), 2**31, 2**32, 2**63 - 2, 2**63 - 1]
@@ -69,3 +69,9 @@ def test_partly_held_keys_agree_with_python_sets(spark):
 def test_uniqueness_is_checked_per_table(spark, extra, expected):
     tables = {"sound": keys_of(spark, AWKWARD_KEYS), "checked": keys_of(spark, AWKWARD_KEYS + extra)}
     assert are_unique(tables) is expected
+
+
+def test_facts_are_marked_with_the_tables_that_hold_their_key(spark):
+    holders = {"odd": spark.range(-3, 4, 2), "large": spark.range(2, 200)}
+    marked = mark_holders(spark.range(-2, 4), "id", holders)
+    assert sorted(marked.collect()) == [(-1, True, False), (1, True, False), (2, False, True), (3, True, True)]

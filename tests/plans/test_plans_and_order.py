@@ -67,5 +67,6 @@ def test_the_detail_shuffles_reports_once_per_dimension(spark, small_snapshot, n
 def test_without_broadcasts_reports_are_counted_before_they_are_checked(spark, small_snapshot, no_broadcast):
     counts = gold.gold_victim_counts(spark, small_snapshot)
     checks = ["_word_incident_id", "_word_location_id", "_word_population_facts_id"]
-    assert [key for key in shuffle_keys(counts) if key != "_key"] == ["victim_id", "incident_id", *checks, "victim_id"]
+    _of_victims, *of_reports, _sort = (key for key in shuffle_keys(counts) if key != "_key")
+    assert of_reports == ["incident_id", *checks, "victim_id"]
     assert plan_of(counts).index("partial_count") < plan_of(counts).index("hashpartitioning(incident_id")

@@ -95,6 +95,14 @@ def keep_unknown(facts: DataFrame, key: str, keys: KeySet) -> DataFrame:
     return mark_known(facts, {key: keys}).where(~F.col(f"known_{key}")).drop(f"known_{key}")
 
 
+def mark_holders(facts: DataFrame, key: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The facts whose ``key`` some of the tables' first columns hold, with a flag named after each table."""
+    packed = with_known_size(_pack(tables))
+    joined = star_join(facts.withColumn("_word", _word(key)), [Dimension(packed, "word", "_word", list(tables))])
+    marked = joined.withColumns({name: _contains(name, key) for name in tables}).drop("_word")
+    return marked.where(reduce(Column.__or__, map(F.col, tables)))
+
+
 def partly_held_keys(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Each ``key`` that some of the tables' first columns hold but not all, with a flag named after each table."""
     held = [F.col(name) for name in tables]

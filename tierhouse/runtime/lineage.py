@@ -25,9 +25,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     The files last until the enclosing :func:`intermediate_tables` block ends, or else until the application does.
     """
     spark, own = rows.sparkSession, OwnFolders(rows.sparkSession)
-    path = own.new(scratch_folder(spark))
     if removals := _removals.get():
+        path = own.new(shared_folder(spark), prefix="tierhouse-")
         removals.callback(own.discard, path)
+    else:
+        path = f"{scratch_folder(spark)}/rows"
     with session_settings(spark, _FREE_SHUFFLES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
