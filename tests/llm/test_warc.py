@@ -6,11 +6,13 @@ import hashlib
 import zlib
 
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.corpora import prose, stored_rows, with_clashes
 from tests.support.comparison import rows_of
 from tests.support.inputs import table
 from tierhouse.llm.jobs import archived_pages
+from tierhouse.llm.tasks import map_batches
 from tierhouse.llm.warc import Layout, read_archives, write_archives
 from tierhouse.llm.warc_records import Damaged, record, unchunked
 
@@ -64,6 +66,21 @@ def test_odd_pages_survive_small_chunks_segments_and_files(spark, tmp_path):
     assert len(files) > 4 and first_member.startswith(b"WARC/1.1\r\n") and first_member.count(b"WARC-Date") == 1
 
 
+def test_a_task_that_is_lost_half_way_leaves_no_second_copy(spark, tmp_path, monkeypatch):
+    def failing_once(rows, work, columns):
+        def attempt(batches):
+            yield from work(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made-up failure")
+
+        return map_batches(rows, attempt, columns)
+
+    with monkeypatch.context() as patched:
+        patched.setattr("tierhouse.llm.warc.map_batches", failing_once)
+        write_archives(table(spark, PAGES, (1, "u", "a"), (2, "u", "b")).coalesce(1), str(tmp_path / "out"))
+    assert rows_of(read_archives(spark, str(tmp_path / "out")).select("page_id", "payload")) == [(1, b"a"), (2, b"b")]
+
+
 def test_small_payloads_can_be_stored_again(spark, tmp_path):
     rows = table(spark, PAGES, (1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc"))
     write_archives(rows, str(tmp_path / "out"), Layout(revisit_bytes=3))

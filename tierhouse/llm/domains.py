@@ -105,4 +105,5 @@ class DomainClassifier:
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
             return [words.sizes, row_lists(odds / odds.sum(axis=1, keepdims=True))]
 
-        return with_computed(documents, text, predict, "n_tokens bigint, posteriors array<double>")
+        columns = "n_tokens bigint, posteriors array<double>"
+        return with_computed(documents, F.col(text).cast("string"), predict, columns)

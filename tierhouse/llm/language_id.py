@@ -148,4 +148,4 @@ class LanguageFilters:
             best = np.where(has_letter, shares.argmax(axis=1), -1)
             return [pa.array(languages[best], pa.string()), shares[np.arange(len(texts)), best].clip(0, 1)]
 
-        return with_computed(documents, text, predict, "lang_pred string, score double")
+        return with_computed(documents, F.col(text).cast("string"), predict, "lang_pred string, score double")

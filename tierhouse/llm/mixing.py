@@ -66,7 +66,7 @@ class Mixture:
             return [self.rates(_memberships(posteriors, len(self.targets)))]
 
         draw = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 24) / 2**40
-        rated = with_computed(classified, "posteriors", rate, "rate double")
+        rated = with_computed(classified, F.col("posteriors"), rate, "rate double")
         return rated.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
     def sample(self, classified: DataFrame, *, key: str = "doc_id", seed: int = 0) -> DataFrame:
@@ -132,8 +132,8 @@ def fit_mixture(
     rate. The fit ends when :attr:`Mixture.error` is within ``tolerance``. Where the targets can't be met, it warns, and
     gives the rates that come closest. The weight of a domain without any tokens goes to the others.
 
-    Every row counts, repeated ones too, but those without tokens have no influence. Null posteriors count as 0. No rows,
-    or no positive weight, give a mixture with no tokens.
+    Every row counts, repeated ones too, but those without tokens have no influence. Null posteriors count as 0. No
+    rows, or no positive weight, give a mixture with no tokens.
     """
     shares = np.array(weights, float)
     if not (np.isfinite(shares).all() and (shares >= 0).all()):

@@ -13,8 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tierhouse.llm.arrays import changes, runs
@@ -75,12 +74,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLI
 
 
 def with_computed(
-    rows: DataFrame, source: str, compute: Callable[[pa.Array], Sequence], added: str, size: int = SLICE_SIZE
+    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], added: str, size: int = SLICE_SIZE
 ) -> DataFrame:
     """Add the columns ``added``, which ``compute`` makes from slices of ``source``. Any of those names is replaced."""
     new = StructType.fromDDL(added)
     # Numbered, so that repeated or awkward names pass through Arrow.
-    given = rows.select(F.col(source).alias("_computed_from"), "*").drop(*new.names)
+    given = rows.select(source.alias("_computed_from"), "*").drop(*new.names)
     names = [*given.columns[1:], *new.names]
     types = [field.dataType for field in [*given.schema.fields[1:], *new]]
     schema = StructType([StructField(f"_{at}", data_type) for at, data_type in enumerate(types)])

@@ -63,7 +63,7 @@ class Tokenizer:
         def count(batches: Batches) -> Batches:
             return summed(tally(batch.column(0)) for batch in slices(batches, 0))
 
-        partial = map_batches(documents.select(text), count, "word binary, n bigint")
+        partial = map_batches(documents.select(F.col(text).cast("string")), count, "word binary, n bigint")
         return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
     def with_lexicon(self, documents: DataFrame, text: str = "text", words: int = LEXICON_WORDS) -> Tokenizer:
@@ -97,11 +97,12 @@ class Tokenizer:
         Every row is kept and encoded on its own, however long. A null or empty text has no ids, and the spelling of a
         special token in a text gives that token. An existing column ``ids`` is replaced.
         """
-        return with_computed(documents, text, lambda texts: [self._ids_of(texts)], "ids array<int>", _ENCODED_AT_ONCE)
+        texts = F.col(text).cast("string")
+        return with_computed(documents, texts, lambda some: [self._ids_of(some)], "ids array<int>", _ENCODED_AT_ONCE)
 
     def decode(self, rows: DataFrame, ids: str = "ids") -> DataFrame:
         """Add or replace ``decoded``: the text of the ids, special tokens included. Null or unknown ids add nothing."""
-        return with_computed(rows, ids, lambda id_lists: [self._texts_of(id_lists)], "decoded string")
+        return with_computed(rows, F.col(ids), lambda id_lists: [self._texts_of(id_lists)], "decoded string")
 
     def round_trip(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """:meth:`encode` and then :meth:`decode`, in one Python worker rather than two."""
@@ -110,4 +111,5 @@ class Tokenizer:
             ids = self._ids_of(texts)
             return [ids, self._texts_of(ids)]
 
-        return with_computed(documents, text, both, "ids array<int>, decoded string", _ENCODED_AT_ONCE)
+        columns = "ids array<int>, decoded string"
+        return with_computed(documents, F.col(text).cast("string"), both, columns, _ENCODED_AT_ONCE)
