@@ -148,7 +148,9 @@ def approximate_top_k(
     is_not_zero = F.exists("vector", lambda component: component != 0)
     queries, vectors = (usable_vectors(rows, key, vector).where(is_not_zero) for rows in (queries, vectors))
     extent = Extent.of(queries, vectors)
-    sample = vectors.orderBy(F.xxhash64("id")).limit(max(1, sample_components // extent.dimensions))
+    sample_rows = max(1, sample_components // extent.dimensions)
+    thinned = vectors.where(F.xxhash64("id") % (extent.vectors // sample_rows + 1) == 0)
+    sample = thinned.orderBy(F.xxhash64("id")).limit(sample_rows)
     rotation = learn_rotation(Vectors.of(sample.toArrow(), extent.dimensions).matrix)
     search = partial(_search_shard, k=k, rotation=rotation, wanted_recall=wanted_recall)
     return search_shards(queries, vectors, extent, k, search, "double", components_per_task)
