@@ -16,14 +16,17 @@ from tierhouse.llm.mixing import fit_mixture
 from tierhouse.llm.multi_index import approximate_top_k
 from tierhouse.llm.near_duplicates import Likeness, find_near_duplicates
 from tierhouse.llm.repeated_spans import remove_repeated_spans
-from tierhouse.llm.tables import has_table, keep_ids, read_table
+from tierhouse.llm.tables import has_table, read_table
 from tierhouse.llm.tokenization import Tokenizer
 from tierhouse.llm.warc import read_archives, write_archives
+from tierhouse.operators.keysets import mark_holders
 from tierhouse.runtime.folders import scratch_folder
 from tierhouse.runtime.lineage import materialize
 
 # The share of the training tokens for each kind of document that the labels table tells apart.
 DOMAIN_WEIGHTS = {"clean": 0.92, "low_quality": 0.05, "toxic": 0.03}
+# A labelled document is of the first kind whose condition it meets.
+_DOMAIN_LABELS = {"toxic": "toxic = 1", "low_quality": "quality = 0", "clean": "quality = 1 AND toxic = 0"}
 
 
 def default_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
@@ -39,10 +42,12 @@ def labelled_domains(spark: SparkSession, data_dir: str) -> DomainClassifier:
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
     if not has_table(spark, data_dir, "labels"):
         return DomainClassifier.learn(texts.withColumn("domain", F.lit(None)), list(DOMAIN_WEIGHTS))
-    is_clean = (F.col("toxic") == 0) & (F.col("quality") == 1)
-    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").when(is_clean, "clean")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
-    return DomainClassifier.learn(keep_ids(texts, "doc_id", labels).join(labels, "doc_id"), list(DOMAIN_WEIGHTS))
+    labels = read_table(spark, data_dir, "labels")
+    members = {domain: labels.where(condition).select("doc_id") for domain, condition in _DOMAIN_LABELS.items()}
+    # Packed into bits, the labels can be broadcast for a far larger corpus, and then no text is shuffled.
+    marked = mark_holders(texts, "doc_id", members)
+    domain = F.coalesce(*[F.when(F.col(name), name) for name in members])
+    return DomainClassifier.learn(marked.withColumn("domain", domain), list(DOMAIN_WEIGHTS))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
