@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.keysets import KeySet, are_unique, keep_known, keep_unknown
 from tierhouse.runtime import folders
+from tierhouse.runtime.lineage import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -32,7 +33,7 @@ def one_row_per_id(rows: DataFrame, **columns: Column) -> DataFrame:
     if are_unique({key: named}):
         return named
     greatest = F.max_by(F.struct(*others), F.struct(others[0]))
-    return named.groupBy(key).agg(greatest.alias("row")).select(key, "row.*")
+    return materialize(named.groupBy(key).agg(greatest.alias("row")).select(key, "row.*"))
 
 
 def keep_ids(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
