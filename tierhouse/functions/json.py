@@ -114,7 +114,7 @@ def parse_whole(text: Column, data_type: DataType, accept: Callable[[Column], Co
     if "variant" in data_type.simpleString():
         options["maxNestingDepth"] = str(_VARIANT_DEPTH)
         # Spark reads half a surrogate pair as '?', but only after it has sorted an object's names.
-        text = F.regexp_replace(text, _NEXT_LONE_SURROGATE, "$1?")
+        text = F.when(text.contains("\\u"), F.regexp_replace(text, _NEXT_LONE_SURROGATE, "$1?")).otherwise(text)
     item_type, seal, is_seal = _sealed(data_type)
     envelope = StructType().add(_SECRET, ArrayType(item_type)).add("damage", StringType())
     parsed = F.from_json(F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f",{seal}]}}")), envelope, options)
