@@ -7,8 +7,10 @@ and the lexicon decides only how fast ids are found, never what they are.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from functools import lru_cache
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +23,7 @@ from tierhouse.llm.arrays import list_array
 from tierhouse.llm.byte_bpe import Vocabulary
 from tierhouse.llm.tasks import Batches, map_batches, share_file, slices, summed, with_computed
 from tierhouse.llm.transducer import Transducer, compile_transducer
+from tierhouse.runtime.lineage import intermediate_tables, materialize
 
 LEXICON_WORDS = 100_000
 _LONGEST_LEXICON_WORD = 48
@@ -38,6 +41,17 @@ def _lexicon(name: str) -> Transducer:
     return Transducer(SparkFiles.get(name))
 
 
+def _most_frequent(counts: DataFrame, most: int) -> pa.Array:
+    """The words above a count that a small histogram gives. A top list would gather one from every partition."""
+    level = F.floor(F.log2("n") * 16)
+    with intermediate_tables():
+        counts = materialize(counts)
+        histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+        running_totals = accumulate(size for _, size in histogram)
+        levels = [number for (number, _), total in zip(histogram, running_totals, strict=True) if total <= most]
+        return counts.where(level >= min(levels, default=math.inf)).select("word").toArrow()["word"].combine_chunks()
+
+
 @dataclass(frozen=True)
 class Tokenizer:
     """A vocabulary and a lexicon, as names of files that the executors have."""
@@ -67,10 +81,9 @@ class Tokenizer:
         return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
     def with_lexicon(self, documents: DataFrame, text: str = "text", words: int = LEXICON_WORDS) -> Tokenizer:
-        """This tokenizer with a lexicon of the ``words`` most frequent short words among those that repeat."""
+        """This tokenizer with a lexicon of the most frequent short words that repeat, ``words`` of them at most."""
         counts = self.word_counts(documents, text)
-        eligible = counts.where((F.col("n") > 1) & (F.length("word") <= _LONGEST_LEXICON_WORD))
-        frequent = eligible.orderBy(F.desc("n"), "word").limit(words).toArrow()["word"].combine_chunks()
+        frequent = _most_frequent(counts.where((F.col("n") > 1) & (F.length("word") <= _LONGEST_LEXICON_WORD)), words)
         merged = _vocabulary(self.vocabulary_file).merge(frequent)
         content = compile_transducer(dict(zip(frequent.to_pylist(), merged.to_pylist(), strict=True)))
         return replace(self, lexicon_file=share_file(documents.sparkSession, ".arrow", content))
