@@ -5,31 +5,34 @@ line and sentence. Two exact bounds spare most comparisons. With a coefficient o
 
 - a passage has between t / (2 - t) and (2 - t) / t times as many bigrams as the template, so each passage is joined
   only to the templates that admit its size;
-- it holds at least t / (2 - t) of the template's bigrams, so a document is skipped if it lacks some words that together
-  touch more than the rest.
+- it holds at least t / (2 - t) of the template's bigrams, so documents and passages are skipped if they have none of
+  some words that together touch more than the rest.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.evaluation import constant_array
 from tierhouse.llm.license_templates import TEMPLATES
 from tierhouse.operators.constants import constant_rows
 
 # Templates are broadcast, so their total length is limited.
 MOST_TEMPLATE_CHARACTERS = 8_000_000
-_BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+# Naming a-z first spares most characters the look into the Unicode tables.
+_BETWEEN_WORDS = r"[^a-z\p{L}\p{N}]+"
 _PASSAGE_BREAKS = (r"\n[ \t\r]*\n", r"\n", r"\n|[.!?][ \t]")
 
 
 def _words(text: Column) -> Column:
-    """Runs of letters and digits in lower case, with 'licence' spelt one way."""
-    return F.array_remove(F.split(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _BETWEEN_WORDS), "")
+    """Runs of letters and digits in lower case, with 'licence' spelt one way. The first and last may be empty."""
+    return F.split(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _BETWEEN_WORDS)
 
 
 def _with_bigrams(rows: DataFrame, text: str) -> DataFrame:
@@ -37,7 +40,7 @@ def _with_bigrams(rows: DataFrame, text: str) -> DataFrame:
     words, pairs = F.col("words"), F.greatest(F.size("words") - 1, F.lit(0))
     bigrams = F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.concat_ws(" ", a, b))
     return (
-        rows.withColumn("words", _words(F.col(text)))
+        rows.withColumn("words", F.array_remove(_words(F.col(text)), ""))
         .withColumn("bigrams", F.array_distinct(bigrams))
         .withColumn("size", F.size("bigrams"))
         .drop(text, "words")
@@ -48,7 +51,8 @@ def _telling_words(bigrams: Sequence[str], least_share: Fraction) -> set[str]:
     """Long, and so rare, words of a template, of which any match holds at least one."""
     untouched, chosen = [bigram.split(" ") for bigram in bigrams], set()
     while untouched and len(untouched) >= math.ceil(least_share * len(bigrams)):
-        chosen.add(word := max((word for pair in untouched for word in pair), key=len))
+        touches = Counter(word for pair in untouched for word in pair)
+        chosen.add(word := max(touches, key=lambda word: (len(word), touches[word])))
         untouched = [pair for pair in untouched if word not in pair]
     return chosen
 
@@ -84,12 +88,13 @@ def scan_licenses(
     admitted = known.where(F.col("template_size") > 0).select("template", sizes.alias("size"))
     telling = {word for row in known.collect() for word in _telling_words(row.template_bigrams, least_share)}
 
+    def may_match(passage: Column) -> Column:
+        return F.arrays_overlap(_words(passage), constant_array(sorted(telling), "string"))
+
     content = F.make_valid_utf8(F.col(text).cast("string"))
-    worth_scanning = F.exists(_words(content), lambda word: word.isin(sorted(telling)))
     parts = F.concat(F.array(content), *[F.split(content, pattern) for pattern in _PASSAGE_BREAKS])
-    passages = documents.select(
-        F.col(key).alias("doc_id"), F.explode_outer(F.when(worth_scanning, F.array_distinct(parts))).alias("passage")
-    )
+    promising = F.when(may_match(content), F.filter(F.array_distinct(parts), may_match))
+    passages = documents.select(F.col(key).alias("doc_id"), F.explode_outer(promising).alias("passage"))
 
     twice_common = 2 * F.size(F.array_intersect("bigrams", "template_bigrams")).cast("bigint")
     total = (F.col("size") + F.col("template_size")).cast("bigint")
