@@ -87,7 +87,8 @@ def protected_number(value: Column) -> Column:
 
 def restore_numbers(value: Column) -> Column:
     """A text value from :func:`protect_numbers` with its numbers as they were written."""
-    return F.when(value.contains(_SECRET), F.regexp_replace(value, f'"?{_SECRET}([^"]*)"?', "$1")).otherwise(value)
+    nested = F.when(value.contains(_SECRET), F.regexp_replace(value, f'"{_SECRET}([^"]*+)"', "$1"))
+    return F.coalesce(protected_number(value), nested, value)
 
 
 def _sealed(data_type: DataType) -> tuple[DataType, str, Callable[[Column], Column]]:
