@@ -10,8 +10,8 @@ import numpy as np
 
 from tierhouse.llm.arrays import changes, offsets_of, ranges, runs
 
-# A bucket is worth a few calls to NumPy if it holds this many suffixes on average.
-_WIDE_BUCKET = 256
+_AWAITED = -1
+_SWEPT_AT_ONCE = 1 << 13
 _COMPARED_AT_ONCE = 1 << 20
 
 
@@ -21,49 +21,42 @@ def _classify(symbols: np.ndarray) -> np.ndarray:
     return np.repeat(np.append(symbols[first[:-1]] < symbols[first[1:]], True), last - first + 1)
 
 
-def _sweep_singly(order: np.ndarray, preceding: np.ndarray, bounds: np.ndarray) -> None:
-    """Go through ``order``, and append the suffix before each to the bucket that ``preceding`` names, if any."""
-    slots, buckets, heads = order.tolist(), preceding.tolist(), bounds.tolist()
-    for suffix in slots:
-        if (bucket := buckets[suffix]) >= 0:
-            slots[heads[bucket]] = suffix - 1
-            heads[bucket] += 1
-    order[:] = slots
+def _sweep(order: np.ndarray, preceding: np.ndarray, heads: np.ndarray) -> None:
+    """Go through ``order``, and append the suffix before each to the bucket that ``preceding`` names, if any.
 
-
-def _sweep_by_bucket(order: np.ndarray, preceding: np.ndarray, bounds: np.ndarray) -> None:
-    """The same as :func:`_sweep_singly`, taking all suffixes that a bucket holds so far in one step."""
-    heads = bounds[:-1].copy()
-
-    def append_preceding(suffixes: np.ndarray) -> None:
-        buckets = preceding[suffixes]
-        by_bucket = np.argsort(buckets, kind="stable")[np.count_nonzero(buckets < 0) :]
-        if len(by_bucket):
-            counts = np.bincount(buckets[by_bucket], minlength=len(heads))
-            order[ranges(heads, counts)] = suffixes[by_bucket] - 1
-            heads[:] += counts
-
-    for bucket in np.flatnonzero(np.diff(bounds)):
-        done = bounds[bucket]
-        while (filled := heads[bucket]) > done:
-            append_preceding(order[done:filled])
-            done = filled
-        append_preceding(order[done : bounds[bucket + 1]])
+    A slot is always filled before the sweep gets there. So each step takes all suffixes up to the next awaited one.
+    """
+    counting, done, reach = np.arange(_SWEPT_AT_ONCE), 0, 1
+    while done < len(order):
+        ahead = order[done : done + reach]
+        ready = ahead[: (ahead == _AWAITED).argmax() or None]
+        keys = np.left_shift(preceding.take(ready), 32, dtype=np.int64) | counting[: len(ready)]
+        keys.sort()
+        keys = keys[keys.searchsorted(0) :]
+        buckets = keys >> 32
+        slots = heads.take(buckets) + counting[: len(keys)] - buckets.searchsorted(buckets)
+        order[slots] = ready[keys & 0xFFFFFFFF] - 1
+        np.add.at(heads, buckets, 1)
+        done, reach = done + len(ready), min(4 * len(ready) + 1024, _SWEPT_AT_ONCE)
 
 
 def _induce(symbols: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The order of all suffixes that follows from leftmost smaller ``seeds``, which are sorted by first symbol."""
+    """The order of all suffixes that follows from leftmost smaller ``seeds``, which are sorted by first symbol.
+
+    The suffixes that begin with one symbol form a bucket, in which the larger come before the smaller.
+    """
     sizes = np.bincount(symbols)
-    bounds, seeded = offsets_of(sizes), np.bincount(symbols[seeds], minlength=len(sizes))
-    # Nothing precedes suffix 0, so it can stand in the slots that are still free.
-    order = np.zeros(len(symbols), np.int32)
-    order[ranges(bounds[1:] - seeded, seeded)] = seeds
+    smaller, seeded = (np.bincount(symbols[chosen], minlength=len(sizes)) for chosen in (is_smaller, seeds))
+    holds_smaller = np.tile([False, True], len(sizes)).repeat(np.column_stack([sizes - smaller, smaller]).ravel())
+    # Nothing precedes suffix 0, so it can stand in the slots that the first sweep leaves empty.
+    order = np.where(holds_smaller, np.int32(0), np.int32(_AWAITED))
+    order[ranges(np.cumsum(sizes) - seeded, seeded)] = seeds
+    _sweep(order, np.insert(np.where(is_smaller[:-1], -1, symbols[:-1]), 0, -1), offsets_of(sizes))
 
-    sweep = _sweep_by_bucket if len(symbols) >= _WIDE_BUCKET * len(sizes) else _sweep_singly
-    sweep(order, np.insert(np.where(is_smaller[:-1], -1, symbols[:-1]), 0, -1), bounds)
     # Smaller suffixes are placed from the right, which is the same sweep with slots and buckets in reverse.
+    np.putmask(order[1:], holds_smaller[1:], _AWAITED)
     mirrored = np.insert(np.where(is_smaller[:-1], len(sizes) - 1 - symbols[:-1], -1), 0, -1)
-    sweep(order[::-1], mirrored, offsets_of(sizes[::-1]))
+    _sweep(order[::-1], mirrored, offsets_of(sizes[::-1]))
     return order
 
 
