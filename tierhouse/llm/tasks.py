@@ -23,6 +23,9 @@ Batches = Iterator[pa.RecordBatch]
 
 # Tasks hold several arrays of eight bytes for each byte of text that they work on at once.
 SLICE_SIZE = 1 << 20
+# On its way to Python a batch is held several times over. By default it may have 64 MB.
+BATCH_BYTES = 8 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _sent: set[tuple[str, str]] = set()
 _sending = threading.Lock()
@@ -58,9 +61,20 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` with a function that uses the library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    """``mapInArrow`` with a function that uses the library, and with little memory outside the executors' heaps."""
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        # A worker outlives its task, and its allocators would keep what they have had.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    spark = rows.sparkSession
+    ship_library(spark)
+    # The result is lazy, so the setting has to stay.
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLICE_SIZE) -> Batches:
