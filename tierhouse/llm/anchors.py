@@ -1,7 +1,7 @@
 """Anchors, by which equal byte strings of a corpus find each other (Schleimer, Wilkerson and Aiken, 2003).
 
-A *window* is the ``length`` bytes from some position of a text. Its *anchor* is a hash of the substring, a third as
-long, that ranks lowest in it. Equal windows have equal anchors, and neighbouring windows mostly share theirs.
+A *window* is the ``length`` bytes from some position of a text. Its *anchor* is a hash of the shorter ``substring``
+that ranks lowest in it. Equal windows have equal anchors, and neighbouring windows mostly share theirs.
 """
 
 from __future__ import annotations
@@ -30,22 +30,21 @@ def _chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left ^ left >> 29) * np.uint64(GOLDEN) + right
 
 
-def _lowest_substrings(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _lowest_substrings(data: np.ndarray, length: int, substring: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all substrings, and for each window the place of its lowest; the leftmost of equals."""
-    substring = max(1, length // 3)
     hashes = mix(_slide(data.astype(np.uint64), substring, _chain))
     bits = len(hashes).bit_length()
     ranked = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
     return hashes.view(np.int64), _slide(ranked, length - substring + 1, np.minimum) & (1 << bits) - 1
 
 
-def _scan(doc_ids: pa.Array, texts: pa.Array, length: int) -> Iterator[pa.RecordBatch]:
+def _scan(doc_ids: pa.Array, texts: pa.Array, length: int, substring: int) -> Iterator[pa.RecordBatch]:
     # The texts are scanned as one string. Windows that reach into the next text form runs that are then dropped.
     data, offsets = flat_bytes(texts)
     is_edge = np.zeros(len(data) + 2, bool)
     is_edge[offsets] = is_edge[np.maximum(offsets - length + 1, 0)] = True
     for at in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-        hashes, lowest = _lowest_substrings(data[at : at + _WINDOWS_AT_ONCE + length - 1], length)
+        hashes, lowest = _lowest_substrings(data[at : at + _WINDOWS_AT_ONCE + length - 1], length, substring)
         first, last = runs(changes(lowest) | is_edge[at : at + len(lowest)])
         text = np.searchsorted(offsets, at + first, "right") - 1
         inside = at + first + length <= offsets[text + 1]
@@ -59,9 +58,9 @@ def _scan(doc_ids: pa.Array, texts: pa.Array, length: int) -> Iterator[pa.Record
         yield pa.record_batch([anchor[head], doc_ids.take(text[head]), start, windows], _RUNS)
 
 
-def anchored_windows(doc_ids: pa.Array, texts: pa.Array, length: int) -> pa.Table:
+def anchored_windows(doc_ids: pa.Array, texts: pa.Array, length: int, substring: int) -> pa.Table:
     """All windows of some texts, in runs that share their anchor: anchor, doc_id, start, windows.
 
     The anchor of any window that occurs twice has at least two runs.
     """
-    return pa.Table.from_batches(_scan(doc_ids, texts, length), _RUNS).combine_chunks()
+    return pa.Table.from_batches(_scan(doc_ids, texts, length, substring), _RUNS).combine_chunks()

@@ -9,12 +9,13 @@ equal windows always share a shard, and each shard gets a suffix array of its ow
 3. In a shard's suffix array, equal windows are neighbours with a long common prefix. All but the earliest are repeats.
 
 A frequent anchor could flood its shard, so it has one to itself, and identical pieces are aggregated on the way. If
-its different pieces are still too many, they are cut into single windows, for which that aggregation says everything.
+its different pieces are still too many, they are dealt again by longer anchors, and at last by whole windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,25 +27,28 @@ from tierhouse.llm.anchors import anchored_windows
 from tierhouse.llm.arrays import binary_array, changes, flat_bytes, list_array, offsets_of, ranges, runs
 from tierhouse.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tierhouse.llm.tables import one_row_per_id
-from tierhouse.llm.tasks import Batches, map_batches, slices
+from tierhouse.llm.tasks import BATCH_BYTES, SLICE_SIZE, Batches, map_batches, slices
 from tierhouse.operators.joins import with_group_totals
 from tierhouse.runtime.lineage import intermediate_tables, materialize
 
 SHARD_BYTES = 1 << 20
 # An anchor is frequent if it occurs more often than this in one batch of texts, or in the corpus.
 _FREQUENT_IN_BATCH, _FREQUENT = 32, 256
+# The shard of a frequent anchor is kept so small that a task sorts at least this many together.
+_FREQUENT_SHARDS_AT_ONCE = 16
 # A place is a stretch of 2 ** 12 bytes of a document, so that its shard holds about _FREQUENT such stretches at most.
 _PLACE_BITS = 12
 # A run of windows, of which the first begins at byte ``start``.
 _RUN = ("doc_id", "start", "windows")
+_PIECES = "doc_id bigint, start int, windows int, shard bigint, frequent boolean, piece binary"
 
 
-def _shared_runs(texts: DataFrame, length: int) -> DataFrame:
+def _shared_runs(texts: DataFrame, length: int, substring: int) -> DataFrame:
     """The runs of windows whose anchor repeats, each with its ``shard`` and whether that anchor is ``frequent``."""
 
     def anchor(batches: Batches) -> Batches:
-        for batch in slices(batches, "text", 16 << 20):
-            found = anchored_windows(batch["doc_id"], batch["text"], length)
+        for batch in slices(batches, "text", 2 * BATCH_BYTES):
+            found = anchored_windows(batch["doc_id"], batch["text"], length, substring)
             anchors, counts = found["anchor"].combine_chunks().value_counts().flatten()
             frequent = anchors.filter(pc.greater(counts, _FREQUENT_IN_BATCH))
             yield from found.append_column("frequent", pc.is_in(found["anchor"], frequent)).to_batches(1 << 16)
@@ -78,37 +82,64 @@ def _unpack(lists: pa.Array) -> list[np.ndarray]:
     return [row, *(field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())]
 
 
+def _bytes_of(texts: pa.Array, row: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
+    data, offsets = flat_bytes(texts)
+    content, begins = data.tobytes(), offsets[row] + start
+    bounds = zip(begins.tolist(), (begins + size).tolist(), strict=True)
+    return pa.array([content[begin:end] for begin, end in bounds], pa.binary())
+
+
 def _cut_pieces(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     """Add the bytes of the runs as ``piece``. Adjoining runs of one shard are joined, unless they are frequent."""
 
     def cut(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
-            data, offsets = flat_bytes(batch["text"])
             row, start, windows, shard, frequent = _unpack(batch["runs"])
             first, last = runs(changes(row, shard, start - offsets_of(windows)[:-1]) | frequent)
-            windows = start[last] + windows[last] - start[first]
-            begins = offsets[row[first]] + start[first]
-            pieces = [data[a:b].tobytes() for a, b in zip(begins, begins + windows + length - 1, strict=True)]
+            row, start, windows = row[first], start[first], start[last] + windows[last] - start[first]
             yield pa.record_batch({
-                "doc_id": batch["doc_id"].take(row[first]),
-                "start": start[first],
+                "doc_id": batch["doc_id"].take(row),
+                "start": start,
                 "windows": windows,
                 "shard": shard[first],
                 "frequent": frequent[first],
-                "piece": pa.array(pieces, pa.binary()),
+                "piece": _bytes_of(batch["text"], row, start, windows + length - 1),
             })
 
-    columns = "doc_id bigint, start int, windows int, shard bigint, frequent boolean, piece binary"
-    return map_batches(texts.join(materialize(_by_document(shared)), "doc_id"), cut, columns)
+    return map_batches(texts.join(materialize(_by_document(shared)), "doc_id"), cut, _PIECES)
+
 
+def _cut_finer(pieces: DataFrame, length: int, substring: int) -> DataFrame:
+    """The same windows in shorter pieces, each in the shard of a longer anchor."""
 
-def _earliest_and_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide stored pieces into the earliest of each content, and the runs of the later ones."""
-    keyed = pieces.select(*_RUN, F.unhex(F.sha2("piece", 256)).alias("content"))
+    def cut(batches: Batches) -> Batches:
+        for batch in slices(batches, "piece", SLICE_SIZE // 8):
+            found = anchored_windows(pa.array(np.arange(len(batch))), batch["piece"], length, substring)
+            anchor, row, start, windows = (column.to_numpy() for column in found.columns)
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"].take(row),
+                "start": batch["start"].to_numpy()[row] + start,
+                "windows": windows,
+                "shard": anchor,
+                "frequent": batch["frequent"].take(row),
+                "piece": _bytes_of(batch["piece"], row, start, windows + length - 1),
+            })
+
+    return map_batches(pieces, cut, _PIECES)
+
+
+def _different_and_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide stored pieces into the earliest of each content, with the ``size`` of its shard, and the later runs.
+
+    A piece that is then alone in its shard has nothing left to repeat, and is dropped.
+    """
     place = F.struct("doc_id", "start")
+    keyed = pieces.withColumn("content", F.unhex(F.sha2("piece", 256)))
     marked = with_group_totals(keyed, "content", earliest=F.min(place))
-    copies = materialize(marked.where(place != F.col("earliest")).select(*_RUN))
-    return pieces.join(copies, ["doc_id", "start"], "anti"), copies
+    marked = marked.withColumn("piece", F.when(place == F.col("earliest"), F.col("piece")))
+    marked = materialize(marked.select(pieces.columns))
+    sized = with_group_totals(marked.dropna(), "shard", size=F.sum(F.length("piece")))
+    return materialize(sized.where(F.col("size") > F.length("piece"))), marked.where(F.isnull("piece")).select(*_RUN)
 
 
 def _whole_shards(batches: Batches, size: int) -> Iterator[pa.Table]:
@@ -149,26 +180,23 @@ def _repeats_among(pieces: pa.Table, length: int) -> pa.RecordBatch:
 
 def _repeated_runs(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """All windows that also start earlier, as runs."""
-    pieces = materialize(_cut_pieces(texts, _shared_runs(texts, length), length))
-    different, copied_pieces = _earliest_and_copies(pieces.where("frequent"))
-    different = with_group_totals(materialize(different), "shard", size=F.sum(F.length("piece")))
-    different, fits = materialize(different), F.col("size") <= shard_bytes
-
-    singles = different.where(~fits).withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-    singles = singles.withColumns({
-        "start": F.col("start") + F.col("skipped"),
-        "windows": F.lit(1),
-        "piece": F.substring("piece", F.col("skipped") + 1, length),
-    })
-    _, copied_windows = _earliest_and_copies(singles)
+    pieces = materialize(_cut_pieces(texts, _shared_runs(texts, length, max(1, length // 3)), length))
+    sharded, frequent, copied = [pieces.where(~F.col("frequent"))], pieces.where("frequent"), []
+    for longer_anchor in (length - length // 10, length, None):
+        different, copies = _different_and_copies(frequent)
+        # Once anchors are whole windows, a shard's pieces differ only in how often they repeat its window.
+        overflows = F.lit(longer_anchor is not None) & (F.col("size") > shard_bytes // _FREQUENT_SHARDS_AT_ONCE)
+        sharded.append(different.where(~overflows).drop("size"))
+        copied.append(copies)
+        if different.where(overflows).isEmpty():
+            break
+        frequent = materialize(_cut_finer(different.where(overflows), length, longer_anchor))
 
     def search(batches: Batches) -> Batches:
-        return (_repeats_among(shards, length) for shards in _whole_shards(batches, shard_bytes // 2))
+        return (_repeats_among(shards, length) for shards in _whole_shards(batches, shard_bytes))
 
-    sharded = pieces.where(~F.col("frequent")).unionByName(different.where(fits).drop("size"))
-    sharded = sharded.drop("frequent").repartition("shard").sortWithinPartitions("shard")
-    found = map_batches(sharded, search, "doc_id bigint, start int, windows int")
-    return found.union(copied_pieces).union(copied_windows)
+    in_shards = reduce(DataFrame.union, sharded).drop("frequent").repartition("shard").sortWithinPartitions("shard")
+    return reduce(DataFrame.union, copied, map_batches(in_shards, search, "doc_id bigint, start int, windows int"))
 
 
 def remove_repeated_spans(
