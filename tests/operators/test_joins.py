@@ -68,6 +68,35 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark, skewed):
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 5
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize(
+    ("how", "expected"),
+    [
+        ("inner", [(4, 1), (7, 2 * 30_001)]),
+        ("left", [(None, 1), (4, 1), (5, 1), (7, 2 * 30_001)]),
+        ("semi", [(4, 1), (7, 2)]),
+        ("anti", [(None, 1), (5, 1)]),
+    ],
+)
+def test_spreading_a_key_that_repeats_in_the_dimension_changes_no_result(spark, skewed, how, expected):
+    facts = table(spark, "id int", (7,), (7,), (4,), (5,), (None,))
+    # From fewer partitions than there are salts, so that some parts of the hot key stay empty.
+    repeating = Dimension(skewed.coalesce(3), "key", "id", how=how, may_repeat=True)
+    assert tallies(star_join(facts, [repeating])) == expected
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("facts_with_the_key", [1, 3000])
+def test_no_task_gets_all_rows_of_a_key_that_repeats_in_the_dimension(spark, facts_with_the_key):
+    def sevens(count):
+        return spark.range(count + 1, numPartitions=8).select(F.when(F.col("id") > 0, 7).alias("key"))
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = star_join(sevens(facts_with_the_key), [Dimension(sevens(4000), "key", "key", may_repeat=True)])
+        sizes = values_of(joined.groupBy(F.spark_partition_id()).count().select("count"))
+    assert sum(sizes) == facts_with_the_key * 4000 and max(sizes) <= sum(sizes) / 2
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_tasks_that_run_again_lose_and_double_nothing(spark, skewed):
     def fail_at_first(batches):

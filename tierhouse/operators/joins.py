@@ -31,7 +31,7 @@ class Dimension:
 
     ``columns`` are added to the facts: a list of names, or a mapping from new names to the dimension's.
     ``how`` is 'inner', 'left', 'semi' or 'anti'. With 'inner', unmatched facts drop out and repeated keys
-    multiply them.
+    multiply them. ``may_repeat`` says that nothing keeps the keys unique, as in rows that come from files.
     """
 
     rows: DataFrame
@@ -39,6 +39,7 @@ class Dimension:
     fact_key: str
     columns: Sequence[str] | Mapping[str, str] = ()
     how: str = "inner"
+    may_repeat: bool = False
 
     def __post_init__(self) -> None:
         if self.how not in ("inner", "left", "semi", "anti"):
@@ -69,13 +70,35 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
     return dict(hot)
 
 
-def _salt(key: str, hot_hashes: Sequence[int], all_keys: Sequence[str], salts: int) -> Column:
+def _salt(key: Column | str, hot_hashes: Sequence[int], all_keys: Sequence[str], salts: int) -> Column:
     """0 for ordinary rows, and one of ``salts`` numbers for those of a hot key."""
     # The partition a row comes from is the same when a task runs again, and tells identical rows apart.
     spread = F.pmod(F.spark_partition_id().cast("bigint") + F.hash(*all_keys), F.lit(salts)).cast("int")
     return F.when(F.xxhash64(key).isin(hot_hashes), spread).otherwise(0)
 
 
+def _every_salt(key: Column | str, hot_hashes: Sequence[int], salts: int) -> Column:
+    """A row for each number that :func:`_salt` may give to the key."""
+    return F.explode(F.sequence(F.lit(0), F.when(F.xxhash64(key).isin(hot_hashes), salts - 1).otherwise(0)))
+
+
+def _join_repeating(facts: DataFrame, rows: DataFrame, match: Column, dimension: Dimension, salts: int) -> DataFrame:
+    """Join a prepared dimension whose own hot keys are spread over many tasks, each with a copy of their facts."""
+    if dimension.how in ("semi", "anti"):
+        return facts.join(rows.drop(*dimension.sources).distinct(), match, dimension.how)
+    key, own_key = dimension.fact_key, F.col("_key").try_cast(_type_of(facts, dimension.fact_key))
+    once = rows.where(F.col("_copy") == 0) if "_copy" in rows.columns else rows
+    hot = hot_keys(once.where(own_key == F.col("_key")).select(own_key.alias(key)), [key]).get(key)
+    if not hot:
+        return facts.join(rows, match, dimension.how)
+
+    parts = rows.withColumn("_part", _salt(own_key, hot, ["_key"], salts))
+    copies = facts.withColumn("_for_part", _every_salt(key, hot, salts))
+    joined = copies.join(parts, match & (F.col("_for_part") == F.col("_part")), dimension.how)
+    # A hot key has matches in some part, so a copy that met an empty one is no unmatched fact.
+    return joined.where(F.isnotnull("_part") | ~F.xxhash64(key).isin(hot)).drop("_part", "_for_part")
+
+
 def _refuse_repeated_names(facts: DataFrame, dimensions: Sequence[Dimension]) -> None:
     added = [name for dimension in dimensions for name in dimension.columns]
     uses = Counter(name.lower() for name in [*facts.columns, *added])
@@ -94,8 +117,8 @@ def star_join(facts: DataFrame, dimensions: Sequence[Dimension], *, history: Dat
 
     A dimension within the broadcast threshold is left for Spark to broadcast. If instead the facts are that small, a
     larger dimension is cut down to their keys as it is read. If both are large, the facts are probed for hot keys,
-    whose rows are then spread over many tasks, each with a copy of the matching dimension rows. A key that repeats
-    very often in a dimension instead is left to Spark's adaptive skew join.
+    whose rows are then spread over many tasks, each with a copy of the matching dimension rows. A dimension whose
+    keys ``may_repeat`` is probed and spread in the same way.
 
     ``history`` is probed in place of the facts: earlier rows of a stream, which can't be probed itself, or the
     stored input of a costly plan.
@@ -105,7 +128,8 @@ def star_join(facts: DataFrame, dimensions: Sequence[Dimension], *, history: Dat
     large = sorted({dimension.fact_key for dimension, rows in arms if not fits_broadcast(rows)})
     few_facts = bool(large) and not facts.isStreaming and fits_broadcast(facts)
     probed = facts if history is None else history
-    hot = hot_keys(probed, large) if large and not few_facts and not probed.isStreaming else {}
+    shuffled = [] if few_facts or probed.isStreaming else large
+    hot = hot_keys(probed, shuffled) if shuffled else {}
 
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = {f"_salt_{key}": _salt(key, hashes, large, salts) for key, hashes in hot.items()}
@@ -114,12 +138,15 @@ def star_join(facts: DataFrame, dimensions: Sequence[Dimension], *, history: Dat
         key = dimension.fact_key
         condition = F.col(key) == F.col("_key")
         if key in hot:
-            is_hot = F.xxhash64(F.col("_key").try_cast(_type_of(facts, key))).isin(hot[key])
-            rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+            rows = rows.withColumn("_copy", _every_salt(F.col("_key").try_cast(_type_of(facts, key)), hot[key], salts))
             condition &= F.col(f"_salt_{key}") == F.col("_copy")
         elif few_facts and key in large:
             rows = _wanted_by(facts, key, rows)
-        joined = joined.join(rows, condition, dimension.how).drop("_key", "_copy")
+        if dimension.may_repeat and key in shuffled:
+            joined = _join_repeating(joined, rows, condition, dimension, salts)
+        else:
+            joined = joined.join(rows, condition, dimension.how)
+        joined = joined.drop("_key", "_copy")
     return joined.drop(*salted)
 
 

@@ -97,7 +97,8 @@ def start_poverty_lookup(reports: DataFrame, database: Database, interval: str |
 
     def with_poverty(batch: DataFrame) -> DataFrame:
         release = database.read(CURRENT_RELEASE)
-        return star_join(batch, [Dimension(release, POPULATION.key, "population_facts_id", release.columns[1:])])
+        areas = Dimension(release, POPULATION.key, "population_facts_id", release.columns[1:], may_repeat=True)
+        return star_join(batch, [areas])
 
     narrow = reports.select("incident_id", "population_facts_id", "landed_at")
     return start_batch_append(narrow, database, WITH_POVERTY, with_poverty, interval=interval)

@@ -37,6 +37,7 @@ ATTRIBUTES = {
     LOCATIONS: PLACE_COLUMNS,
 }
 SILVER_COLUMNS = (*REPORT_KEYS, *(name for columns in ATTRIBUTES.values() for name in columns))
+_LOADED_FROM_FILES = (POPULATION, INCIDENTS)
 STATUS_COLUMNS = {
     "incident_id": "incident_status",
     "location_id": "location_status",
@@ -63,7 +64,7 @@ def _ids_to_probe(reports: DataFrame) -> DataFrame:
 def arms(star: Star) -> dict[str, Dimension]:
     """How each id of a report is looked up, for the dimensions that ``star`` has."""
     return {
-        key: Dimension(star[table], table.key, key, ATTRIBUTES[table])
+        key: Dimension(star[table], table.key, key, ATTRIBUTES[table], may_repeat=table in _LOADED_FROM_FILES)
         for key, table in REPORT_KEYS.items()
         if table in star
     }
