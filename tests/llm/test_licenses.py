@@ -10,7 +10,7 @@ from tests.llm.corpora import DOCUMENTS, documents, prose, stored_rows, with_cla
 from tests.support.comparison import plan_of, rows_of
 from tests.support.inputs import table
 from tierhouse.llm.jobs import document_licenses
-from tierhouse.llm.license_templates import MIT_TEXT, TEMPLATES
+from tierhouse.llm.license_templates import BSD_2_TEXT, BSD_3_TEXT, MIT_TEXT, TEMPLATES
 from tierhouse.llm.licenses import scan_licenses
 
 
@@ -74,6 +74,12 @@ def test_odd_rows_and_notices_inside_long_texts(spark):
     ]
 
 
+def test_the_bsd_licences_are_told_apart_although_they_share_most_words(spark):
+    texts = [f"(c) 2020 Made Up\n\n{text}".replace("copyright holder", "firm") for text in (BSD_2_TEXT, BSD_3_TEXT)]
+    found = scan_licenses(documents(spark, [*texts, f"{prose(2000, 1)}\n\n{BSD_3_TEXT}"])).select("doc_id", "licenses")
+    assert rows_of(found) == [(0, ["BSD-2-Clause"]), (1, ["BSD-3-Clause"]), (2, ["BSD-3-Clause"])]
+
+
 def test_no_documents_or_no_usable_templates_give_no_findings(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     assert rows_of(scan_licenses(documents(spark, ["word"]), [("One", "word")])) == [(0, None, None, [])]
