@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from tierhouse.operators.sketches import frequent_values
+from tierhouse.runtime.lineage import with_known_size
 from tierhouse.runtime.sizes import fits_broadcast
 
 _HOT_SHARE = 0.001
@@ -167,5 +168,6 @@ def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     A window would send a whole group to one task; this aggregates and joins back. It reads ``rows`` more than
     once, so pass a stored table rather than a costly plan.
     """
-    groups = rows.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()])
+    # Spark splits no skewed partition of a join that reads straight from an aggregation, but does for a stored one.
+    groups = with_known_size(rows.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()]))
     return star_join(rows, [Dimension(groups, key, key, list(totals))])
