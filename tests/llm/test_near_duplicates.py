@@ -2,6 +2,7 @@
 
 import random
 import re
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -13,6 +14,7 @@ from tests.support.inputs import table
 from tierhouse.llm.arrays import mix
 from tierhouse.llm.jobs import near_duplicate_groups
 from tierhouse.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
+from tierhouse.llm.rare_shingles import rare_shingle_buckets
 from tierhouse.llm.superminhash import SIGNATURE_SIZE, signatures
 from tierhouse.llm.union_find import smallest_reachable
 
@@ -78,14 +80,33 @@ def test_the_job_groups_the_corpus(spark, small_snapshot):
     assert rows_of(near_duplicate_groups(spark, small_snapshot)) == by_hand(texts, 2)
 
 
-def test_no_link_is_lost_between_the_blocks_of_a_large_group(spark):
+@pytest.mark.parametrize("paired_blocks", [1, 1000])
+def test_no_link_is_lost_between_the_blocks_of_a_large_group(spark, paired_blocks):
     chance, base, chain = random.Random(1), prose(60, 1).split(), prose(200, 2).split()
     variants = [" ".join(word if chance.random() > 0.07 else "changed" for word in base) for _ in range(150)]
     texts = [*variants, *(" ".join(chain[at : at + 60]) for at in range(0, 140, 5)), *variants[:1] * 30]
     texts += [None, "", " \t\n", "", "One", "one ", "É", "é", "a\xa0b", "a b", "p q r s t", "p q r s t u", "p q r s v"]
     chance.shuffle(texts)
-    found = find_near_duplicates(documents(spark, texts), Likeness(shingle_words=2, block_bytes=10_000))
-    assert rows_of(found) == by_hand(dict(enumerate(texts)), 2)
+    likeness = Likeness(shingle_words=2, block_bytes=10_000, paired_blocks=paired_blocks)
+    assert rows_of(find_near_duplicates(documents(spark, texts), likeness)) == by_hand(dict(enumerate(texts)), 2)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)], ids=str)
+def test_sets_that_are_alike_share_a_bucket_of_rare_shingles(spark, threshold):
+    chance = random.Random(2)
+    sets = [set(chance.sample("abcdefghijkl", chance.randint(1, 12))) for _ in range(300)]
+    buckets = [set() for _ in sets]
+    for row in rare_shingle_buckets(documents(spark, map(" ".join, sets)), 1, threshold).collect():
+        buckets[row.doc_id].add(row.bucket)
+    pairs = combinations(zip(sets, buckets, strict=True), 2)
+    shared = [own & other for (a, own), (b, other) in pairs if len(a & b) >= threshold * len(a | b)]
+    assert shared and all(shared)
+
+
+def test_a_template_brings_only_its_near_copies_together(spark):
+    pages = [f"{prose(85, 0)} {prose(15, seed)}" for seed in range(1, 200)]
+    buckets = rare_shingle_buckets(documents(spark, [*pages, f"{pages[7]} again"]), 5, Fraction(4, 5))
+    assert {row.doc_id for row in buckets.collect()} == {7, 199}
 
 
 def test_one_whole_row_of_each_group_stays(spark):

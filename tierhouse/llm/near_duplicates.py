@@ -8,6 +8,8 @@
 4. Where a circle has several blocks, its largest group is the *core*, which needs no more links within itself. The
    other members are compared with the core and with each other, two blocks to a task. So no candidate is skipped, and a
    huge group of copies costs in proportion to its size.
+5. Where many blocks lie outside the core, as with the pages of one template, pairing them would cost their square. Such
+   a *crowd* gets new buckets from its rare shingles, which lose no link, and goes through steps 2 to 4 with those.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tierhouse.llm.arrays import owners, row_lists
+from tierhouse.llm.rare_shingles import rare_shingle_buckets
 from tierhouse.llm.superminhash import band_keys, band_rows, signatures
 from tierhouse.llm.tables import keep_ids, one_row_per_id
 from tierhouse.llm.tasks import Batches, map_batches, slices
@@ -43,7 +46,8 @@ class Likeness:
 
     Documents are linked if their sets of ``shingle_words`` consecutive words have a Jaccard similarity of at least
     ``threshold``. Banding overlooks a pair right at the threshold with a chance below ``miss_rate``, and closer pairs
-    far more rarely. A task compares about two blocks of ``block_bytes``, or unites ``links_per_task`` links.
+    far more rarely. A task compares about two blocks of ``block_bytes``, or unites ``links_per_task`` links. A circle
+    with more than ``paired_blocks`` blocks outside its core is a crowd.
     """
 
     shingle_words: int = 5
@@ -51,11 +55,17 @@ class Likeness:
     miss_rate: float = 1e-5
     block_bytes: int = 1 << 20
     links_per_task: int = LINKS_PER_TASK
+    paired_blocks: int = 16
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("A shingle has at least one word, and the threshold is above 0 and at most 1")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of whole numbers, so that no comparison depends on rounding."""
+        return Fraction(str(self.threshold)).limit_denominator(10**6)
+
 
 def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Per document: doc_id, weight, n_shingles, a fingerprint of its whole set, and its buckets."""
@@ -77,14 +87,13 @@ def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return map_batches(texts, sign, columns)
 
 
-def _circles(originals: DataFrame) -> DataFrame:
-    """Each document with every ``circle`` that it is in, but for the one named after itself: circle, doc_id, weight."""
-    members = originals.select("doc_id", F.explode("buckets").alias("bucket"))
+def _circles(members: DataFrame, weights: DataFrame) -> DataFrame:
+    """The members of buckets with each circle they are in, but for one named after them: circle, doc_id, weight."""
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("circle"), F.count("*").alias("size"))
     shared = materialize(buckets.where(F.col("size") > 1).drop("size"))
     found = star_join(members, [Dimension(shared, "bucket", "bucket", ["circle"])])
     once = found.where(F.col("doc_id") != F.col("circle")).select("circle", "doc_id").distinct()
-    return once.join(originals.select("doc_id", "weight"), "doc_id")
+    return materialize(once.join(weights.select("doc_id", "weight"), "doc_id"))
 
 
 def _overlaps(sets: Terms) -> np.ndarray:
@@ -104,7 +113,7 @@ def _overlaps(sets: Terms) -> np.ndarray:
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Links (a, b) between the ``node`` ids of documents that are alike and share a circle, ``row`` and ``column``."""
-    needed = Fraction(str(likeness.threshold)).limit_denominator(10**6)
+    needed = likeness.exact_threshold
 
     def link(tile: pa.Table) -> pa.Table:
         sets = shingle_sets(tile["text"], likeness.shingle_words)
@@ -134,10 +143,8 @@ def _single_blocks(members: DataFrame) -> DataFrame:
     return placed.union(firsts).withColumns({"column": F.col("row"), "node": F.col("doc_id")})
 
 
-def _block_pairs(members: DataFrame, groups: DataFrame, likeness: Likeness) -> DataFrame:
-    """Tiles in which any two members of a circle meet, unless both are in its core. Circles of one group merge."""
-    members = materialize(relabel(members.withColumn("node", F.col("doc_id")), "node", groups))
-    members = materialize(relabel(members, "circle", groups).distinct())
+def _layouts(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each circle that is more than its ``core``, with the numbers of its core_blocks and other_blocks."""
     parts = members.groupBy("circle", "node").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
     totals = parts.groupBy("circle").agg(
         F.max(F.struct("weight", "size", "node")).alias("core"),
@@ -145,13 +152,16 @@ def _block_pairs(members: DataFrame, groups: DataFrame, likeness: Likeness) -> D
         F.sum("size").alias("size"),
     )
     outside = [F.col(total) - F.col(f"core.{total}") for total in ("weight", "size")]
-    layouts = totals.select(
+    return totals.select(
         "circle",
         F.col("core.node").alias("core"),
         _blocks_for(F.col("core.weight"), F.col("core.size"), likeness).alias("core_blocks"),
         _blocks_for(*outside, likeness).alias("other_blocks"),
     ).where(F.col("other_blocks") > 0)
 
+
+def _block_pairs(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Tiles in which any two members of a circle of ``layouts`` meet, unless both are in its core."""
     # The blocks of the core are numbered after the others.
     in_core, others = F.col("node") == F.col("core"), F.col("other_blocks")
     block = F.when(in_core, others + _block_among("core_blocks")).otherwise(_block_among("other_blocks"))
@@ -163,23 +173,40 @@ def _block_pairs(members: DataFrame, groups: DataFrame, likeness: Likeness) -> D
     )
 
 
+def _groups_within(circles: DataFrame, texts: DataFrame, likeness: Likeness, *, of_bands: bool) -> DataFrame:
+    """The ``node`` and ``component`` of every document that is linked with another of one of its circles."""
+    blocks = _blocks_for(F.sum("weight"), F.count("*"), likeness)
+    members = materialize(with_group_totals(circles, "circle", blocks=blocks))
+    groups = smallest_reachable(_verified_links(_single_blocks(members), texts, likeness), likeness.links_per_task)
+    divided = members.where(F.col("blocks") > 1).drop("blocks")
+    if divided.isEmpty():
+        return groups
+
+    divided = materialize(relabel(divided.withColumn("node", F.col("doc_id")), "node", groups))
+    # Circles that are named after documents of one group merge.
+    divided = materialize(relabel(divided, "circle", groups).distinct())
+    layouts = materialize(_layouts(divided, likeness))
+    is_crowd = F.lit(of_bands) & (F.col("other_blocks") > likeness.paired_blocks)
+    further = _verified_links(_block_pairs(divided, layouts.where(~is_crowd)), texts, likeness)
+    if not layouts.where(is_crowd).isEmpty():
+        crowd = star_join(divided, [Dimension(layouts.where(is_crowd), "circle", "circle", how="semi")])
+        crowd = materialize(crowd.select("doc_id", "weight").distinct())
+        own_texts = keep_ids(texts, "doc_id", crowd)
+        buckets = rare_shingle_buckets(own_texts, likeness.shingle_words, likeness.exact_threshold)
+        further = further.union(_groups_within(_circles(buckets, crowd), own_texts, likeness, of_bands=False))
+    if further.isEmpty():
+        return groups
+    return smallest_reachable(further.union(groups), likeness.links_per_task)
+
+
 def _grouped(texts: DataFrame, likeness: Likeness) -> DataFrame:
     signed = with_group_totals(materialize(_sign(texts, likeness)), "fingerprint", original=F.min("doc_id"))
     signed = materialize(signed.drop("fingerprint"))
     originals = signed.where((F.col("doc_id") == F.col("original")) & (F.col("n_shingles") > 0))
 
-    blocks = _blocks_for(F.sum("weight"), F.count("*"), likeness)
-    members = materialize(with_group_totals(materialize(_circles(originals)), "circle", blocks=blocks))
-    candidates = members.select(F.explode(F.array("circle", "doc_id")).alias("doc_id"))
-    texts = materialize(keep_ids(texts, "doc_id", candidates))
-
-    links = _verified_links(_single_blocks(members), texts, likeness)
-    groups = smallest_reachable(links, likeness.links_per_task)
-    divided = members.where(F.col("blocks") > 1).drop("blocks")
-    if not divided.isEmpty():
-        further = _verified_links(_block_pairs(divided, groups, likeness), texts, likeness)
-        if not further.isEmpty():
-            groups = smallest_reachable(groups.toDF("a", "b").union(further), likeness.links_per_task)
+    circles = _circles(originals.select("doc_id", F.explode("buckets").alias("bucket")), originals)
+    candidates = circles.select(F.explode(F.array("circle", "doc_id")).alias("doc_id"))
+    groups = _groups_within(circles, materialize(keep_ids(texts, "doc_id", candidates)), likeness, of_bands=True)
 
     original = F.when(F.col("n_shingles") > 0, F.col("original")).otherwise(F.col("doc_id"))
     labelled = signed.select("doc_id", "n_shingles", original.alias("component_id"))
