@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support.comparison import evaluate, in_order, rows_of
+from tests.support.comparison import evaluate, in_order, plan_of, rows_of
 from tests.support.inputs import land, table
 from tierhouse.plans.schemas import date_json_inferred
 from tierhouse.sources.files import read_text_files
@@ -123,6 +123,27 @@ def test_any_declared_type_can_be_read_from_a_folder(spark, tmp_path):
     assert row == (None, True, datetime(2024, 1, 2, 3, 4, 5, 678901), ["a"], ("n",))
 
 
+def test_a_file_is_searched_for_numbers_only_once(spark):
+    rows = objects(files_of(spark, '[{"n": 1, "b": true}]'), StructType.fromDDL("n bigint, b boolean"))
+    assert plan_of(rows).count("regexp_replace(file_text") == 1
+    assert rows_of(rows) == [(1, True)]
+
+
+def test_dates_and_times_come_straight_from_strings_and_from_nothing_else(spark):
+    values = ['"2024-01-02"', "2024", "2024.5", "true", "null", '""', '"soon"', '["2024-01-02"]', '{"a": "2024"}']
+    files = files_of(spark, *[f'[{{"d": {value}, "t": {value}, "z": {value}}}]' for value in values])
+    rows = objects(files, StructType.fromDDL("d date, t timestamp_ntz, z timestamp"))
+    assert "variant" not in plan_of(rows).lower()
+    expected = [(None, None, None)] * 8 + [("2024-01-02", "2024-01-02 00:00:00", "2024-01-02 00:00:00")]
+    assert rows_of(rows.selectExpr("string(d)", "string(t)", "string(z)")) == expected
+
+
+def test_a_number_is_found_behind_very_many_strings_and_escapes(spark):
+    items = [{"s": '\\"1,' * 100_000}, {"skipped": ["2]"] * 100_000, "n": 3}]
+    rows = objects(files_of(spark, json.dumps(items)), StructType.fromDDL("n bigint, s string"))
+    assert rows_of(rows) == [(None, items[0]["s"]), (3, None)]
+
+
 def test_files_keep_their_names_and_empty_ones_are_listed(spark, tmp_path):
     files = {"a b+%20é.json": "é\r\n😀", "empty +.json": "", "plain.json": "[]"}
     folder = land(tmp_path / "with space", files)

@@ -41,7 +41,8 @@ _VARIANT_DEPTH = 2000
 _SECRET = f"z{secrets.token_hex(8)}"
 # Each pattern takes up where its last match ended, skips what is to stay, and then matches one thing to replace.
 _NEXT_NUMBER = (
-    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    # Java runs a greedy class in a tight loop, but not a possessive one. Atomic groups rule out backtracking instead.
+    r'\G((?>[^"0-9-]*)(?>"(?>[^"\\]*)(?>\\.[^"\\]*)*+"[^"0-9-]*)*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 )
 _NEXT_LONE_SURROGATE = (
@@ -104,6 +105,16 @@ def _sealed(data_type: DataType) -> tuple[DataType, str, Callable[[Column], Colu
     return data_type, seal, lambda value: value[_SECRET].isNotNull()
 
 
+def _without_lone_surrogates(text: Column) -> Column:
+    """Spark reads half a surrogate pair as '?', but only after it has sorted an object's names."""
+    return F.when(text.contains("\\u"), F.regexp_replace(text, _NEXT_LONE_SURROGATE, "$1?")).otherwise(text)
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. As the argument of a lambda, the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse_whole(text: Column, data_type: DataType, accept: Callable[[Column], Column] = F.isnotnull) -> Column:
     """The text as ``data_type`` if all of it is one valid JSON value that passes ``accept``, else null.
 
@@ -114,8 +125,7 @@ def parse_whole(text: Column, data_type: DataType, accept: Callable[[Column], Co
     options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "damage"}
     if "variant" in data_type.simpleString():
         options["maxNestingDepth"] = str(_VARIANT_DEPTH)
-        # Spark reads half a surrogate pair as '?', but only after it has sorted an object's names.
-        text = F.when(text.contains("\\u"), F.regexp_replace(text, _NEXT_LONE_SURROGATE, "$1?")).otherwise(text)
+        text = _with_value(text, _without_lone_surrogates)
     item_type, seal, is_seal = _sealed(data_type)
     envelope = StructType().add(_SECRET, ArrayType(item_type)).add("damage", StringType())
     parsed = F.from_json(F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f",{seal}]}}")), envelope, options)
@@ -124,8 +134,7 @@ def parse_whole(text: Column, data_type: DataType, accept: Callable[[Column], Co
         value = F.get(result[_SECRET], 0)
         return F.when(result["damage"].isNull() & is_seal(F.get(result[_SECRET], 1)) & accept(value), value)
 
-    # As the argument of a lambda, the result is computed once however often it is used.
-    return F.transform(F.array(parsed), unwrap)[0]
+    return _with_value(parsed, unwrap)
 
 
 def parse_object(text: Column) -> Column:

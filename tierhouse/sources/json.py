@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DateType,
     MapType,
     NumericType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
+    TimestampType,
     VariantType,
 )
 
@@ -35,6 +38,9 @@ from tierhouse.functions.quoting import distinct_names
 from tierhouse.functions.text import ascii_lower
 from tierhouse.sources.files import read_text_files
 
+# Only a string can be cast to these: no protected number can, and no JSON text of another value.
+_DATES_AND_TIMES = DateType | TimestampType | TimestampNTZType
+
 
 def _explode(files: DataFrame, objects: Column) -> DataFrame:
     allow_repeated_fields(files.sparkSession)
@@ -76,7 +82,7 @@ def parsing_type(fields: StructType) -> StructType:
     """The type to parse objects with, so that one value of the wrong type can't spoil its object."""
 
     def parsed_as(data_type: DataType) -> DataType:
-        return StringType() if isinstance(data_type, StringType | NumericType) else VariantType()
+        return StringType() if isinstance(data_type, StringType | NumericType | _DATES_AND_TIMES) else VariantType()
 
     return StructType([StructField(field.name, parsed_as(field.dataType)) for field in fields])
 
@@ -104,6 +110,8 @@ def _typed(value: Column, data_type: DataType) -> Column:
         return restore_numbers(value)
     if isinstance(data_type, NumericType):
         return protected_number(value).try_cast(data_type)
+    if isinstance(data_type, _DATES_AND_TIMES):
+        return value.try_cast(data_type)
     if isinstance(data_type, ArrayType | MapType | StructType | VariantType):
         value = F.from_json(restore_numbers(F.to_json(value)), VariantType(), STANDARD_JSON)
     return as_type(value, data_type)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tierhouse.runtime.session import session_settings
 from tierhouse.sinks.database import Database, Target
 from tierhouse.sources import files
 from tierhouse.sources.json import explode_fields, typed_fields
@@ -22,6 +23,8 @@ OtherFields = Literal["drop", "typed", "text"]
 _AUDIT_COLUMNS = ("receipt_time", "source_file")
 # Every batch is written with these further columns, and divided into its two tables by the last.
 _OWN_COLUMNS = (*_AUDIT_COLUMNS, "file_problem", "_landed_at", "accepted")
+# The JVM compiles no method of over 8000 bytes, and by default Spark converts all of an object's fields in one.
+_SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def _measure(batch: WrittenBatch) -> tuple[DataFrame, DataFrame]:
@@ -79,15 +82,17 @@ class Bronze:
             F.when(~F.col("readable"), "damaged").alias("file_problem"),
             F.col("landed_at").alias("_landed_at"),
         )
-        return start_split_append(
-            rows,
-            self.database,
-            F.isnull("file_problem"),
-            Target(self.name, [*rows.columns[: len(fields)], *_AUDIT_COLUMNS], "Landed objects"),
-            Target(self.unreadable, ["source_file", "file_problem", "receipt_time"], "Files that can't be read"),
-            interval=interval,
-            note=log and log.note(self.name, _measure),
-        )
+        # A stream keeps the settings that it was started with.
+        with session_settings(self.database.spark, _SMALL_METHODS):
+            return start_split_append(
+                rows,
+                self.database,
+                F.isnull("file_problem"),
+                Target(self.name, [*rows.columns[: len(fields)], *_AUDIT_COLUMNS], "Landed objects"),
+                Target(self.unreadable, ["source_file", "file_problem", "receipt_time"], "Files that can't be read"),
+                interval=interval,
+                note=log and log.note(self.name, _measure),
+            )
 
     def report_passed_over(self) -> None:
         """Add the files that never reach a batch, because Spark's listing leaves them out, to the unreadable ones."""
